@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.chain import gwei_to_eth, slot_date
 from stakelens.functions.utc import date_of, month_of
-from stakelens.operators.picks import greatest_by
 from stakelens.operators.ranking import concentration, ranked
 from stakelens.staging.blocks import current_clients
 from stakelens.staging.deposits import UNKNOWN_ENTITY, key_owners, with_label
@@ -49,7 +48,7 @@ def validator_health(validator_info: DataFrame, deposits: DataFrame, labels: Dat
         validator_info,
         deposits,
         labels,
-        latest=greatest_by(["lastattestationslot", "balance", "status"], "status", "balance"),
+        latest=F.max(F.struct("lastattestationslot", "balance", "status")),
         slashed=F.bool_or("slashed"),
     )
     return validators.groupBy("staking_entity", F.col("latest.status").alias("status")).agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stakelens.functions.ip import ipv4_subnet
 from stakelens.functions.text import release_numbers, release_text
 from stakelens.operators.joins import counted
-from stakelens.operators.picks import least_by
+from stakelens.operators.picks import leader
 from stakelens.operators.ranking import timeline
 from stakelens.operators.sequences import spells
 from stakelens.staging.peers import current_peers, with_hosting_provider
@@ -32,7 +32,7 @@ def provider_dependence(peer_networks: DataFrame) -> DataFrame:
         .agg(
             F.sum(nodes).alias("nodes"),
             F.count("*").alias("providers"),
-            least_by([-nodes, provider], provider)[provider].alias("top_provider"),
+            leader(provider, nodes).alias("top_provider"),
             (F.max(nodes) / F.sum(nodes)).alias("top_share"),
             F.count_if("needed").alias("providers_for_half"),
         )
@@ -73,7 +73,7 @@ def subnet_crowds(peers: DataFrame, min_nodes: int = CROWDED_SUBNET_NODES) -> Da
         F.sum(nodes).alias("nodes"),
         F.count("ip").alias("addresses"),
         F.count("consensus_client").alias("clients"),
-        least_by([-nodes, "ip"], "ip")["ip"].alias("busiest_ip"),
+        leader("ip", nodes).alias("busiest_ip"),
         F.max(nodes).alias("busiest_nodes"),
     )
     return subnets.where(nodes >= min_nodes)

@@ -1,26 +1,24 @@
 """From a network operator's registered name to the hosting provider shown on the dashboard."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# LIKE patterns on the operator's name and the provider each stands for. The first match wins.
+# Patterns to find in the operator's name and the provider each stands for. The first match wins.
 PROVIDER_RULES = (
-    ("%AMAZON%", "Amazon"),
-    ("%GOOGLE%", "Google"),
-    ("%ORACLE%", "Oracle"),
-    ("%MICROSOFT%", "Microsoft"),
-    ("CONTABO%", "Contabo"),
-    ("HETZNER%", "Hetzner Online GmbH"),
-    ("OVH%", "OVH SAS"),
-    ("ATT%", "Others"),
-    ("COMCAST%", "Others"),
-    ("UUNET%", "Others"),
-    ("TWC%", "Others"),
-    ("ASN%", "Others"),
-    ("%Telekom%", "Others"),
-    ("%Free SAS%", "Others"),
+    ("AMAZON", "Amazon"),
+    ("GOOGLE", "Google"),
+    ("ORACLE", "Oracle"),
+    ("MICROSOFT", "Microsoft"),
+    ("^CONTABO", "Contabo"),
+    ("^HETZNER", "Hetzner Online GmbH"),
+    ("^OVH", "OVH SAS"),
+    ("^ATT", "Others"),
+    ("^COMCAST", "Others"),
+    ("^UUNET", "Others"),
+    ("^TWC", "Others"),
+    ("^ASN", "Others"),
+    ("Telekom", "Others"),
+    ("Free SAS", "Others"),
 )
 
 
@@ -32,9 +30,8 @@ def operator_name(organization: Column) -> Column:
 def hosting_provider(name: Column) -> Column:
     """The provider of the first rule that fits, or else the name itself.
 
-    Only ASCII case is ignored. Unicode case mapping would turn letters such as the long s into
+    Only ASCII case is ignored. Upper-casing the name would turn letters such as the long s into
     plain ones and make foreign names match.
     """
-    capitals = F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
-    matches = [F.when(capitals.like(pattern.upper()), provider) for pattern, provider in PROVIDER_RULES]
+    matches = [F.when(name.rlike(f"(?i){pattern}"), provider) for pattern, provider in PROVIDER_RULES]
     return F.coalesce(*matches, name)

@@ -17,7 +17,7 @@ ENTITIES = (
 )
 
 # What follows a tag's name, up to its closing bracket. A quoted value may hold a bracket.
-_TAG_REST = r"""(?:[^<>=]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+>"""
+_TAG_REST = r"""(?:(?>[^<>=]+)|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+>"""
 _ANY_TAG = rf"<[A-Za-z/!?]{_TAG_REST}"
 
 
@@ -27,10 +27,10 @@ def _opening(name: str) -> str:
 
 def _content(name: str) -> str:
     """Captures all text up to the next opening or closing tag of that name."""
-    return rf"((?:[^<]++|<(?!/?{name}[\s/>]))*+)"
+    return rf"((?:(?>[^<]+)|<(?!/?{name}[\s/>]))*+)"
 
 
-_FIRST_TABLE = rf"(?i)\A(?:[^<]++|<(?!table[\s/>]))*+{_opening('table')}{_content('table')}</table\s*>"
+_FIRST_TABLE = rf"(?i)\A(?:(?>[^<]+)|<(?!table[\s/>]))*+{_opening('table')}{_content('table')}</table\s*>"
 _ROW = f"(?i){_opening('tr')}{_content('tr')}"
 _CELL = f"(?i){_opening('t[dh]')}{_content('t[dh]')}"
 

@@ -1,24 +1,49 @@
 """Strict reading of JSON text: a document is whole or nothing, and a value has its type or is null."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, LongType, StringType, StructType, TimestampType
 
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _MINUTE_WITHOUT_SECONDS = r"\A(.{16})(?=[Z+-])"
 
 
+def _only_if(value: Column, test: Callable[[Column], Column]) -> Column:
+    """``value`` if it passes the test, else null. Unlike ``when``, this computes it only once."""
+    return F.get(F.filter(F.array(value), test), 0)
+
+
 def parse_whole(text: Column) -> Column:
     """The text as a variant; null unless all of it is one well-formed JSON document.
 
-    Spark's parser stops after the first value and ignores whatever follows. So the text is parsed
+    Spark's parsers stop after the first value and ignore whatever follows. So the text is parsed
     as the first element of a list that ends with the text's own hash: the hash comes out as the
     second element only if the parser consumed exactly the text.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.filter(F.array(sealed), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    intact = _only_if(sealed, lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal)
+    return F.try_variant_get(intact, "$[0]", "variant")
+
+
+def parse_record(text: Column, schema: StructType) -> Column:
+    """The text as a struct; null unless all of it is one JSON object that fits the schema.
+
+    The text is sealed as in :func:`parse_whole`.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.from_json(
+        F.concat(F.lit('{"records":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")),
+        StructType().add("records", ArrayType(schema)).add("seal", LongType()).add("damage", StringType()),
+        {"columnNameOfCorruptRecord": "damage", "allowSingleQuotes": "false", "timeZone": "UTC"},
+    )
+
+    def is_intact(parsed: Column) -> Column:
+        return parsed["damage"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["records"]) == 1)
+
+    return F.get(_only_if(sealed, is_intact)["records"], 0)
 
 
 def iso_instant(text: Column) -> Column:

@@ -69,16 +69,12 @@ def month_text(day: Column) -> Column:
     return month_of(day).cast("string")
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
 def second_to_text(seconds: Column) -> Column:
     """An epoch second as ``yyyy-MM-dd HH:mm:ss``; null if no timestamp can hold it."""
-    in_range = seconds.between(-_LARGEST_SECOND, _LARGEST_SECOND)
-    return F.when(in_range, F.timestamp_add("SECOND", seconds, _epoch()).cast("string"))
+    zoneless = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.when(seconds.between(-_LARGEST_SECOND, _LARGEST_SECOND), zoneless.cast("string"))
 
 
 def text_to_second(text: Column) -> Column:
     """The inverse of :func:`second_to_text`; null if the text is no time."""
-    return F.timestamp_diff("SECOND", _epoch(), text.try_cast("timestamp_ntz"))
+    return F.unix_seconds(F.concat(text, F.lit("Z")).try_cast("timestamp"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakelens.functions.utc import load_stamp
-from stakelens.operators.joins import without_keys
+from stakelens.operators.joins import narrowed, without_keys
 from stakelens.operators.picks import first_per_key, last_per_key
 from stakelens.session import cached
 from stakelens.sources.folders import Written, snapshot
@@ -50,11 +50,13 @@ def cache_new_clients(warehouse: Warehouse, peers: DataFrame, pages: DataFrame,
     pending. The metrics tell how many addresses were ``pending`` and how many clients ``found``.
     """
     cache = warehouse.table(CACHE_TABLE)
-    first_pages = first_per_key(node_clients(pages), ["ip"], ["fetched_at"])
-    with cached(pending_addresses(peers, cache.read_before_run())) as pending:
+    first_fetches = pages.groupBy("ip").agg(F.min("fetched_at").alias("fetched_at"))
+    with cached(pending_addresses(peers, cache.read_before_run()).join(first_fetches, "ip", "left")) as pending:
+        pending_count = pending.count()
+        first_pages = first_per_key(node_clients(narrowed(pages, pending, pending_count)), ["ip"], ["fetched_at"])
         resolved = first_pages.join(pending, "ip").select("ip", "client_id", "client_name", load_stamp(as_of))
         written = cache.append(resolved, found=F.count_if(F.col("client_name") != MISS))
-        metrics = {**written.metrics, "pending": pending.count()}
+    metrics = {**written.metrics, "pending": pending_count}
     log.info("%(pending)d addresses were pending, and %(found)d clients were found", metrics)
     return Written(written.rows, metrics)
 
@@ -73,12 +75,14 @@ def repair_misses(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
         .agg(F.max("last_updated").alias("looked_up_at"), F.count_if(has_client).alias("hits"))
         .where(F.col("hits") == 0)
     )
-    repairs = snapshot(
-        last_per_key(node_clients(pages).where(has_client), ["ip"], ["fetched_at"])
-        .join(misses, "ip")
-        .where(F.col("fetched_at") > F.col("looked_up_at"))
-        .select("ip", "client_id", "client_name", F.col("fetched_at").alias("last_updated"))
-    )
+    with cached(misses):
+        hits = node_clients(narrowed(pages, misses.select("ip"), misses.count())).where(has_client)
+        repairs = snapshot(
+            last_per_key(hits, ["ip"], ["fetched_at"])
+            .join(misses, "ip")
+            .where(F.col("fetched_at") > F.col("looked_up_at"))
+            .select("ip", "client_id", "client_name", F.col("fetched_at").alias("last_updated"))
+        )
     if repairs.count:
         table.replace(without_keys(cache, repairs.rows, "ip").unionByName(repairs.rows))
     return repairs.rows

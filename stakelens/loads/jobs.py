@@ -77,14 +77,21 @@ def merge_latest_clients(spark: SparkSession, data_dir: str, *, output_dir: str
     return blocks.advance_client_state(*_open(spark, data_dir, output_dir))
 
 
+def load_validators(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, table_name: str = "validator_info"
+) -> DataFrame:
+    """Append the landed pages of either validator table past its index cursor; return the appended rows."""
+    return validators.append_validators(*_open(spark, data_dir, output_dir), table_name).rows
+
+
 def load_validator_info(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Append the landed validator records past the index cursor; return the appended rows."""
-    return validators.append_validators(*_open(spark, data_dir, output_dir), "validator_info").rows
+    return load_validators(spark, data_dir, output_dir=output_dir, table_name="validator_info")
 
 
 def load_validator_performance(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Append the landed validator rewards past the index cursor; return the appended rows."""
-    return validators.append_validators(*_open(spark, data_dir, output_dir), "validator_performance").rows
+    return load_validators(spark, data_dir, output_dir=output_dir, table_name="validator_performance")
 
 
 def upsert_validator_info(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

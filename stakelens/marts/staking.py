@@ -72,20 +72,21 @@ def staking_client_distribution(
     Every combination of a deposit, a validator record, a latest-client row and a label row counts.
     With ``count_once``, a depositor's top-ups and repeated validator records add nothing.
     """
-    funding = counted(deposits.select("depositor", F.col("validator").alias("pubkey")), "deposits")
-    records = counted(validator_info.select("pubkey", F.col("validatorindex").alias("validator_index")), "records")
-    clients = counted(latest_clients, "guesses")
-    entities = counted(labels.select("depositor", "label"), "labels")
-
-    combinations = F.col("guesses") * F.coalesce("labels", F.lit(1))
-    if not count_once:
-        combinations *= F.col("deposits") * F.col("records")
+    funding = deposits.select("depositor", F.col("validator").alias("pubkey"))
+    records = validator_info.select("pubkey", F.col("validatorindex").alias("validator_index"))
+    if count_once:
+        funding, records = funding.distinct(), records.distinct()
+    # One side of every join is reduced to counts first, so repeats multiply as numbers and not as rows.
+    key_clients = (
+        records.join(counted(latest_clients, "guesses"), "validator_index")
+        .groupBy("pubkey", "client")
+        .agg(F.sum("guesses").alias("guesses"))
+    )
     return (
-        records.join(clients, "validator_index")
-        .join(funding, "pubkey")
-        .join(entities, "depositor", "left")
+        funding.join(key_clients, "pubkey")
+        .join(counted(labels.select("depositor", "label"), "labels"), "depositor", "left")
         .groupBy(F.coalesce("label", F.lit(UNKNOWN_ENTITY)).alias("staking_entity"), "client")
-        .agg(F.sum(combinations).alias("tot_validators"), load_stamp(as_of))
+        .agg(F.sum(F.col("guesses") * F.coalesce("labels", F.lit(1))).alias("tot_validators"), load_stamp(as_of))
         .orderBy("staking_entity", "client")
     )
 

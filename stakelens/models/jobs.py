@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stakelens.models.depositor_type import predict_types
 from stakelens.models.execution_client import predict_clients
 from stakelens.models.regions import REGIONS, located_peers, with_regions
-from stakelens.models.true_clients import learn_clients, true_spells
+from stakelens.models.true_clients import confusion_rates, learn_clients, true_spells
 from stakelens.sources.tables import read_table, read_tables
 from stakelens.sources.warehouse import Warehouse
 from stakelens.staging.deposits import read_deposits
@@ -33,3 +33,8 @@ def cluster_peer_locations(spark: SparkSession, data_dir: str, *, regions: int =
 def denoise_validator_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validator's most probable clients as ranges of slots, with its real switches."""
     return true_spells(learn_clients(read_table(spark, data_dir, "block_proposals")))
+
+
+def client_confusion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the block classifier names each client for a block of each true client."""
+    return confusion_rates(learn_clients(read_table(spark, data_dir, "block_proposals")))

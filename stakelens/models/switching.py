@@ -5,7 +5,7 @@ blocks the classifier names a client, with probabilities that depend on the true
 """
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +24,8 @@ PRIOR_SLOTS_PER_PICK = 1e7
 class Sequences:
     """Sequences of blocks laid end to end. A guess is a client's number, or -1 if it names none."""
 
-    def __init__(self, slots: Iterable[np.ndarray], guesses: Iterable[np.ndarray]) -> None:
-        slots = list(slots)
-        self.slots, self.guesses = np.concatenate(slots), np.concatenate(list(guesses))
-        self.lengths = np.array([len(sequence) for sequence in slots])
+    def __init__(self, lengths: np.ndarray, slots: np.ndarray, guesses: np.ndarray) -> None:
+        self.lengths, self.slots, self.guesses = lengths, slots, guesses
         self.lasts = np.cumsum(self.lengths) - 1
         self.firsts = self.lasts - self.lengths + 1
         self.gaps = np.diff(self.slots, prepend=0)
@@ -48,7 +46,12 @@ def normalized(weights: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SwitchingModel:
-    """Client ``shares`` at first and ``picks`` later, the picking ``rate`` per slot, and ``confusion[true, guess]``."""
+    """The model's parameters.
+
+    ``shares`` are the clients' probabilities at a validator's first block and ``picks`` those when
+    it picks anew, which it does at ``rate`` per slot. ``confusion[true, guess]`` is how often the
+    classifier makes that guess for a block of that client.
+    """
 
     shares: np.ndarray
     picks: np.ndarray
@@ -59,7 +62,8 @@ class SwitchingModel:
     def prior(cls, clients: int) -> "SwitchingModel":
         """What is believed before any block is seen."""
         even = np.full(clients, 1 / clients)
-        return cls(even, even, 1 / PRIOR_SLOTS_PER_PICK, np.eye(clients) * (1 - PRIOR_ERROR_RATE) + even * PRIOR_ERROR_RATE)
+        confusion = np.eye(clients) * (1 - PRIOR_ERROR_RATE) + even * PRIOR_ERROR_RATE
+        return cls(even, even, 1 / PRIOR_SLOTS_PER_PICK, confusion)
 
     def _picking(self, gaps: np.ndarray) -> np.ndarray:
         return -np.expm1(-self.rate * gaps)[..., None]
@@ -103,11 +107,13 @@ class SwitchingModel:
         prior = self.prior(len(self.shares))
         posterior, expected = self.smooth(blocks, self.shares, np.ones_like(self.shares))
         mass = posterior * np.repeat(copies, blocks.lengths)[:, None]
-        picks = mass / expected * self.picks * (self.rate * blocks.gaps)[:, None]
         guessed = mass.T @ (blocks.guesses[:, None] == np.arange(len(self.shares)))
+        # How much the guesses raise the odds that each client was picked in the gap before a block.
+        support = mass / expected * self.picks
+        pick_count = support.sum(axis=1) @ (self.rate * blocks.gaps)
         return SwitchingModel(
             shares=normalized(mass[blocks.firsts].sum(axis=0) + prior.shares),
-            picks=normalized((mass / expected * self.picks * self._picking(blocks.gaps)).sum(axis=0) + prior.picks),
-            rate=(picks.sum() + 1) / (mass.sum(axis=1) @ blocks.gaps + PRIOR_SLOTS_PER_PICK),
+            picks=normalized((support * self._picking(blocks.gaps)).sum(axis=0) + prior.picks),
+            rate=(pick_count + 1) / (mass.sum(axis=1) @ blocks.gaps + PRIOR_SLOTS_PER_PICK),
             confusion=normalized(guessed + PRIOR_GUESSES * prior.confusion),
         )

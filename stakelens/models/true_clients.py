@@ -6,11 +6,15 @@ busy validator's blocks are cut into pieces, which learn of one another through
 each, so the result equals that for the uncut sequence.
 """
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +22,11 @@ from stakelens.models.switching import Sequences, SwitchingModel, normalized
 from stakelens.operators.joins import lookup
 from stakelens.operators.sequences import bucket_of, fused
 from stakelens.sources.folders import snapshot
+from stakelens.sources.schemas import DOUBLE, STRING, record
+from stakelens.sources.tables import report_table
+
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Guesses that name no client, trimmed and in lower case.
 NO_GUESS = ("", "uncertain")
@@ -75,33 +84,37 @@ def _pieces(blocks: DataFrame, guesses: list[str], busy_blocks: int, piece_slots
     )
 
 
-def _pattern_counts(pieces: DataFrame) -> DataFrame:
-    """How often each run of up to three guesses occurs, with the gaps between them as powers of two."""
-
-    def pattern(start: Column) -> Column:
-        slots = F.slice("slots", start, PATTERN_BLOCKS)
-        gaps = F.array(*[F.get(slots, index) - F.get(slots, index - 1) for index in range(1, PATTERN_BLOCKS)])
-        powers = F.transform(F.array_compact(gaps), lambda gap: F.rint(F.log2(gap)))
-        return F.struct(F.slice("guesses", start, PATTERN_BLOCKS).alias("guesses"), powers.alias("powers"))
+def _pattern_counts(pieces: DataFrame) -> np.ndarray:
+    """One row per run of three guesses: the guesses, the two gaps as powers of two, and how often it occurs.
 
-    starts = F.sequence(F.lit(1), F.size("slots"), F.lit(PATTERN_BLOCKS))
-    return pieces.select(F.inline(F.transform(starts, pattern))).groupBy("guesses", "powers").count()
+    Where a sequence ends early the rest is NaN. The numbers of clients and of powers bound the rows.
+    """
+    places = [F.col("start") + offset for offset in range(PATTERN_BLOCKS)]
+    guesses = [F.get("guesses", place) for place in places]
+    powers = [F.rint(F.log2(F.get("slots", after) - F.get("slots", before))) for before, after in pairwise(places)]
+    starts = F.explode(F.sequence(F.lit(0), F.size("slots") - 1, F.lit(PATTERN_BLOCKS)))
+    counts = pieces.withColumn("start", starts).groupBy(*guesses, *powers).count().toArrow()
+    columns = np.array([column.to_numpy() for column in counts.columns], dtype=float)
+    return columns.T[np.lexsort(columns)]
 
 
 def _fitted(pieces: DataFrame, clients: int) -> SwitchingModel:
     model = SwitchingModel.prior(clients)
-    if not (patterns := sorted(_pattern_counts(pieces).collect())):
+    if not len(patterns := _pattern_counts(pieces)):
         return model
-    guesses, powers, copies = zip(*patterns)
-    sequences = Sequences((np.cumsum([0, *np.exp2(gaps)]) for gaps in powers), guesses)
+    guesses, powers, copies = np.hsplit(patterns, [PATTERN_BLOCKS, -1])
+    slots, present = np.insert(np.exp2(powers), 0, 0, axis=1).cumsum(axis=1), ~np.isnan(guesses)
+    sequences = Sequences(present.sum(axis=1), slots[present], guesses[present].astype(int))
     for _ in range(MAX_FITTING_STEPS):
-        model, before = model.improved(sequences, np.array(copies)), model
+        model, before = model.improved(sequences, copies.ravel()), model
         if max(abs(model.rate / before.rate - 1), np.abs(model.confusion - before.confusion).max()) < FITTING_TOLERANCE:
             break
     return model
 
 
-def learn_clients(proposals: DataFrame, busy_blocks: int = BUSY_BLOCKS, piece_slots: int = PIECE_SLOTS) -> LearnedClients:
+def learn_clients(
+    proposals: DataFrame, busy_blocks: int = BUSY_BLOCKS, piece_slots: int = PIECE_SLOTS
+) -> LearnedClients:
     """Learn how the classifier errs and how often validators switch. Case and padding are ignored."""
     blocks = proposals.dropna(subset=["proposer_index", "slot"])
     clients = _commonest_clients(blocks) or {"": RARE_CLIENTS}
@@ -112,15 +125,36 @@ def learn_clients(proposals: DataFrame, busy_blocks: int = BUSY_BLOCKS, piece_sl
     return LearnedClients(names, _fitted(pieces, len(names)), pieces)
 
 
+def confusion_rates(learned: LearnedClients) -> DataFrame:
+    """For each ``true_client``, its share of validators and the ``rate`` of each guess for its blocks."""
+    names, model = learned.names, learned.model
+    lines = [
+        (names[true], names[guess], rate, model.shares[true]) for (true, guess), rate in np.ndenumerate(model.confusion)
+    ]
+    schema = record(true_client=STRING, guessed_client=STRING, rate=DOUBLE, true_client_share=DOUBLE)
+    return report_table(learned.pieces.sparkSession, lines, schema)
+
+
+def _sequences(pieces: pa.RecordBatch) -> Sequences:
+    slots, guesses = pieces["slots"], pieces["guesses"]
+    return Sequences(slots.value_lengths().to_numpy(), slots.flatten().to_numpy(), guesses.flatten().to_numpy())
+
+
 def _with_context(pieces: DataFrame, model: SwitchingModel) -> DataFrame:
     """Add what a validator's earlier pieces (``past``) and later ones (``future``) say about each piece."""
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = Sequences(batch["slots"], batch["guesses"])
-            transfers = list(model.transfers(blocks).reshape(len(batch), -1))
-            ends = {"first": blocks.slots[blocks.firsts], "last": blocks.slots[blocks.lasts]}
-            yield batch[["validator_index", "piece"]].assign(**ends, transfer=transfers)
+            blocks = _sequences(batch)
+            yield pa.record_batch(
+                {
+                    "validator_index": batch["validator_index"],
+                    "piece": batch["piece"],
+                    "first": blocks.slots[blocks.firsts],
+                    "last": blocks.slots[blocks.lasts],
+                    "transfer": list(model.transfers(blocks).reshape(len(batch), -1)),
+                }
+            )
 
     def connect(summaries: pd.DataFrame) -> pd.DataFrame:
         summaries = summaries.sort_values("piece")
@@ -135,7 +169,7 @@ def _with_context(pieces: DataFrame, model: SwitchingModel) -> DataFrame:
 
     key, cut = "validator_index long, piece long", pieces.where(F.col("piece").isNotNull())
     contexts = (
-        cut.mapInPandas(summarise, f"{key}, first long, last long, transfer array<double>")
+        cut.mapInArrow(summarise, f"{key}, first long, last long, transfer array<double>")
         .groupBy("validator_index")
         .applyInPandas(connect, f"{key}, past array<double>, future array<double>")
     )
@@ -144,44 +178,50 @@ def _with_context(pieces: DataFrame, model: SwitchingModel) -> DataFrame:
     return whole.unionByName(cut.join(contexts, ["validator_index", "piece"]))
 
 
-def true_spells(learned: LearnedClients) -> DataFrame:
-    """Each validator's runs of blocks with one most probable client.
-
-    A run with a ``switched_from`` began with a real switch, and the one that ``is_current`` is the
-    validator's last. ``overruled_guesses`` counts its guesses that named another client, and
-    ``confidence`` is the client's mean probability over its blocks.
-    """
-    model, names = learned.model, np.array(learned.names, dtype=object)
+def _piece_spells(pieces: DataFrame, model: SwitchingModel) -> DataFrame:
+    """The runs of one most probable client, by its number, within each piece."""
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = Sequences(batch["slots"], batch["guesses"])
-            posterior, _ = model.smooth(blocks, np.stack(batch["past"]), np.stack(batch["future"]))
+            blocks = _sequences(batch)
+            context = [batch[side].flatten().to_numpy().reshape(len(batch), -1) for side in ("past", "future")]
+            posterior, _ = model.smooth(blocks, *context)
             best = posterior.argmax(axis=1)
             starts = np.union1d(blocks.firsts, np.flatnonzero(np.diff(best)) + 1)
             lengths = np.diff(starts, append=len(best))
-            yield pd.DataFrame(
+            yield pa.record_batch(
                 {
                     "validator_index": np.repeat(batch["validator_index"].to_numpy(), blocks.lengths)[starts],
-                    "client": names[best[starts]],
+                    "number": best[starts],
                     "first": blocks.slots[starts],
                     "last": blocks.slots[starts + lengths - 1],
                     "length": lengths,
                     "overruled": np.add.reduceat((blocks.guesses >= 0) & (blocks.guesses != best), starts),
-                    "probability": np.add.reduceat(posterior.max(axis=1), starts),
+                    "belief": np.add.reduceat(posterior.max(axis=1), starts),
                 }
             )
 
-    schema = "validator_index long, client string, first long, last long, length long, overruled long, probability double"
-    runs = _with_context(learned.pieces, model).mapInPandas(decode, schema).withColumn("next", F.lit(None).cast("long"))
-    return fused(runs, ["validator_index"], ["client"], totals=["overruled", "probability"]).select(
+    schema = "validator_index long, number long, first long, last long, length long, overruled long, belief double"
+    return _with_context(pieces, model).mapInArrow(decode, schema).withColumn("next", F.lit(None).cast("long"))
+
+
+def true_spells(learned: LearnedClients) -> DataFrame:
+    """Each validator's runs of blocks with one most probable client.
+
+    A run with a ``switched_from`` began with a real switch, and the one that ``is_current`` is the
+    validator's last. ``overruled_guesses`` counts its guesses that named another client, and
+    ``confidence`` is the client's mean probability over its blocks.
+    """
+    client = F.get(F.lit(learned.names), F.col("number").cast("int"))
+    pieces = _piece_spells(learned.pieces, learned.model)
+    return fused(pieces, ["validator_index"], ["number"], totals=["overruled", "belief"]).select(
         "validator_index",
         F.col("first").alias("first_slot"),
         F.col("last").alias("last_slot"),
-        "client",
-        F.lag("client").over(Window.partitionBy("validator_index").orderBy("first")).alias("switched_from"),
+        client.alias("client"),
+        F.lag(client).over(Window.partitionBy("validator_index").orderBy("first")).alias("switched_from"),
         F.col("next").isNull().alias("is_current"),
         F.col("length").alias("blocks"),
         F.col("overruled").alias("overruled_guesses"),
-        F.round(F.col("probability") / F.col("length"), 6).alias("confidence"),
+        F.round(F.col("belief") / F.col("length"), 6).alias("confidence"),
     )

@@ -1,9 +1,9 @@
 """Connected components and nearest sources in an undirected graph of any size and diameter.
 
-A graph is a DataFrame of edges between the strings ``a`` and ``b``. Passing values one edge per
-Spark job would take as many jobs as the longest chain has links. Instead the graph is contracted
-by a constant factor per job, and searches run through a whole block of edges within one task.
-No task holds much more than ``edges_per_task`` edges, however large a component or a node.
+A graph is a DataFrame of distinct edges between the strings ``a`` and ``b``. Passing values one edge
+per job would take as many jobs as the longest chain has links. Instead the edges are dealt into
+blocks of about ``edges_per_task``, whatever the size of a component or the degree of a node. A
+task follows all paths within its block, and shuffles carry the results between blocks.
 """
 
 import math
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.operators.joins import lookup
-from stakelens.operators.picks import first_per_key
 from stakelens.sources.folders import Written, snapshot
 
 # The two task functions travel with the job, so executors need not have this package installed.
@@ -26,97 +25,102 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EDGES_PER_TASK = 500_000
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    forward, backward = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return edges.select(F.inline(F.array(forward, backward)))
-
-
-def _simple(edges: DataFrame) -> Written:
-    """The edges without loops and repeats, stored."""
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return snapshot(ordered.distinct())
-
-
 def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by the groups that ``merge`` puts them in, if any."""
     groups = merge.select(F.col("node").alias(column), F.col("group").alias("merged"))
     return lookup(rows, groups, column).withColumn(column, F.coalesce("merged", column)).drop("merged")
 
 
-def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
-    parent: dict[str, str] = {}
+def _neighbours(edges: pd.DataFrame) -> dict[str, list[str]]:
+    neighbours = defaultdict(list)
+    for a, b in zip(edges["a"], edges["b"]):
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    return neighbours
 
-    def root(node: str) -> str:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = parent[above]
-            node = parent[above]
-        return node
 
-    for a, b in zip(edges["a"], edges["b"]):
-        parent[root(a)] = root(b)
-    nodes = list(parent)
-    return pd.DataFrame({"node": nodes, "group": [root(node) for node in nodes]})
+def _walk_block(edges: pd.DataFrame) -> pd.DataFrame:
+    """Walk each connected part of a block depth first, from its lowest-ranking node, its ``group``."""
+    unvisited, visits = _neighbours(edges), []
+    origins = edges.sort_values("rank")
+    for rank, group in zip(origins["rank"], origins["lower"]):
+        stack = [group]
+        while stack:
+            if (node := stack.pop()) in unvisited:
+                visits.append((node, rank, group, len(visits)))
+                stack += unvisited.pop(node)
+    return pd.DataFrame(visits, columns=["node", "rank", "group", "step"])
 
 
 def _contractions(edges: Written, edges_per_task: int) -> list[DataFrame]:
     """Tables of ``(node, group)`` that, applied in turn, merge each component into one node.
 
-    Every node joins the group of whichever of itself and its neighbours hashes lowest (randomised
-    contraction; Boegeholz, Brand and Todor, 2020). Union-find finishes the bounded remainder.
+    Each pass ranks the nodes by a new hash, and every node joins the group of the lowest one it
+    reaches in any block. That removes a quarter of the nodes or more on average (randomised
+    contraction; Boegeholz, Brand and Todor, 2020). It ends when no two blocks disagree on a node.
     """
     merges = []
-    while edges.count > edges_per_task:
-        a, b = (F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("node")) for end in "ab")
-        lowest = _both_ways(edges.rows).groupBy(F.col("a").alias("node")).agg(F.min(F.least(a, b)).alias("lowest"))
-        merge = snapshot(lowest.select("node", F.col("lowest.node").alias("group"))).rows
-        edges = _simple(_renamed(_renamed(edges.rows, "a", merge), "b", merge))
-        merges.append(merge)
-    return [*merges, edges.rows.groupBy().applyInPandas(_union_find, "node string, group string")]
+    while True:
+        salt, blocks = F.lit(len(merges)), max(math.ceil(edges.count / edges_per_task), 1)
+        ends = [F.struct(F.xxhash64(salt, end).alias("rank"), F.col(end).alias("lower")) for end in ("a", "b")]
+        visits = (
+            edges.rows.select("a", "b", F.least(*ends).alias("end"))
+            .select("a", "b", "end.*", F.pmod(F.xxhash64(salt, "a", "b"), F.lit(blocks)).alias("block"))
+            .groupBy("block")
+            .applyInPandas(_walk_block, "node string, rank long, group string, step long")
+        )
+        chosen = visits.groupBy("node").agg(
+            F.min(F.struct("rank", "group", "step")).alias("lowest"),
+            (F.min("group") != F.max("group")).alias("disputed"),
+        )
+        merge = snapshot(chosen["node", "lowest.group", "lowest.step", "disputed"], disputed=F.count_if("disputed"))
+        merges.append(merge.rows.drop("disputed"))
+        if not merge.metrics["disputed"]:
+            return merges
+        between_groups = _renamed(_renamed(edges.rows, "a", merge.rows), "b", merge.rows).where("a <> b")
+        edges = snapshot(between_groups.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Every ``node`` that has a neighbour, with an arbitrary name for its ``component``."""
-    *merges, groups = _contractions(_simple(edges), edges_per_task)
-    groups = snapshot(groups).rows
+    """Every ``node`` of the graph, with an arbitrary name for its ``component``."""
+    *merges, groups = _contractions(snapshot(edges), edges_per_task)
     for merge in reversed(merges):
         groups = snapshot(_renamed(merge, "group", groups)).rows
     return groups.select("node", F.col("group").alias("component"))
 
 
-def _blocks(edges: Written, edges_per_task: int) -> DataFrame:
+def _neighbourhoods(edges: Written, edges_per_task: int) -> DataFrame:
     """The edges, each with the number of a ``block`` of about ``edges_per_task`` nearby edges.
 
-    Nodes are sorted by the groups that contraction merges them into, last group first. That keeps
-    components, and stretches of a long chain, together.
+    Nodes are sorted by their component, and then by the steps at which each contraction walked over
+    them, the last contraction first. That keeps components, and stretches of a long chain, together.
     """
     if edges.count <= edges_per_task:
         return edges.rows.withColumn("block", F.lit(0))
     places = None
     for merge in reversed(_contractions(edges, edges_per_task)):
-        place = F.array(F.xxhash64("group"))
+        of_group = F.array(F.xxhash64("group"))
         if places is not None:
             merge = lookup(merge, places.withColumnRenamed("node", "group"), "group")
-            place = F.coalesce(F.concat("place", place), place)
-        places = snapshot(merge.select("node", place.alias("place"))).rows
+            of_group = F.coalesce("place", of_group)
+        places = snapshot(merge.select("node", F.array_append(of_group, F.col("step")).alias("place"))).rows
     placed = lookup(edges.rows, places.withColumnRenamed("node", "a"), "a")
     in_order = placed.repartitionByRange(math.ceil(edges.count / edges_per_task), "place", "a", "b")
     return snapshot(in_order.select("a", "b", F.spark_partition_id().alias("block"))).rows
 
 
 def _search_block(edges: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-    neighbours = defaultdict(list)
-    for a, b in zip(edges["a"], edges["b"]):
-        neighbours[a].append(b)
-        neighbours[b].append(a)
+    """Dijkstra's search through one block, from nodes whose distance and label are known so far."""
+    unreached = _neighbours(edges)
     queue = list(zip(starts["distance"].tolist(), starts["label"], starts["node"]))
     heapify(queue)
     reached = []
     while queue:
         distance, label, node = heappop(queue)
-        if node in neighbours:
+        if node in unreached:
             reached.append((node, distance, label))
-            for neighbour in neighbours.pop(node):
-                if neighbour in neighbours:
+            for neighbour in unreached.pop(node):
+                if neighbour in unreached:
                     heappush(queue, (distance + 1, label, neighbour))
     return pd.DataFrame(reached, columns=["node", "distance", "label"])
 
@@ -128,7 +132,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_task: int =
     Each pass searches the blocks from the nodes that improved in the pass before, and the search
     ends when no node shared by two blocks has improved.
     """
-    blocks = _blocks(_simple(edges), edges_per_task)
+    blocks = _neighbourhoods(snapshot(edges), edges_per_task)
     members = blocks.select("block", F.explode(F.array("a", "b")).alias("node")).distinct()
     shared = members.groupBy("node").agg((F.count("*") > 1).alias("shared"))
 
@@ -141,9 +145,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_task: int =
             .applyInPandas(_search_block, "node string, distance long, label string")
         )
         offers = known.withColumn("improved", F.lit(False)).unionByName(reached.withColumn("improved", F.lit(True)))
-        best = first_per_key(offers, ["node"], ["distance", "label", "improved"]).join(shared, "node", "left")
+        best = offers.groupBy("node").agg(F.min(F.struct("distance", "label", "improved")).alias("best"))
         passes_on = F.col("improved") & F.col("shared")
-        stored = snapshot(best, fresh=F.count_if(passes_on))
+        stored = snapshot(best.select("node", "best.*").join(shared, "node", "left"), fresh=F.count_if(passes_on))
         known = stored.rows.drop("improved", "shared")
         if not stored.metrics["fresh"]:
             return known

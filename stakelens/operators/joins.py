@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A million hashes of eight bytes make a broadcast of a few tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that was aggregated by ``key``.
@@ -36,6 +39,19 @@ def not_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return without_keys(rows.where(decidable), other, key)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, key_count: int) -> DataFrame:
+    """Shed rows that a later join with the ``key_count`` keys in ``wanted`` would drop, without a shuffle.
+
+    This spares wide rows costly work ahead of that join. It broadcasts the keys' hashes if they are
+    few enough, and otherwise keeps all rows.
+    """
+    if key_count > MAX_BROADCAST_KEYS:
+        return rows
+    key_hash = F.xxhash64(*wanted.columns)
+    hashes = F.broadcast(wanted.select(key_hash.alias("wanted_hash")))
+    return rows.join(hashes, key_hash == F.col("wanted_hash"), "left_semi")
+
+
 def counted(rows: DataFrame, name: str) -> DataFrame:
     """The distinct rows, each with its number of copies in the column ``name``.
 

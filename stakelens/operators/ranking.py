@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stakelens.operators.picks import least_by
+from stakelens.operators.picks import leader
 from stakelens.sources.folders import snapshot
 
 
@@ -59,7 +59,7 @@ def concentration(rows: DataFrame, group: str, member: str) -> DataFrame:
         .agg(
             F.sum(size).alias("total"),
             F.count("*").alias("members"),
-            least_by([-size, member], member)[member].alias("top"),
+            leader(member, size).alias("top"),
             F.max(size).alias("top_rows"),
             F.sum(size.cast("decimal(18,0)") * size).cast("double").alias("squares"),
         )

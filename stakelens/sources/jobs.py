@@ -35,4 +35,4 @@ def read_query_results(spark: SparkSession, data_dir: str, *, feed: str = feeds.
 
 def import_peer_exports(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the connectable peers of a folder of JSON-line exports, and set damaged lines aside."""
-    return ingest_peer_exports(Warehouse.at(spark, output_dir), spark.read.text(data_dir)).rows
+    return ingest_peer_exports(Warehouse.at(spark, output_dir), spark.read.text(data_dir))

@@ -3,16 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.session import cached
-from stakelens.sources.folders import Written
-from stakelens.sources.schemas import PEER_DOCUMENT, STRING, extended
+from stakelens.functions.json_values import parse_record
+from stakelens.sources.schemas import PEER_DOCUMENT
 from stakelens.sources.warehouse import Warehouse
 
-DOCUMENTS_TABLE = "peer_documents"
+LINES_TABLE = "peer_export_lines"
 QUARANTINE_TABLE = "quarantined_peer_lines"
 
-_DAMAGED = "damaged_line"
-
 
 def document_line() -> Column:
     """A peer document as one line of an export. Null fields are left out and no precision is lost."""
@@ -22,18 +19,22 @@ def document_line() -> Column:
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """One row per line of text in ``value``: its document, or else the line as ``damaged_line``."""
-    options = {"columnNameOfCorruptRecord": _DAMAGED, "allowSingleQuotes": "false", "timeZone": "UTC"}
-    document = F.from_json("value", extended(PEER_DOCUMENT, damaged_line=STRING), options)
-    return lines.where(F.trim("value") != "").select(F.inline(F.array(document)))
+    document = F.col("document")
+    # Filters aren't pushed through a generator, so each line is parsed once.
+    parsed = F.explode(F.array(parse_record(F.col("value"), PEER_DOCUMENT)))
+    return (
+        lines.where(F.trim("value") != "")
+        .withColumn("document", parsed)
+        .select("document.*", F.when(document.isNull(), F.col("value")).alias("damaged_line"))
+    )
 
 
-def ingest_peer_exports(warehouse: Warehouse, lines: DataFrame) -> Written:
-    """Store the connectable peers among the lines of landed exports, as ``spark.read.text`` gives them.
+def ingest_peer_exports(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Store the lines of landed exports, as ``spark.read.text`` gives them; return the connectable peers.
 
     A damaged line gives no document, not even a partial one. It goes to a quarantine table whole.
     """
-    damaged = F.col(_DAMAGED).isNotNull()
-    with cached(parse_export_lines(lines)) as parsed:
-        warehouse.table(QUARANTINE_TABLE).append(parsed.where(damaged).select(_DAMAGED))
-        connectable = parsed.where(~damaged & F.col("is_connectable")).drop(_DAMAGED)
-        return warehouse.table(DOCUMENTS_TABLE).append(connectable)
+    damaged = F.col("damaged_line").isNotNull()
+    kept = warehouse.table(LINES_TABLE).replace(parse_export_lines(lines).where(damaged | F.col("is_connectable"))).rows
+    warehouse.table(QUARANTINE_TABLE).replace(kept.where(damaged).select("damaged_line"))
+    return kept.where(~damaged).drop("damaged_line")

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.functions.chain import slot_date, slot_time
-from stakelens.operators.picks import first_per_key, rows_at_extreme
-
-_GUESS = ["proposer_index", "slot", "predicted_client"]
+from stakelens.operators.picks import leader, rows_at_extreme
 
 
 def latest_client_rows(proposals: DataFrame) -> DataFrame:
@@ -34,8 +32,8 @@ def proposals_per_day(proposals: DataFrame) -> DataFrame:
 
 def client_guesses(proposals: DataFrame) -> DataFrame:
     """The rows that have all of ``validator_index``, ``slot`` and ``client``."""
-    known = proposals.where(" AND ".join(f"{name} IS NOT NULL" for name in _GUESS))
-    return known.select(_GUESS).toDF("validator_index", "slot", "client")
+    guesses = proposals.select("proposer_index", "slot", "predicted_client")
+    return guesses.dropna().toDF("validator_index", "slot", "client")
 
 
 def distinct_blocks(proposals: DataFrame) -> DataFrame:
@@ -45,4 +43,5 @@ def distinct_blocks(proposals: DataFrame) -> DataFrame:
 
 def current_clients(proposals: DataFrame) -> DataFrame:
     """One of :func:`client_guesses` per validator: the smallest guess at its highest slot."""
-    return first_per_key(client_guesses(proposals), ["validator_index"], [-F.col("slot"), "client"])
+    per_validator = client_guesses(proposals).groupBy("validator_index")
+    return per_validator.agg(F.max("slot").alias("slot"), leader("client", F.col("slot")).alias("client"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.text import hex_prefixed
 from stakelens.operators.joins import lookup
-from stakelens.operators.picks import least_by, nulls_last
 from stakelens.sources.tables import read_table
 
 IDENTIFIERS = ("depositor", "validator", "withdrawal_credential")
@@ -53,11 +52,10 @@ def key_owners(deposits: DataFrame) -> DataFrame:
     ``first_block`` is that deposit's block, and ``deposit_rows`` counts all deposits to the key.
     Later deposits are top-ups, whoever makes them.
     """
-    order = [F.col("depositor").isNull(), nulls_last("block_number"), "depositor"]
-    keys = (
+    funding = F.when(F.col("depositor").isNotNull(), F.struct(F.isnull("block_number"), "block_number", "depositor"))
+    return (
         deposits.where(F.col("validator").isNotNull())
         .groupBy(F.col("validator").alias("pubkey"))
-        .agg(least_by(order, "depositor", "block_number").alias("first"), F.count("*").alias("deposit_rows"))
+        .agg(F.min(funding).alias("first"), F.count("*").alias("deposit_rows"))
+        .select("pubkey", "first.depositor", F.col("first.block_number").alias("first_block"), "deposit_rows")
     )
-    first_block = F.when(F.col("first.depositor").isNotNull(), F.col("first.block_number"))
-    return keys.select("pubkey", "first.depositor", first_block.alias("first_block"), "deposit_rows")

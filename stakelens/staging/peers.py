@@ -27,10 +27,8 @@ def current_peers(documents: DataFrame, fields: Sequence[str | Column] = ()) ->
     The result has ``node_id``, ``ip``, ``consensus_client`` and the wanted ``fields`` of that
     document. Only these are read and shuffled.
     """
-    client = F.col("user_agent.name").alias("consensus_client")
-    narrow = documents.select("node_id", "ip", client, *fields, "exported_at", "is_connectable")
-    newest = last_per_key(narrow, ["node_id"], ["exported_at"])
-    return newest.where("is_connectable").drop("exported_at", "is_connectable")
+    newest = last_per_key(documents, ["node_id"], ["exported_at"]).where("is_connectable")
+    return newest.select("node_id", "ip", F.col("user_agent.name").alias("consensus_client"), *fields)
 
 
 def flat_peers(documents: DataFrame, as_of: datetime, extra: Sequence[str | Column] = ()) -> DataFrame:

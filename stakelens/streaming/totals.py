@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from stakelens.functions.chain import ETH_PER_VALIDATOR, slot_second
 from stakelens.functions.utc import SECONDS_PER_HOUR, date_of, week_of
 from stakelens.operators.joins import counted
-from stakelens.operators.picks import least_by
+from stakelens.operators.picks import leader
 from stakelens.operators.sequences import bucket_of
 from stakelens.sources.schemas import DATE, LONG, STRING, TIMESTAMP, record
 from stakelens.sources.warehouse import Table, Warehouse
@@ -61,9 +61,9 @@ def validator_client_stream(proposals: DataFrame, warehouse: Warehouse) -> DataS
         .groupBy("validator_index")
         .agg(
             F.min("slot").alias("first_slot"),
-            least_by(["slot", "client"], "client")["client"].alias("first_client"),
+            leader("client", -F.col("slot")).alias("first_client"),
             F.max("slot").alias("latest_slot"),
-            least_by([-F.col("slot"), "client"], "client")["client"].alias("latest_client"),
+            leader("client", F.col("slot")).alias("latest_client"),
             F.count("*").alias("proposals"),
         )
     )
