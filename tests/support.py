@@ -8,14 +8,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stakelens.sources.folders import write_folder
 from stakelens.sources.schemas import INPUT_TABLES
 
 AS_OF = datetime(2022, 11, 15, tzinfo=timezone.utc)
@@ -133,3 +136,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before(table_name: str) -> Iterator[None]:
+    """Expect the block to be stopped when it is about to write the table of that name."""
+
+    def write_or_stop(rows: DataFrame, path: str, **metrics):
+        if Path(path).parent.name == table_name:
+            raise Stop(f"stopped before {table_name}")
+        return write_folder(rows, path, **metrics)
+
+    with mock.patch("stakelens.sources.warehouse.write_folder", write_or_stop):
+        with pytest.raises(Exception, match=f"stopped before {table_name}"):
+            yield
