@@ -36,8 +36,8 @@ def daily_validator_set(validator_info: DataFrame, as_of: datetime) -> DataFrame
     def earliest_date(epoch: str) -> Column:
         return slot_date(F.min(epoch_slot(F.col(epoch), last_slot // SLOTS_PER_EPOCH)))
 
-    def event(day: Column, activated: int, exited: int) -> list[Column]:
-        return [day.alias("day"), F.lit(activated).alias("activated"), F.lit(exited).alias("exited")]
+    def event(day: Column, activated: int = 0, exited: int = 0) -> Column:
+        return F.struct(day.alias("day"), F.lit(activated).alias("activated"), F.lit(exited).alias("exited"))
 
     validators = (
         validator_info.where(F.col("validatorindex").isNotNull())
@@ -46,12 +46,12 @@ def daily_validator_set(validator_info: DataFrame, as_of: datetime) -> DataFrame
         .where(F.col("activation").isNotNull())
     )
     exit_day = F.when(F.col("exit").isNotNull(), F.greatest("exit", "activation"))
-    events = validators.select(F.inline(F.array(F.struct(*event(F.col("activation"), 1, 0)), F.struct(*event(exit_day, 0, 1)))))
+    events = validators.select(F.inline(F.array(event(F.col("activation"), activated=1), event(exit_day, exited=1))))
     every_day = _dates(slot_date(F.lit(0)), slot_date(F.lit(max(last_slot, 0))), step_days=1)
-    quiet_days = validator_info.sparkSession.range(1, numPartitions=1).select(*event(every_day, 0, 0))
+    calendar = validator_info.sparkSession.range(1, numPartitions=1).select(every_day, F.lit(0), F.lit(0))
     return (
         events.where(F.col("day").isNotNull())
-        .unionByName(quiet_days)
+        .union(calendar)
         .groupBy("day")
         .agg(F.sum("activated").alias("activated"), F.sum("exited").alias("exited"))
         .withColumn("active", F.sum(F.col("activated") - F.col("exited")).over(timeline("day")))

@@ -15,8 +15,12 @@ from stakelens.staging.deposits import primary_labels
 EMPTY_IDENTIFIER = "0x"
 
 
+def _is_depositor() -> Column:
+    return F.col("node").startswith("0x")
+
+
 def _credential_node() -> Column:
-    """A credential's name in the graph; no depositor can have it, as those start with ``0x``."""
+    """A credential's name in the graph, which no depositor can have."""
     return F.concat(F.lit("c"), "withdrawal_credential")
 
 
@@ -38,7 +42,7 @@ def _depositors(deposits: DataFrame) -> DataFrame:
 def owner_clusters(deposits: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each depositor's cluster of addresses linked by credentials, named after its smallest address."""
     components = connected_components(credential_links(deposits), edges_per_task)
-    members = components.where(F.col("node").startswith(EMPTY_IDENTIFIER)).withColumnRenamed("node", "depositor")
+    members = components.where(_is_depositor()).withColumnRenamed("node", "depositor")
     clusters = members.groupBy("component").agg(F.min("depositor").alias("smallest"), F.count("*").alias("size"))
     return (
         _depositors(deposits)
@@ -56,7 +60,8 @@ def inherited_labels(deposits: DataFrame, labels: DataFrame, edges_per_task: int
 
     Among equally near labels the smallest wins. Both are null if no labelled depositor is linked.
     """
-    sources = primary_labels(labels).withColumnRenamed("depositor", "node")
+    sources = primary_labels(labels).withColumnRenamed("depositor", "node").where(_is_depositor())
     nearest = nearest_sources(credential_links(deposits), sources, edges_per_task)
-    labelled = nearest.select(F.col("node").alias("depositor"), "label", (F.col("distance") / 2).cast("int").alias("hops"))
+    hops = (F.col("distance") / 2).cast("int")
+    labelled = nearest.select(F.col("node").alias("depositor"), "label", hops.alias("hops"))
     return _depositors(deposits).join(labelled, "depositor", "left")

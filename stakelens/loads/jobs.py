@@ -113,7 +113,7 @@ def validator_index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         to_fetch = validators.pages_to_fetch(read_table(spark, data_dir, name), expected)
         return to_fetch.select(F.lit(name).alias("table_name"), "*")
 
-    return stacked(run_together(spark, {feed.name: partial(pages, feed.name) for feed in feeds.VALIDATOR_FEEDS}).values())
+    return stacked(pages(feed.name) for feed in feeds.VALIDATOR_FEEDS)
 
 
 def load_deposits(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -25,11 +25,9 @@ def depositor_staking(depositor_info: DataFrame, labels: DataFrame) -> DataFrame
         F.sum("eth_deposited_last_30days").alias("eth_deposited_last_30days"),
     )
     # Summing over the label rows stays exact, whereas a product of decimals would lose digits.
-    per_label = (
-        lookup(labels, amounts, "depositor", "right")
-        .groupBy("label")
-        .agg(F.min("depositor_type").alias("depositor_type"), *[F.sum(name).alias(name) for name in amounts.columns[1:]])
-    )
+    sums = [F.sum(name).alias(name) for name in ("total_eth_deposited", "eth_deposited_last_30days")]
+    pairs = lookup(labels, amounts, "depositor", "right")
+    per_label = pairs.groupBy("label").agg(F.min("depositor_type").alias("depositor_type"), *sums)
     return per_label.fillna({"label": UNLABELLED}).withColumnRenamed("label", "depositor_label")
 
 

@@ -16,8 +16,8 @@ def coverage(link: str, left_keys: DataFrame, right_keys: DataFrame) -> DataFram
     """
     sides = left_keys.toDF("key").withColumn("is_left", F.lit(True))
     sides = sides.union(right_keys.withColumn("is_left", F.lit(False)))
-    per_key = sides.groupBy("key").agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
-    keyed, left, right = F.col("key").isNotNull(), F.col("left"), F.col("right")
+    keyed, is_left, left, right = F.col("key").isNotNull(), F.col("is_left"), F.col("left"), F.col("right")
+    per_key = sides.groupBy("key").agg(F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right"))
 
     def total(condition: Column, rows: Column = left) -> Column:
         return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))

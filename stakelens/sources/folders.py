@@ -1,7 +1,9 @@
 """Parquet folders on any file system that Spark can reach. Folders are written once and never changed."""
 
 from dataclasses import dataclass
+from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ class Written:
     """The outcome of a write: the rows as stored, and figures taken while they were written."""
 
     rows: DataFrame
-    metrics: dict[str, int]
+    metrics: dict[str, Any]
 
     @property
     def count(self) -> int:
@@ -23,11 +25,21 @@ class Written:
         return self.metrics["count"]
 
 
+def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().toString() for match in matches or ()]
+    file_system, hadoop_path = _located(spark, pattern)
+    return [match.getPath().toString() for match in file_system.globStatus(hadoop_path) or ()]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is a folder."""
+    file_system, hadoop_path = _located(spark, path)
+    return file_system.isDirectory(hadoop_path)
 
 
 def _with_count(metrics: dict[str, Column]) -> list[Column]:

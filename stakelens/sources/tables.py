@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stakelens.sources.folders import is_folder
 from stakelens.sources.schemas import INPUT_TABLES
 
 
@@ -15,8 +16,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    """One input table, with its declared schema. It may be partitioned into folders by any columns."""
+    schema = INPUT_TABLES[name]
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -26,13 +28,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    schema, path = INPUT_TABLES[name], table_path(data_dir, name)
+    # A file stream needs the columns in the order that a batch read finds: partition columns last.
+    reader = spark.readStream.schema(spark.read.schema(schema).parquet(path).schema)
     # Spark skips files a week older than the newest it has seen; a copied backfill must not be.
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a plain path only if it is a folder, while a pattern also matches a file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    # It takes a single file only as the match of a pattern.
+    return reader.parquet(path if is_folder(spark, path) else table_path(data_dir, f"{{{name}}}")).select(schema.names)
 
 
 def report_table(spark: SparkSession, lines: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stakelens.session import scratch_folder
-from stakelens.sources.folders import SUCCESS_MARKER, Written, already_written, matching_paths, write_folder
+from stakelens.sources.folders import SUCCESS_MARKER, Written, already_written, is_folder, matching_paths, write_folder
 from stakelens.sources.schemas import INPUT_TABLES
 from stakelens.sources.tables import table_path
 
@@ -61,7 +61,7 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None, seed_dir: str | None = None) -> "Warehouse":
         """The warehouse at ``root``; without one, a new warehouse in the shared scratch space."""
-        if seed_dir and not matching_paths(spark, str(seed_dir)):
+        if seed_dir and not is_folder(spark, str(seed_dir)):
             raise FileNotFoundError(f"No data folder at {seed_dir}")
         return cls(spark, str(root or scratch_folder(spark, "warehouse")), seed_dir)
 
@@ -126,10 +126,19 @@ class Table:
         """The Parquet paths that hold the present rows, for readers outside this library."""
         return self._paths(self.writes())
 
+    def superseded_paths(self) -> list[str]:
+        """The folders of replaced contents and of failed writes, which a retention job may delete."""
+        present = self.paths()
+        newest = max((write.number for write in self.writes()), default=0)
+        return [write.path for write in self._begun() if write.number < newest and write.path not in present]
+
     @property
     def _folder(self) -> str:
         return f"{self.warehouse.root}/{self.name}"
 
+    def _begun(self) -> list[Write]:
+        return sorted(map(Write.at, matching_paths(self.warehouse.spark, f"{self._folder}/{_FOLDER_PATTERN}")))
+
     def _paths(self, writes: list[Write]) -> list[str]:
         replacements = [index for index, write in enumerate(writes) if write.mode == REPLACE]
         if replacements:
@@ -141,12 +150,15 @@ class Table:
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths and self.stand_in is not None:
             return self.stand_in
+        if not paths and self.schema is None:
+            raise FileNotFoundError(f"No table {self.name!r} in {self.warehouse.root}")
         reader = self.warehouse.spark.read
         if self.schema:
-            return reader.schema(self.schema).parquet(*paths)
-        if not paths:
-            raise FileNotFoundError(f"No table {self.name!r} in {self.warehouse.root}")
-        return reader.parquet(*paths)
+            reader = reader.schema(self.schema)
+        # The first path may be a seed with partition folders, which Spark can't read together with others.
+        first = reader.parquet(*paths[:1])
+        rows = first.unionByName(reader.parquet(*paths[1:])) if paths[1:] else first
+        return rows.select(self.schema.names) if self.schema else rows
 
     def _own_write(self, writes: list[Write]) -> Write | None:
         return next((write for write in writes if write.run_id == self.warehouse.run_id), None)
@@ -156,8 +168,7 @@ class Table:
         if run_id and (own := self._own_write(self.writes())):
             log.info("%s: run %s is stored already", self.name, run_id)
             return already_written(spark.read.schema(rows.schema).parquet(own.path), **metrics)
-        begun = matching_paths(spark, f"{self._folder}/{_FOLDER_PATTERN}")
-        number = max((Write.at(path).number for path in begun), default=0) + 1
+        number = max((write.number for write in self._begun()), default=0) + 1
         written = write_folder(rows, f"{self._folder}/{number:08d}.{mode}.{run_id or _NO_RUN}", **metrics)
         log.info("%s: %s %s", self.name, mode, written.metrics)
         return written

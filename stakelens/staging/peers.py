@@ -95,6 +95,9 @@ def node_clients(pages: DataFrame) -> DataFrame:
         last_value(pairs, CLIENT_NAME_KEY).alias("client_name"),
     )
     found = F.col("two_columns") & F.col("client_id").isNotNull() & F.col("client_name").isNotNull()
-    client = [F.when(found, F.nullif(name, F.lit(""))).otherwise(MISS).alias(name) for name in ("client_id", "client_name")]
+
+    def shown(name: str) -> Column:
+        return F.when(found, F.nullif(name, F.lit(""))).otherwise(MISS).alias(name)
+
     # Filters aren't pushed through a generator, so filtering on the client doesn't parse a page again.
-    return values.select("ip", "fetched_at", F.inline(F.array(F.struct(*client))))
+    return values.select("ip", "fetched_at", F.inline(F.array(F.struct(shown("client_id"), shown("client_name")))))

@@ -30,5 +30,6 @@ def owned_validators(validator_info: DataFrame, deposits: DataFrame, labels: Dat
         .agg(F.min("pubkey").alias("pubkey"), *[column.alias(name) for name, column in extra.items()])
     )
     funded = lookup(validators, key_owners(deposits), "pubkey").fillna({"deposit_rows": 0})
-    owned = with_staking_entity(funded, labels)
-    return owned.select("validatorindex", "pubkey", "depositor", "first_block", "staking_entity", "deposit_rows", *extra)
+    return with_staking_entity(funded, labels).select(
+        "validatorindex", "pubkey", "depositor", "first_block", "staking_entity", "deposit_rows", *extra
+    )

@@ -83,7 +83,8 @@ class Generator:
 
     def page(self) -> str | None:
         client = self.pick(["gorse", "heath", "<b>heath</b>&nbsp;", ""])
-        table = f"<table><tr><th>Client id</th><td>id {client}</td></tr><tr><td>Client</td><td>{client}</td></tr></table>"
+        rows = f"<tr><th>Client id</th><td>id {client}</td></tr><tr><td>Client</td><td>{client}</td></tr>"
+        table = f"<table>{rows}</table>"
         return self.pick([table, table, table, table[:-3], f"<table></table>{table}", "<p>none</p>", None])
 
     def block(self) -> tuple:
@@ -125,11 +126,12 @@ class Generator:
         if feed in ("deposits", "deposits_v2"):
             time = self.pick(["2022-11-01T00:00:00Z", "2022-11-01T01:30:00.25+05:30", "soon", None])
             return {**self.deposit(), "block_number": 11052983 + self.random.randrange(12), "block_time": time}
+        amounts = [32, 1e-9, 0.1, None]
         return {
             "validator_info": self.validator(60),
             "validator_performance": self.performance(60),
             "depositor_labels": {"depositor": self.identifier("a", 20), "label": self.pick(LABELS)},
-            "depositor_info": {"depositor": self.identifier("a", 45), "eth_deposited": self.pick([32, 1e-9, 0.1, None])},
+            "depositor_info": {"depositor": self.identifier("a", 45), "eth_deposited": self.pick(amounts)},
             "weekly_signups": {"first_deposit_week": day(self.pick([-30, -16, 0])).isoformat(), "validator_count": 7},
         }[feed]
 

@@ -41,7 +41,7 @@ def test_dates_and_text_are_utc_in_any_session(spark, zone):
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         check(spark, chain.slot_date, "long", {3598: date(2020, 12, 1), 3599: date(2020, 12, 2), None: None})
         check(spark, utc.second_to_text, "long", {**texts, 2**62: None})
-        check(spark, utc.text_to_second, "string", {**{written: second for second, written in texts.items()}, "?": None})
+        check(spark, utc.text_to_second, "string", {written: second for second, written in texts.items()} | {"?": None})
 
 
 def test_slot_zero_is_genesis(spark):
@@ -99,7 +99,8 @@ SPELLINGS = st.one_of(
 @hypothesis_settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(SPELLINGS, min_size=60, max_size=100))
 def test_addresses_parse_as_in_the_standard_library(spark, spellings):
-    spellings += ["::", "1::", "1:2:3:4:5:6:7::", "1:2:3:4::5:6:7:8", "::ffff:1.2.3.4", "fe80::1%0", "[::1]", "1.2.3.4:5"]
+    spellings += ["::", "1::", "1:2:3:4:5:6:7::", "1:2:3:4::5:6:7:8"]
+    spellings += ["::ffff:1.2.3.4", "fe80::1%0", "[::1]", "1.2.3.4:5"]
     check(spark, ip.address_bits, "string", {spelling: expected_bits(spelling) for spelling in spellings})
 
 

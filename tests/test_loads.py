@@ -174,14 +174,17 @@ def node_page(client: str) -> str:
     return f"<table><tr><td>Client id</td><td>id</td></tr><tr><td>Client</td><td>{client}</td></tr></table>"
 
 
-def test_cache_takes_misses_and_a_later_page_repairs_them(spark, warehouse):
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_cache_takes_misses_and_a_later_page_repairs_them(spark, warehouse, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("stakelens.operators.joins.MAX_BROADCAST_KEYS", broadcast_keys)
     cache = warehouse.table("client_lookups")
     cache.append(frame(spark, "client_lookups", [("known", "id", "heath", day(1)), (None, "", "", day(1))]))
     current = frame(spark, "ip string", [(ip,) for ip in ("known", "hit", "hit", "miss", "unfetched", None)])
     pages = [("hit", day(1), node_page("gorse")), ("miss", day(1), None)]
     pages = frame(spark, "node_pages", pages + [(ip, day(20), node_page("ivy")) for ip in ("known", "hit", "miss")])
 
-    assert enrichment.cache_new_clients(warehouse, current, pages, AS_OF).metrics == {"count": 2, "pending": 3, "found": 1}
+    written = enrichment.cache_new_clients(warehouse, current, pages, AS_OF)
+    assert written.metrics == {"count": 2, "pending": 3, "found": 1}
     unchanged = [("known", "heath"), (None, ""), ("hit", "gorse")]
     assert_rows(cache.read()["ip", "client_name"], [*unchanged, ("miss", "")])
     assert_rows(enrichment.repair_misses(warehouse, pages), [("miss", "id", "ivy", day(20))])

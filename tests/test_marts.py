@@ -11,8 +11,8 @@ from tests.support import AS_OF, assert_rows, day, frame, rows_of, sample_dir
 
 def test_client_info_tells_a_miss_from_no_lookup(spark):
     peers = frame(spark, "ip string, consensus_client string", [("hit", "a"), ("miss", "a"), ("new", "a"), (None, "a")])
-    lookups = [("hit", "", "gorse", day(1)), ("hit", "", "heath", day(2)), ("miss", "", "", day(1)), (None, "", "x", day(1))]
-    lookups = frame(spark, "client_lookups", lookups)
+    lookups = [("hit", "", "gorse", day(1)), ("hit", "", "heath", day(2)), ("miss", "", "", day(1))]
+    lookups = frame(spark, "client_lookups", [*lookups, (None, "", "x", day(1))])
     once = [("a", "heath", 1, AS_OF), ("a", "", 1, AS_OF), ("a", None, 2, AS_OF)]
     assert_rows(nodes.client_info(peers, lookups, AS_OF), [*once, ("a", "gorse", 1, AS_OF)])
     assert_rows(nodes.client_info(peers, lookups, AS_OF, count_once=True), once)
@@ -20,14 +20,14 @@ def test_client_info_tells_a_miss_from_no_lookup(spark):
 
 @pytest.mark.parametrize("count_once, totals", [(False, (6, 3)), (True, (2, 1))])
 def test_peers_on_one_address_count_for_each_other(spark, count_once, totals):
-    peers = [("shared", "a", "AMAZON-02"), ("shared", "a", "AMAZON-02"), ("shared", "b", "AMAZON-02"), (None, "a", None)]
+    peers = [("shared", client, "AMAZON-02") for client in "aab"] + [(None, "a", None)]
     peers = frame(spark, "ip string, consensus_client string, asn_name string", peers)
     expected = [(client, "Amazon", total, AS_OF) for client, total in zip("ab", totals)]
     assert_rows(nodes.consensus_hosting_info(peers, AS_OF, count_once), expected)
 
 
 def test_first_proposal_is_found_before_the_cutoff_applies(spark):
-    blocks = frame(spark, "block_proposals", [(1, 3711598, "A"), (1, 3711599, "A"), (2, 3711599, "A"), (2, 3711599, "A")])
+    blocks = frame(spark, "block_proposals", [(1, 3711598, "A"), (1, 3711599, "A")] + [(2, 3711599, "A")] * 2)
     assert_rows(proposals.validator_first_proposals(blocks, AS_OF), [("2022-05-01", "A", 1, AS_OF)])
     assert_rows(proposals.proposals_by_client(blocks, AS_OF), [("2022-05-01", "A", 3, AS_OF)])
     assert proposals.proposals_by_client(blocks, datetime(2022, 12, 1)).isEmpty()

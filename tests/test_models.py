@@ -109,9 +109,10 @@ def test_regions_of_awkward_places(spark, places, regions):
 
 def test_peers_without_a_real_place_are_left_out(spark):
     places = [(0.0, 0.0), (91.0, 1.0), (1.0, -181.0), (None, 1.0), (math.nan, 1.0), (0.0, 180.0)]
+    current = {"exported_at": day(1), "is_connectable": True}
     documents = [
-        {"node_id": str(n), "exported_at": day(1), "is_connectable": True, "geo_location": {"latitude": a, "longitude": b}}
-        for n, (a, b) in enumerate(places)
+        {**current, "node_id": str(number), "geo_location": {"latitude": latitude, "longitude": longitude}}
+        for number, (latitude, longitude) in enumerate(places)
     ]
     assert_rows(located_peers(frame(spark, "peers", documents)), [("5", 0.0, 180.0)])
     assert with_regions(located_peers(frame(spark, "peers", documents[:-1]))).isEmpty()
@@ -180,9 +181,11 @@ def test_cutting_busy_validators_into_pieces_changes_nothing(spark, simulated):
 
 def test_denoising_keeps_every_validator_whatever_its_guesses(spark):
     guesses = ["Alder", "alder ", "Uncertain", None, "", "Alder"]
-    blocks = [(1, slot, guess) for slot, guess in enumerate(guesses)] * 2 + [(2, 9, None), (None, 1, "x"), (3, None, "x")]
+    blocks = [(1, slot, guess) for slot, guess in enumerate(guesses)] * 2
+    blocks += [(2, 9, None), (None, 1, "x"), (3, None, "x")]
     spells = true_spells(learn_clients(frame(spark, "block_proposals", blocks)))
-    assert_rows(spells["validator_index", "client", "blocks", "overruled_guesses"], [(1, "Alder", 6, 0), (2, "Alder", 1, 0)])
+    expected = [(1, "Alder", 6, 0), (2, "Alder", 1, 0)]
+    assert_rows(spells["validator_index", "client", "blocks", "overruled_guesses"], expected)
     assert true_spells(learn_clients(frame(spark, "block_proposals", []))).isEmpty()
 
 

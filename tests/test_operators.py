@@ -33,8 +33,9 @@ def sequences(states: list) -> list[tuple]:
 
 
 def test_rows_at_extreme_keep_ties_and_skip_nulls(spark):
-    rows = frame(spark, "k int, v int, x string", [(1, 2, "a"), (1, 2, "a"), (1, 2, None), (1, 1), (None, 3), (2, None)])
-    assert_rows(rows_at_extreme(rows, "k", "v", F.max), [(1, 2, "a"), (1, 2, "a"), (1, 2, None)])
+    ties = [(1, 2, "a"), (1, 2, "a"), (1, 2, None)]
+    rows = frame(spark, "k int, v int, x string", [*ties, (1, 1), (None, 3), (2, None)])
+    assert_rows(rows_at_extreme(rows, "k", "v", F.max), ties)
 
 
 @pytest.mark.parametrize("other, expected", [(["a"], ["b", "b"]), (["a", None], []), ([], ["a", "b", "b", None])])
@@ -70,7 +71,8 @@ def test_previous_crosses_chunks(spark, chunk_width):
         for key, entries in by_key(rows).items()
         for (_, before), (at, state) in pairwise([(None, None), *sorted(entries)])
     ]
-    assert_rows(with_previous(frame(spark, "k string, at long, s string", rows), ["k"], "at", "s", chunk_width), expected)
+    found = with_previous(frame(spark, "k string, at long, s string", rows), ["k"], "at", "s", chunk_width)
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("chunk_width", [1, 2, 7, None])
@@ -113,7 +115,7 @@ def test_quantiles_are_exact(spark):
         summary, known = summaries[group], sorted(value for value in values if value is not None)
         assert (summary["rows"], summary["observed"]) == (len(values), len(known))
         assert summary["mean"] == (pytest.approx(sum(known) / len(known)) if known else None)
-        ranks = {"min": 1, "max": len(known), **{name: math.ceil(part * len(known)) for name, part in QUARTILES.items()}}
+        ranks = {"min": 1, "max": len(known)} | {name: math.ceil(part * len(known)) for name, part in QUARTILES.items()}
         assert {name: summary[name] for name in ranks} == {n: known[k - 1] if known else None for n, k in ranks.items()}
 
 
@@ -171,7 +173,8 @@ def search(edges: list[tuple[str, str]], sources: dict[str, str]) -> dict[str, t
 def test_connected_components(spark, edges_per_task):
     edges = graph()
     found = connected_components(frame(spark, "a string, b string", edges), edges_per_task)
-    components = [frozenset(node for (node,) in nodes) for nodes in by_key(rows_of(found["component", "node"])).values()]
+    members = by_key(rows_of(found["component", "node"]))
+    components = [frozenset(node for (node,) in nodes) for nodes in members.values()]
     assert Counter(components) == Counter({frozenset(search(edges, {a: ""})) for a, _ in edges})
     assert found.count() == sum(map(len, components))
 

@@ -6,8 +6,16 @@ from stakelens.expected_sql import expected_sql, has_expected_sql
 from stakelens.plans.jobs import materialize_marts, refresh_dashboard
 from stakelens.plans.rebuild import VIOLATIONS_TABLE
 from stakelens.quality.keys import RepeatedKeyError
-from stakelens.sources.warehouse import Warehouse
-from tests.support import assert_rows, assert_same_table, data_folder, day, rows_of, run_sql, sample_dir, stopping_before
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    data_folder,
+    day,
+    rows_of,
+    run_sql,
+    sample_dir,
+    stopping_before,
+)
 
 
 def test_stopped_rebuild_leaves_every_table_whole(spark, warehouse):

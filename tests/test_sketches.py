@@ -33,7 +33,8 @@ def test_active_proposers(spark, data_dir):
 
 
 def test_sketches_of_late_blocks_merge_with_stored_ones(spark):
-    stored, late = (frame(spark, "block_proposals", [(proposer, 1, "A") for proposer in both]) for both in ([1, 2], [2, 3]))
+    stored = frame(spark, "block_proposals", [(1, 1, "A"), (2, 2, "A")])
+    late = frame(spark, "block_proposals", [(2, 3, "A"), (3, 4, "A")])
     daily = sketches.daily_proposer_sketches(stored).union(sketches.daily_proposer_sketches(late))
     assert_rows(sketches.active_proposers(daily), [("2020-12-01", "A", 4, 3), ("all", "A", 4, 3)])
 

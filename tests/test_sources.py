@@ -8,13 +8,15 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from stakelens.loads.jobs import load_validator_info
 from stakelens.quality.responses import QUARANTINE_TABLE, quarantine_responses
 from stakelens.session import scratch_folder
 from stakelens.sources import feeds, peer_exports
 from stakelens.sources.database import Database
 from stakelens.sources.jobs import import_peer_exports
-from stakelens.sources.tables import read_table
+from stakelens.sources.tables import read_table, table_path
 from stakelens.sources.warehouse import Warehouse
+from stakelens.streaming.jobs import stream_deposits
 from tests.support import (
     assert_rows,
     assert_same_table,
@@ -79,7 +81,8 @@ def test_only_objects_are_rows_and_keys_match_exactly(spark):
 
 def test_validator_pages_hold_a_list_or_one_object(spark):
     record = {"validatorindex": 1, "exitepoch": 2**64 - 1, "name": "名前 🙂"}
-    pages = [{"data": [record]}, json.dumps({"data": record}, ensure_ascii=False), {"data": None}, {}, [{"data": record}]]
+    pages = [{"data": [record]}, json.dumps({"data": record}, ensure_ascii=False)]
+    pages += [{"data": None}, {}, [{"data": record}]]
     pages += [{"data": [{"validatorindex": 2, "exitepoch": epoch}]} for epoch in ("5", 5.5)]
     found = parsed(spark, feeds.VALIDATOR_INFO, pages, *record)
     assert found == [tuple(record.values())] * 2 + [(2, None, None)] * 2
@@ -111,7 +114,7 @@ def test_refused_responses_are_quarantined_whole(spark, warehouse):
 
 
 def test_exports_survive_json_and_damaged_lines_are_set_aside(spark, tmp_path):
-    unusual = {"node_id": "n", "user_agent_raw": 'a "b"\r\n 名', "is_connectable": True, "exported_at": day(1.0000001)}
+    unusual = {"user_agent_raw": 'a "b"\r\n\u2028名', "is_connectable": True, "exported_at": day(1.0000001)}
     documents = read_table(spark, sample_dir("sf0.001"), "peers").union(frame(spark, "peers", [unusual]))
     documents.select(peer_exports.document_line()).write.text(str(tmp_path / "exports"))
     # Deliberately damaged lines, made up for the test.
@@ -136,6 +139,7 @@ def test_table_is_its_last_replacement_plus_later_appends(spark, warehouse):
     assert written.metrics == {"count": 2, "total": 21}
     assert_rows(table.read(), [(10,), (11,), (0,)])
     assert_rows(before, [(0,), (1,)])
+    assert table.superseded_paths() == [table.writes()[0].path]
 
 
 @pytest.mark.parametrize("mode", ["append", "replace"])
@@ -180,6 +184,17 @@ def test_seed_is_read_in_place_until_replaced(spark, tmp_path):
         Warehouse.at(spark, tmp_path / "out", tmp_path / "mistyped")
 
 
+def test_input_tables_may_be_partitioned(spark, tmp_path):
+    sample = sample_dir("sf0.001")
+    for name, column in {"feed_responses": "feed", "validator_info": "status"}.items():
+        read_table(spark, sample, name).write.partitionBy(column).parquet(table_path(tmp_path, name))
+    appended = load_validator_info(spark, tmp_path, output_dir=tmp_path / "out")
+    assert_same_table(appended, load_validator_info(spark, sample))
+    stored = Warehouse.at(spark, tmp_path / "out", tmp_path).table("validator_info").read()
+    assert_same_table(stored, read_table(spark, sample, "validator_info").union(appended))
+    assert_same_table(stream_deposits(spark, tmp_path), stream_deposits(spark, sample))
+
+
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     cluster = mock.Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf.get.return_value = "hdfs://shared/checkpoints/"

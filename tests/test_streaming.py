@@ -71,8 +71,8 @@ def test_failed_pages_are_recorded(spark, tmp_path, warehouse):
 
 
 def test_match_window_includes_both_ends(spark, tmp_path):
-    delays = {1: -0.001, 2: 0, 3: 3, 4: 3.001}
-    records = [("validator_info", 5 + delay, {"data": {"validatorindex": n, "pubkey": "0xab"}}) for n, delay in delays.items()]
+    days = {1: 4.999, 2: 5, 3: 8, 4: 8.001}
+    records = [("validator_info", days[index], {"data": {"validatorindex": index, "pubkey": "0xab"}}) for index in days]
     *early, deposit = responses(*records, ("deposits", 5, result_body({"validator": "\\xab", "block_number": 7})))
     data_dir = data_folder(tmp_path, feed_responses=early)
     land(tmp_path, "feed_responses", [deposit])
