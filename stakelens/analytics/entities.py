@@ -34,6 +34,7 @@ def monthly_proposals(owners: DataFrame, proposals: DataFrame) -> DataFrame:
     """Each entity's blocks, distinct proposers and share of all blocks, per month."""
     blocks = proposals.select(F.col("proposer_index").alias("validatorindex"), "slot").dropna().distinct()
     per_proposer = blocks.groupBy("validatorindex", month_of(slot_date(F.col("slot"))).alias("month")).count()
+    # A month's window has one row per named entity, not per address.
     return (
         per_proposer.join(owners, "validatorindex", "left")
         .groupBy("month", F.coalesce("staking_entity", F.lit(UNKNOWN_ENTITY)).alias("staking_entity"))

@@ -12,7 +12,7 @@ SKETCH_LOG_REGISTERS = 14
 WHOLE_HISTORY = "all"
 
 REWARD_COLUMNS = {1: "performance1d", 7: "performance7d", 31: "performance31d"}
-# A percentile's rank is off by at most this fraction's inverse.
+# A percentile's rank is off by at most one in this many rows.
 PERCENTILE_ACCURACY = 10_000
 
 # A frequent-items sketch that tracks m items miscounts by at most 3.5 / m of all rows.

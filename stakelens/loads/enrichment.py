@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakelens.functions.utc import load_stamp
-from stakelens.operators.joins import narrowed, without_keys
+from stakelens.operators.joins import narrowed, unseen, without_keys
 from stakelens.operators.picks import first_per_key, last_per_key
 from stakelens.session import cached
 from stakelens.sources.folders import Written, snapshot
@@ -30,11 +30,7 @@ def replace_peer_networks(warehouse: Warehouse, peers: DataFrame, asn_ranges: Da
 
 def pending_addresses(peers: DataFrame, *known: DataFrame) -> DataFrame:
     """The distinct non-null ``ip`` values of ``peers`` that none of the ``known`` tables has."""
-    sightings = peers.select("ip", F.lit(False).alias("known"))
-    for table in known:
-        sightings = sightings.union(table.select("ip", F.lit(True)))
-    addresses = sightings.where(F.col("ip").isNotNull()).groupBy("ip").agg(F.bool_or("known").alias("known"))
-    return addresses.where(~F.col("known")).select("ip")
+    return unseen(peers.select("ip").dropna(), *known)
 
 
 def lookup_batch(peers: DataFrame, lookups: DataFrame, pages: DataFrame, size: int = LOOKUP_BATCH_SIZE) -> DataFrame:

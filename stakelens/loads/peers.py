@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.utc import instant, text_to_second
 from stakelens.loads.cursors import PEER_CURSOR
+from stakelens.operators.joins import counted
 from stakelens.operators.picks import last_per_key
 from stakelens.operators.ranking import timeline
 from stakelens.sources.folders import Written
@@ -67,11 +68,9 @@ def export_runs(documents: DataFrame, first_cursor: int = PEER_CURSOR.default) -
 def run_metrics(documents: DataFrame) -> DataFrame:
     """:func:`export_runs` from an empty table on, with the number of documents each run ``loaded``."""
     runs = export_runs(documents)
-    return (
-        documents.join(runs, "exported_at")
-        .groupBy(runs.columns)
-        .agg(F.count_if(changed_since(F.col("cursor_before"))).alias("loaded"))
-    )
+    updates = counted(documents.select("exported_at", "is_connectable", "last_updated"), "copies")
+    loaded = F.sum(F.when(changed_since(F.col("cursor_before")), F.col("copies")).otherwise(0))
+    return updates.join(runs, "exported_at").groupBy(runs.columns).agg(loaded.alias("loaded"))
 
 
 def replace_changed_peers(warehouse: Warehouse, documents: DataFrame, as_of: datetime) -> Written | None:

@@ -28,6 +28,16 @@ def without_keys(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return lookup(rows, other.select(key).distinct(), key, "left_anti")
 
 
+def unseen(rows: DataFrame, *known: DataFrame) -> DataFrame:
+    """The distinct rows that none of the ``known`` tables has in the same columns; null equals null.
+
+    Unlike ``subtract``, which joins first, this merges copies before its only shuffle.
+    """
+    sightings = [table.select(*rows.columns, F.lit(True).alias("seen")) for table in known]
+    merged = stacked([rows.withColumn("seen", F.lit(False)), *sightings]).groupBy(rows.columns)
+    return merged.agg(F.bool_or("seen").alias("seen")).where(~F.col("seen")).drop("seen")
+
+
 def not_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """SQL's ``key NOT IN (SELECT key FROM other)``, where null means unknown.
 

@@ -106,7 +106,7 @@ def missing_ranges(
     )
     low, first_missing = F.col("low"), F.coalesce(F.col("previous") + 1, F.lit(start))
     return (
-        with_previous(spans, keys, "low", "high", chunk_width * span)
+        with_previous(spans, keys, "low", "high", chunk_width)
         .select(
             *keys,
             first_missing.alias("first_missing"),

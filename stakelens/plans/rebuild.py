@@ -43,18 +43,25 @@ CONTROL_COLUMNS = {
 }
 
 
+def _replace_all(warehouse: Warehouse, tables: dict[str, DataFrame]) -> dict[str, Written]:
+    jobs = {name: partial(warehouse.table(name).replace, rows) for name, rows in tables.items()}
+    return run_together(warehouse.spark, jobs)
+
+
 def write_staging(warehouse: Warehouse) -> dict[str, Written]:
-    """Replace the four staging tables."""
-    deposits, validator_info, blocks = warehouse.read("deposits", "validator_info", "block_proposals")
+    """Replace the two staging tables that the dashboard tables read."""
+    deposits, blocks = warehouse.read("deposits", "block_proposals")
+    tables = {DEPOSITS_TABLE: normalized_deposits(deposits), LATEST_CLIENTS_TABLE: latest_client_rows(blocks)}
+    return _replace_all(warehouse, tables)
+
+
+def write_analyst_staging(warehouse: Warehouse, staging: dict[str, Written]) -> dict[str, Written]:
+    """Replace the two staging tables that only ad hoc queries and the key check read."""
     tables = {
-        DEPOSITS_TABLE: normalized_deposits(deposits),
-        VALIDATORS_TABLE: distinct_records(validator_info),
-        LATEST_CLIENTS_TABLE: latest_client_rows(blocks),
+        VALIDATORS_TABLE: distinct_records(warehouse.table("validator_info").read()),
+        PROPOSER_CLIENTS_TABLE: by_proposer(staging[LATEST_CLIENTS_TABLE].rows),
     }
-    jobs = {name: partial(warehouse.table(name).replace, rows) for name, rows in tables.items()}
-    written = run_together(warehouse.spark, jobs)
-    renamed = by_proposer(written[LATEST_CLIENTS_TABLE].rows)
-    return {**written, PROPOSER_CLIENTS_TABLE: warehouse.table(PROPOSER_CLIENTS_TABLE).replace(renamed)}
+    return _replace_all(warehouse, tables)
 
 
 def check_keys(warehouse: Warehouse, staging: dict[str, Written], strict: bool) -> Written:
@@ -117,5 +124,6 @@ def rebuild(warehouse: Warehouse, as_of: datetime, strict: bool = False) -> dict
         "networks": partial(replace_peer_networks, warehouse, current_peers(documents), asn_ranges),
     }
     staging, networks = run_together(warehouse.spark, first_stage).values()
+    staging |= write_analyst_staging(warehouse, staging)
     check_keys(warehouse, staging, strict)
     return staging | write_dashboard(warehouse, staging, networks.rows, as_of)

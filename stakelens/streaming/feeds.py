@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from stakelens.functions.chain import DEPOSIT_CONTRACT_BLOCK, slot_time
 from stakelens.functions.utc import SECONDS_PER_HOUR
-from stakelens.operators.joins import stacked
+from stakelens.operators.joins import stacked, unseen
 from stakelens.session import cached, run_together
 from stakelens.sources import feeds
 from stakelens.sources.feeds import Feed
@@ -67,8 +67,8 @@ def _append_unseen_blocks(warehouse: Warehouse, batch: DataFrame) -> None:
     with cached(batch):
         low, high = batch.agg(F.min("slot"), F.max("slot")).first()
         if low is not None:
-            stored = table.read().where(F.col("slot").between(low, high)).select(batch.columns)
-            table.append(batch.subtract(stored).withColumn("slot_time", slot_time(F.col("slot"))))
+            stored = table.read().where(F.col("slot").between(low, high))
+            table.append(unseen(batch, stored).withColumn("slot_time", slot_time(F.col("slot"))))
 
 
 def block_stream(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
