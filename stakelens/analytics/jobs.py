@@ -118,6 +118,12 @@ def spread_depositor_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.inherited_labels(*_funding(spark, data_dir))
 
 
+def owner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stakers ranked with linked addresses merged, which reveals owners that split their stake."""
+    deposits, labels = _funding(spark, data_dir)
+    return entities.stake_ranking(deposits, ownership.owner_names(deposits, labels))
+
+
 def hosting_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few hosting providers carry each consensus client's nodes."""
     documents, asn_ranges = read_tables(spark, data_dir, "peers", "asn_ranges")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stakelens.operators.graph import EDGES_PER_TASK, connected_components, nearest_sources
 from stakelens.operators.joins import lookup
-from stakelens.staging.deposits import primary_labels
+from stakelens.sources.folders import snapshot
+from stakelens.staging.deposits import primary_labels, with_label
 
 # What normalising leaves of an empty or truncated identifier.
 EMPTY_IDENTIFIER = "0x"
@@ -65,3 +66,11 @@ def inherited_labels(deposits: DataFrame, labels: DataFrame, edges_per_task: int
     hops = (F.col("distance") / 2).cast("int")
     labelled = nearest.select(F.col("node").alias("depositor"), "label", hops.alias("hops"))
     return _depositors(deposits).join(labelled, "depositor", "left")
+
+
+def owner_names(deposits: DataFrame, labels: DataFrame) -> DataFrame:
+    """A ``label`` for every depositor: its own, else the smallest in its cluster, else the cluster's id."""
+    members = snapshot(with_label(owner_clusters(deposits), labels)).rows
+    clusters = members.groupBy("cluster_id").agg(F.min("label").alias("cluster_label"))
+    name = F.coalesce("label", "cluster_label", "cluster_id")
+    return lookup(members, clusters, "cluster_id").select("depositor", name.alias("label"))

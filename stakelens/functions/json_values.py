@@ -1,20 +1,15 @@
 """Strict reading of JSON text: a document is whole or nothing, and a value has its type or is null."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, LongType, StringType, StructType, TimestampType
 
+from stakelens.functions.evaluation import only_if
+
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _MINUTE_WITHOUT_SECONDS = r"\A(.{16})(?=[Z+-])"
 
 
-def _only_if(value: Column, test: Callable[[Column], Column]) -> Column:
-    """``value`` if it passes the test, else null. Unlike ``when``, this computes it only once."""
-    return F.get(F.filter(F.array(value), test), 0)
-
-
 def parse_whole(text: Column) -> Column:
     """The text as a variant; null unless all of it is one well-formed JSON document.
 
@@ -24,7 +19,7 @@ def parse_whole(text: Column) -> Column:
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = _only_if(sealed, lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal)
+    intact = only_if(sealed, lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal)
     return F.try_variant_get(intact, "$[0]", "variant")
 
 
@@ -43,7 +38,7 @@ def parse_record(text: Column, schema: StructType) -> Column:
     def is_intact(parsed: Column) -> Column:
         return parsed["damage"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["records"]) == 1)
 
-    return F.get(_only_if(sealed, is_intact)["records"], 0)
+    return F.get(only_if(sealed, is_intact)["records"], 0)
 
 
 def iso_instant(text: Column) -> Column:

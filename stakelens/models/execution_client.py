@@ -1,6 +1,6 @@
 """Guessing an address's execution client from what the crawler knows of its peers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.models.classifier import Predictions, category, classify
@@ -36,3 +36,25 @@ def predict_clients(warehouse: Warehouse, documents: DataFrame, lookups: DataFra
     known = lookups.where(F.col("client_name") != MISS).groupBy("ip").agg(F.min("client_name").alias("known"))
     examples = address_features(documents).join(known, "ip", "left")
     return classify(examples, "ip", F.col("ip").rlike(r"[05]\z"), warehouse.table(PREDICTIONS_TABLE))
+
+
+def completed_client_pairs(documents: DataFrame, predictions: Predictions) -> DataFrame:
+    """Current peers per consensus and execution client, where a prediction stands in for a missing lookup.
+
+    Every peer counts once, among the ``known_nodes`` or the ``predicted_nodes``. Peers without an
+    address have neither, and count under a null execution client.
+    """
+    peers = counted(current_peers(documents).select("ip", "consensus_client"), "nodes")
+
+    def nodes_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("nodes")).otherwise(0))
+
+    return (
+        peers.join(predictions.rows, "ip", "left")
+        .groupBy("consensus_client", F.coalesce("known", "predicted").alias("execution_client"))
+        .agg(
+            F.sum("nodes").alias("nodes"),
+            nodes_where(F.isnotnull("known")).alias("known_nodes"),
+            nodes_where(F.isnull("known") & F.isnotnull("predicted")).alias("predicted_nodes"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stakelens.models.depositor_type import predict_types
-from stakelens.models.execution_client import predict_clients
+from stakelens.models.execution_client import completed_client_pairs, predict_clients
 from stakelens.models.regions import REGIONS, located_peers, with_regions
 from stakelens.models.true_clients import confusion_rates, learn_clients, true_spells
 from stakelens.sources.tables import read_table, read_tables
@@ -18,6 +18,12 @@ def predict_execution_client(spark: SparkSession, data_dir: str, *, output_dir:
     return predictions.rows.withColumnsRenamed({"known": "known_client", "predicted": "predicted_client"})
 
 
+def estimated_client_info(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Nodes per pair of consensus and execution client, with predictions for failed and pending lookups."""
+    documents, lookups = read_tables(spark, data_dir, "peers", "client_lookups")
+    return completed_client_pairs(documents, predict_clients(Warehouse.at(spark, output_dir), documents, lookups))
+
+
 def predict_depositor_type(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Predict the type of every depositor, and log the accuracy on held-out ones."""
     deposits, labels = read_deposits(spark, data_dir), read_table(spark, data_dir, "depositor_labels")

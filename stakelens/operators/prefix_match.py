@@ -7,17 +7,18 @@ an address is cut to each prefix length in use and looked up by those few keys.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakelens.functions.evaluation import computed_once
 from stakelens.functions.ip import address_bits, network_bits, prefix_length
 
 
 def _prefixes(networks: DataFrame, cidr: str) -> DataFrame:
     """The valid networks by ``family`` (an address's number of bits) and ``prefix``."""
-    parsed = F.struct(network_bits(F.col(cidr)).alias("bits"), prefix_length(F.col(cidr)).alias("length"))
-    # Filters aren't pushed through a generator, so each network is parsed once.
+    length = prefix_length(F.col(cidr))
+    network = F.struct(cidr, *networks.drop(cidr).columns)
     return (
-        networks.select(F.struct(cidr, *networks.drop(cidr).columns).alias("network"), F.inline(F.array(parsed)))
-        .where(F.col("length") <= F.length("bits"))
-        .select(F.length("bits").alias("family"), F.left("bits", "length").alias("prefix"), "network")
+        networks.withColumn("bits", computed_once(network_bits(F.col(cidr))))
+        .where(length <= F.length("bits"))
+        .select(F.length("bits").alias("family"), F.left("bits", length).alias("prefix"), network.alias("network"))
     )
 
 
@@ -31,7 +32,7 @@ def with_longest_prefix(rows: DataFrame, address: str, networks: DataFrame, cidr
     lengths = prefixes.groupBy("family").agg(F.collect_set(F.length("prefix")).alias("lengths"))
     # There are two families, with at most 33 and 129 lengths.
     probes = (
-        rows.withColumn("bits", F.explode(F.array(address_bits(F.col(address)))))
+        rows.withColumn("bits", computed_once(address_bits(F.col(address))))
         .withColumn("family", F.length("bits"))
         .join(F.broadcast(lengths), "family", "left")
         .select(*rows.columns, "family", "bits", F.posexplode_outer("lengths").alias("probe", "length"))

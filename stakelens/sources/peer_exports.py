@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakelens.functions.evaluation import computed_once
 from stakelens.functions.json_values import parse_record
 from stakelens.sources.schemas import PEER_DOCUMENT
 from stakelens.sources.warehouse import Warehouse
@@ -19,13 +20,10 @@ def document_line() -> Column:
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """One row per line of text in ``value``: its document, or else the line as ``damaged_line``."""
-    document = F.col("document")
-    # Filters aren't pushed through a generator, so each line is parsed once.
-    parsed = F.explode(F.array(parse_record(F.col("value"), PEER_DOCUMENT)))
     return (
         lines.where(F.trim("value") != "")
-        .withColumn("document", parsed)
-        .select("document.*", F.when(document.isNull(), F.col("value")).alias("damaged_line"))
+        .withColumn("document", computed_once(parse_record(F.col("value"), PEER_DOCUMENT)))
+        .select("document.*", F.when(F.isnull("document"), F.col("value")).alias("damaged_line"))
     )
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakelens.functions.evaluation import computed_once
 from stakelens.functions.hosting import hosting_provider, operator_name
 from stakelens.functions.html import key_value_rows, last_value
 from stakelens.functions.text import yes_no
@@ -99,5 +100,5 @@ def node_clients(pages: DataFrame) -> DataFrame:
     def shown(name: str) -> Column:
         return F.when(found, F.nullif(name, F.lit(""))).otherwise(MISS).alias(name)
 
-    # Filters aren't pushed through a generator, so filtering on the client doesn't parse a page again.
-    return values.select("ip", "fetched_at", F.inline(F.array(F.struct(shown("client_id"), shown("client_name")))))
+    client = computed_once(F.struct(shown("client_id"), shown("client_name")))
+    return values.withColumn("client", client).select("ip", "fetched_at", "client.*")

@@ -1,18 +1,24 @@
-WITH operators AS (
+-- The patterns on an operator's name, and the provider each stands for. The first match wins.
+WITH rules(priority, pattern, provider) AS (
+    VALUES (1, 'AMAZON', 'Amazon'),
+           (2, 'GOOGLE', 'Google'),
+           (3, 'ORACLE', 'Oracle'),
+           (4, 'MICROSOFT', 'Microsoft'),
+           (5, '^CONTABO', 'Contabo'),
+           (6, '^HETZNER', 'Hetzner Online GmbH'),
+           (7, '^OVH', 'OVH SAS'),
+           (8, '^ATT', 'Others'),
+           (9, '^COMCAST', 'Others'),
+           (10, '^UUNET', 'Others'),
+           (11, '^TWC', 'Others'),
+           (12, '^ASN', 'Others'),
+           (13, 'Telekom', 'Others'),
+           (14, 'Free SAS', 'Others')
+), operators AS (
     SELECT network, autonomous_system_number AS asn, replace(autonomous_system_organization, ',', '-') AS asn_name,
-           lower(regexp_replace(asn_name, '[^[:ascii:]]', '?', 'g')) AS plain
+           regexp_replace(asn_name, '[^[:ascii:]]', '?', 'g') AS ascii_name
     FROM asn_ranges
 )
-SELECT network, asn, asn_name,
-       CASE
-           WHEN contains(plain, 'amazon') THEN 'Amazon'
-           WHEN contains(plain, 'google') THEN 'Google'
-           WHEN contains(plain, 'oracle') THEN 'Oracle'
-           WHEN contains(plain, 'microsoft') THEN 'Microsoft'
-           WHEN starts_with(plain, 'contabo') THEN 'Contabo'
-           WHEN starts_with(plain, 'hetzner') THEN 'Hetzner Online GmbH'
-           WHEN starts_with(plain, 'ovh') THEN 'OVH SAS'
-           WHEN regexp_matches(plain, '^(att|comcast|uunet|twc|asn)|telekom|free sas') THEN 'Others'
-           ELSE asn_name
-       END AS hosting_provider_name
-FROM operators
+SELECT network, asn, asn_name, coalesce(arg_min(provider, priority), asn_name) AS hosting_provider_name
+FROM operators LEFT JOIN rules ON regexp_matches(ascii_name, pattern, 'i')
+GROUP BY network, asn, asn_name

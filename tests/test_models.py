@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import product
 
@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stakelens.expected_sql import expected_sql
 from stakelens.models import jobs
 from stakelens.models.classifier import classify
 from stakelens.models.regions import EARTH_RADIUS_KM, located_peers, with_regions
@@ -55,6 +56,17 @@ def test_every_address_and_depositor_gets_its_role_and_a_prediction(spark, tmp_p
         assert {row[3] for row in found} <= ({known for _, role, known in expected if role == "train"} or {None})
 
 
+def test_predictions_stand_in_only_for_missing_lookups(spark):
+    data_dir = sample_dir("sf0.01")
+    clients = {ip: labels for ip, _, *labels in rows_of(jobs.predict_execution_client(spark, data_dir))}
+    expected = defaultdict(lambda: np.zeros(3, dtype=int))
+    peers = run_sql(f"SELECT ip, user_agent.name FROM ({expected_sql('current_peers')})", data_dir)
+    for ip, consensus in rows_of(peers):
+        known, predicted = clients.get(ip, (None, None))
+        expected[consensus, known or predicted] += [1, bool(known), bool(predicted and not known)]
+    assert_rows(jobs.estimated_client_info(spark, data_dir), [(*pair, *counts) for pair, counts in expected.items()])
+
+
 @pytest.mark.parametrize(
     "training, predicted", [([("a", "x"), ("b", "y")], ["a", "b"]), ([("", "x")], ["", ""]), ([], [None, None])]
 )
