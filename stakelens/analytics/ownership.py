@@ -7,7 +7,7 @@ share thus costs n edges, not an edge for every pair of them. Deposits come norm
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.operators.graph import EDGES_PER_TASK, connected_components, nearest_sources
+from stakelens.operators.graph import connected_components, nearest_sources
 from stakelens.operators.joins import lookup
 from stakelens.sources.folders import snapshot
 from stakelens.staging.deposits import primary_labels, with_label
@@ -20,52 +20,42 @@ def _is_depositor() -> Column:
     return F.col("node").startswith("0x")
 
 
-def _credential_node() -> Column:
-    """A credential's name in the graph, which no depositor can have."""
-    return F.concat(F.lit("c"), "withdrawal_credential")
+def _graph(deposits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct depositors, and an edge from depositor ``a`` to each credential ``b`` that it shares.
 
-
-def credential_links(deposits: DataFrame) -> DataFrame:
-    """Edges from a depositor ``a`` to each credential ``b`` that it shares with another depositor."""
-    uses = (
-        deposits.where(F.col("depositor").isNotNull() & (F.col("withdrawal_credential") != EMPTY_IDENTIFIER))
-        .select(F.col("depositor").alias("a"), _credential_node().alias("b"))
-        .distinct()
-    )
+    The deposits are read once. A letter before each credential keeps its name apart from any depositor's.
+    """
+    credential = F.concat(F.lit("c"), F.nullif("withdrawal_credential", F.lit(EMPTY_IDENTIFIER)))
+    uses = deposits.where(F.col("depositor").isNotNull()).select(F.col("depositor").alias("a"), credential.alias("b"))
+    uses = snapshot(uses.distinct()).rows
     shared = uses.groupBy("b").count().where(F.col("count") > 1)
-    return lookup(uses, shared, "b", "left_semi")
-
-
-def _depositors(deposits: DataFrame) -> DataFrame:
-    return deposits.select("depositor").where(F.col("depositor").isNotNull()).distinct()
+    return uses.select(F.col("a").alias("depositor")).distinct(), lookup(uses, shared, "b", "left_semi")
 
 
-def owner_clusters(deposits: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def owner_clusters(deposits: DataFrame) -> DataFrame:
     """Each depositor's cluster of addresses linked by credentials, named after its smallest address."""
-    components = connected_components(credential_links(deposits), edges_per_task)
+    depositors, links = _graph(deposits)
+    components = connected_components(links)
     members = components.where(_is_depositor()).withColumnRenamed("node", "depositor")
     clusters = members.groupBy("component").agg(F.min("depositor").alias("smallest"), F.count("*").alias("size"))
-    return (
-        _depositors(deposits)
-        .join(lookup(members, clusters, "component", "inner"), "depositor", "left")
-        .select(
-            "depositor",
-            F.coalesce("smallest", "depositor").alias("cluster_id"),
-            F.coalesce("size", F.lit(1)).alias("cluster_size"),
-        )
+    return depositors.join(lookup(members, clusters, "component", "inner"), "depositor", "left").select(
+        "depositor",
+        F.coalesce("smallest", "depositor").alias("cluster_id"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
 
 
-def inherited_labels(deposits: DataFrame, labels: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def inherited_labels(deposits: DataFrame, labels: DataFrame) -> DataFrame:
     """Each depositor with the label of the nearest labelled one, ``hops`` shared credentials away.
 
     Among equally near labels the smallest wins. Both are null if no labelled depositor is linked.
     """
     sources = primary_labels(labels).withColumnRenamed("depositor", "node").where(_is_depositor())
-    nearest = nearest_sources(credential_links(deposits), sources, edges_per_task)
+    depositors, links = _graph(deposits)
+    nearest = nearest_sources(links, sources)
     hops = (F.col("distance") / 2).cast("int")
     labelled = nearest.select(F.col("node").alias("depositor"), "label", hops.alias("hops"))
-    return _depositors(deposits).join(labelled, "depositor", "left")
+    return depositors.join(labelled, "depositor", "left")
 
 
 def owner_names(deposits: DataFrame, labels: DataFrame) -> DataFrame:

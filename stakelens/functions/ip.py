@@ -58,6 +58,11 @@ def network_bits(cidr: Column) -> Column:
     return address_bits(F.substring_index(cidr, "/", 1))
 
 
+def network_family(cidr: Column) -> Column:
+    """The number of bits in the addresses of a network, going by its notation alone."""
+    return F.when(cidr.contains(":"), 128).otherwise(32)
+
+
 def prefix_length(cidr: Column) -> Column:
     """The length in ``address/length``; null if the text has another form."""
     return F.regexp_extract(cidr, _CIDR, 1).try_cast("int")

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.functions.evaluation import computed_once
-from stakelens.functions.ip import address_bits, network_bits, prefix_length
+from stakelens.functions.ip import address_bits, network_bits, network_family, prefix_length
 
 
 def _prefixes(networks: DataFrame, cidr: str) -> DataFrame:
-    """The valid networks by ``family`` (an address's number of bits) and ``prefix``."""
-    length = prefix_length(F.col(cidr))
-    network = F.struct(cidr, *networks.drop(cidr).columns)
-    return (
-        networks.withColumn("bits", computed_once(network_bits(F.col(cidr))))
-        .where(length <= F.length("bits"))
-        .select(F.length("bits").alias("family"), F.left("bits", length).alias("prefix"), network.alias("network"))
+    """The networks by ``family``, prefix ``length`` and ``prefix``, which is null for an invalid address."""
+    family, length = network_family(F.col(cidr)), prefix_length(F.col(cidr))
+    return networks.where(length <= family).select(
+        family.alias("family"),
+        length.alias("length"),
+        F.substring(network_bits(F.col(cidr)), 1, length).alias("prefix"),
+        F.struct(cidr, *networks.drop(cidr).columns).alias("network"),
     )
 
 
@@ -29,7 +29,7 @@ def with_longest_prefix(rows: DataFrame, address: str, networks: DataFrame, cidr
     and among equal networks the smallest ``cidr`` text wins. ``rows`` must be distinct.
     """
     prefixes = _prefixes(networks, cidr)
-    lengths = prefixes.groupBy("family").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    lengths = prefixes.groupBy("family").agg(F.collect_set("length").alias("lengths"))
     # There are two families, with at most 33 and 129 lengths.
     probes = (
         rows.withColumn("bits", computed_once(address_bits(F.col(address))))
@@ -40,8 +40,9 @@ def with_longest_prefix(rows: DataFrame, address: str, networks: DataFrame, cidr
     )
     hit = F.col("network").isNotNull()
     first_probe = F.coalesce("probe", F.lit(0)) == 0
+    targets = prefixes.withColumn("prefix", computed_once(F.col("prefix")))
     return (
-        probes.join(prefixes, ["family", "prefix"], "left")
+        probes.join(targets, ["family", "length", "prefix"], "left")
         .where(hit | first_probe)
         .groupBy(*rows.columns)
         .agg(F.min(F.when(hit, F.struct(-F.col("length"), "network"))).alias("best"))

@@ -126,11 +126,17 @@ class Table:
         """The Parquet paths that hold the present rows, for readers outside this library."""
         return self._paths(self.writes())
 
+    def version(self) -> int:
+        """The number of the last finished write, which only ever grows; 0 before the first."""
+        return max((write.number for write in self.writes()), default=0)
+
     def superseded_paths(self) -> list[str]:
-        """The folders of replaced contents and of failed writes, which a retention job may delete."""
-        present = self.paths()
-        newest = max((write.number for write in self.writes()), default=0)
-        return [write.path for write in self._begun() if write.number < newest and write.path not in present]
+        """The folders of replaced contents and of failed writes.
+
+        A retention job may delete them once nobody reads them and no stopped run awaits resuming.
+        """
+        present, version = self.paths(), self.version()
+        return [write.path for write in self._begun() if write.number < version and write.path not in present]
 
     @property
     def _folder(self) -> str:

@@ -64,7 +64,7 @@ class KeyedTable:
 
     def _upsert(self, warehouse: Warehouse, changes: DataFrame) -> None:
         table = self._versions(warehouse)
-        changes = changes.withColumn("version", F.lit(len(table.writes())).cast("long"))
+        changes = changes.withColumn("version", F.lit(table.version()).cast("long"))
         if table.has_run():
             # Spark commits a batch's state only if the batch is consumed, also in a replay.
             changes.write.format("noop").mode("append").save()

@@ -1,6 +1,7 @@
 """A stream's table doesn't depend on arrival order, batch sizes, restarts or replays."""
 
 import random
+import shutil
 
 import pytest
 
@@ -80,11 +81,13 @@ def test_match_window_includes_both_ends(spark, tmp_path):
     assert_rows(matches, [("0xab", 2, 7, 4, 1), ("0xab", 3, 7, 4, 2)])
 
 
-def test_keyed_table_folds_its_parts(spark, tmp_path, warehouse):
+def test_keyed_table_folds_its_parts_and_survives_their_expiry(spark, tmp_path, warehouse):
+    table = KeyedTable("counts", ["proposer_index"], record(proposer_index=LONG, count=LONG), max_parts=2)
     for batch in range(4):
         land(tmp_path, "block_proposals", [(0, batch), (batch, batch)])
-    counts = stream_table(spark, tmp_path, "block_proposals", files_per_batch=1).groupBy("proposer_index").count()
-    table = KeyedTable("counts", ["proposer_index"], record(proposer_index=LONG, count=LONG), max_parts=2)
-    run_until_caught_up(table.writer(counts, warehouse))
+        counts = stream_table(spark, tmp_path, "block_proposals").groupBy("proposer_index").count()
+        run_until_caught_up(table.writer(counts, warehouse))
+        for path in warehouse.table("counts").superseded_paths():
+            shutil.rmtree(path.removeprefix("file:"))
     assert_rows(table.read(warehouse), [(0, 5), (1, 1), (2, 1), (3, 1)])
-    assert len(warehouse.table("counts").paths()) == 2
+    assert len(warehouse.table("counts").writes()) == 2
