@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from stakelens.functions.utc import load_stamp
 from stakelens.operators.joins import narrowed, unseen, without_keys
 from stakelens.operators.picks import first_per_key, last_per_key
-from stakelens.session import cached
 from stakelens.sources.folders import Written, snapshot
 from stakelens.sources.warehouse import Warehouse
 from stakelens.staging.peers import MISS, node_clients, with_network_operator
@@ -47,12 +46,11 @@ def cache_new_clients(warehouse: Warehouse, peers: DataFrame, pages: DataFrame,
     """
     cache = warehouse.table(CACHE_TABLE)
     first_fetches = pages.groupBy("ip").agg(F.min("fetched_at").alias("fetched_at"))
-    with cached(pending_addresses(peers, cache.read_before_run()).join(first_fetches, "ip", "left")) as pending:
-        pending_count = pending.count()
-        first_pages = first_per_key(node_clients(narrowed(pages, pending, pending_count)), ["ip"], ["fetched_at"])
-        resolved = first_pages.join(pending, "ip").select("ip", "client_id", "client_name", load_stamp(as_of))
-        written = cache.append(resolved, found=F.count_if(F.col("client_name") != MISS))
-    metrics = {**written.metrics, "pending": pending_count}
+    pending = snapshot(pending_addresses(peers, cache.read_before_run()).join(first_fetches, "ip", "left"))
+    first_pages = first_per_key(node_clients(narrowed(pages, pending, "ip", "fetched_at")), ["ip"], ["fetched_at"])
+    resolved = first_pages.join(pending.rows, "ip").select("ip", "client_id", "client_name", load_stamp(as_of))
+    written = cache.append(resolved, found=F.count_if(F.col("client_name") != MISS))
+    metrics = {**written.metrics, "pending": pending.count}
     log.info("%(pending)d addresses were pending, and %(found)d clients were found", metrics)
     return Written(written.rows, metrics)
 
@@ -66,19 +64,18 @@ def repair_misses(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     table = warehouse.table(CACHE_TABLE)
     cache = table.read()
     has_client = F.col("client_name") != MISS
-    misses = (
+    misses = snapshot(
         cache.groupBy("ip")
         .agg(F.max("last_updated").alias("looked_up_at"), F.count_if(has_client).alias("hits"))
         .where(F.col("hits") == 0)
     )
-    with cached(misses):
-        hits = node_clients(narrowed(pages, misses.select("ip"), misses.count())).where(has_client)
-        repairs = snapshot(
-            last_per_key(hits, ["ip"], ["fetched_at"])
-            .join(misses, "ip")
-            .where(F.col("fetched_at") > F.col("looked_up_at"))
-            .select("ip", "client_id", "client_name", F.col("fetched_at").alias("last_updated"))
-        )
+    hits = node_clients(narrowed(pages, misses, "ip")).where(has_client)
+    repairs = snapshot(
+        last_per_key(hits, ["ip"], ["fetched_at"])
+        .join(misses.rows, "ip")
+        .where(F.col("fetched_at") > F.col("looked_up_at"))
+        .select("ip", "client_id", "client_name", F.col("fetched_at").alias("last_updated"))
+    )
     if repairs.count:
         table.replace(without_keys(cache, repairs.rows, "ip").unionByName(repairs.rows))
     return repairs.rows

@@ -1,7 +1,7 @@
 """Connected components and nearest sources in an undirected graph of any size and diameter.
 
-A graph is a DataFrame of distinct edges between the strings ``a`` and ``b``. Passing values one edge
-per job would take as many jobs as the longest chain has links. Instead the edges are dealt into
+A graph is a DataFrame of distinct edges between the strings ``a`` and ``b``. Passing values along
+one edge per job would take as many jobs as the longest chain has links. So the edges are dealt into
 blocks of about ``edges_per_task``, whatever the size of a component or the degree of a node. A
 task follows all paths within its block, and shuffles carry the results between blocks.
 """
@@ -52,28 +52,37 @@ def _walk_block(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(visits, columns=["node", "rank", "group", "step"])
 
 
-def _contractions(edges: Written, edges_per_task: int) -> list[DataFrame]:
-    """Tables of ``(node, group)`` that, applied in turn, merge each component into one node.
+def _merge(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
+    """Each ``node`` with its ``group``: the node of the lowest hash that it reaches within any block.
 
-    Each pass ranks the nodes by a new hash, and every node joins the group of the lowest one it
-    reaches in any block. That removes a quarter of the nodes or more on average (randomised
-    contraction; Boegeholz, Brand and Todor, 2020). It ends when no two blocks disagree on a node.
+    ``step`` is its place in that block's walk. It is ``disputed`` if another block found another group.
     """
-    merges = []
-    while True:
-        salt, blocks = F.lit(len(merges)), max(math.ceil(edges.count / edges_per_task), 1)
-        ends = [F.struct(F.xxhash64(salt, end).alias("rank"), F.col(end).alias("lower")) for end in ("a", "b")]
-        visits = (
-            edges.rows.select("a", "b", F.least(*ends).alias("end"))
-            .select("a", "b", "end.*", F.pmod(F.xxhash64(salt, "a", "b"), F.lit(blocks)).alias("block"))
-            .groupBy("block")
-            .applyInPandas(_walk_block, "node string, rank long, group string, step long")
-        )
-        chosen = visits.groupBy("node").agg(
+    salt = F.lit(seed)
+    ends = [F.struct(F.xxhash64(salt, end).alias("rank"), F.col(end).alias("lower")) for end in ("a", "b")]
+    return (
+        edges.withColumn("end", F.least(*ends))
+        .select("a", "b", "end.*", F.pmod(F.xxhash64(salt, "a", "b"), F.lit(blocks)).alias("block"))
+        .groupBy("block")
+        .applyInPandas(_walk_block, "node string, rank long, group string, step long")
+        .groupBy("node")
+        .agg(
             F.min(F.struct("rank", "group", "step")).alias("lowest"),
             (F.min("group") != F.max("group")).alias("disputed"),
         )
-        merge = snapshot(chosen["node", "lowest.group", "lowest.step", "disputed"], disputed=F.count_if("disputed"))
+        .select("node", "lowest.group", "lowest.step", "disputed")
+    )
+
+
+def _contractions(edges: Written, edges_per_task: int) -> list[DataFrame]:
+    """The merges that, applied in turn, turn each component into one node.
+
+    With a new hash, each merge removes a quarter of the nodes or more on average (randomised
+    contraction; Boegeholz, Brand and Todor, 2020). They end when no two blocks disagree on a node.
+    """
+    merges = []
+    while True:
+        blocks = max(math.ceil(edges.count / edges_per_task), 1)
+        merge = snapshot(_merge(edges.rows, blocks, seed=len(merges)), disputed=F.count_if("disputed"))
         merges.append(merge.rows.drop("disputed"))
         if not merge.metrics["disputed"]:
             return merges

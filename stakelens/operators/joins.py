@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakelens.sources.folders import Written
+
 # A million hashes of eight bytes make a broadcast of a few tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -49,16 +51,16 @@ def not_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return without_keys(rows.where(decidable), other, key)
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, key_count: int) -> DataFrame:
-    """Shed rows that a later join with the ``key_count`` keys in ``wanted`` would drop, without a shuffle.
+def narrowed(rows: DataFrame, wanted: Written, *keys: str) -> DataFrame:
+    """Shed, without a shuffle, rows that a later join with ``wanted`` on ``keys`` would drop.
 
-    This spares wide rows costly work ahead of that join. It broadcasts the keys' hashes if they are
-    few enough, and otherwise keeps all rows.
+    This spares wide rows costly work ahead of that join. It broadcasts the wanted keys' hashes if
+    they are few enough, and otherwise keeps all rows.
     """
-    if key_count > MAX_BROADCAST_KEYS:
+    if wanted.count > MAX_BROADCAST_KEYS:
         return rows
-    key_hash = F.xxhash64(*wanted.columns)
-    hashes = F.broadcast(wanted.select(key_hash.alias("wanted_hash")))
+    key_hash = F.xxhash64(*keys)
+    hashes = F.broadcast(wanted.rows.select(key_hash.alias("wanted_hash")))
     return rows.join(hashes, key_hash == F.col("wanted_hash"), "left_semi")
 
 

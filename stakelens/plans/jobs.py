@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from stakelens.functions.utc import DEFAULT_AS_OF
-from stakelens.plans.rebuild import rebuild
+from stakelens.plans.rebuild import publish_dashboard, rebuild
 from stakelens.plans.refresh import refresh
+from stakelens.sources.database import Database
 from stakelens.sources.schemas import DOUBLE, LONG, STRING, record
 from stakelens.sources.tables import report_table
 from stakelens.sources.warehouse import Warehouse
@@ -33,12 +34,16 @@ def refresh_dashboard(
     output_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     run_id: str | None = None,
+    database_url: str | None = None,
 ) -> DataFrame:
     """Load all that has landed and rebuild the dashboard; return each table's row count and control total.
 
     A stopped run is safe to start again. With the same ``run_id`` it skips the tables it had written.
+    With a JDBC ``database_url`` the nine tables are published there as well.
     """
     warehouse = Warehouse.at(spark, output_dir, seed_dir=data_dir)
     tables = refresh(warehouse.for_run(run_id) if run_id else warehouse, as_of)
+    if database_url:
+        publish_dashboard(Database(spark, database_url), tables)
     lines = [(name, written.count, written.metrics["control_total"]) for name, written in tables.items()]
     return report_table(spark, lines, record(table_name=STRING, row_count=LONG, control_total=DOUBLE))

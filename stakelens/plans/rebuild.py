@@ -12,6 +12,7 @@ from stakelens.loads.results import result_table
 from stakelens.marts import nodes, proposals, staking
 from stakelens.quality.keys import RepeatedKeyError, staging_violations
 from stakelens.session import run_together
+from stakelens.sources.database import Database
 from stakelens.sources.feeds import WEEKLY_SIGNUPS
 from stakelens.sources.folders import Written
 from stakelens.sources.warehouse import Warehouse
@@ -112,13 +113,19 @@ def write_dashboard(
     return run_together(warehouse.spark, {name: partial(write, name, rows) for name, rows in tables.items()})
 
 
+def publish_dashboard(database: Database, tables: dict[str, Written]) -> None:
+    """Replace the nine dashboard tables in the database that the dashboard reads."""
+    for name in CONTROL_COLUMNS:
+        log.info("%s: published %d rows", name, database.publish(tables[name].rows, name))
+
+
 def rebuild(warehouse: Warehouse, as_of: datetime, strict: bool = False) -> dict[str, Written]:
     """Replace the staging tables, check their keys, and replace the dashboard tables.
 
     Repeated keys are stored and logged. With ``strict`` they stop the job before it touches the
     dashboard.
     """
-    documents, asn_ranges = warehouse.read("peers", "asn_ranges")
+    documents, asn_ranges = warehouse.require("peers", "asn_ranges")
     first_stage = {
         "staging": partial(write_staging, warehouse),
         "networks": partial(replace_peer_networks, warehouse, current_peers(documents), asn_ranges),

@@ -22,7 +22,7 @@ def refresh(warehouse: Warehouse, as_of: datetime) -> dict[str, Written]:
     Every load starts from what its table already holds, so after a stop the job is simply run
     again. Under the same run id it then also skips the tables that it had finished.
     """
-    responses, documents, pages, asn_ranges = warehouse.read("feed_responses", "peers", "node_pages", "asn_ranges")
+    responses, documents, pages, asn_ranges = warehouse.require("feed_responses", "peers", "node_pages", "asn_ranges")
     loads = {
         "peers": partial(warehouse.table(CURRENT_PEERS_TABLE).replace, current_peers(documents)),
         "blocks": partial(append_blocks, warehouse, responses, as_of),

@@ -85,6 +85,12 @@ class Warehouse:
         """The present rows of several tables, in the order named."""
         return [self.table(name).read() for name in names]
 
+    def require(self, *names: str) -> list[DataFrame]:
+        """Like :meth:`read`, for tables that no job creates, so that a missing one is an error."""
+        if missing := [name for name in names if not self.table(name).paths()]:
+            raise FileNotFoundError(f"No tables {missing} in {self.seed_dir or self.root}")
+        return self.read(*names)
+
 
 @dataclass(frozen=True)
 class Table:

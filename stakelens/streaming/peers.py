@@ -35,7 +35,7 @@ def _refresh_peers(as_of: datetime, warehouse: Warehouse, batch: DataFrame) -> N
     newest = last_per_key(documents.read().unionByName(batch), ["node_id"], ["exported_at"])
     peers = current_peers(documents.replace(newest).rows)
 
-    pages, asn_ranges = warehouse.read("node_pages", "asn_ranges")
+    pages, asn_ranges = warehouse.require("node_pages", "asn_ranges")
     enrichments = {
         "networks": partial(replace_peer_networks, warehouse, peers, asn_ranges),
         "clients": partial(cache_new_clients, warehouse, peers, pages, as_of),

@@ -6,6 +6,7 @@ from stakelens.expected_sql import expected_sql, has_expected_sql
 from stakelens.plans.jobs import materialize_marts, refresh_dashboard
 from stakelens.plans.rebuild import VIOLATIONS_TABLE
 from stakelens.quality.keys import RepeatedKeyError
+from stakelens.sources.database import Database
 from tests.support import (
     assert_rows,
     assert_same_table,
@@ -48,3 +49,16 @@ def test_refresh_resumes_after_a_stop_in_any_stage(spark, warehouse, stop, run_i
     resumed = refresh_dashboard(spark, data_dir, output_dir=warehouse.root, run_id=run_id)
     assert_same_table(resumed, run_sql(expected_sql("refresh_dashboard"), data_dir))
     assert len(warehouse.table("block_proposals").writes()) == (1 if run_id else 2)
+
+
+def test_refresh_publishes_all_nine_tables(spark):
+    url = Database.embedded(spark).url
+    report = rows_of(refresh_dashboard(spark, sample_dir("sf0.001"), database_url=url))
+    assert len(report) == 9
+    for name, row_count, _ in report:
+        assert spark.read.jdbc(url, name).count() == row_count
+
+
+def test_missing_input_fails_instead_of_emptying_the_dashboard(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="peers"):
+        refresh_dashboard(spark, tmp_path)
