@@ -1,6 +1,6 @@
 """Reading a flat key/value table out of a web page.
 
-The patterns never backtrack over more than one tag, so the cost is linear in the page's length.
+The patterns are possessive, so a long page neither overflows the stack nor causes backtracking.
 """
 
 from pyspark.sql import Column
@@ -17,7 +17,7 @@ ENTITIES = (
 )
 
 # What follows a tag's name, up to its closing bracket. A quoted value may hold a bracket.
-_TAG_REST = r"""(?:(?>[^<>=]+)|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+>"""
+_TAG_REST = r"""(?:(?>[^<>=]+)|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _ANY_TAG = rf"<[A-Za-z/!?]{_TAG_REST}"
 
 

@@ -1,7 +1,8 @@
 """Neighbours, spells and gaps in ordered rows, without sorting a whole key in one task.
 
 Each key's rows are cut into chunks of consecutive positions, and the work is done within chunks.
-Only the first and last entry of every chunk then meet in one task, to mend the cuts.
+A second pass mends the cuts. For it, the first and last entry of every chunk leave their chunk and
+meet in one more, the null chunk, while all other entries stay where they are.
 """
 
 from collections.abc import Sequence
@@ -25,18 +26,15 @@ def with_previous(
 
     ``position`` is an integer column, unique within a key. ``value`` is never null.
     """
-    in_chunk = Window.partitionBy(*keys, bucket_of(F.col(position), chunk_width)).orderBy(position)
-    local = rows.withColumns(
-        {"previous": F.lag(value).over(in_chunk), "closes_chunk": F.lead(position).over(in_chunk).isNull()}
-    )
-    opens_chunk = F.col("previous").isNull()
-    mended = (
-        local.where(opens_chunk | F.col("closes_chunk"))
-        .withColumn("across", F.lag(value).over(Window.partitionBy(*keys).orderBy(position)))
-        .where(opens_chunk)
-        .select(*rows.columns, F.col("across").alias("previous"))
+    in_chunk = Window.partitionBy(*keys, "chunk").orderBy(position)
+    previous = F.lag(value).over(in_chunk)
+    inside = previous.isNotNull() & F.lead(position).over(in_chunk).isNotNull()
+    return (
+        rows.withColumn("chunk", bucket_of(F.col(position), chunk_width))
+        .withColumns({"previous": previous, "chunk": F.when(inside, F.col("chunk"))})
+        .withColumn("previous", F.coalesce("previous", previous))
+        .drop("chunk")
     )
-    return local.where(~opens_chunk).drop("closes_chunk").unionByName(mended)
 
 
 def fused(pieces: DataFrame, partition: Sequence[str], state: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
@@ -78,9 +76,9 @@ def spells(
     if chunk_width is None:
         return fused(pieces, [key], state).drop("spell")
     local = fused(pieces.withColumn("chunk", bucket_of(F.col("first"), chunk_width)), [key, "chunk"], state)
-    at_cut = (F.col("spell") == 1) | F.col("next").isNull()
-    mended = fused(local.where(at_cut), [key], state)
-    return local.where(~at_cut).drop("chunk").unionByName(mended).drop("spell")
+    inside = (F.col("spell") > 1) & F.col("next").isNotNull()
+    mended = fused(local.withColumn("chunk", F.when(inside, F.col("chunk"))), [key, "chunk"], state)
+    return mended.drop("chunk", "spell")
 
 
 def missing_ranges(

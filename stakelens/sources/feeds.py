@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakelens.functions.json_values import parse_whole, typed_value
+from stakelens.functions.utc import instant
 from stakelens.sources import schemas
 
 # The state of a saved query whose result is final.
@@ -131,5 +132,5 @@ def latest_complete_result(responses: DataFrame, feed: Feed) -> DataFrame | None
     newest = runs.where("complete").agg(F.unix_micros(F.max("run_at"))).first()[0]
     if newest is None:
         return None
-    of_run = responses.where(F.col("run_at") == F.timestamp_micros(F.lit(newest)))
+    of_run = responses.where(F.col("run_at") == instant(newest))
     return feed_rows(of_run, feed).select(feed.schema.names)

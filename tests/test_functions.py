@@ -123,7 +123,7 @@ def test_node_pages(spark):
     key, client, miss = "<th>Client id</th><td>id</td>", "<th>Client</th><td>gorse</td>", ("", "")
     cases = {
         table(key, client): ("id", "gorse"),
-        table(key, client).replace("<t", "<T").replace("<Td", '<Td title="a > b"'): ("id", "gorse"),
+        table(key, client).replace("<t", "<T").replace("<Td", '<Td title="<b>tip</b>"'): ("id", "gorse"),
         table("<td><i>Client\n\t id</i></td><td> a&nbsp; &amp;lt;&lt;b&gt;&quot;&#39;<br></td>", client): (
             "a &lt;<b>\"'",
             "gorse",

@@ -71,7 +71,7 @@ def test_predictions_stand_in_only_for_missing_lookups(spark):
     "training, predicted", [([("a", "x"), ("b", "y")], ["a", "b"]), ([("", "x")], ["", ""]), ([], [None, None])]
 )
 def test_test_labels_are_scored_but_never_learned(spark, warehouse, training, predicted):
-    rows = [(-1 - n, *example) for n, example in enumerate(training)] + [(0, "a", "x"), (1, "secret", "y")]
+    rows = [(-1 - n, *example) for n, example in enumerate(training)] + [(0, "a", "x"), (1, "unseen", "y")]
     examples = frame(spark, "id int, known string, feature string", rows)
     predictions = classify(examples, "id", F.col("id") >= 0, warehouse.table("predictions"))
     assert_rows(predictions.rows.where("id >= 0")["id", "predicted"], list(enumerate(predicted)))
