@@ -56,22 +56,19 @@ def write_staging(warehouse: Warehouse) -> dict[str, Written]:
     return _replace_all(warehouse, tables)
 
 
-def write_analyst_staging(warehouse: Warehouse, staging: dict[str, Written]) -> dict[str, Written]:
-    """Replace the two staging tables that only ad hoc queries and the key check read."""
-    tables = {
-        VALIDATORS_TABLE: distinct_records(warehouse.table("validator_info").read()),
-        PROPOSER_CLIENTS_TABLE: by_proposer(staging[LATEST_CLIENTS_TABLE].rows),
-    }
-    return _replace_all(warehouse, tables)
+def write_checked_staging(warehouse: Warehouse, staging: dict[str, Written], strict: bool) -> dict[str, Written]:
+    """Replace the other two staging tables, and store the keys that break a uniqueness rule.
 
-
-def check_keys(warehouse: Warehouse, staging: dict[str, Written], strict: bool) -> Written:
-    """Store the keys that break a uniqueness rule. If ``strict``, any such key is an error."""
-    blocks = warehouse.table("block_proposals").read()
-    violations = staging_violations(staging[VALIDATORS_TABLE].rows, blocks, staging[LATEST_CLIENTS_TABLE].rows)
-    written = warehouse.table(VIOLATIONS_TABLE).replace(violations)
-    if written.count:
-        finding = f"{written.count} keys repeat; see the table {VIOLATIONS_TABLE}"
+    If ``strict``, any such key is an error.
+    """
+    validator_info, blocks = warehouse.read("validator_info", "block_proposals")
+    latest_clients = staging[LATEST_CLIENTS_TABLE].rows
+    tables = {VALIDATORS_TABLE: distinct_records(validator_info), PROPOSER_CLIENTS_TABLE: by_proposer(latest_clients)}
+    written = _replace_all(warehouse, tables)
+
+    violations = staging_violations(written[VALIDATORS_TABLE].rows, blocks, latest_clients)
+    if count := warehouse.table(VIOLATIONS_TABLE).replace(violations).count:
+        finding = f"{count} keys repeat; see the table {VIOLATIONS_TABLE}"
         if strict:
             raise RepeatedKeyError(finding)
         log.warning(finding)
@@ -131,6 +128,9 @@ def rebuild(warehouse: Warehouse, as_of: datetime, strict: bool = False) -> dict
         "networks": partial(replace_peer_networks, warehouse, current_peers(documents), asn_ranges),
     }
     staging, networks = run_together(warehouse.spark, first_stage).values()
-    staging |= write_analyst_staging(warehouse, staging)
-    check_keys(warehouse, staging, strict)
-    return staging | write_dashboard(warehouse, staging, networks.rows, as_of)
+    checks = partial(write_checked_staging, warehouse, staging, strict)
+    dashboard = partial(write_dashboard, warehouse, staging, networks.rows, as_of)
+    if strict:
+        return staging | checks() | dashboard()
+    second_stage = run_together(warehouse.spark, {"checks": checks, "dashboard": dashboard})
+    return staging | second_stage["checks"] | second_stage["dashboard"]
