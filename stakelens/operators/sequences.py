@@ -1,8 +1,8 @@
 """Neighbours, spells and gaps in ordered rows, without sorting a whole key in one task.
 
 Each key's rows are cut into chunks of consecutive positions, and the work is done within chunks.
-A second pass mends the cuts. For it, the first and last entry of every chunk leave their chunk and
-meet in one more, the null chunk, while all other entries stay where they are.
+A further pass mends the cuts. For it, the first and last entry of every chunk move on to a wider
+chunk, in the end to one for the whole key, while all other entries stay where they are.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 # Positions per chunk. Positions are unique within a key, so this bounds a chunk's rows.
 CHUNK_WIDTH = 1 << 18
+# With these, no pass has more than a few million rows in a chunk, however 64-bit positions scatter.
+SCATTERED_CHUNK_WIDTHS = (1 << 21, 1 << 42)
+
+_WORD_BITS = 64
 
 
 def bucket_of(position: Column, width: int) -> Column:
@@ -20,21 +24,21 @@ def bucket_of(position: Column, width: int) -> Column:
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], position: str, value: str, chunk_width: int = CHUNK_WIDTH
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, chunk_widths: Sequence[int] = (CHUNK_WIDTH,)
 ) -> DataFrame:
     """Add ``previous``: the ``value`` of the key's row before this one, null for its first row.
 
-    ``position`` is an integer column, unique within a key. ``value`` is never null.
+    ``position`` is an integer column, unique within a key. ``value`` is never null. Each of the
+    ``chunk_widths`` is a multiple of the one before.
     """
-    in_chunk = Window.partitionBy(*keys, "chunk").orderBy(position)
-    previous = F.lag(value).over(in_chunk)
-    inside = previous.isNotNull() & F.lead(position).over(in_chunk).isNotNull()
-    return (
-        rows.withColumn("chunk", bucket_of(F.col(position), chunk_width))
-        .withColumns({"previous": previous, "chunk": F.when(inside, F.col("chunk"))})
-        .withColumn("previous", F.coalesce("previous", previous))
-        .drop("chunk")
-    )
+    in_chunk = Window.partitionBy(*keys, "at_cut", "chunk").orderBy(position)
+    before = F.lag(value).over(in_chunk)
+    still_at_cut = F.col("at_cut") & (before.isNull() | F.lead(position).over(in_chunk).isNull())
+    rows = rows.withColumns({"previous": F.lit(None), "at_cut": F.lit(True), "chunk": F.lit(0)})
+    for chunk in [*(bucket_of(F.col(position), width) for width in chunk_widths), F.lit(0)]:
+        rows = rows.withColumn("chunk", F.when(F.col("at_cut"), chunk).otherwise(F.col("chunk")))
+        rows = rows.withColumns({"previous": F.coalesce("previous", before), "at_cut": still_at_cut})
+    return rows.drop("at_cut", "chunk")
 
 
 def fused(pieces: DataFrame, partition: Sequence[str], state: Sequence[str], totals: Sequence[str] = ()) -> DataFrame:
@@ -81,30 +85,41 @@ def spells(
     return mended.drop("chunk", "spell")
 
 
+def _present_ranges(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """A key's values as ranges from ``low`` to ``high``. They are shuffled as bitmaps of 64 values."""
+    number, bitmap = F.col(value).cast("long"), F.col("bitmap")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(_WORD_BITS)).cast("int"))
+
+    def values_without(neighbours: Column) -> Column:
+        ends = bitmap.bitwiseAND(F.bitwise_not(neighbours))
+        places = F.filter(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda place: F.bit_get(ends, place) == 1)
+        return F.transform(places, lambda place: F.col("base") + place)
+
+    lows, highs = values_without(F.shiftleft(bitmap, 1)), values_without(F.shiftrightunsigned(bitmap, 1))
+    return (
+        rows.where(number.isNotNull())
+        .groupBy(*keys, bucket_of(number, _WORD_BITS).alias("base"))
+        .agg(F.bit_or(bit).alias("bitmap"))
+        .select(*keys, F.inline(F.arrays_zip(lows, highs)).alias("low", "high"))
+    )
+
+
 def missing_ranges(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     shortest: int = 1,
     start: int | None = None,
-    chunk_width: int = CHUNK_WIDTH,
+    chunk_widths: Sequence[int] = SCATTERED_CHUNK_WIDTHS,
 ) -> DataFrame:
     """The ranges of at least ``shortest`` integers that a key lacks below its highest ``value``.
 
     The search begins at ``start``, or else at the key's lowest value. The result has the keys,
-    ``first_missing``, ``last_missing`` and the length ``missing``. No such range fits inside
-    ``shortest + 1`` integers, so only the ends of each such span are shuffled.
+    ``first_missing``, ``last_missing`` and the length ``missing``.
     """
-    span = shortest + 1
-    spans = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, bucket_of(F.col(value), span))
-        .agg(F.min(value).alias("low"), F.max(value).alias("high"))
-        .select(*keys, "low", "high")
-    )
     low, first_missing = F.col("low"), F.coalesce(F.col("previous") + 1, F.lit(start))
     return (
-        with_previous(spans, keys, "low", "high", chunk_width)
+        with_previous(_present_ranges(rows, keys, value), keys, "low", "high", chunk_widths)
         .select(
             *keys,
             first_missing.alias("first_missing"),

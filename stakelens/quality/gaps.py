@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.chain import SECONDS_PER_SLOT, slot_time
 from stakelens.functions.utc import SECONDS_PER_HOUR
-from stakelens.operators.sequences import missing_ranges
+from stakelens.operators.sequences import CHUNK_WIDTH, missing_ranges
 
 SLOTS_PER_HOUR = SECONDS_PER_HOUR // SECONDS_PER_SLOT
 
@@ -18,5 +18,5 @@ def index_gaps(validators: DataFrame) -> DataFrame:
 
 def block_outages(proposals: DataFrame, shortest: int = SLOTS_PER_HOUR) -> DataFrame:
     """The stretches of at least ``shortest`` slots without a stored block, and when each started."""
-    gaps = missing_ranges(proposals, [], "slot", shortest)
+    gaps = missing_ranges(proposals, [], "slot", shortest, chunk_widths=[CHUNK_WIDTH])
     return gaps.withColumn("started_at", slot_time(F.col("first_missing")))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from stakelens.functions.chain import DEPOSIT_CONTRACT_BLOCK, slot_time
 from stakelens.functions.utc import SECONDS_PER_HOUR
-from stakelens.operators.joins import stacked, unseen
+from stakelens.operators.joins import unseen
 from stakelens.session import cached, run_together
 from stakelens.sources import feeds
 from stakelens.sources.feeds import Feed
@@ -98,7 +98,9 @@ def validator_page_stream(responses: DataFrame, warehouse: Warehouse) -> DataStr
 
 def deposit_stream(responses: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append both feeds' deposits since the deposit contract's block, normalised, to one table."""
-    delivered = stacked(feeds.feed_rows(responses, feed) for feed in feeds.DEPOSIT_FEEDS)
+    # The two feeds have one shape, so under one name they are parsed in a single scan.
+    either = responses.where(F.col("feed").isin([feed.name for feed in feeds.DEPOSIT_FEEDS]))
+    delivered = feeds.feed_rows(either.withColumn("feed", F.lit(feeds.DEPOSITS.name)), feeds.DEPOSITS)
     deposits = normalized_deposits(delivered.where(F.col("block_number") > DEPOSIT_CONTRACT_BLOCK))
     deposits = deposits.select(deposits_table(warehouse).schema.names)
     return batch_writer(deposits, warehouse, "deposits", lambda run, batch: deposits_table(run).append(batch))

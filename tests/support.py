@@ -51,7 +51,10 @@ def land(data_dir: Path, name: str, rows: list | pa.Table) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(INPUT_TABLES[name], rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    part = f"part-{len(list(folder.iterdir())):04d}.parquet"
+    # Spark ignores the hidden name, so a running stream never sees half a file.
+    pq.write_table(table, folder / f".{part}")
+    (folder / f".{part}").rename(folder / part)
 
 
 def data_folder(path: Path, **tables: list | pa.Table) -> str:

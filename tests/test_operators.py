@@ -63,15 +63,15 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
         assert not is_split(rows.join(table, "k", "left"))
 
 
-@pytest.mark.parametrize("chunk_width", [1, 7, 1000])
-def test_previous_crosses_chunks(spark, chunk_width):
+@pytest.mark.parametrize("chunk_widths", [[1], [7], [1000], [4, 16, 64]])
+def test_previous_crosses_chunks(spark, chunk_widths):
     rows = sequences(["a", "b", "c"])
     expected = [
         (key, at, state, before)
         for key, entries in by_key(rows).items()
         for (_, before), (at, state) in pairwise([(None, None), *sorted(entries)])
     ]
-    found = with_previous(frame(spark, "k string, at long, s string", rows), ["k"], "at", "s", chunk_width)
+    found = with_previous(frame(spark, "k string, at long, s string", rows), ["k"], "at", "s", chunk_widths)
     assert_rows(found, expected)
 
 
@@ -89,6 +89,7 @@ def test_spells_cross_chunks(spark, chunk_width):
 @pytest.mark.parametrize("shortest", [1, 3, 40])
 def test_missing_ranges(spark, shortest):
     rows = [(key, at) for key, at, _ in sequences([None])]
+    rows += [("scattered", value) for value in (*range(-64, 129), 2**21, 2**42 - 1, 2**42, 2**50, 2**63 - 1)]
     expected = [
         (key, low + 1, high - 1, high - low - 1)
         for key, values in by_key(rows).items()
@@ -96,7 +97,8 @@ def test_missing_ranges(spark, shortest):
         if high - low > shortest
     ]
     values = frame(spark, "k string, v long", rows * 2 + [("hot", None)])
-    assert_rows(missing_ranges(values, ["k"], "v", shortest, chunk_width=4), expected)
+    assert_rows(missing_ranges(values, ["k"], "v", shortest, chunk_widths=[4]), expected)
+    assert_rows(missing_ranges(values, ["k"], "v", shortest), expected)
 
 
 def test_quantiles_are_exact(spark):

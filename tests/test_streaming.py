@@ -15,6 +15,7 @@ from tests.dirty_tables import Generator
 from tests.support import (
     assert_rows,
     assert_same_table,
+    blocks_body,
     data_folder,
     day,
     land,
@@ -65,6 +66,18 @@ def test_stream_survives_disorder_a_stop_and_a_replay(spark, tmp_path, job, sour
     assert_same_table(run(), expected)
 
 
+def test_running_stream_picks_up_files_as_they_land(spark, tmp_path, warehouse):
+    land(tmp_path, "feed_responses", responses(("blocks", 1, blocks_body((1, 9, "A")))))
+    stream = feeds.block_stream(stream_table(spark, tmp_path, "feed_responses"), warehouse).start()
+    try:
+        stream.processAllAvailable()
+        land(tmp_path, "feed_responses", responses(("blocks", 2, blocks_body((1, 9, "A"), (1, 2, "B")))))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(feeds.blocks_table(warehouse).read().select("slot"), [(9,), (2,)])
+
+
 def test_failed_pages_are_recorded(spark, tmp_path, warehouse):
     landed = responses(("validator_info", 1, {"data": []}), ("validator_info", 2, {"data": None}), ("blocks", 1, None))
     jobs.stream_validator_pages(spark, data_folder(tmp_path / "data", feed_responses=landed), output_dir=warehouse.root)
