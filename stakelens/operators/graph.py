@@ -1,14 +1,16 @@
 """Connected components and nearest sources in an undirected graph of any size and diameter.
 
-A graph is a DataFrame of distinct edges between the strings ``a`` and ``b``. Passing values along
-one edge per job would take as many jobs as the longest chain has links. So the edges are dealt into
-blocks of about ``edges_per_task``, whatever the size of a component or the degree of a node. A
-task follows all paths within its block, and shuffles carry the results between blocks.
+A graph is a DataFrame of distinct edges between ``a`` and ``b``, both strings or both integers.
+Passing values along one edge per job would take as many jobs as the longest chain has links. So the
+edges are dealt into blocks, whatever the size of a component or the degree of a node: at least one
+for each core, of about ``edges_per_task`` at most. A task follows all paths within its block, and
+shuffles carry the results between blocks.
 """
 
 import math
 import sys
 from collections import defaultdict
+from collections.abc import Hashable
 from heapq import heapify, heappop, heappush
 
 import pandas as pd
@@ -25,13 +27,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EDGES_PER_TASK = 500_000
 
 
+def _block_size(edges: Written, edges_per_task: int) -> int:
+    cores = edges.rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(edges_per_task, edges.count // cores), 1)
+
+
 def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by the groups that ``merge`` puts them in, if any."""
     groups = merge.select(F.col("node").alias(column), F.col("group").alias("merged"))
     return lookup(rows, groups, column).withColumn(column, F.coalesce("merged", column)).drop("merged")
 
 
-def _neighbours(edges: pd.DataFrame) -> dict[str, list[str]]:
+def _neighbours(edges: pd.DataFrame) -> dict[Hashable, list]:
     neighbours = defaultdict(list)
     for a, b in zip(edges["a"], edges["b"]):
         neighbours[a].append(b)
@@ -57,13 +64,13 @@ def _merge(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
 
     ``step`` is its place in that block's walk. It is ``disputed`` if another block found another group.
     """
-    salt = F.lit(seed)
+    salt, node_type = F.lit(seed), edges.schema["a"].dataType.simpleString()
     ends = [F.struct(F.xxhash64(salt, end).alias("rank"), F.col(end).alias("lower")) for end in ("a", "b")]
     return (
         edges.withColumn("end", F.least(*ends))
         .select("a", "b", "end.*", F.pmod(F.xxhash64(salt, "a", "b"), F.lit(blocks)).alias("block"))
         .groupBy("block")
-        .applyInPandas(_walk_block, "node string, rank long, group string, step long")
+        .applyInPandas(_walk_block, f"node {node_type}, rank long, group {node_type}, step long")
         .groupBy("node")
         .agg(
             F.min(F.struct("rank", "group", "step")).alias("lowest"),
@@ -73,7 +80,7 @@ def _merge(edges: DataFrame, blocks: int, seed: int) -> DataFrame:
     )
 
 
-def _contractions(edges: Written, edges_per_task: int) -> list[DataFrame]:
+def _contractions(edges: Written, block_size: int) -> list[DataFrame]:
     """The merges that, applied in turn, turn each component into one node.
 
     With a new hash, each merge removes a quarter of the nodes or more on average (randomised
@@ -81,7 +88,7 @@ def _contractions(edges: Written, edges_per_task: int) -> list[DataFrame]:
     """
     merges = []
     while True:
-        blocks = max(math.ceil(edges.count / edges_per_task), 1)
+        blocks = max(math.ceil(edges.count / block_size), 1)
         merge = snapshot(_merge(edges.rows, blocks, seed=len(merges)), disputed=F.count_if("disputed"))
         merges.append(merge.rows.drop("disputed"))
         if not merge.metrics["disputed"]:
@@ -92,29 +99,28 @@ def _contractions(edges: Written, edges_per_task: int) -> list[DataFrame]:
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Every ``node`` of the graph, with an arbitrary name for its ``component``."""
-    *merges, groups = _contractions(snapshot(edges), edges_per_task)
+    stored = snapshot(edges)
+    *merges, groups = _contractions(stored, _block_size(stored, edges_per_task))
     for merge in reversed(merges):
-        groups = snapshot(_renamed(merge, "group", groups)).rows
-    return groups.select("node", F.col("group").alias("component"))
+        groups = _renamed(merge, "group", groups)
+    return snapshot(groups.select("node", F.col("group").alias("component"))).rows
 
 
-def _neighbourhoods(edges: Written, edges_per_task: int) -> DataFrame:
-    """The edges, each with the number of a ``block`` of about ``edges_per_task`` nearby edges.
+def _neighbourhoods(edges: Written, block_size: int) -> DataFrame:
+    """The edges, each with the number of a ``block`` of about ``block_size`` nearby edges.
 
     Nodes are sorted by their component, and then by the steps at which each contraction walked over
     them, the last contraction first. That keeps components, and stretches of a long chain, together.
     """
-    if edges.count <= edges_per_task:
-        return edges.rows.withColumn("block", F.lit(0))
     places = None
-    for merge in reversed(_contractions(edges, edges_per_task)):
+    for merge in reversed(_contractions(edges, block_size)):
         of_group = F.array(F.xxhash64("group"))
         if places is not None:
             merge = lookup(merge, places.withColumnRenamed("node", "group"), "group")
             of_group = F.coalesce("place", of_group)
         places = snapshot(merge.select("node", F.array_append(of_group, F.col("step")).alias("place"))).rows
     placed = lookup(edges.rows, places.withColumnRenamed("node", "a"), "a")
-    in_order = placed.repartitionByRange(math.ceil(edges.count / edges_per_task), "place", "a", "b")
+    in_order = placed.repartitionByRange(max(math.ceil(edges.count / block_size), 1), "place", "a", "b")
     return snapshot(in_order.select("a", "b", F.spark_partition_id().alias("block"))).rows
 
 
@@ -141,7 +147,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_task: int =
     Each pass searches the blocks from the nodes that improved in the pass before, and the search
     ends when no node shared by two blocks has improved.
     """
-    blocks = _neighbourhoods(snapshot(edges), edges_per_task)
+    graph = snapshot(edges)
+    blocks = _neighbourhoods(graph, _block_size(graph, edges_per_task))
     members = blocks.select("block", F.explode(F.array("a", "b")).alias("node")).distinct()
     shared = members.groupBy("node").agg((F.count("*") > 1).alias("shared"))
 
