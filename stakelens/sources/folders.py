@@ -30,6 +30,12 @@ def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The URI that Spark takes a path to mean, for readers that don't know its default file system."""
+    file_system, hadoop_path = _located(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern."""
     file_system, hadoop_path = _located(spark, pattern)
