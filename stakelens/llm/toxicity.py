@@ -23,6 +23,9 @@ SHORTEST_NGRAM, LONGEST_NGRAM = 3, 6
 # Words that matter are a hundredth of a text or less. Scaling the mean up keeps the vectors near unit length.
 MEAN_SCALE = 100.0
 
+# Every mean also counts this many neutral terms, so that one chance likeness cannot decide a short text.
+NEUTRAL_TERMS = 100
+
 _TRAINING_SLICE_BYTES = 512 << 10
 
 
@@ -33,16 +36,16 @@ class Training:
     The sample has at most ``max_rows_per_label`` rows and ``max_bytes_per_label`` bytes of text for
     each label, picked by hash. A subword gets a vector only if the likelihood-ratio statistic for
     its being more common among toxic texts reaches ``min_evidence``. ``shrinkage`` pulls vectors
-    that the fit does not need back to zero.
+    that the fit does not need back to zero, the less the larger the sample is.
     """
 
     max_rows_per_label: int = 5_000
     max_bytes_per_label: int = 16 << 20
-    min_evidence: float = 10.0
+    min_evidence: float = 14.0
     dimensions: int = 8
-    steps: int = 300
-    learning_rate: float = 0.05
-    shrinkage: float = 1e-5
+    steps: int = 120
+    learning_rate: float = 0.15
+    shrinkage: float = 0.5
     seed: int = 0
 
 
@@ -76,7 +79,7 @@ class _Averaging:
 
         entries = np.flatnonzero(np.isin(bags.terms, used))
         self.entry_terms, self.entry_texts = np.searchsorted(used, bags.terms[entries]), owners(bags.offsets)[entries]
-        self.entry_shares = MEAN_SCALE * bags.counts[entries] / bags.lengths[self.entry_texts]
+        self.entry_shares = MEAN_SCALE * bags.counts[entries] / (bags.lengths[self.entry_texts] + NEUTRAL_TERMS)
         self.term_count, self.text_count = len(used), len(texts)
 
     def means(self, vectors: np.ndarray) -> np.ndarray:
@@ -151,7 +154,7 @@ def fit_sample(samples: list[pa.Table], totals: list[int], training: Training) -
     random = np.random.default_rng(training.seed)
     embeddings = random.normal(0, 0.01, (len(buckets), training.dimensions))
     weights, bias = random.normal(0, 0.3, (training.dimensions, 2)), np.log(np.add(totals, 0.5))
-    parameters = embeddings, weights, bias
+    parameters, pull = (embeddings, weights, bias), training.shrinkage / max(sum(map(len, samples)), 1)
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
     for step in range(1, training.steps + 1):
         projected = embeddings @ weights
@@ -161,7 +164,7 @@ def fit_sample(samples: list[pa.Table], totals: list[int], training: Training) -
             of_projected += averaging.gradient(errors, len(buckets))
             of_bias += errors.sum(axis=0)
         directions = embeddings / (np.linalg.norm(embeddings, axis=1, keepdims=True) + 1e-2)
-        gradients = of_projected @ weights.T + training.shrinkage * directions, embeddings.T @ of_projected, of_bias
+        gradients = of_projected @ weights.T + pull * directions, embeddings.T @ of_projected, of_bias
         for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.05 * (gradient**2 - square)
