@@ -2,10 +2,10 @@
 
 1. Texts with equal sets merge, so a group of copies costs one node however large it is.
 2. Each bucket gives a star of candidates, from its centre to every other member: n - 1 edges, not
-   n * (n - 1) / 2. The confirmed edges are joined into components.
+   n * (n - 1) / 2. The texts confirmed with one centre form a *part*.
 3. A star misses a link between two members if one of them is unlike the centre. Members of buckets
-   that still span several components therefore go through an exact prefix filter, which looks only
-   for links between components.
+   of three or more therefore go through an exact prefix filter, which looks only for links between parts.
+4. The components of all confirmed links are the groups.
 
 A link is thus lost only if its two texts share no bucket, which ``max_miss`` bounds.
 """
@@ -40,7 +40,7 @@ class Likeness:
 
     def reached_by(self, common: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of two sizes are linked if they have ``common`` shingles."""
-        return 100 * common >= self.percent * (size + other_size - common)
+        return (100 + self.percent) * common >= self.percent * (size + other_size)
 
 
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -61,53 +61,58 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
-    """The ``bucket``, its ``size`` and the ``doc_id`` of each member, where a bucket has several."""
+    """The ``bucket`` and ``doc_id`` of each member of a bucket that has several.
+
+    ``company`` sums the sizes of all the member's buckets, and it is ``crowded`` if one exceeds two.
+    """
     members = sets.select(F.explode("buckets").alias("bucket"), "doc_id")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return lookup(members, sizes, "bucket", "inner")
+    own = Window.partitionBy("doc_id")
+    return lookup(members, sizes, "bucket", "inner").select(
+        "bucket", "doc_id", F.sum("size").over(own).alias("company"), (F.max("size").over(own) > 2).alias("crowded")
+    )
 
 
-def _stars(members: DataFrame, company: DataFrame) -> DataFrame:
-    """An edge from the centre ``a`` of each bucket to each other member ``b``.
+def _stars(members: DataFrame) -> DataFrame:
+    """An edge from the centre ``a`` of each bucket, with its ``company``, to each other member ``b``.
 
-    The centre is the member with the most company over all its buckets. That tends to be the text
-    from which the others derive, and the same one in every band.
+    The centre is the member with the most company. That tends to be the text from which the others
+    derive, and the same one in every band.
     """
-    centre = F.max(F.struct("company", "doc_id"))["doc_id"]
-    centres = members.join(company, "doc_id").groupBy("bucket").agg(centre.alias("a"))
-    edges = lookup(members, centres, "bucket", "inner").select("a", F.col("doc_id").alias("b"))
-    return edges.where("a <> b").distinct()
+    centres = members.groupBy("bucket").agg(F.max(F.struct("company", F.col("doc_id").alias("a"))).alias("centre"))
+    return (
+        lookup(members, centres, "bucket", "inner")
+        .where("doc_id <> centre.a")
+        .groupBy(F.col("doc_id").alias("b"))
+        .agg(F.inline(F.collect_set("centre")))
+    )
 
 
-def _whole_sets(texts: DataFrame, wanted: Written, words: int) -> DataFrame:
-    """The ``shingles`` of the wanted documents."""
+def _whole_sets(texts: DataFrame, members: Written, words: int) -> DataFrame:
+    """The ``doc_id`` and ``shingles`` of each member, and whether it is ``crowded``."""
 
     def shingle(batch: pa.Array) -> pa.Array:
         shingles, offsets = shingle_sets(batch, words)
         return as_lists(shingles.view(np.int64), offsets)
 
-    chosen = split_by_keys(texts, wanted, "doc_id")[0].join(wanted.rows, "doc_id", "left_semi").distinct()
-    return chosen.select("doc_id", per_text(shingle, "array<long>", F.col("text")).alias("shingles"))
+    wanted = members.rows.groupBy("doc_id").agg(F.bool_or("crowded").alias("crowded"))
+    chosen = split_by_keys(texts, members, "doc_id")[0].join(wanted, "doc_id").distinct()
+    return chosen.select("doc_id", per_text(shingle, "array<long>", F.col("text")).alias("shingles"), "crowded")
 
 
 def _confirmed(candidates: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """The edges whose ends are linked. Centres are joined last, where a large star can be split by its bytes."""
+    sets = sets.select("doc_id", "shingles")
     paired = candidates.join(sets.toDF("b", "of_b"), "b").join(sets.toDF("a", "of_a"), "a")
     common, of_a, of_b = (F.size(part).cast("long") for part in (F.array_intersect("of_a", "of_b"), "of_a", "of_b"))
-    return paired.where(likeness.reached_by(common, of_a, of_b)).select("a", "b").distinct()
+    return paired.where(likeness.reached_by(common, of_a, of_b)).select(candidates.columns)
 
 
-def _merged(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their components; a node without edges is its own."""
-    named = lookup(rows, components.toDF(column, "merged"), column)
-    return named.withColumn(column, F.coalesce("merged", column)).drop("merged")
-
-
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``part``, its component, of each member of a bucket that a star did not settle."""
-    placed = _merged(members.where("size > 2").withColumn("part", F.col("doc_id")), "part", components)
-    divided = placed.groupBy("bucket").agg((F.min("part") != F.max("part")).alias("divided")).where("divided")
-    return lookup(placed, divided, "bucket", "left_semi").select("doc_id", "part").distinct()
+def _with_part(sets: DataFrame, star_links: DataFrame) -> DataFrame:
+    """Add each text's ``part``: the centre with the most company that it is linked to, or else itself."""
+    best = F.max(F.struct("company", "a"))["a"]
+    parts = star_links.groupBy(F.col("b").alias("doc_id")).agg(best.alias("part"))
+    return sets.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
 
 
 def _prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
@@ -148,21 +153,16 @@ def _remaining_candidates(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _components(texts: DataFrame, distinct_sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``doc_id`` and ``component_id`` of each distinct set that shares a bucket."""
-    members = snapshot(_shared_buckets(distinct_sets)).rows
-    company = snapshot(members.groupBy("doc_id").agg(F.sum("size").alias("company")))
-    sets = snapshot(_whole_sets(texts, company, likeness.shingle_words)).rows
-    by_stars = connected_components(_confirmed(_stars(members, company.rows), sets, likeness))
-    parts = _merged(company.rows.select("doc_id", F.col("doc_id").alias("part")), "part", by_stars)
-
-    unsettled = snapshot(_unsettled(members, by_stars)).rows
-    prefixes = snapshot(_prefixes(sets.join(unsettled, "doc_id"), likeness)).rows
-    missed = snapshot(_confirmed(snapshot(_remaining_candidates(prefixes, likeness)).rows, sets, likeness))
-    if missed.count:
-        bridges = _merged(_merged(missed.rows, "a", by_stars), "b", by_stars).distinct()
-        parts = _merged(parts, "part", connected_components(bridges))
-    names = parts.groupBy("part").agg(F.min("doc_id").alias("component_id"))
-    return lookup(parts, names, "part", "inner").select("doc_id", "component_id")
+    """The ``node``, which is its id, and the ``smallest`` id reachable, for each distinct set that has a link."""
+    members = snapshot(_shared_buckets(distinct_sets))
+    sets = snapshot(_whole_sets(texts, members, likeness.shingle_words)).rows
+    star_links = snapshot(_confirmed(_stars(members.rows), sets, likeness)).rows
+    prefixes = snapshot(_prefixes(_with_part(sets.where("crowded"), star_links), likeness)).rows
+    other_links = _confirmed(_remaining_candidates(prefixes, likeness), sets, likeness)
+
+    components = connected_components(star_links.select("a", "b").union(other_links))
+    names = components.groupBy("component").agg(F.min("node").alias("smallest"))
+    return lookup(components, names, "component", "inner").select("node", "smallest")
 
 
 def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -178,11 +178,12 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     copies = sketches.where(linkable).groupBy("fingerprint")
     distinct_sets = copies.agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
 
-    components = _components(texts, distinct_sets, likeness)
-    of_sets = _merged(copies.agg(F.min("doc_id").alias("smallest")), "smallest", components)
-    component_id = F.when(linkable, F.col("smallest")).otherwise(F.col("doc_id"))
-    return lookup(sketches, of_sets, "fingerprint").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+    of_sets = copies.agg(F.min("doc_id").alias("node")).join(_components(texts, distinct_sets, likeness), "node", "left")
+    component_id = F.when(linkable, F.coalesce("smallest", "node")).otherwise(F.col("doc_id"))
+    return (
+        lookup(sketches, of_sets, "fingerprint")
+        .select("doc_id", "n_shingles", component_id.alias("component_id"))
+        .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
     )
 
 
@@ -192,7 +193,8 @@ def without_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) ->
     An id stays if any of its rows is kept, and then once, with its first text in the alphabet.
     Rows without an id all stay. Only documents that go or repeat an id are shuffled.
     """
-    by_id = duplicate_groups(docs, likeness).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    groups = duplicate_groups(docs, likeness)
+    by_id = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     affected = snapshot(by_id.where("not kept or rows > 1"))
     likely, others = split_by_keys(docs, affected, "doc_id")
     staying = likely.join(affected.rows.where("not kept").select("doc_id"), "doc_id", "left_anti")
