@@ -122,6 +122,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (classes[:-1] == _BLANK) & (classes[1:] > _BLANK)
         is_cut[1:-1] |= (classes[:-1] == _LETTER) & (classes[1:] == _STOP)
+        # The last byte of a text is followed by nothing, not by the next text.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binaries(data, cuts).dictionary_encode()
