@@ -26,6 +26,9 @@ MEAN_SCALE = 100.0
 # Every mean also counts this many neutral terms, so that one chance likeness cannot decide a short text.
 NEUTRAL_TERMS = 100
 
+# A subword that several different terms of one text share is more telling, up to this many.
+TERMS_AS_EVIDENCE = 3
+
 _TRAINING_SLICE_BYTES = 512 << 10
 
 
@@ -36,7 +39,8 @@ class Training:
     The sample has at most ``max_rows_per_label`` rows and ``max_bytes_per_label`` bytes of text for
     each label, picked by hash. A subword gets a vector only if the likelihood-ratio statistic for
     its being more common among toxic texts reaches ``min_evidence``. ``shrinkage`` pulls vectors
-    that the fit does not need back to zero, the less the larger the sample is.
+    that the fit does not need back to zero, the less the larger the sample is. Each step hides a
+    ``dropout`` share of the subwords, as a misspelling would, so that no word rests on a few of them.
     """
 
     max_rows_per_label: int = 5_000
@@ -46,6 +50,7 @@ class Training:
     steps: int = 120
     learning_rate: float = 0.15
     shrinkage: float = 0.5
+    dropout: float = 0.15
     seed: int = 0
 
 
@@ -112,8 +117,8 @@ class ToxicityModel:
         return _softmax(logits + self.bias)[:, 1]
 
 
-def _texts_with_subword(sample: pa.Table) -> np.ndarray:
-    """For each bucket, how many of the texts have a subword in it."""
+def _sightings(sample: pa.Table) -> np.ndarray:
+    """For each bucket, how many distinct terms of each text have a subword in it, summed over the texts."""
     found = np.zeros(1 << SUBWORD_BITS, np.int32)
     for batch in text_slices(sample.to_batches(), _TRAINING_SLICE_BYTES):
         bags = Bags.of(batch["text"])
@@ -121,7 +126,8 @@ def _texts_with_subword(sample: pa.Table) -> np.ndarray:
         sizes = np.bincount(terms)
         by_term = buckets[np.argsort(terms, kind="stable")].astype(np.int32)
         in_texts = by_term[ranges(offsets_of(sizes)[bags.terms], sizes[bags.terms])]
-        np.add.at(found, distinct_in_rows(in_texts, offsets_of(sizes[bags.terms])[bags.offsets])[0], np.int32(1))
+        seen, counts, _ = distinct_in_rows(in_texts, offsets_of(sizes[bags.terms])[bags.offsets])
+        np.add.at(found, seen, np.minimum(counts, TERMS_AS_EVIDENCE).astype(np.int32))
     return found
 
 
@@ -131,11 +137,12 @@ def _telling_buckets(clean: pa.Table, toxic: pa.Table, min_evidence: float) -> n
         return np.empty(0, np.int64)
 
     def log_likelihood(hits: np.ndarray, texts: int) -> np.ndarray:
-        return sum(count * np.log(np.maximum(count, 1) / texts) for count in (hits, texts - hits))
+        trials = TERMS_AS_EVIDENCE * texts
+        return sum(count * np.log(np.maximum(count, 1) / trials) for count in (hits, trials - hits))
 
-    in_toxic = _texts_with_subword(toxic)
+    in_toxic = _sightings(toxic)
     buckets = np.flatnonzero(in_toxic)
-    in_toxic, in_clean = in_toxic[buckets], _texts_with_subword(clean)[buckets]
+    in_toxic, in_clean = in_toxic[buckets], _sightings(clean)[buckets]
     apart = log_likelihood(in_toxic, len(toxic)) + log_likelihood(in_clean, len(clean))
     evidence = 2 * (apart - log_likelihood(in_toxic + in_clean, len(toxic) + len(clean)))
     return buckets[(evidence >= min_evidence) & (in_toxic / len(toxic) > in_clean / len(clean))]
@@ -157,11 +164,12 @@ def fit_sample(samples: list[pa.Table], totals: list[int], training: Training) -
     parameters, pull = (embeddings, weights, bias), training.shrinkage / max(sum(map(len, samples)), 1)
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
     for step in range(1, training.steps + 1):
-        projected = embeddings @ weights
+        shown = random.random((len(buckets), 1)) >= training.dropout
+        projected = embeddings @ weights * shown
         of_projected, of_bias = np.zeros_like(projected), np.zeros_like(bias)
         for averaging, target, row_weight in batches:
             errors = (_softmax(averaging.means(projected) + bias) - target) * row_weight
-            of_projected += averaging.gradient(errors, len(buckets))
+            of_projected += averaging.gradient(errors, len(buckets)) * shown
             of_bias += errors.sum(axis=0)
         directions = embeddings / (np.linalg.norm(embeddings, axis=1, keepdims=True) + 1e-2)
         gradients = of_projected @ weights.T + pull * directions, embeddings.T @ of_projected, of_bias
