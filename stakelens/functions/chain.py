@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stakelens.functions.utc import as_utc, date_of_second
+from stakelens.functions.utc import LARGEST_SECOND, as_utc, date_of_second
 
 # Protocol constants of the chain.
 GENESIS_SECOND = 1606824023
@@ -21,11 +21,12 @@ MONTHS_PER_YEAR = 12
 RATIO_DECIMALS = 4
 
 _STAKE_GWEI = ETH_PER_VALIDATOR * GWEI_PER_ETH
+_LARGEST_SLOT = (LARGEST_SECOND - GENESIS_SECOND) // SECONDS_PER_SLOT
 
 
 def slot_second(slot: Column) -> Column:
-    """The epoch second at which a slot starts."""
-    return slot.cast("long") * SECONDS_PER_SLOT + GENESIS_SECOND
+    """The epoch second at which a slot starts; null for a slot beyond the range of timestamps."""
+    return F.when(slot.between(-_LARGEST_SLOT, _LARGEST_SLOT), slot.cast("long") * SECONDS_PER_SLOT + GENESIS_SECOND)
 
 
 def slot_time(slot: Column) -> Column:

@@ -21,17 +21,24 @@ PROVIDER_RULES = (
     ("Free SAS", "Others"),
 )
 
+# The patterns that fit in any case even where the others must match exactly.
+CASELESS_PATTERNS = ("^CONTABO", "^HETZNER", "^OVH")
+
 
 def operator_name(organization: Column) -> Column:
     """An operator's name as it is stored: with dashes for commas."""
     return F.translate(organization, ",", "-")
 
 
-def hosting_provider(name: Column) -> Column:
+def hosting_provider(name: Column, case_sensitive: bool = False) -> Column:
     """The provider of the first rule that fits, or else the name itself.
 
     Only ASCII case is ignored. Upper-casing the name would turn letters such as the long s into
-    plain ones and make foreign names match.
+    plain ones and make foreign names match. If ``case_sensitive``, only ``CASELESS_PATTERNS`` ignore it.
     """
-    matches = [F.when(name.rlike(f"(?i){pattern}"), provider) for pattern, provider in PROVIDER_RULES]
+
+    def fits(pattern: str) -> Column:
+        return name.rlike(pattern if case_sensitive and pattern not in CASELESS_PATTERNS else f"(?i){pattern}")
+
+    matches = [F.when(fits(pattern), provider) for pattern, provider in PROVIDER_RULES]
     return F.coalesce(*matches, name)

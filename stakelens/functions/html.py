@@ -20,6 +20,13 @@ ENTITIES = (
 _TAG_REST = r"""(?:(?>[^<>=]+)|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
 _ANY_TAG = rf"<[A-Za-z/!?]{_TAG_REST}"
 
+# Matches a comment, a script or a style sheet, or else captures the markup up to the next one.
+_RAW_TEXT_NAME = r"(?:script|style)(?=[\s/>])"
+_UNSEEN_OR_MARKUP = (
+    rf"(?is)<!--(?:-?>|.*?(?:-->|\z))|<({_RAW_TEXT_NAME}).*?(?:</\1\s*>|\z)"
+    rf"|((?:(?>[^<]+)|<(?!{_RAW_TEXT_NAME})[a-z/]{_TAG_REST})++)"
+)
+
 
 def _opening(name: str) -> str:
     return rf"<{name}(?=[\s/>]){_TAG_REST}"
@@ -38,9 +45,11 @@ _CELL = f"(?i){_opening('t[dh]')}{_content('t[dh]')}"
 def first_table(html: Column) -> Column:
     """The markup of the cells of a page's first table, row by row.
 
-    Empty if there is no table, or if the first one is cut off or has another inside it.
+    Empty if there is no table, or if the first one is cut off or has another inside it. What stands
+    in comments, scripts and style sheets is no markup.
     """
-    rows = F.regexp_extract_all(F.regexp_extract(html, _FIRST_TABLE, 1), F.lit(_ROW))
+    markup = F.regexp_replace(html, _UNSEEN_OR_MARKUP, "$2")
+    rows = F.regexp_extract_all(F.regexp_extract(markup, _FIRST_TABLE, 1), F.lit(_ROW))
     return F.transform(rows, lambda row: F.regexp_extract_all(row, F.lit(_CELL)))
 
 

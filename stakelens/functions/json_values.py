@@ -1,14 +1,29 @@
 """Strict reading of JSON text: a document is whole or nothing, and a value has its type or is null."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    FractionalType,
+    IntegralType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from stakelens.functions.evaluation import only_if
 
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _MINUTE_WITHOUT_SECONDS = r"\A(.{16})(?=[Z+-])"
 
+_NUMBER_WITH_EXPONENT = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d{1,3}+(?=\s*[,}])"
+_NUMBER_TEXT = "number_kept_as_text"
+
 
 def parse_whole(text: Column) -> Column:
     """The text as a variant; null unless all of it is one well-formed JSON document.
@@ -47,6 +62,16 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
 
 
+def with_exact_decimals(text: Column, schema: StructType) -> Column:
+    """JSON text in which :func:`typed_value` finds all digits of the schema's fractional decimals.
+
+    Spark parses a number with an exponent as a double, so such a number is wrapped up as its text.
+    """
+    names = [field.name for field in schema if isinstance(field.dataType, DecimalType) and field.dataType.scale]
+    pattern = rf'("(?:{"|".join(map(re.escape, names))})"\s*:\s*)({_NUMBER_WITH_EXPONENT})'
+    return F.regexp_replace(text, pattern, f'$1{{"{_NUMBER_TEXT}":"$2"}}') if names else text
+
+
 def typed_value(value: Column, data_type: DataType) -> Column:
     """A variant as ``data_type``; null if JSON wrote it as another type or it doesn't fit.
 
@@ -55,10 +80,12 @@ def typed_value(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, TimestampType):
         return iso_instant(typed_value(value, StringType()))
     written_as = F.schema_of_variant(value)
-    if not isinstance(data_type, DecimalType):
-        fits = written_as == data_type.simpleString().upper()
-    elif data_type.scale == 0:
-        fits = (written_as == "BIGINT") | written_as.like("DECIMAL(%,0)")
-    else:
-        fits = written_as.isin("BIGINT", "DOUBLE") | written_as.startswith("DECIMAL")
-    return F.when(fits, value.try_cast(data_type))
+    if isinstance(data_type, IntegralType):
+        return F.when(written_as == "BIGINT", value.try_cast(data_type))
+    if isinstance(data_type, DecimalType) and data_type.scale == 0:
+        return F.when((written_as == "BIGINT") | written_as.like("DECIMAL(%,0)"), value.try_cast(data_type))
+    if isinstance(data_type, FractionalType):
+        is_number = written_as.isin("BIGINT", "DOUBLE") | written_as.startswith("DECIMAL")
+        digits = F.try_variant_get(value, f"$.{_NUMBER_TEXT}", "string")
+        return F.when(is_number, value.try_cast(data_type)).otherwise(digits.try_cast(data_type))
+    return F.when(written_as == data_type.simpleString().upper(), value.try_cast(data_type))

@@ -13,7 +13,7 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 # A timestamp holds 64 bits of microseconds.
-_LARGEST_SECOND = (2**63 - 1) // 1_000_000
+LARGEST_SECOND = (2**63 - 1) // 1_000_000
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -72,7 +72,7 @@ def month_text(day: Column) -> Column:
 def second_to_text(seconds: Column) -> Column:
     """An epoch second as ``yyyy-MM-dd HH:mm:ss``; null if no timestamp can hold it."""
     zoneless = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return F.when(seconds.between(-_LARGEST_SECOND, _LARGEST_SECOND), zoneless.cast("string"))
+    return F.when(seconds.between(-LARGEST_SECOND, LARGEST_SECOND), zoneless.cast("string"))
 
 
 def text_to_second(text: Column) -> Column:

@@ -66,6 +66,7 @@ def extract_node_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.node_clients(read_table(spark, data_dir, "node_pages"))
 
 
-def classify_hosting_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_hosting_provider(spark: SparkSession, data_dir: str, *, case_sensitive: bool = False) -> DataFrame:
     """Every network with its operator and the hosting provider that the dashboard shows for it."""
-    return peers.with_hosting_provider(peers.network_operators(read_table(spark, data_dir, "asn_ranges")))
+    operators = peers.network_operators(read_table(spark, data_dir, "asn_ranges"))
+    return peers.with_hosting_provider(operators, case_sensitive)

@@ -68,7 +68,7 @@ def network_operators(asn_ranges: DataFrame) -> DataFrame:
 
 
 def with_network_operator(peers: DataFrame, asn_ranges: DataFrame) -> DataFrame:
-    """Add ``asn`` and ``asn_name`` of the most specific network around each distinct row's ``ip``.
+    """Add ``asn`` and ``asn_name`` of the most specific network around each row's ``ip``.
 
     Both are null if the address is invalid or in no network, or if that network has no name.
     """
@@ -76,16 +76,16 @@ def with_network_operator(peers: DataFrame, asn_ranges: DataFrame) -> DataFrame:
     return located.withColumn("asn", F.when(F.col("asn_name").isNotNull(), F.col("asn"))).drop("network")
 
 
-def with_hosting_provider(rows: DataFrame) -> DataFrame:
+def with_hosting_provider(rows: DataFrame, case_sensitive: bool = False) -> DataFrame:
     """Add the ``hosting_provider_name`` that each row's ``asn_name`` stands for."""
-    return rows.withColumn("hosting_provider_name", hosting_provider(F.col("asn_name")))
+    return rows.withColumn("hosting_provider_name", hosting_provider(F.col("asn_name"), case_sensitive))
 
 
 def node_clients(pages: DataFrame) -> DataFrame:
     """Each page's ``ip`` and ``fetched_at``, with the ``client_id`` and ``client_name`` it shows.
 
     Both are ``MISS`` unless the page's first table is whole, has two columns and has both keys.
-    A key with an empty value gives null. Pages are parsed where they are read and never shuffled.
+    A key with an empty value gives null. Parsing needs no shuffle.
     """
     pairs = F.col("pairs")
     values = pages.select("ip", "fetched_at", key_value_rows(F.col("html")).alias("pairs")).select(

@@ -49,6 +49,11 @@ def test_slot_zero_is_genesis(spark):
     assert chain.first_slot_from(datetime(2022, 5, 1)) == 3711599
 
 
+def test_slots_beyond_all_timestamps_have_no_time(spark):
+    for function in (chain.slot_time, chain.slot_date):
+        check(spark, function, "long", dict.fromkeys([10**13, 2**63 - 1, -(2**63)]))
+
+
 def test_months_before_keeps_the_time_and_clamps_the_day():
     assert utc.months_before(datetime(2022, 3, 31, 7), 1) == datetime(2022, 2, 28, 7, tzinfo=timezone.utc)
     assert utc.months_before(AS_OF, 11) == datetime(2021, 12, 15, tzinfo=timezone.utc)
@@ -79,6 +84,11 @@ def test_first_fitting_hosting_rule_wins(spark):
     check(spark, hosting.hosting_provider, "string", cases)
 
 
+def test_most_hosting_rules_can_be_made_to_match_case(spark):
+    cases = {"AMAZON-02": "Amazon", "amazon": "amazon", "Attenda": "Attenda", "hetzner": "Hetzner Online GmbH"}
+    check(spark, lambda name: hosting.hosting_provider(name, case_sensitive=True), "string", cases)
+
+
 def expected_bits(spelling: str) -> str | None:
     try:
         address = ipaddress.ip_address(spelling)
@@ -121,6 +131,7 @@ def table(*rows: str) -> str:
 def test_node_pages(spark):
     # The pages, many of them deliberately broken, are made up for the test.
     key, client, miss = "<th>Client id</th><td>id</td>", "<th>Client</th><td>gorse</td>", ("", "")
+    old = client.replace("gorse", "old")
     cases = {
         table(key, client): ("id", "gorse"),
         table(key, client).replace("<t", "<T").replace("<Td", '<Td title="<b>tip</b>"'): ("id", "gorse"),
@@ -132,6 +143,11 @@ def test_node_pages(spark):
         table(key, client, "<td>Client</td><td> <b></b> </td>"): ("id", None),
         f"<tablet><table><thead><tr>{key}</tr></thead><tr>{client}</tr></table>{table('<td></td>')}": ("id", "gorse"),
         "<p>x</p>" * 50_000 + table(*["<td>k</td><td>v</td>"] * 5_000, key, client): ("id", "gorse"),
+        f"<!-- {table(key, old)} -->{table(key, client)}": ("id", "gorse"),
+        table(key, client).replace("</table>", f"<!--\n<tr>{old}</tr>--></table>"): ("id", "gorse"),
+        f"<SCRIPT async>write('<table>')</script ><style>/* <table> */</style>{table(key, client)}": ("id", "gorse"),
+        f'<!--><a title="<!-- <script>">{table(key, client)}': ("id", "gorse"),
+        f"<!-- {table(key, client)}": miss,
         table(key): miss,
         table(key, client.replace("Client", "client")): miss,
         table(key, client, "<td>a</td><td>b</td><td>c</td>"): miss,
