@@ -38,17 +38,22 @@ def lookup_batch(peers: DataFrame, lookups: DataFrame, pages: DataFrame, size: i
     return batch.select(F.row_number().over(Window.orderBy("ip")).alias("position"), "ip")
 
 
-def cache_new_clients(warehouse: Warehouse, peers: DataFrame, pages: DataFrame, as_of: datetime) -> Written:
+def cache_new_clients(
+    warehouse: Warehouse, peers: DataFrame, pages: DataFrame, as_of: datetime, known: DataFrame | None = None
+) -> Written:
     """Append to the lookup cache what the earliest page of each pending peer address shows.
 
     A miss is cached too, so the address isn't fetched again. An address without a page stays
     pending. The metrics tell how many addresses were ``pending`` and how many clients ``found``.
+    A caller that has the cached rows of these peers at hand passes them as ``known``.
     """
     cache = warehouse.table(CACHE_TABLE)
-    first_fetches = pages.groupBy("ip").agg(F.min("fetched_at").alias("fetched_at"))
-    pending = snapshot(pending_addresses(peers, cache.read_before_run()).join(first_fetches, "ip", "left"))
-    first_pages = first_per_key(node_clients(narrowed(pages, pending, "ip", "fetched_at")), ["ip"], ["fetched_at"])
-    resolved = first_pages.join(pending.rows, "ip").select("ip", "client_id", "client_name", load_stamp(as_of))
+    known = cache.read_before_run() if known is None else known
+    pending = snapshot(pending_addresses(peers, known))
+    first_fetches = narrowed(pages, pending.rows, "ip").groupBy("ip").agg(F.min("fetched_at").alias("fetched_at"))
+    first_pages = node_clients(narrowed(pages, snapshot(first_fetches).rows, "ip", "fetched_at"))
+    resolved = first_per_key(first_pages, ["ip"], ["client_id", "client_name"])
+    resolved = resolved.select("ip", "client_id", "client_name", load_stamp(as_of))
     written = cache.append(resolved, found=F.count_if(F.col("client_name") != MISS))
     metrics = {**written.metrics, "pending": pending.count}
     log.info("%(pending)d addresses were pending, and %(found)d clients were found", metrics)
@@ -69,7 +74,7 @@ def repair_misses(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
         .agg(F.max("last_updated").alias("looked_up_at"), F.count_if(has_client).alias("hits"))
         .where(F.col("hits") == 0)
     )
-    hits = node_clients(narrowed(pages, misses, "ip")).where(has_client)
+    hits = node_clients(narrowed(pages, misses.rows, "ip")).where(has_client)
     repairs = snapshot(
         last_per_key(hits, ["ip"], ["fetched_at"])
         .join(misses.rows, "ip")

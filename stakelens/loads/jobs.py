@@ -2,7 +2,8 @@
 
 Each takes what has landed from ``data_dir``, whose tables are also the history that the stored
 tables start from, and writes to the warehouse at ``output_dir``. Without one it does a trial run
-in a new scratch warehouse.
+in a new scratch warehouse. The cursor loads can instead continue a table at a JDBC ``database_url``.
+``extra_fields`` declares further fields of a feed's rows to store, as in ``"fee bigint, note string"``.
 """
 
 from datetime import datetime
@@ -17,6 +18,7 @@ from stakelens.loads.cursors import BLOCK_CURSOR, INDEX_CURSOR, PEER_CURSOR, SLO
 from stakelens.operators.joins import not_in, stacked
 from stakelens.session import run_together
 from stakelens.sources import feeds
+from stakelens.sources.database import Database
 from stakelens.sources.schemas import FLAT_PEER, LONG, STRING, record
 from stakelens.sources.tables import read_table, read_tables, report_table
 from stakelens.sources.warehouse import Warehouse
@@ -30,6 +32,14 @@ def _open(
     return Warehouse.at(spark, output_dir, seed_dir=data_dir), read_table(spark, data_dir, landed)
 
 
+def _open_target(
+    spark: SparkSession, data_dir: str, output_dir: str | None, database_url: str | None
+) -> tuple[Warehouse | Database, DataFrame]:
+    if database_url:
+        return Database(spark, database_url), read_table(spark, data_dir, "feed_responses")
+    return _open(spark, data_dir, output_dir)
+
+
 def load_peers(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -52,10 +62,15 @@ def peer_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_blocks(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    database_url: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Append the landed block predictions past the slot cursor; return the appended rows."""
-    return blocks.append_blocks(*_open(spark, data_dir, output_dir), as_of).rows
+    return blocks.append_blocks(*_open_target(spark, data_dir, output_dir, database_url), as_of).rows
 
 
 def catch_up_block_runs(
@@ -69,7 +84,7 @@ def merge_late_blocks(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Merge new, late and corrected predictions into the block table; return it with each row's action."""
-    return blocks.merge_blocks(*_open(spark, data_dir, output_dir), as_of).rows.drop("last_updated")
+    return blocks.merge_blocks(*_open(spark, data_dir, output_dir), as_of).drop("last_updated")
 
 
 def merge_latest_clients(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -78,10 +93,17 @@ def merge_latest_clients(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def load_validators(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, table_name: str = "validator_info"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    database_url: str | None = None,
+    table_name: str = "validator_info",
+    extra_fields: str | None = None,
 ) -> DataFrame:
     """Append the landed pages of either validator table past its index cursor; return the appended rows."""
-    return validators.append_validators(*_open(spark, data_dir, output_dir), table_name).rows
+    target, responses = _open_target(spark, data_dir, output_dir, database_url)
+    return validators.append_validators(target, responses, table_name, extra_fields).rows
 
 
 def load_validator_info(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -94,15 +116,19 @@ def load_validator_performance(spark: SparkSession, data_dir: str, *, output_dir
     return load_validators(spark, data_dir, output_dir=output_dir, table_name="validator_performance")
 
 
-def upsert_validator_info(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def upsert_validator_info(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, extra_fields: str | None = None
+) -> DataFrame:
     """Refresh the validator records to one per validator; return their main columns and each one's action."""
-    merged = validators.merge_validator_info(*_open(spark, data_dir, output_dir)).rows
+    merged = validators.merge_validator_info(*_open(spark, data_dir, output_dir), extra_fields)
     return merged.select("validatorindex", "pubkey", "status", "balance", "lastattestationslot", "action")
 
 
-def backfill_validator_performance(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def backfill_validator_performance(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, extra_fields: str | None = None
+) -> DataFrame:
     """Append the landed rewards of all validators that the table lacks; return the appended rows."""
-    return validators.backfill_validators(*_open(spark, data_dir, output_dir), "validator_performance").rows
+    return validators.backfill_validators(*_open(spark, data_dir, output_dir), "validator_performance", extra_fields)
 
 
 def validator_index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,19 +142,26 @@ def validator_index_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked(pages(feed.name) for feed in feeds.VALIDATOR_FEEDS)
 
 
-def load_deposits(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def load_deposits(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, database_url: str | None = None
+) -> DataFrame:
     """Append both deposit feeds to their tables, each past its own cursor; return the appended rows."""
-    warehouse, responses = _open(spark, data_dir, output_dir)
-    jobs = {feed.name: partial(results.append_deposits, warehouse, responses, feed) for feed in feeds.DEPOSIT_FEEDS}
+    target, responses = _open_target(spark, data_dir, output_dir, database_url)
+    jobs = {feed.name: partial(results.append_deposits, target, responses, feed) for feed in feeds.DEPOSIT_FEEDS}
     appended = run_together(spark, jobs)
     return stacked(written.rows.select(F.lit(name).alias("feed"), "*") for name, written in appended.items())
 
 
 def load_routed_results(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed_names: str = results.ALL_RESULT_FEEDS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    feed_names: str = results.ALL_RESULT_FEEDS,
+    extra_fields: str | None = None,
 ) -> DataFrame:
     """Append or replace the tables of a comma-separated list of saved-query feeds; return the counts."""
-    reports = results.route_results(*_open(spark, data_dir, output_dir), feed_names)
+    reports = results.route_results(*_open(spark, data_dir, output_dir), feed_names, extra_fields)
     schema = record(feed=STRING, mode=STRING, rows_before=LONG, rows_written=LONG, rows_after=LONG)
     return report_table(spark, reports, schema)
 

@@ -4,7 +4,8 @@ Each export is one run. The replacing load keeps only the peers that changed sin
 the upsert keeps every node's newest document.
 """
 
-from datetime import datetime
+import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from stakelens.sources.schemas import FLAT_PEER, LONG, TIMESTAMP, extended
 from stakelens.sources.warehouse import Table, Warehouse
 from stakelens.staging.peers import flat_peers
 
+log = logging.getLogger(__name__)
+
 _EXPORT_RUN = "export_"
 _VERSIONED_PEER = extended(FLAT_PEER, updated_second=LONG, exported_at=TIMESTAMP)
 
@@ -65,9 +68,9 @@ def export_runs(documents: DataFrame, first_cursor: int = PEER_CURSOR.default) -
     return settled.select("exported_at", cursor_before.alias("cursor_before"), "documents", "connectable")
 
 
-def run_metrics(documents: DataFrame) -> DataFrame:
-    """:func:`export_runs` from an empty table on, with the number of documents each run ``loaded``."""
-    runs = export_runs(documents)
+def run_metrics(documents: DataFrame, first_cursor: int = PEER_CURSOR.default) -> DataFrame:
+    """:func:`export_runs` with the number of documents each run ``loaded``."""
+    runs = export_runs(documents, first_cursor)
     updates = counted(documents.select("exported_at", "is_connectable", "last_updated"), "copies")
     loaded = F.sum(F.when(changed_since(F.col("cursor_before")), F.col("copies")).otherwise(0))
     return updates.join(runs, "exported_at").groupBy(runs.columns).agg(loaded.alias("loaded"))
@@ -78,6 +81,7 @@ def replace_changed_peers(warehouse: Warehouse, documents: DataFrame, as_of: dat
 
     Every run replaces the table with its changed documents, so of several pending runs only the
     last leaves rows. The others just move the cursor, which one aggregate tells for all of them.
+    The number of rows that each run loads is logged.
     """
     table = changed_peers_table(warehouse)
     stored_cursor = PEER_CURSOR.default
@@ -87,10 +91,12 @@ def replace_changed_peers(warehouse: Warehouse, documents: DataFrame, as_of: dat
     if loaded := [write.run_id.removeprefix(_EXPORT_RUN) for write in writes if write.run_id.startswith(_EXPORT_RUN)]:
         documents = documents.where(F.col("exported_at") > instant(int(loaded[-1])))
 
-    runs = export_runs(documents, stored_cursor)
-    export, cursor = runs.agg(F.unix_micros(F.max("exported_at")), F.max_by("cursor_before", "exported_at")).first()
-    if export is None:
+    metrics = run_metrics(documents, stored_cursor).select(F.unix_micros("exported_at"), "cursor_before", "loaded")
+    if not (runs := sorted(metrics.collect())):
         return None
+    for export, _, count in runs:
+        log.info("The export of %s loads %d peers", datetime.fromtimestamp(export // 1_000_000, timezone.utc), count)
+    export, cursor, _ = runs[-1]
     changed = documents.where((F.col("exported_at") == instant(export)) & changed_since(cursor))
     return changed_peers_table(warehouse.for_run(f"{_EXPORT_RUN}{export}")).replace(flat_peers(changed, as_of))
 

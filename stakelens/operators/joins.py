@@ -6,11 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.sources.folders import Written
-
-# A million hashes of eight bytes make a broadcast of a few tens of megabytes.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that was aggregated by ``key``.
@@ -51,17 +46,9 @@ def not_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return without_keys(rows.where(decidable), other, key)
 
 
-def narrowed(rows: DataFrame, wanted: Written, *keys: str) -> DataFrame:
-    """Shed, without a shuffle, rows that a later join with ``wanted`` on ``keys`` would drop.
-
-    This spares wide rows costly work ahead of that join. It broadcasts the wanted keys' hashes if
-    they are few enough, and otherwise keeps all rows.
-    """
-    if wanted.count > MAX_BROADCAST_KEYS:
-        return rows
-    key_hash = F.xxhash64(*keys)
-    hashes = F.broadcast(wanted.rows.select(key_hash.alias("wanted_hash")))
-    return rows.join(hashes, key_hash == F.col("wanted_hash"), "left_semi")
+def narrowed(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` occur in ``wanted``. If that is stored and small, Spark shuffles nothing."""
+    return rows.join(wanted.select(*keys), list(keys), "left_semi").select(rows.columns)
 
 
 def counted(rows: DataFrame, name: str) -> DataFrame:

@@ -26,14 +26,15 @@ def leader(name: str, score: Column) -> Column:
     return F.min(F.struct(-score, name))[name]
 
 
-def rows_at_extreme(rows: DataFrame, key: str, value: str, extreme: Callable[[str], Column]) -> DataFrame:
-    """All rows that hold their key's ``F.min`` or ``F.max`` of ``value``, ties and repeats included.
+def rows_at_extreme(rows: DataFrame, key: str, value: str, order: Callable[[str], Column]) -> DataFrame:
+    """All rows that come first in their key by ``F.asc`` or ``F.desc`` of ``value``, ties and repeats included.
 
-    Rows with a null key or value are left out. A ranking window would send all of a key's tied
-    rows to one task, whereas adaptive execution can split this join.
+    Rows with a null key or value are left out. The rows are read once, and each input partition
+    sends on only those that lead within it.
     """
-    extremes = rows.groupBy(key).agg(extreme(value).alias(value))
-    return rows.join(extremes, [key, value], "left_semi")
+    place = F.rank().over(Window.partitionBy(key).orderBy(order(value)))
+    ranked = rows.where(F.col(key).isNotNull() & F.col(value).isNotNull()).withColumn("place_in_key", place)
+    return ranked.where(F.col("place_in_key") == 1).drop("place_in_key")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

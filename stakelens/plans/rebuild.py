@@ -30,6 +30,18 @@ LATEST_CLIENTS_TABLE = "latest_client_per_validator"
 PROPOSER_CLIENTS_TABLE = "latest_client_per_proposer"
 VIOLATIONS_TABLE = "unique_key_violations"
 
+# What the dashboard is made from: tables that come from outside, and tables that the loads continue.
+OUTSIDE_TABLES = ("peers", "asn_ranges", "staking_figures")
+LOADED_TABLES = (
+    "client_lookups",
+    "block_proposals",
+    "validator_info",
+    "validator_performance",
+    "deposits",
+    "depositor_labels",
+    "depositor_info",
+)
+
 # The column of each dashboard table whose sum is taken as a control total while it is written.
 CONTROL_COLUMNS = {
     "ui_client_info": "total_nodes",
@@ -120,9 +132,10 @@ def rebuild(warehouse: Warehouse, as_of: datetime, strict: bool = False) -> dict
     """Replace the staging tables, check their keys, and replace the dashboard tables.
 
     Repeated keys are stored and logged. With ``strict`` they stop the job before it touches the
-    dashboard.
+    dashboard. So does a missing input table.
     """
-    documents, asn_ranges = warehouse.require("peers", "asn_ranges")
+    warehouse.require(*OUTSIDE_TABLES, *LOADED_TABLES)
+    documents, asn_ranges = warehouse.read("peers", "asn_ranges")
     first_stage = {
         "staging": partial(write_staging, warehouse),
         "networks": partial(replace_peer_networks, warehouse, current_peers(documents), asn_ranges),

@@ -5,10 +5,11 @@ from functools import partial
 
 from stakelens.loads.blocks import append_blocks
 from stakelens.loads.enrichment import cache_new_clients, replace_peer_networks
-from stakelens.loads.results import route_results
+from stakelens.loads.results import load_results
 from stakelens.loads.validators import append_validators
-from stakelens.plans.rebuild import write_dashboard, write_staging
+from stakelens.plans.rebuild import LOADED_TABLES, OUTSIDE_TABLES, write_dashboard, write_staging
 from stakelens.session import run_together
+from stakelens.sources.feeds import FEEDS, RESULT_FEEDS, split_by_feed
 from stakelens.sources.folders import Written
 from stakelens.sources.warehouse import Warehouse
 from stakelens.staging.peers import current_peers
@@ -19,23 +20,33 @@ CURRENT_PEERS_TABLE = "current_peers"
 def refresh(warehouse: Warehouse, as_of: datetime) -> dict[str, Written]:
     """Run the loads, then the enrichments and staging tables, then the dashboard tables, which are returned.
 
+    The feeds and the nodes don't depend on each other, so their chains run side by side.
+
     Every load starts from what its table already holds, so after a stop the job is simply run
-    again. Under the same run id it then also skips the tables that it had finished.
+    again. Under the same run id it then also skips the tables that it had finished. A missing input
+    table stops the job before it writes anything; a new dashboard starts from empty tables.
     """
-    responses, documents, pages, asn_ranges = warehouse.require("feed_responses", "peers", "node_pages", "asn_ranges")
-    loads = {
-        "peers": partial(warehouse.table(CURRENT_PEERS_TABLE).replace, current_peers(documents)),
-        "blocks": partial(append_blocks, warehouse, responses, as_of),
-        "validator_info": partial(append_validators, warehouse, responses, "validator_info"),
-        "validator_performance": partial(append_validators, warehouse, responses, "validator_performance"),
-        "results": partial(route_results, warehouse, responses),
-    }
-    peers = run_together(warehouse.spark, loads)["peers"].rows
-
-    derivations = {
-        "clients": partial(cache_new_clients, warehouse, peers, pages, as_of),
-        "networks": partial(replace_peer_networks, warehouse, peers, asn_ranges),
-        "staging": partial(write_staging, warehouse),
-    }
-    derived = run_together(warehouse.spark, derivations)
-    return write_dashboard(warehouse, derived["staging"], derived["networks"].rows, as_of)
+    warehouse.require("feed_responses", "node_pages", *OUTSIDE_TABLES, *LOADED_TABLES)
+    landed, documents, pages, asn_ranges = warehouse.read("feed_responses", "peers", "node_pages", "asn_ranges")
+
+    def load_feeds() -> dict[str, Written]:
+        responses = split_by_feed(landed, FEEDS)
+        loads = {
+            "blocks": partial(append_blocks, warehouse, responses, as_of),
+            "validator_info": partial(append_validators, warehouse, responses, "validator_info"),
+            "validator_performance": partial(append_validators, warehouse, responses, "validator_performance"),
+            "results": partial(load_results, warehouse, responses, RESULT_FEEDS),
+        }
+        run_together(warehouse.spark, loads)
+        return write_staging(warehouse)
+
+    def load_nodes() -> Written:
+        peers = warehouse.table(CURRENT_PEERS_TABLE).replace(current_peers(documents)).rows
+        enrichments = {
+            "clients": partial(cache_new_clients, warehouse, peers, pages, as_of),
+            "networks": partial(replace_peer_networks, warehouse, peers, asn_ranges),
+        }
+        return run_together(warehouse.spark, enrichments)["networks"]
+
+    staging, networks = run_together(warehouse.spark, {"feeds": load_feeds, "nodes": load_nodes}).values()
+    return write_dashboard(warehouse, staging, networks.rows, as_of)

@@ -14,8 +14,13 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
-# Results never depend on these settings; they only make the jobs faster and their logs readable.
+# JSON allows a repeated key, where the last value counts. Spark has no option for that but this setting.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# But for the first, results never depend on these settings. They make the jobs faster, keep the
+# state of streams off the heap, and keep the logs readable.
 RECOMMENDED_SETTINGS = {
+    REPEATED_KEYS_SETTING: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,6 +28,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -6,15 +6,17 @@ no shuffle and works the same on batches and streams.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stakelens.functions.json_values import parse_whole, typed_value
+from stakelens.functions.json_values import parse_whole, typed_value, with_exact_decimals
 from stakelens.functions.utc import instant
+from stakelens.session import REPEATED_KEYS_SETTING
 from stakelens.sources import schemas
+from stakelens.sources.folders import snapshot
 
 # The state of a saved query whose result is final.
 COMPLETED_STATE = "QUERY_STATE_COMPLETED"
@@ -51,9 +53,15 @@ class Feed:
     """
 
     name: str
-    schema: StructType
+    schema: StructType = field(compare=False)
     envelope: Envelope
 
+    def widened(self, extra_fields: str | None) -> "Feed":
+        """The same feed with further fields of its rows declared, as in ``"fee bigint, note string"``."""
+        if not extra_fields:
+            return self
+        return replace(self, schema=StructType([*self.schema, *StructType.fromDDL(extra_fields)]))
+
 
 BLOCKS = Feed("blocks", schemas.BLOCK_PREDICTION, _bare_list)
 VALIDATOR_INFO = Feed("validator_info", schemas.VALIDATOR_INFO, _data_page)
@@ -78,10 +86,19 @@ def named(name: str, among: Sequence[Feed]) -> Feed:
     return by_name[name]
 
 
+def split_by_feed(responses: DataFrame, wanted: Sequence[Feed]) -> DataFrame:
+    """The responses of the wanted feeds, stored apart in one pass so that each load reads only its own."""
+    return snapshot(responses.where(F.col("feed").isin([feed.name for feed in wanted])), split_by="feed").rows
+
+
 def with_document(responses: DataFrame) -> DataFrame:
-    """Add ``document``: the parsed body, or null if it isn't well-formed JSON."""
-    # JSON allows a repeated key, where the last value counts. Spark has no per-call option for it.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Add ``document``: the parsed body, or null if it isn't well-formed JSON.
+
+    A session that has no choice of its own for ``REPEATED_KEYS_SETTING`` gets it turned on.
+    """
+    settings = responses.sparkSession.conf
+    if settings.get(REPEATED_KEYS_SETTING, None) is None:
+        settings.set(REPEATED_KEYS_SETTING, "true")
     return responses.withColumn("document", parse_whole(F.col("body")))
 
 
@@ -93,7 +110,8 @@ def deliveries(responses: DataFrame, feed: Feed) -> DataFrame:
     have a null position. A response that isn't usable gives exactly one row.
     """
     raw_row = f"struct<{', '.join(f'`{name}`: variant' for name in feed.schema.names)}>"
-    listed = with_document(responses.where(F.col("feed") == feed.name)).select(
+    own = responses.where(F.col("feed") == feed.name)
+    listed = with_document(own.withColumn("body", with_exact_decimals(F.col("body"), feed.schema))).select(
         "response_id", "run_at", feed.envelope(F.col("document"), raw_row).alias("items")
     )
     judged = listed.withColumn("usable", F.col("items").isNotNull())
@@ -104,7 +122,7 @@ def deliveries(responses: DataFrame, feed: Feed) -> DataFrame:
         "run_at",
         "usable",
         F.when(item.isNotNull(), F.col("position")).alias("position"),
-        *[typed_value(item[field.name], field.dataType).alias(field.name) for field in feed.schema],
+        *[typed_value(item[column.name], column.dataType).alias(column.name) for column in feed.schema],
     )
 
 
@@ -127,10 +145,12 @@ def latest_complete_result(responses: DataFrame, feed: Feed) -> DataFrame | None
     """The rows of the newest run in which every response of the feed is usable, if there is one.
 
     A whole result is spread over a run's responses, so one bad response leaves half a result.
+    Runs are parsed from the newest back, each once, and none that is older than the result.
     """
-    runs = deliveries(responses, feed).groupBy("run_at").agg(F.bool_and("usable").alias("complete"))
-    newest = runs.where("complete").agg(F.unix_micros(F.max("run_at"))).first()[0]
-    if newest is None:
-        return None
-    of_run = responses.where(F.col("run_at") == instant(newest))
-    return feed_rows(of_run, feed).select(feed.schema.names)
+    runs = responses.where(F.col("feed") == feed.name).agg(F.collect_set(F.unix_micros("run_at"))).first()[0]
+    for run in sorted(runs, reverse=True):
+        of_run = deliveries(responses.where(F.col("run_at") == instant(run)), feed)
+        delivered = snapshot(of_run, refused=F.count_if(~F.col("usable")))
+        if not delivered.metrics["refused"]:
+            return delivered_rows(delivered.rows).select(feed.schema.names)
+    return None

@@ -1,16 +1,17 @@
-"""Parquet folders on any file system that Spark can reach. Folders are written once and never changed."""
+"""Folders and small files on any file system that Spark can reach. They are written once and never changed."""
 
+import uuid
+from contextlib import closing
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.session import scratch_folder
 
-SUCCESS_MARKER = "_SUCCESS"
-
 
 @dataclass(frozen=True)
 class Written:
@@ -25,11 +26,27 @@ class Written:
         return self.metrics["count"]
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table of that name."""
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
+@cache
+def _path_class(spark: SparkSession) -> JavaClass:
+    return spark._jvm.org.apache.hadoop.fs.Path
+
+
 def _located(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _path_class(spark)(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that it means the same to any later session."""
+    file_system, hadoop_path = _located(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The URI that Spark takes a path to mean, for readers that don't know its default file system."""
     file_system, hadoop_path = _located(spark, path)
@@ -48,16 +65,42 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, hadoop_path = _located(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, hadoop_path = _located(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, hadoop_path = _located(spark, path)
+    draft = hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(hadoop_path) or not file_system.rename(draft, hadoop_path):
+        raise FileExistsError(f"Another job has written {path}")
+
+
 def _with_count(metrics: dict[str, Column]) -> list[Column]:
     return [metric.alias(name) for name, metric in {"count": F.count("*"), **metrics}.items()]
 
 
-def write_folder(rows: DataFrame, path: str, **metrics: Column) -> Written:
-    """Write ``rows`` to a new folder, evaluating the aggregates in ``metrics`` in the same pass."""
+def write_folder(rows: DataFrame, path: str, split_by: str | None = None, **metrics: Column) -> Written:
+    """Write ``rows`` to a new folder, evaluating the aggregates in ``metrics`` in the same pass.
+
+    With ``split_by``, each value of that column gets a subfolder, so that a filter on it skips the others.
+    """
     observation = Observation()
-    writer = rows.observe(observation, *_with_count(metrics)).write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-    return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get)
+    rows.observe(observation, *_with_count(metrics)).write.parquet(path, partitionBy=split_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Written(stored.select(rows.columns) if split_by else stored, observation.get)
 
 
 def already_written(rows: DataFrame, **metrics: Column) -> Written:
@@ -65,9 +108,9 @@ def already_written(rows: DataFrame, **metrics: Column) -> Written:
     return Written(rows, rows.agg(*_with_count(metrics)).first().asDict())
 
 
-def snapshot(rows: DataFrame, **metrics: Column) -> Written:
+def snapshot(rows: DataFrame, split_by: str | None = None, **metrics: Column) -> Written:
     """Cut the lineage of ``rows`` by writing them to the shared scratch space.
 
     The copy outlives any executor, and gives the optimizer true sizes for the steps that follow.
     """
-    return write_folder(rows, scratch_folder(rows.sparkSession, "snapshot"), **metrics)
+    return write_folder(rows, scratch_folder(rows.sparkSession, "snapshot"), split_by, **metrics)

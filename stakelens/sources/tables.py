@@ -6,17 +6,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stakelens.sources.folders import is_folder
+from stakelens.sources.folders import is_folder, table_path
 from stakelens.sources.schemas import INPUT_TABLES
-
-
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the table of that name."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+from stakelens.sources.warehouse import Warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema. It may be partitioned into folders by any columns."""
+    """One input table, with its declared schema. It may be partitioned into folders by any columns.
+
+    ``data_dir`` may also be a warehouse that loads have written to. The table then has the loaded rows too.
+    """
+    if warehouse := Warehouse.seeded_at(spark, data_dir):
+        warehouse.require(name)
+        return warehouse.table(name).read()
     schema = INPUT_TABLES[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(schema.names)
 
@@ -41,4 +43,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def report_table(spark: SparkSession, lines: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A job's report, one line per table that it wrote, as a DataFrame."""
-    return spark.createDataFrame(pa.table(list(map(list, zip(*lines))), names=schema.names), schema)
+    columns = list(map(list, zip(*lines))) or [[]] * len(schema)
+    return spark.createDataFrame(pa.table(columns, names=schema.names), schema)

@@ -1,48 +1,51 @@
 """Stored tables that stay readable, and never take a write twice, when a job stops half way.
 
-Every write goes to a new Parquet folder, ``<table>/<number>.<mode>.<run id>``, which counts once
-Spark has put its success marker there. A table is its last finished ``replace`` plus the finished
-``append`` folders after it. Nothing is overwritten or deleted, so a job may read the table it
-replaces, and readers of the previous contents are never disturbed. One job at a time may write
-to a table.
+Every write goes to a new Parquet folder, which counts once the table's next manifest names it.
+Nothing is overwritten or deleted, so a job may read the table it replaces, and readers of the
+previous contents are never disturbed. One job at a time may write to a table.
 """
 
 import dataclasses
 import logging
 import re
+import uuid
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakelens.session import scratch_folder
-from stakelens.sources.folders import SUCCESS_MARKER, Written, already_written, is_folder, matching_paths, write_folder
+from stakelens.sources.folders import (
+    Written,
+    already_written,
+    exists,
+    is_folder,
+    matching_paths,
+    qualified,
+    read_text,
+    table_path,
+    write_folder,
+    write_text,
+)
+from stakelens.sources.manifests import BUCKET, Manifest, Manifests, Part, Write
 from stakelens.sources.schemas import INPUT_TABLES
-from stakelens.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
 APPEND = "append"
 REPLACE = "replace"
 
-_NO_RUN = "-"
-_FOLDER_PATTERN = f"[0-9]*.{{{APPEND},{REPLACE}}}.*"
-
-
-class Write(NamedTuple):
-    """One folder of a table."""
+# A table recognises the run ids of this many of its latest writes.
+REMEMBERED_WRITES = 100
 
-    number: int
-    mode: str
-    run_id: str
-    path: str
+# So many appended folders are merged into one, and so many merged ones again. After n appends a
+# table has about log(n) folders, and each row has been rewritten about log(n) times.
+PARTS_PER_MERGE = 8
 
-    @classmethod
-    def at(cls, path: str) -> "Write":
-        """The write that a folder's name describes."""
-        number, mode, run_id = path.rpartition("/")[2].split(".", 2)
-        return cls(int(number), mode, run_id, path)
+_NO_RUN = "-"
+_SEED_NOTE = "_seed"
 
 
 @dataclass(frozen=True)
@@ -60,11 +63,22 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None, seed_dir: str | None = None) -> "Warehouse":
-        """The warehouse at ``root``; without one, a new warehouse in the shared scratch space."""
+        """The warehouse at ``root``; without one, a new warehouse in the shared scratch space.
+
+        It notes the first seed that it is given, for :meth:`seeded_at`.
+        """
         if seed_dir and not is_folder(spark, str(seed_dir)):
             raise FileNotFoundError(f"No data folder at {seed_dir}")
+        if root and seed_dir and not exists(spark, f"{root}/{_SEED_NOTE}"):
+            write_text(spark, f"{root}/{_SEED_NOTE}", qualified(spark, str(seed_dir)))
         return cls(spark, str(root or scratch_folder(spark, "warehouse")), seed_dir)
 
+    @classmethod
+    def seeded_at(cls, spark: SparkSession, root: str) -> "Warehouse | None":
+        """The warehouse at ``root`` with the seed that it noted; ``None`` for any other folder."""
+        note = f"{root}/{_SEED_NOTE}"
+        return cls(spark, str(root), read_text(spark, note)) if exists(spark, note) else None
+
     def for_run(self, run_id: str) -> "Warehouse":
         """The same warehouse, where each table takes one write under ``run_id`` and skips repeats.
 
@@ -85,14 +99,13 @@ class Warehouse:
         """The present rows of several tables, in the order named."""
         return [self.table(name).read() for name in names]
 
-    def require(self, *names: str) -> list[DataFrame]:
-        """Like :meth:`read`, for tables that no job creates, so that a missing one is an error."""
-        if missing := [name for name in names if not self.table(name).paths()]:
+    def require(self, *names: str) -> None:
+        """Fail unless all these tables exist. Reading a missing input as empty would hide the mistake."""
+        if missing := [name for name in names if not self.table(name).exists()]:
             raise FileNotFoundError(f"No tables {missing} in {self.seed_dir or self.root}")
-        return self.read(*names)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """One stored table."""
 
@@ -100,6 +113,20 @@ class Table:
     name: str
     schema: StructType | None
     stand_in: DataFrame | None = None
+    bucket: Column | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
+
+    def bucketed_by(self, bucket: Column) -> "Table":
+        """The same table, written in a folder for each value of an integer expression that has few values."""
+        return dataclasses.replace(self, bucket=bucket)
+
+    def folded_by(self, fold: Callable[[DataFrame], DataFrame]) -> "Table":
+        """The same table, where merging folders keeps only what ``fold`` makes of their rows."""
+        return dataclasses.replace(self, fold=fold)
+
+    def exists(self) -> bool:
+        """Whether the table was ever written, or has a seed."""
+        return bool(self._seed_paths() or self.version())
 
     def read(self) -> DataFrame:
         """The table's present rows. Later writes don't show in the returned frame."""
@@ -107,57 +134,77 @@ class Table:
 
     def read_before_run(self) -> DataFrame:
         """The rows as they were before the warehouse's run wrote to the table, if it has."""
-        writes = self.writes()
-        own = self._own_write(writes)
-        return self._read(self._paths(writes[: writes.index(own)] if own else writes))
+        manifest = self._manifests.latest()
+        own = self._own_write(manifest)
+        return self._read(self._paths(self._manifests.at(own.number - 1) if own else manifest))
+
+    def read_unbucketed(self) -> DataFrame:
+        """The rows of the seed and of all writes that had no buckets."""
+        manifest = self._manifests.latest()
+        parts = tuple(part for part in manifest.parts if part.buckets is None)
+        return self._read(self._paths(Manifest(parts, manifest.seeded)))
+
+    def read_buckets(self, wanted: Callable[[int], bool]) -> DataFrame:
+        """The rows that were written to the wanted buckets. No other file is opened."""
+        return self._read(self._paths(Manifest(_in_buckets(self._manifests.latest().parts, wanted), seeded=False)))
+
+    def highest(self, column: str) -> int | None:
+        """The greatest value of an integer column, if it has any."""
+        return self.read().agg(F.max(column)).first()[0]
 
     def has_run(self) -> bool:
         """Whether the warehouse's run has written to the table."""
-        return self._own_write(self.writes()) is not None
+        return self._own_write(self._manifests.latest()) is not None
 
     def append(self, rows: DataFrame, **metrics: Column) -> Written:
         """Add ``rows``, all or none of them, creating the table if needed."""
-        return self._write(APPEND, rows, metrics)
+        return self._write(APPEND, rows, metrics, lambda parts: parts)
 
     def replace(self, rows: DataFrame, **metrics: Column) -> Written:
         """Make ``rows`` the table's contents; until that has succeeded the old ones stay."""
-        return self._write(REPLACE, rows, metrics)
+        return self._write(REPLACE, rows, metrics, lambda parts: ())
+
+    def replace_buckets(self, rows: DataFrame, buckets: Collection[int]) -> Written:
+        """Put ``rows`` in the place of those buckets and of all unbucketed rows. Other buckets keep their files."""
+        return self._write(REPLACE, rows, {}, lambda parts: _in_buckets(parts, lambda bucket: bucket not in buckets))
 
     def writes(self) -> list[Write]:
-        """The finished writes, oldest first."""
-        markers = matching_paths(self.warehouse.spark, f"{self._folder}/{_FOLDER_PATTERN}/{SUCCESS_MARKER}")
-        return sorted(Write.at(marker.removesuffix(f"/{SUCCESS_MARKER}")) for marker in markers)
+        """The last ``REMEMBERED_WRITES`` finished writes, oldest first."""
+        return list(self._manifests.latest().writes)
 
     def paths(self) -> list[str]:
         """The Parquet paths that hold the present rows, for readers outside this library."""
-        return self._paths(self.writes())
+        return self._paths(self._manifests.latest())
 
     def version(self) -> int:
         """The number of the last finished write, which only ever grows; 0 before the first."""
-        return max((write.number for write in self.writes()), default=0)
+        return self._manifests.latest().version
 
     def superseded_paths(self) -> list[str]:
-        """The folders of replaced contents and of failed writes.
+        """The folders of replaced or merged contents and of failed writes.
 
         A retention job may delete them once nobody reads them and no stopped run awaits resuming.
         """
-        present, version = self.paths(), self.version()
-        return [write.path for write in self._begun() if write.number < version and write.path not in present]
+        manifest = self._manifests.latest()
+        names = {path.rpartition("/")[2] for path in matching_paths(self.warehouse.spark, f"{self._folder}/[0-9]*")}
+        unused = sorted(names - {part.folder for part in manifest.parts})
+        return [f"{self._folder}/{name}" for name in unused if int(name.partition(".")[0]) <= manifest.version]
 
     @property
     def _folder(self) -> str:
         return f"{self.warehouse.root}/{self.name}"
 
-    def _begun(self) -> list[Write]:
-        return sorted(map(Write.at, matching_paths(self.warehouse.spark, f"{self._folder}/{_FOLDER_PATTERN}")))
+    @property
+    def _manifests(self) -> Manifests:
+        return Manifests(self.warehouse.spark, self._folder)
 
-    def _paths(self, writes: list[Write]) -> list[str]:
-        replacements = [index for index, write in enumerate(writes) if write.mode == REPLACE]
-        if replacements:
-            return [write.path for write in writes[replacements[-1] :]]
+    def _seed_paths(self) -> list[str]:
         seed_dir = self.warehouse.seed_dir
-        seed = matching_paths(self.warehouse.spark, table_path(seed_dir, self.name)) if seed_dir else []
-        return seed + [write.path for write in writes]
+        return matching_paths(self.warehouse.spark, table_path(seed_dir, self.name)) if seed_dir else []
+
+    def _paths(self, manifest: Manifest) -> list[str]:
+        own = [f"{self._folder}/{folder}" for part in manifest.parts for folder in part.folders()]
+        return self._seed_paths() + own if manifest.seeded else own
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths and self.stand_in is not None:
@@ -172,15 +219,42 @@ class Table:
         rows = first.unionByName(reader.parquet(*paths[1:])) if paths[1:] else first
         return rows.select(self.schema.names) if self.schema else rows
 
-    def _own_write(self, writes: list[Write]) -> Write | None:
-        return next((write for write in writes if write.run_id == self.warehouse.run_id), None)
-
-    def _write(self, mode: str, rows: DataFrame, metrics: dict[str, Column]) -> Written:
-        spark, run_id = self.warehouse.spark, self.warehouse.run_id
-        if run_id and (own := self._own_write(self.writes())):
-            log.info("%s: run %s is stored already", self.name, run_id)
-            return already_written(spark.read.schema(rows.schema).parquet(own.path), **metrics)
-        number = max((write.number for write in self._begun()), default=0) + 1
-        written = write_folder(rows, f"{self._folder}/{number:08d}.{mode}.{run_id or _NO_RUN}", **metrics)
+    def _own_write(self, manifest: Manifest) -> Write | None:
+        return next((write for write in manifest.writes if write.run_id == self.warehouse.run_id), None)
+
+    def _new_part(self, rows: DataFrame, number: int, purpose: str, **metrics: Column) -> tuple[Part, Written]:
+        folder = f"{number:08d}.{purpose}.{uuid.uuid4().hex[:8]}"
+        if self.bucket is None:
+            return Part(folder), write_folder(rows, f"{self._folder}/{folder}", **metrics)
+        dealt = rows.withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET)
+        written = write_folder(dealt, f"{self._folder}/{folder}", split_by=BUCKET, **metrics)
+        filled = matching_paths(self.warehouse.spark, f"{self._folder}/{folder}/{BUCKET}=*")
+        buckets = sorted(int(path.rpartition("=")[2]) for path in filled)
+        return Part(folder, buckets=buckets), Written(written.rows.drop(BUCKET), written.metrics)
+
+    def _compacted(self, parts: tuple[Part, ...], number: int) -> tuple[Part, ...]:
+        while len(parts) >= PARTS_PER_MERGE and parts[-PARTS_PER_MERGE].merges == parts[-1].merges:
+            paths = self._paths(Manifest(parts[-PARTS_PER_MERGE:], seeded=False))
+            rows = self.warehouse.spark.read.parquet(*paths, mergeSchema=True)
+            merged, _ = self._new_part(self.fold(rows) if self.fold else rows, number, "merge")
+            parts = (*parts[:-PARTS_PER_MERGE], merged._replace(merges=parts[-1].merges + 1))
+        return parts
+
+    def _write(self, mode: str, rows: DataFrame, metrics: dict[str, Column], keep: Callable[[tuple], tuple]) -> Written:
+        before = self._manifests.latest()
+        if own := self._own_write(before):
+            log.info("%s: run %s is stored already", self.name, own.run_id)
+            stored = self.warehouse.spark.read.schema(rows.schema).parquet(f"{self._folder}/{own.folder}")
+            return already_written(stored.select(rows.columns), **metrics)
+        number = before.version + 1
+        part, written = self._new_part(rows, number, mode, **metrics)
+        parts = self._compacted((*keep(before.parts), part), number) if part.folders() else keep(before.parts)
+        writes = (*before.writes, Write(number, mode, self.warehouse.run_id or _NO_RUN, part.folder))
+        self._manifests.add(Manifest(parts, before.seeded and mode == APPEND, writes[-REMEMBERED_WRITES:]))
         log.info("%s: %s %s", self.name, mode, written.metrics)
         return written
+
+
+def _in_buckets(parts: Iterable[Part], wanted: Callable[[int], bool]) -> tuple[Part, ...]:
+    narrowed = (part._replace(buckets=list(filter(wanted, part.buckets or ()))) for part in parts)
+    return tuple(part for part in narrowed if part.buckets)

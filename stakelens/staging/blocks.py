@@ -1,15 +1,30 @@
 """Blocks: each validator's first and latest ones, and one client guess per block."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.functions.chain import slot_date, slot_time
 from stakelens.operators.picks import leader, rows_at_extreme
 
+# Blocks are stored in ranges of this many slots, about five weeks. The ranges share a fixed number
+# of buckets in turn, so that stray slots cannot make ever more folders.
+SLOTS_PER_BUCKET = 1 << 18
+SLOT_BUCKETS = 1024
+
+
+def slot_bucket() -> Column:
+    """The bucket in which a block with a ``slot`` is stored."""
+    return F.floor(F.pmod("slot", F.lit(SLOTS_PER_BUCKET * SLOT_BUCKETS)) / SLOTS_PER_BUCKET)
+
+
+def touched_buckets(blocks: DataFrame) -> set[int]:
+    """The buckets of some blocks."""
+    return set(blocks.agg(F.collect_set(slot_bucket())).first()[0])
+
 
 def latest_client_rows(proposals: DataFrame) -> DataFrame:
     """``validator_index`` and ``client`` of all rows at a proposer's highest slot, repeats included."""
-    latest = rows_at_extreme(proposals, "proposer_index", "slot", F.max)
+    latest = rows_at_extreme(proposals, "proposer_index", "slot", F.desc)
     return latest.select(F.col("proposer_index").alias("validator_index"), F.col("predicted_client").alias("client"))
 
 
@@ -20,7 +35,7 @@ def by_proposer(latest_clients: DataFrame) -> DataFrame:
 
 def first_proposals(proposals: DataFrame) -> DataFrame:
     """All rows at a proposer's lowest slot, repeats included, with the ``slot_time``."""
-    first = rows_at_extreme(proposals, "proposer_index", "slot", F.min)
+    first = rows_at_extreme(proposals, "proposer_index", "slot", F.asc)
     return first.select("proposer_index", "slot", slot_time(F.col("slot")).alias("slot_time"), "predicted_client")
 
 

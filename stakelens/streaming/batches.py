@@ -35,16 +35,16 @@ def run_until_caught_up(writer: DataStreamWriter) -> None:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, which a streaming aggregate keeps up to date.
+    """A stored table with one row per key, which a stream keeps up to date.
 
-    A batch appends only the rows it changed, and a read takes each key's newest version. Once
-    ``max_parts`` folders have piled up, the next batch folds them into one.
+    A batch appends only the rows it changed. A read takes each key's row with the greatest values
+    of ``newest_by``, and among those the last written. Older rows go when their folders are merged.
     """
 
     name: str
     keys: Sequence[str]
     schema: StructType
-    max_parts: int = 16
+    newest_by: Sequence[str] = ()
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The present row of every key."""
@@ -52,23 +52,25 @@ class KeyedTable:
         versions = table.read()
         return (self._newest(versions) if len(table.paths()) > 1 else versions).drop("version")
 
+    def upsert(self, warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+        """Store rows with distinct keys, and return them as stored."""
+        table = self._versions(warehouse)
+        versioned = changes.select(*self.schema.names, F.lit(table.version()).cast("long").alias("version"))
+        return table.append(versioned).rows.drop("version")
+
     def writer(self, aggregate: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         """A writer that stores the changes of a streaming aggregate over the table's keys."""
-        return batch_writer(aggregate, warehouse, self.name, self._upsert).outputMode("update")
+        return batch_writer(aggregate, warehouse, self.name, self._consume).outputMode("update")
 
     def _versions(self, warehouse: Warehouse) -> Table:
-        return warehouse.table(self.name, extended(self.schema, version=LONG))
+        return warehouse.table(self.name, extended(self.schema, version=LONG)).folded_by(self._newest)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return last_per_key(versions, self.keys, ["version"])
+        return last_per_key(versions, self.keys, [*self.newest_by, "version"])
 
-    def _upsert(self, warehouse: Warehouse, changes: DataFrame) -> None:
-        table = self._versions(warehouse)
-        changes = changes.withColumn("version", F.lit(table.version()).cast("long"))
-        if table.has_run():
+    def _consume(self, warehouse: Warehouse, changes: DataFrame) -> None:
+        if self._versions(warehouse).has_run():
             # Spark commits a batch's state only if the batch is consumed, also in a replay.
             changes.write.format("noop").mode("append").save()
-        elif len(table.paths()) < self.max_parts:
-            table.append(changes)
         else:
-            table.replace(self._newest(table.read().unionByName(changes)))
+            self.upsert(warehouse, changes)

@@ -2,7 +2,7 @@
 
 Rows may come arbitrarily late, so no watermark could ever release state kept for deduplicating or
 joining them. These streams keep no such state. They consult their own stored tables instead, and
-only within the range of slots or times that a batch touches.
+only within the ranges of slots or times that a batch touches.
 """
 
 from functools import partial
@@ -20,6 +20,7 @@ from stakelens.sources import feeds
 from stakelens.sources.feeds import Feed
 from stakelens.sources.schemas import BOOLEAN, DEPOSIT, LONG, STRING, TIMESTAMP, extended, record
 from stakelens.sources.warehouse import Table, Warehouse
+from stakelens.staging.blocks import slot_bucket, touched_buckets
 from stakelens.staging.deposits import normalized_deposits
 from stakelens.streaming.batches import batch_writer
 
@@ -28,9 +29,9 @@ MATCH_HOURS = 72
 
 
 def blocks_table(warehouse: Warehouse) -> Table:
-    """The distinct block predictions."""
+    """The distinct block predictions. A slot beyond the range of timestamps has a null ``slot_time``."""
     schema = record(proposer_index=LONG, slot=LONG, predicted_client=STRING, slot_time=TIMESTAMP)
-    return warehouse.table("live_blocks", schema)
+    return warehouse.table("live_blocks", schema).bucketed_by(slot_bucket())
 
 
 def pages_table(warehouse: Warehouse, feed: Feed) -> Table:
@@ -65,9 +66,8 @@ def matches_table(warehouse: Warehouse) -> Table:
 def _append_unseen_blocks(warehouse: Warehouse, batch: DataFrame) -> None:
     table = blocks_table(warehouse)
     with cached(batch):
-        low, high = batch.agg(F.min("slot"), F.max("slot")).first()
-        if low is not None:
-            stored = table.read().where(F.col("slot").between(low, high))
+        if touched := touched_buckets(batch):
+            stored = table.read_buckets(lambda bucket: bucket in touched)
             table.append(unseen(batch, stored).withColumn("slot_time", slot_time(F.col("slot"))))
 
 

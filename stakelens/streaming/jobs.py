@@ -72,7 +72,7 @@ def stream_peer_refresh(
     """Keep the current peers, their network operators and execution clients up to date as exports land."""
     warehouse = Warehouse.at(spark, output_dir, seed_dir=data_dir)
     run_until_caught_up(peers.peer_stream(stream_table(spark, data_dir, "peers", files_per_batch), warehouse, as_of))
-    return peers.live_peers_table(warehouse).read()
+    return peers.live_peers(warehouse)
 
 
 def stream_hourly_proposals(

@@ -1,4 +1,8 @@
-"""Keeping the peers, their network operators and their execution clients current as exports land."""
+"""Keeping the peers, their network operators and their execution clients current as exports land.
+
+A batch enriches and stores only its own nodes. The tables keep each node's last export, whenever it
+arrived, and unconnectable nodes stay in them to outrank a late older export.
+"""
 
 from datetime import datetime
 from functools import partial
@@ -6,49 +10,59 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from stakelens.loads.enrichment import CACHE_TABLE, cache_new_clients, replace_peer_networks
-from stakelens.operators.joins import lookup
+from stakelens.loads.enrichment import CACHE_TABLE, cache_new_clients
+from stakelens.operators.joins import lookup, narrowed
 from stakelens.operators.picks import last_per_key
 from stakelens.session import run_together
-from stakelens.sources.schemas import LONG, PEER_DOCUMENT, STRING, record
-from stakelens.sources.warehouse import Table, Warehouse
-from stakelens.staging.peers import current_peers
-from stakelens.streaming.batches import batch_writer
+from stakelens.sources.folders import snapshot
+from stakelens.sources.schemas import BOOLEAN, LONG, PEER_DOCUMENT, STRING, TIMESTAMP, extended, record
+from stakelens.sources.warehouse import Warehouse
+from stakelens.staging.peers import with_network_operator
+from stakelens.streaming.batches import KeyedTable, batch_writer
+
+
+def _by_node(name: str, schema: StructType) -> KeyedTable:
+    return KeyedTable(name, ["node_id"], schema, newest_by=["exported_at"])
 
 
-def documents_table(warehouse: Warehouse) -> Table:
-    """Each node's last exported document. Unconnectable ones stay, to outrank a late older export."""
-    return warehouse.table("newest_peer_documents", PEER_DOCUMENT)
+_NODE = record(exported_at=TIMESTAMP, is_connectable=BOOLEAN, node_id=STRING, ip=STRING, consensus_client=STRING)
 
+DOCUMENTS = _by_node("newest_peer_documents", PEER_DOCUMENT)
+NETWORKS = _by_node("live_peer_networks", extended(_NODE, asn=LONG, asn_name=STRING))
+ENRICHED = _by_node("live_peers", extended(NETWORKS.schema, execution_client=STRING))
 
-def live_peers_table(warehouse: Warehouse) -> Table:
+
+def live_peers(warehouse: Warehouse) -> DataFrame:
     """The current peers with their network operator and both clients."""
-    schema = record(
-        node_id=STRING, ip=STRING, consensus_client=STRING, asn=LONG, asn_name=STRING, execution_client=STRING
-    )
-    return warehouse.table("live_peers", schema)
+    return ENRICHED.read(warehouse).where("is_connectable").drop("exported_at", "is_connectable")
 
 
 def _refresh_peers(as_of: datetime, warehouse: Warehouse, batch: DataFrame) -> None:
-    documents, live_peers = documents_table(warehouse), live_peers_table(warehouse)
-    newest = last_per_key(documents.read().unionByName(batch), ["node_id"], ["exported_at"])
-    peers = current_peers(documents.replace(newest).rows)
+    arrived = DOCUMENTS.upsert(warehouse, last_per_key(batch, ["node_id"], ["exported_at"]))
+    nodes = arrived.withColumn("consensus_client", F.col("user_agent.name")).select(_NODE.names)
+    pages, asn_ranges = warehouse.read("node_pages", "asn_ranges")
+
+    def find_networks() -> DataFrame:
+        return NETWORKS.upsert(warehouse, with_network_operator(nodes, asn_ranges))
 
-    pages, asn_ranges = warehouse.require("node_pages", "asn_ranges")
-    enrichments = {
-        "networks": partial(replace_peer_networks, warehouse, peers, asn_ranges),
-        "clients": partial(cache_new_clients, warehouse, peers, pages, as_of),
-    }
-    networks = run_together(warehouse.spark, enrichments)["networks"].rows
+    def find_clients() -> DataFrame:
+        peers = nodes.where("is_connectable")
+        addresses = snapshot(peers.select("ip").distinct()).rows
+        known = snapshot(narrowed(warehouse.table(CACHE_TABLE).read_before_run(), addresses, "ip")).rows
+        added = cache_new_clients(warehouse, addresses, pages, as_of, known).rows
+        return known.unionByName(added).groupBy("ip").agg(F.max("client_name").alias("execution_client"))
 
-    clients = warehouse.table(CACHE_TABLE).read().groupBy("ip").agg(F.max("client_name").alias("execution_client"))
-    live_peers.replace(lookup(networks, clients, "ip").select(live_peers.schema.names))
+    networks, clients = run_together(warehouse.spark, {"networks": find_networks, "clients": find_clients}).values()
+    ENRICHED.upsert(warehouse, lookup(networks, clients, "ip"))
 
 
 def peer_stream(documents: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataStreamWriter:
-    """Merge each batch of exports into the peers, then run both enrichments on the result.
+    """Merge each batch of exports into the peers, with both enrichments of its nodes.
 
-    The node pages, the network registry and the lookup cache are those of the warehouse.
+    The node pages, the network registry and the lookup cache are those of the warehouse. A change
+    in them reaches a node with its next export.
     """
+    warehouse.require("node_pages", "asn_ranges")
     return batch_writer(documents, warehouse, "peers", partial(_refresh_peers, as_of))

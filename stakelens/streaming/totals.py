@@ -8,13 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stakelens.functions.chain import ETH_PER_VALIDATOR, slot_second
 from stakelens.functions.utc import SECONDS_PER_HOUR, date_of, week_of
-from stakelens.operators.joins import counted
+from stakelens.operators.joins import counted, narrowed
 from stakelens.operators.picks import leader
 from stakelens.operators.sequences import bucket_of
+from stakelens.sources.folders import snapshot
 from stakelens.sources.schemas import DATE, LONG, STRING, TIMESTAMP, record
 from stakelens.sources.warehouse import Table, Warehouse
 from stakelens.staging.blocks import client_guesses
-from stakelens.staging.deposits import normalized_deposits, with_staking_entity
+from stakelens.staging.deposits import UNKNOWN_ENTITY, normalized_deposits, primary_labels
 from stakelens.streaming.batches import KeyedTable, batch_writer
 
 HOURLY_PROPOSALS = KeyedTable(
@@ -72,7 +73,9 @@ def validator_client_stream(proposals: DataFrame, warehouse: Warehouse) -> DataS
 
 def _add_deposits(labels: DataFrame, warehouse: Warehouse, batch: DataFrame) -> None:
     table = entity_deposits_table(warehouse)
-    arrived = with_staking_entity(counted(batch, "deposit_rows"), labels)
+    counts = snapshot(counted(batch, "deposit_rows")).rows
+    labelled = counts.join(narrowed(labels, counts, "depositor"), "depositor", "left")
+    arrived = labelled.withColumn("staking_entity", F.coalesce("label", F.lit(UNKNOWN_ENTITY)))
     rows = F.sum("deposit_rows")
     table.replace(
         table.read()
@@ -86,8 +89,10 @@ def entity_deposit_stream(deposits: DataFrame, labels: DataFrame, warehouse: War
     """Add arriving deposits to the totals of their week and staking entity.
 
     Each batch is counted per depositor before it meets the labels, so a busy depositor is one row
-    per week in that join. Spark allows no such aggregate ahead of a stateful one.
+    per week in that join. Spark allows no such aggregate ahead of a stateful one. The labels are
+    reduced to one per depositor once, when the stream starts.
     """
     dated = normalized_deposits(deposits).where(F.col("block_time").isNotNull())
     weekly = dated.select(week_of(date_of(F.col("block_time"))).alias("week"), "depositor")
-    return batch_writer(weekly, warehouse, "entity_deposits", partial(_add_deposits, labels))
+    job = partial(_add_deposits, snapshot(primary_labels(labels)).rows)
+    return batch_writer(weekly, warehouse, "entity_deposits", job)

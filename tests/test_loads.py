@@ -1,13 +1,18 @@
 """What the loads leave in the warehouse: on a first run, a rerun, and a run after a stop."""
 
+import logging
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from stakelens.loads import blocks, enrichment, jobs, peers, results, validators
+from stakelens.marts.jobs import ui_proposals_by_client
+from stakelens.sources.database import Database
 from stakelens.sources.tables import read_table
 from stakelens.sources.warehouse import Warehouse
+from stakelens.staging.blocks import SLOTS_PER_BUCKET
 from tests.support import (
     AS_OF,
     assert_rows,
@@ -20,6 +25,7 @@ from tests.support import (
     result_body,
     rows_of,
     sample_dir,
+    settings,
     stopping_before,
 )
 
@@ -62,11 +68,69 @@ def test_merging_again_changes_nothing(spark, tmp_path, job, table):
     data_dir, states = sample_dir("sf0.001"), []
     for _ in range(2):
         job(spark, data_dir, output_dir=tmp_path)
-        states.append(table(Warehouse.at(spark, tmp_path)).read())
+        stored = table(Warehouse.at(spark, tmp_path))
+        states.append(spark.read.parquet(*stored.paths()))
+        assert states[-1].columns == stored.schema.names
     assert not states[0].isEmpty()
     assert_same_table(*states)
 
 
+def test_later_merges_rewrite_only_the_slot_ranges_that_changed(spark, warehouse):
+    def merge(*delivered: tuple):
+        landed = frame(spark, "feed_responses", responses(("blocks", 1, blocks_body(*delivered))))
+        return blocks.merge_blocks(warehouse, landed, AS_OF)["proposer_index", "predicted_client", "action"]
+
+    table = warehouse.table("block_proposals")
+    merge(*[(at, at * SLOTS_PER_BUCKET, "A") for at in range(4)])
+    first = table.paths()
+    table.append(frame(spark, "block_proposals", [(3, 3 * SLOTS_PER_BUCKET, "C", day(20)), (None, None, "C", day(20))]))
+    expected = [(0, "A", "kept"), (1, "B", "updated"), (9, "B", "inserted"), (2, "A", "kept"), (3, "C", "kept")]
+    assert_rows(merge((1, SLOTS_PER_BUCKET, "B"), (9, SLOTS_PER_BUCKET, "B")), expected)
+    assert_rows(table.read()["proposer_index", "predicted_client"], [row[:2] for row in expected])
+    assert set(first) & set(table.paths()) == {first[0], first[2]}
+
+
+def test_reports_on_a_warehouse_show_what_was_loaded(spark, tmp_path):
+    landed = responses(("blocks", 1, blocks_body((1, 5_000_001, "Loaded"))))
+    data_dir = data_folder(tmp_path / "data", feed_responses=landed, block_proposals=[(1, 5_000_000, "Seeded", day(1))])
+    jobs.load_blocks(spark, data_dir, output_dir=tmp_path / "out")
+    expected = [("2022-10-01", client, 1, AS_OF) for client in ("Seeded", "Loaded")]
+    assert_rows(ui_proposals_by_client(spark, tmp_path / "out"), expected)
+
+
+def test_declared_extra_fields_survive_a_load(spark, tmp_path):
+    landed = responses(
+        ("validator_performance", 1, {"data": {"validatorindex": 2, "place": 7, "luck": 0.5, "ignored": 1}}),
+        ("depositor_labels", 1, result_body({"label": "Pool", "site": "pool.example"})),
+    )
+    data_dir = data_folder(tmp_path / "data", feed_responses=landed, validator_performance=[(1,)])
+    out = {"output_dir": tmp_path / "out"}
+    jobs.load_validators(spark, data_dir, table_name="validator_performance", extra_fields="place int, luck double", **out)
+    jobs.load_routed_results(spark, data_dir, feed_names="depositor_labels", extra_fields="site string", **out)
+
+    def stored(name: str):
+        return spark.read.parquet(*Warehouse.at(spark, tmp_path / "out").table(name).paths())
+
+    assert_rows(stored("validator_performance")["validatorindex", "place", "luck"], [(2, 7, 0.5)])
+    assert_rows(stored("depositor_labels")["label", "site"], [("Pool", "pool.example")])
+
+
+def test_cursor_load_continues_a_database_table(spark):
+    database = Database.embedded(spark)
+    for slots in ((3, 4), (2, 4, 5)):
+        landed = responses(("blocks", 1, blocks_body(*[(1, slot, "A") for slot in slots])))
+        blocks.append_blocks(database, frame(spark, "feed_responses", landed), AS_OF)
+    assert_rows(database.read("block_proposals", "slot"), [(1, slot, "A", AS_OF) for slot in (3, 4, 5)])
+
+
+def test_every_pending_peer_run_reports_its_count(spark, warehouse, caplog):
+    landed = [peer("a", 1, 100), peer("b", 1, 100), peer("a", 2, 100), peer("a", 3, 100)]
+    with caplog.at_level(logging.INFO, peers.__name__):
+        peers.replace_changed_peers(warehouse, frame(spark, "peers", landed), AS_OF)
+    counts = [entry.args for entry in caplog.records if entry.name == peers.__name__]
+    assert counts == [(day(1), 2), (day(2), 0), (day(3), 1)]
+
+
 def test_first_load_creates_the_table_from_slot_zero(spark, warehouse):
     body = blocks_body((1, -1, "A"), (None, 0, None), (None, 0, None), (2, None, "A"))
     blocks.append_blocks(warehouse, frame(spark, "feed_responses", responses(("blocks", 1, body))), AS_OF)
@@ -174,16 +238,20 @@ def node_page(client: str) -> str:
     return f"<table><tr><td>Client id</td><td>id</td></tr><tr><td>Client</td><td>{client}</td></tr></table>"
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_cache_takes_misses_and_a_later_page_repairs_them(spark, warehouse, monkeypatch, broadcast_keys):
-    monkeypatch.setattr("stakelens.operators.joins.MAX_BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_cache_takes_misses_and_a_later_page_repairs_them(spark, warehouse, broadcast_bytes):
     cache = warehouse.table("client_lookups")
     cache.append(frame(spark, "client_lookups", [("known", "id", "heath", day(1)), (None, "", "", day(1))]))
     current = frame(spark, "ip string", [(ip,) for ip in ("known", "hit", "hit", "miss", "unfetched", None)])
     pages = [("hit", day(1), node_page("gorse")), ("miss", day(1), None)]
     pages = frame(spark, "node_pages", pages + [(ip, day(20), node_page("ivy")) for ip in ("known", "hit", "miss")])
 
-    written = enrichment.cache_new_clients(warehouse, current, pages, AS_OF)
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}),
+        mock.patch.object(enrichment, "node_clients", wraps=enrichment.node_clients) as parse,
+    ):
+        written = enrichment.cache_new_clients(warehouse, current, pages, AS_OF)
+    assert_rows(parse.call_args.args[0]["ip", "fetched_at"], [("hit", day(1)), ("miss", day(1))])
     assert written.metrics == {"count": 2, "pending": 3, "found": 1}
     unchanged = [("known", "heath"), (None, ""), ("hit", "gorse")]
     assert_rows(cache.read()["ip", "client_name"], [*unchanged, ("miss", "")])

@@ -5,10 +5,12 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate, groupby, pairwise
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from stakelens.operators import graph as graph_operators
 from stakelens.operators.graph import connected_components, nearest_sources
 from stakelens.operators.joins import lookup, not_in
 from stakelens.operators.picks import rows_at_extreme
@@ -35,7 +37,7 @@ def sequences(states: list) -> list[tuple]:
 def test_rows_at_extreme_keep_ties_and_skip_nulls(spark):
     ties = [(1, 2, "a"), (1, 2, "a"), (1, 2, None)]
     rows = frame(spark, "k int, v int, x string", [*ties, (1, 1), (None, 3), (2, None)])
-    assert_rows(rows_at_extreme(rows, "k", "v", F.max), ties)
+    assert_rows(rows_at_extreme(rows, "k", "v", F.desc), ties)
 
 
 @pytest.mark.parametrize("other, expected", [(["a"], ["b", "b"]), (["a", None], []), ([], ["a", "b", "b", None])])
@@ -188,3 +190,9 @@ def test_nearest_sources(spark, edges_per_task):
     labelled = frame(spark, "node string, label string", list(sources.items()))
     found = nearest_sources(frame(spark, "a string, b string", edges), labelled, edges_per_task)
     assert_rows(found, [(node, *nearest) for node, nearest in search(edges, sources).items()])
+
+
+def test_a_small_graph_is_spread_over_all_cores_too(spark):
+    with mock.patch.object(graph_operators, "_merge", wraps=graph_operators._merge) as merge:
+        connected_components(frame(spark, "a long, b long", list(pairwise(range(1000)))))
+    assert merge.call_args_list[0].args[1] >= spark.sparkContext.defaultParallelism

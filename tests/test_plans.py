@@ -1,17 +1,22 @@
 """The jobs of several stages: what they write, and how they resume."""
 
+from unittest import mock
+
 import pytest
 
 from stakelens.expected_sql import expected_sql, has_expected_sql
 from stakelens.plans.jobs import materialize_marts, refresh_dashboard
 from stakelens.plans.rebuild import VIOLATIONS_TABLE
 from stakelens.quality.keys import RepeatedKeyError
+from stakelens.sources import feeds
 from stakelens.sources.database import Database
+from stakelens.sources.schemas import INPUT_TABLES
 from tests.support import (
     assert_rows,
     assert_same_table,
     data_folder,
     day,
+    land,
     rows_of,
     run_sql,
     sample_dir,
@@ -59,6 +64,18 @@ def test_refresh_publishes_all_nine_tables(spark):
         assert spark.read.jdbc(url, name).count() == row_count
 
 
-def test_missing_input_fails_instead_of_emptying_the_dashboard(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="peers"):
-        refresh_dashboard(spark, tmp_path)
+@pytest.mark.parametrize("job", [materialize_marts, refresh_dashboard])
+@pytest.mark.parametrize("missing", ["peers", "deposits", "staking_figures"])
+def test_missing_input_fails_instead_of_emptying_the_dashboard(spark, tmp_path, warehouse, job, missing):
+    for name in INPUT_TABLES.keys() - {missing}:
+        land(tmp_path / "data", name, [])
+    with pytest.raises(FileNotFoundError, match=missing):
+        job(spark, tmp_path / "data", output_dir=warehouse.root)
+    assert not warehouse.table("ui_client_info").exists()
+
+
+def test_refresh_scans_the_landed_responses_once(spark):
+    with mock.patch.object(feeds, "with_document", wraps=feeds.with_document) as parse:
+        refresh_dashboard(spark, sample_dir("sf0.001"))
+    parsed_files = [path for call in parse.call_args_list for path in call.args[0].inputFiles()]
+    assert parsed_files and not any("feed_responses" in path for path in parsed_files)

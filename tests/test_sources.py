@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakelens.loads.jobs import load_validator_info
+from stakelens.marts.jobs import publish_mart_to_database
 from stakelens.quality.responses import QUARANTINE_TABLE, quarantine_responses
 from stakelens.session import scratch_folder
 from stakelens.sources import feeds, peer_exports
 from stakelens.sources.database import Database
+from stakelens.sources.folders import exists, table_path
 from stakelens.sources.jobs import import_peer_exports
-from stakelens.sources.tables import read_table, table_path
+from stakelens.sources.tables import read_table
 from stakelens.sources.warehouse import Warehouse
 from stakelens.streaming.jobs import stream_deposits
 from tests.support import (
@@ -95,6 +97,28 @@ def test_amounts_are_exact_and_unfinished_results_give_nothing(spark):
     assert parsed(spark, feeds.DEPOSITOR_INFO, bodies, "eth_deposited") == amounts
 
 
+def test_amounts_in_exponent_form_keep_all_their_digits(spark):
+    amounts = {
+        "1.23456789123456789e8": Decimal("123456789.123456789"),
+        "-123456789123456789123E-9 ": Decimal("-123456789123.456789123"),
+        "1e+40": None,
+        "1e-999": 0,
+        '"1e2"': None,
+    }
+    body = json.dumps(result_body({"depositor": '"eth_deposited": 1e2,', "eth_deposited": 0}))
+    bodies = [body.replace(": 0}", f": {number}}}") for number in (*amounts, "01e2", "1e2e3")]
+    found = parsed(spark, feeds.DEPOSITOR_INFO, bodies, "depositor", "eth_deposited")
+    assert found == [('"eth_deposited": 1e2,', amount) for amount in amounts.values()]
+
+
+def test_runs_older_than_the_newest_complete_one_are_not_parsed(spark):
+    bodies = {1: result_body({"label": "old"}), 2: result_body({"label": "new"}), 3: None}
+    landed = frame(spark, "feed_responses", responses(*[("depositor_labels", *run) for run in bodies.items()]))
+    with mock.patch.object(feeds, "with_document", wraps=feeds.with_document) as parse:
+        assert_rows(feeds.latest_complete_result(landed, feeds.DEPOSITOR_LABELS).select("label"), [("new",)])
+    assert [rows_of(call.args[0].select("run_at")) for call in parse.call_args_list] == [[(day(3),)], [(day(2),)]]
+
+
 def test_refused_responses_are_quarantined_whole(spark, warehouse):
     cases = [
         ("blocks", "[{}, 1, {}]", "ok", 2),
@@ -139,7 +163,7 @@ def test_table_is_its_last_replacement_plus_later_appends(spark, warehouse):
     assert written.metrics == {"count": 2, "total": 21}
     assert_rows(table.read(), [(10,), (11,), (0,)])
     assert_rows(before, [(0,), (1,)])
-    assert table.superseded_paths() == [table.writes()[0].path]
+    assert table.superseded_paths() == [f"{warehouse.root}/numbers/{table.writes()[0].folder}"]
 
 
 @pytest.mark.parametrize("mode", ["append", "replace"])
@@ -153,9 +177,33 @@ def test_failed_write_leaves_the_table_as_it_was(spark, warehouse, mode):
     assert table.read().count() == 3
 
 
-def test_folder_without_marker_does_not_count(spark, warehouse):
-    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{warehouse.root}/numbers/00000001.append.nightly")
+def test_many_appends_leave_few_folders_and_need_no_listing(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("stakelens.sources.warehouse.PARTS_PER_MERGE", 3)
+    monkeypatch.setattr("stakelens.sources.warehouse.matching_paths", mock.Mock(side_effect=AssertionError))
+    for batch in range(18):
+        table = warehouse.for_run(f"batch_{batch}").table("numbers")
+        assert [table.append(spark.range(batch, batch + 1, 1, 1)).count for _ in range(2)] == [1, 1]
+    with mock.patch("stakelens.sources.manifests.exists", wraps=exists) as probe:
+        assert len(table.paths()) == 2
+    assert probe.call_count <= 10
+    assert_rows(table.read(), [(batch,) for batch in range(18)])
+    assert_rows(table.read_before_run(), [(batch,) for batch in range(17)])
+
+
+def test_buckets_survive_merging_and_are_read_and_replaced_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("stakelens.sources.warehouse.PARTS_PER_MERGE", 2)
+    table = warehouse.table("numbers", spark.range(0).schema).bucketed_by(F.col("id") % 3)
+    for start, stop in ((0, 2), (2, 2), (2, 6)):
+        assert_rows(table.append(spark.range(start, stop)).rows, [(at,) for at in range(start, stop)])
+    assert_rows(table.read_buckets(lambda bucket: bucket == 1), [(1,), (4,)])
+    before = table.paths()
+    table.replace_buckets(spark.range(7, 8), {1})
+    assert_rows(table.read(), [(0,), (2,), (3,), (5,), (7,)])
+    assert table.paths()[:2] == before[::2]
+
+
+def test_folder_that_no_manifest_names_does_not_count(spark, warehouse):
+    spark.range(5).write.parquet(f"{warehouse.root}/numbers/00000001.append.stopped")
     table = warehouse.for_run("nightly").table("numbers")
     table.append(spark.range(1))
     assert_rows(table.read(), [(0,)])
@@ -223,6 +271,21 @@ def test_database_holds_exactly_what_was_published(publication):
         database.publish(rows, table, "overwrite")
 
 
+def test_replacing_a_database_table_replaces_its_columns(publication):
+    database, rows, table = publication
+    database.publish(rows, table)
+    reshaped = rows.drop("apr").withColumn("note", F.lit("new"))
+    database.publish(reshaped, table)
+    assert database.read(table, "validator").columns == reshaped.columns
+    assert_rows(database.read(table, "validator"), rows_of(reshaped))
+
+
+def test_publishing_twice_leaves_one_copy_and_appending_adds_to_it(spark):
+    modes = ("replace", "replace", "append")
+    once, twice, appended = (publish_mart_to_database(spark, sample_dir("sf0.001"), mode=mode).count() for mode in modes)
+    assert 0 < once == twice == appended / 2
+
+
 def test_task_that_commits_twice_does_not_double_published_rows(publication):
     database, rows, table = publication
     insert, retried = Database._insert, []

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -9,7 +11,8 @@ from stakelens.expected_sql import expected_sql
 from stakelens.sources import feeds as landed_feeds
 from stakelens.sources.schemas import LONG, record
 from stakelens.sources.tables import stream_table
-from stakelens.streaming import feeds, jobs
+from stakelens.staging.blocks import SLOTS_PER_BUCKET
+from stakelens.streaming import feeds, jobs, peers
 from stakelens.streaming.batches import KeyedTable, run_until_caught_up
 from tests.dirty_tables import Generator
 from tests.support import (
@@ -94,8 +97,9 @@ def test_match_window_includes_both_ends(spark, tmp_path):
     assert_rows(matches, [("0xab", 2, 7, 4, 1), ("0xab", 3, 7, 4, 2)])
 
 
-def test_keyed_table_folds_its_parts_and_survives_their_expiry(spark, tmp_path, warehouse):
-    table = KeyedTable("counts", ["proposer_index"], record(proposer_index=LONG, count=LONG), max_parts=2)
+def test_keyed_table_folds_its_parts_and_survives_their_expiry(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("stakelens.sources.warehouse.PARTS_PER_MERGE", 2)
+    table = KeyedTable("counts", ["proposer_index"], record(proposer_index=LONG, count=LONG))
     for batch in range(4):
         land(tmp_path, "block_proposals", [(0, batch), (batch, batch)])
         counts = stream_table(spark, tmp_path, "block_proposals").groupBy("proposer_index").count()
@@ -103,4 +107,39 @@ def test_keyed_table_folds_its_parts_and_survives_their_expiry(spark, tmp_path,
         for path in warehouse.table("counts").superseded_paths():
             shutil.rmtree(path.removeprefix("file:"))
     assert_rows(table.read(warehouse), [(0, 5), (1, 1), (2, 1), (3, 1)])
-    assert len(warehouse.table("counts").writes()) == 2
+    assert len(warehouse.table("counts").paths()) == 1
+    assert warehouse.table("counts").read().count() == 4
+
+
+def test_absurd_slot_does_not_stop_the_streams(spark, tmp_path):
+    stray = [(1, 10**13, "A"), (1, 2**63 - 1, "A")]
+    landed = responses(("blocks", 1, blocks_body(*stray)))
+    data_dir = data_folder(tmp_path, feed_responses=landed, block_proposals=stray)
+    assert_rows(jobs.stream_blocks(spark, data_dir), [(*block, None) for block in stray])
+    assert_rows(jobs.stream_hourly_proposals(spark, data_dir), [(None, "A", 2, 2**63 - 1)])
+
+
+def test_late_block_reads_only_its_own_slot_range(spark, tmp_path, warehouse):
+    def deliver(*ranges: int) -> None:
+        body = blocks_body(*[(len(ranges), at * SLOTS_PER_BUCKET, "A") for at in ranges])
+        land(tmp_path, "feed_responses", responses(("blocks", 1, body)))
+        jobs.stream_blocks(spark, tmp_path, output_dir=warehouse.root)
+
+    deliver(0, 1, 2, 3)
+    with mock.patch.object(feeds, "unseen", wraps=feeds.unseen) as compare:
+        deliver(0, 4)
+    assert [Path(path).parent.name for path in compare.call_args.args[1].inputFiles()] == ["bucket=0"]
+
+
+def test_export_of_one_node_enriches_one_node(spark, tmp_path, warehouse):
+    def export(number: int, *nodes: str) -> list[dict]:
+        current = {"exported_at": day(number), "is_connectable": True, "ip": f"10.0.0.{number}"}
+        return [{**current, "node_id": node} for node in nodes]
+
+    data_dir = data_folder(tmp_path / "data", peers=export(1, "a", "b"), asn_ranges=[("10.0.0.2/32", 7, "Net")])
+    jobs.stream_peer_refresh(spark, data_dir, output_dir=warehouse.root)
+    land(tmp_path / "data", "peers", export(2, "b"))
+    found = jobs.stream_peer_refresh(spark, data_dir, output_dir=warehouse.root)
+    assert_rows(found["node_id", "asn"], [("a", None), ("b", 7)])
+    for table in (peers.DOCUMENTS, peers.NETWORKS, peers.ENRICHED):
+        assert_rows(spark.read.parquet(warehouse.table(table.name).paths()[-1]).select("node_id"), [("b",)])
