@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stakelens.functions.chain import ETH_PER_VALIDATOR, displayed_ratio, displayed_return
 from stakelens.functions.utc import load_stamp, months_before
-from stakelens.operators.joins import counted, lookup
+from stakelens.operators.joins import counted, lookup, without_keys
 from stakelens.staging.deposits import UNKNOWN_ENTITY, funded_validators
 from stakelens.staging.figures import TOTAL_DEPOSITORS, TOTAL_VALIDATORS, WEEKLY_DEPOSITORS, WEEKLY_VALIDATORS
 
@@ -26,7 +26,9 @@ def depositor_staking(depositor_info: DataFrame, labels: DataFrame) -> DataFrame
     )
     # Summing over the label rows stays exact, whereas a product of decimals would lose digits.
     sums = [F.sum(name).alias(name) for name in ("total_eth_deposited", "eth_deposited_last_30days")]
-    pairs = lookup(labels, amounts, "depositor", "right")
+    # As one outer join, the label rows of a much repeated depositor could not be split among tasks.
+    labelled, unlabelled = lookup(labels, amounts, "depositor", "inner"), without_keys(amounts, labels, "depositor")
+    pairs = labelled.unionByName(unlabelled, allowMissingColumns=True)
     per_label = pairs.groupBy("label").agg(F.min("depositor_type").alias("depositor_type"), *sums)
     return per_label.fillna({"label": UNLABELLED}).withColumnRenamed("label", "depositor_label")
 
@@ -82,6 +84,8 @@ def staking_client_distribution(
     )
     return (
         funding.join(key_clients, "pubkey")
+        .groupBy("depositor", "client")
+        .agg(F.sum("guesses").alias("guesses"))
         .join(counted(labels.select("depositor", "label"), "labels"), "depositor", "left")
         .groupBy(F.coalesce("label", F.lit(UNKNOWN_ENTITY)).alias("staking_entity"), "client")
         .agg(F.sum(F.col("guesses") * F.coalesce("labels", F.lit(1))).alias("tot_validators"), load_stamp(as_of))

@@ -1,50 +1,56 @@
 """Longest-prefix matching of IP addresses to networks, as an equi-join.
 
 A join on "address between first and last" would compare every address with every network. Here
-an address is cut to each prefix length in use and looked up by those few keys.
+each distinct address is cut to each prefix length in use and looked up by those few keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakelens.functions.evaluation import computed_once
 from stakelens.functions.ip import address_bits, network_bits, network_family, prefix_length
+from stakelens.operators.joins import lookup
 
+_HALVES = ("high", "low")
+_HALF_BITS = 64
 
-def _prefixes(networks: DataFrame, cidr: str) -> DataFrame:
-    """The networks by ``family``, prefix ``length`` and ``prefix``, which is null for an invalid address."""
-    family, length = network_family(F.col(cidr)), prefix_length(F.col(cidr))
-    return networks.where(length <= family).select(
-        family.alias("family"),
-        length.alias("length"),
-        F.substring(network_bits(F.col(cidr)), 1, length).alias("prefix"),
-        F.struct(cidr, *networks.drop(cidr).columns).alias("network"),
-    )
+
+def _with_halves(rows: DataFrame, bits: Column) -> DataFrame:
+    """The rows with valid ``bits``, with their ``family`` and the bits as two integers, aligned to the left."""
+    padded = F.rpad("bits", len(_HALVES) * _HALF_BITS, "0")
+    halves = [
+        F.conv(F.substring(padded, 1 + at * _HALF_BITS, _HALF_BITS), 2, -10).cast("long").alias(name)
+        for at, name in enumerate(_HALVES)
+    ]
+    valid = rows.withColumn("bits", computed_once(bits)).where(F.col("bits").isNotNull())
+    return valid.select(*rows.columns, F.inline(F.array(F.struct(F.length("bits").alias("family"), *halves))))
+
+
+def _cut_to_length(rows: DataFrame) -> DataFrame:
+    """Keep the first ``length`` bits of the two halves."""
+
+    def cut(name: str, kept: Column) -> Column:
+        dropped = F.greatest(_HALF_BITS - kept, F.lit(0))
+        return F.when(kept > 0, F.call_function("shiftright", F.col(name), dropped)).otherwise(0)
+
+    return rows.withColumns({name: cut(name, F.col("length") - at * _HALF_BITS) for at, name in enumerate(_HALVES)})
 
 
 def with_longest_prefix(rows: DataFrame, address: str, networks: DataFrame, cidr: str) -> DataFrame:
     """Add the columns of the most specific network that contains each row's address.
 
     They are null if the address is invalid or in no network. Host bits of a network are ignored,
-    and among equal networks the smallest ``cidr`` text wins. ``rows`` must be distinct.
+    and among equal networks the smallest ``cidr`` text wins.
     """
-    prefixes = _prefixes(networks, cidr)
-    lengths = prefixes.groupBy("family").agg(F.collect_set("length").alias("lengths"))
+    family, length = network_family(F.col(cidr)), prefix_length(F.col(cidr))
+    sized = networks.where(length <= family).withColumn("length", length)
     # There are two families, with at most 33 and 129 lengths.
-    probes = (
-        rows.withColumn("bits", computed_once(address_bits(F.col(address))))
-        .withColumn("family", F.length("bits"))
-        .join(F.broadcast(lengths), "family", "left")
-        .select(*rows.columns, "family", "bits", F.posexplode_outer("lengths").alias("probe", "length"))
-        .withColumn("prefix", F.left("bits", "length"))
-    )
-    hit = F.col("network").isNotNull()
-    first_probe = F.coalesce("probe", F.lit(0)) == 0
-    targets = prefixes.withColumn("prefix", computed_once(F.col("prefix")))
-    return (
-        probes.join(targets, ["family", "length", "prefix"], "left")
-        .where(hit | first_probe)
-        .groupBy(*rows.columns)
-        .agg(F.min(F.when(hit, F.struct(-F.col("length"), "network"))).alias("best"))
-        .select(*rows.columns, "best.network.*")
-    )
+    lengths = F.broadcast(sized.groupBy(family.alias("family")).agg(F.collect_set("length").alias("lengths")))
+    addresses = _with_halves(rows.select(address).distinct(), address_bits(F.col(address)))
+    probes = _cut_to_length(addresses.join(lengths, "family").withColumn("length", F.explode("lengths")))
+    prefixes = _cut_to_length(_with_halves(sized, network_bits(F.col(cidr))))
+
+    network = F.struct(cidr, *networks.drop(cidr).columns).alias("network")
+    matches = probes.join(prefixes, ["family", "length", *_HALVES])
+    best = matches.groupBy(address).agg(F.min(F.struct(-F.col("length"), network)).alias("best"))
+    return lookup(rows, best, address).select(*rows.columns, "best.network.*")

@@ -48,6 +48,23 @@ def test_current_peers_read_few_fields_and_shrink_before_the_shuffle(spark):
     assert re.search(r"Exchange hashpartitioning\(node_id.*\n.*WindowGroupLimit .* 1, Partial", plan)
 
 
+@pytest.mark.parametrize("job", [marts.ui_client_performance, marts.ui_validator_first_proposals])
+def test_blocks_are_read_once_and_shrink_before_the_shuffle(spark, job):
+    plan = plan_of(job(spark, sample_dir("sf0.001")))
+    assert plan.count("block_proposals.parquet") == 1
+    assert re.search(r"Exchange hashpartitioning\(proposer_index.*\n.*WindowGroupLimit .* 1, Partial", plan)
+
+
+def test_deposits_are_summed_per_depositor_before_they_meet_the_labels(spark):
+    plan = plan_of(marts.ui_staking_client_distribution(spark, sample_dir("sf0.001")))
+    assert re.search(r"SortMergeJoin \[depositor.*\n.*Sort.*\n.*Exchange.*\n.*HashAggregate\(keys=\[depositor\S+ client", plan)
+
+
+def test_label_rows_are_on_a_side_that_adaptive_execution_can_split(spark):
+    plan = plan_of(marts.ui_depositor_staking(spark, sample_dir("sf0.001")))
+    assert sorted(re.findall(r"SortMergeJoin .*, (\w+)$", plan, re.MULTILINE)) == ["Inner", "LeftAnti"]
+
+
 def test_monthly_leaders_are_limited_before_the_shuffle(spark):
     plan = plan_of(analytics.top_depositors(spark, sample_dir("sf0.001")))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
@@ -64,4 +81,4 @@ def test_bodies_are_parsed_once_and_never_shuffled(spark, feed):
 
 def test_pages_are_parsed_once_also_under_a_filter(spark):
     clients = node_clients(read_table(spark, sample_dir("sf0.001"), "node_pages"))
-    assert plan_of(clients.where("client_name <> ''")).count("regexp_extract(html") == 1
+    assert plan_of(clients.where("client_name <> ''")).count("regexp_replace(html") == 1
