@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
+from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,8 @@ TEST = "test"
 UNLABELLED = "unlabelled"
 
 HASH_BUCKETS = 4096
+# This bounds the model at 32 MB. More labels mean that the column holds no classes, and are an error.
+MOST_LABELS = 1_000
 # Added to every bucket's count. Most buckets stay empty, so a full count each would swamp small classes.
 SMOOTHING = 0.05
 
@@ -49,11 +51,14 @@ def category(*parts: Column | str) -> Column:
 
 def _predicted(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     training = examples.where(F.col("role") == TRAIN)
-    indexer = StringIndexer(inputCol="known", outputCol="label", stringOrderType="alphabetAsc").fit(training)
+    labels = sorted(label for (label,) in training.select("known").distinct().take(MOST_LABELS + 1))
+    if len(labels) > MOST_LABELS:
+        raise ValueError(f"The training rows have more than {MOST_LABELS} labels")
+    indexer = StringIndexerModel.from_labels(labels, inputCol="known", outputCol="label")
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASH_BUCKETS),
         NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
+        IndexToString(inputCol="prediction", outputCol="predicted", labels=labels),
     ]
     return Pipeline(stages=stages).fit(indexer.transform(training)).transform(examples)
 

@@ -5,7 +5,7 @@ blocks the classifier names a client, with probabilities that depend on the true
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +20,9 @@ PRIOR_ERROR_RATE = 0.1
 PRIOR_GUESSES = 10
 PRIOR_SLOTS_PER_PICK = 1e7
 
+# A fit ends when a step changes no probability, nor the log of the rate, by this much.
+TOLERANCE = 1e-3
+
 
 class Sequences:
     """Sequences of blocks laid end to end. A guess is a client's number, or -1 if it names none."""
@@ -28,7 +31,7 @@ class Sequences:
         self.lengths, self.slots, self.guesses = lengths, slots, guesses
         self.lasts = np.cumsum(self.lengths) - 1
         self.firsts = self.lasts - self.lengths + 1
-        self.gaps = np.diff(self.slots, prepend=0)
+        self.gaps = np.diff(self.slots.astype(float), prepend=0)
         self.gaps[self.firsts] = 0
 
     def steps(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -102,18 +105,62 @@ class SwitchingModel:
             evidence[at - 1] = self.earlier(normalized(evidence[at] * likelihood[at]), blocks.gaps[at])
         return normalized(expected * likelihood * evidence), expected
 
-    def improved(self, blocks: Sequences, copies: np.ndarray) -> "SwitchingModel":
-        """One step of expectation maximisation, on sequences that occur ``copies`` times each."""
-        prior = self.prior(len(self.shares))
-        posterior, expected = self.smooth(blocks, self.shares, np.ones_like(self.shares))
-        mass = posterior * np.repeat(copies, blocks.lengths)[:, None]
-        guessed = mass.T @ (blocks.guesses[:, None] == np.arange(len(self.shares)))
+    def expected_counts(self, blocks: Sequences, past: np.ndarray, future: np.ndarray, opens: np.ndarray) -> np.ndarray:
+        """The expectation step: sums over the sequences, which add up over any division of them.
+
+        A sequence ``opens`` if it has its validator's first block, so each validator counts once in
+        the shares. The sums are the log likelihood, the picks, the slots, and the counts behind
+        ``shares``, ``picks`` and ``confusion``.
+        """
+        posterior, expected = self.smooth(blocks, past, future)
+        log_likelihood = np.log((expected * self._likelihood(blocks.guesses)).sum(axis=1)).sum()
+        guessed = posterior.T @ (blocks.guesses[:, None] == np.arange(len(self.shares)))
         # How much the guesses raise the odds that each client was picked in the gap before a block.
-        support = mass / expected * self.picks
-        pick_count = support.sum(axis=1) @ (self.rate * blocks.gaps)
-        return SwitchingModel(
-            shares=normalized(mass[blocks.firsts].sum(axis=0) + prior.shares),
-            picks=normalized((support * self._picking(blocks.gaps)).sum(axis=0) + prior.picks),
-            rate=(pick_count + 1) / (mass.sum(axis=1) @ blocks.gaps + PRIOR_SLOTS_PER_PICK),
-            confusion=normalized(guessed + PRIOR_GUESSES * prior.confusion),
-        )
+        support = posterior / expected * self.picks
+        totals = log_likelihood, support.sum(axis=1) @ (self.rate * blocks.gaps), blocks.gaps.sum()
+        picked = (support * self._picking(blocks.gaps)).sum(axis=0)
+        return np.concatenate([totals, posterior[blocks.firsts[opens]].sum(axis=0), picked, guessed.ravel()])
+
+    def improved(self, counts: np.ndarray) -> tuple["SwitchingModel", float]:
+        """The maximisation step from :meth:`expected_counts`, and this model's own log posterior."""
+        prior = self.prior(len(self.shares))
+        assumed = np.vstack([prior.shares, prior.picks, PRIOR_GUESSES * prior.confusion])
+        log_likelihood, picks, slots = counts[:3]
+        log_prior = np.log(self.rate) - self.rate * PRIOR_SLOTS_PER_PICK + (assumed * np.log(self._rows())).sum()
+        rate = (picks + 1) / (slots + PRIOR_SLOTS_PER_PICK)
+        return self._like(rate, counts[3:] + assumed.ravel()), log_likelihood + log_prior
+
+    def distance(self, other: "SwitchingModel") -> float:
+        """The largest difference in a probability or in the log of the rate."""
+        return max(abs(np.log(self.rate / other.rate)), np.abs(self._rows() - other._rows()).max())
+
+    def extrapolated(self, once: "SwitchingModel", twice: "SwitchingModel") -> "SwitchingModel":
+        """Where two steps from this model are heading (Varadhan and Roland, 2008)."""
+        start, first, second = (np.log(np.append(model.rate, model._rows())) for model in (self, once, twice))
+        step, bend = first - start, second - 2 * first + start
+        reach = max(np.linalg.norm(step) / (np.linalg.norm(bend) + 1e-12), 1)
+        # No value leaps by more than a factor of e, so none underflows.
+        values = np.exp(np.clip(start + 2 * reach * step + reach**2 * bend, second - 1, second + 1))
+        return self._like(values[0], values[1:])
+
+    def _rows(self) -> np.ndarray:
+        return np.vstack([self.shares, self.picks, self.confusion])
+
+    def _like(self, rate: float, weights: np.ndarray) -> "SwitchingModel":
+        rows = normalized(weights.reshape(-1, len(self.shares)))
+        return SwitchingModel(rows[0], rows[1], rate, rows[2:])
+
+
+def fitted(model: SwitchingModel, expect: Callable[[SwitchingModel], np.ndarray]) -> SwitchingModel:
+    """Maximise the posterior from ``model`` on, for as many steps as that takes.
+
+    ``expect`` makes one pass over all sequences. After every two steps the fit tries a leap, and
+    keeps it only if the posterior has not fallen.
+    """
+    once, _ = model.improved(expect(model))
+    while once.distance(model) >= TOLERANCE:
+        twice, to_beat = once.improved(expect(once))
+        leap = model.extrapolated(once, twice)
+        after_leap, reached = leap.improved(expect(leap))
+        model, once = (leap, after_leap) if reached >= to_beat else (once, twice)
+    return once

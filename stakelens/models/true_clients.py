@@ -1,15 +1,15 @@
 """Each validator's true clients and real switches, from the classifier's noisy guesses.
 
-Spark counts how often each pattern of three consecutive guesses occurs, and the model in
-``switching`` is fitted to that bounded table. Tasks then infer the client behind every block. A
-busy validator's blocks are cut into pieces, which learn of one another through one small matrix
-each, so the result equals that for the uncut sequence.
+The model in ``switching`` is fitted by expectation maximisation. In each pass, tasks run over the
+whole sequences of all validators, and only sums for pairs of clients leave them. Tasks then infer
+the client behind every block. A busy validator's blocks are cut into pieces, which learn of one
+another through one small matrix each, so all results equal those for the uncut sequence.
 """
 
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakelens.models.switching import Sequences, SwitchingModel, normalized
+from stakelens.models.switching import Sequences, SwitchingModel, fitted, normalized
 from stakelens.operators.joins import lookup
 from stakelens.operators.sequences import bucket_of, fused
 from stakelens.sources.folders import snapshot
@@ -30,18 +30,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Guesses that name no client, trimmed and in lower case.
 NO_GUESS = ("", "uncertain")
-# The model tells this many clients apart; any rarer ones share the last place, under this name.
-MAX_CLIENTS = 12
-RARE_CLIENTS = "Other"
+# The model has a rate for each pair of clients. More names than this mean that the column holds
+# something other than clients, and are an error.
+MOST_CLIENTS = 1_000
 
 # A validator with more blocks than this is cut into pieces of so many slots.
 BUSY_BLOCKS = 1 << 12
 PIECE_SLOTS = 1 << 16
 
-PATTERN_BLOCKS = 3
-MAX_FITTING_STEPS = 200
-FITTING_TOLERANCE = 1e-3
-
 
 @dataclass(frozen=True)
 class LearnedClients:
@@ -57,59 +53,58 @@ def _folded_guess() -> Column:
     return F.when(~folded.isin(*NO_GUESS), folded)
 
 
-def _commonest_clients(blocks: DataFrame) -> dict[str, str]:
-    """The commonest folded guesses, each with its usual spelling."""
+def _clients(blocks: DataFrame) -> dict[str, str]:
+    """The folded guesses from the commonest down, each with its usual spelling."""
     spellings = blocks.groupBy("predicted_client").count()
     usual = F.max(F.struct("count", F.trim("predicted_client").alias("name")))["name"]
     clients = spellings.groupBy(_folded_guess().alias("guess")).agg(usual.alias("name"), F.sum("count").alias("count"))
-    return {row.guess: row.name for row in clients.dropna().orderBy(F.desc("count"), "guess").take(MAX_CLIENTS + 1)}
+    found = clients.dropna().orderBy(F.desc("count"), "guess").take(MOST_CLIENTS + 1)
+    if len(found) > MOST_CLIENTS:
+        raise ValueError(f"The column predicted_client names more than {MOST_CLIENTS} clients")
+    return {row.guess: row.name for row in found}
 
 
 def _pieces(blocks: DataFrame, guesses: list[str], busy_blocks: int, piece_slots: int) -> DataFrame:
-    """Each validator's ``slots`` and numbered ``guesses`` in order; ``piece`` is null unless they are cut."""
-    position = F.array_position(F.lit(guesses), _folded_guess())
-    number = F.coalesce(F.pmod(position - 1, F.lit(len(guesses))), F.lit(-1)).cast("int")
+    """Each validator's ``slots`` and numbered ``guesses`` in order; ``piece`` is null unless they are cut.
+
+    A validator's first piece ``opens``, and it is ``informed`` if any of its guesses names a client.
+    """
+    position = F.array_position(F.lit(guesses).cast("array<string>"), _folded_guess())
+    number = F.coalesce(position - 1, F.lit(-1)).cast("int")
     numbered = blocks.select(F.col("proposer_index").alias("validator_index"), "slot", number.alias("guess"))
     # Of two guesses for one block, a hash picks one without favouring any client.
     preference = F.when(F.col("guess") >= 0, F.hash("slot", "guess").cast("long")).otherwise(-(2**32))
     distinct = numbered.groupBy("validator_index", "slot").agg(F.max_by("guess", preference).alias("guess"))
 
-    busy = numbered.groupBy("validator_index").count().where(F.col("count") > busy_blocks)
-    piece = F.when(F.col("count").isNotNull(), bucket_of(F.col("slot"), piece_slots))
+    validators = numbered.groupBy("validator_index").agg(
+        F.count("*").alias("count"), F.min("slot").alias("first_slot"), (F.max("guess") >= 0).alias("informed")
+    )
+    piece = F.when(F.col("count") > busy_blocks, bucket_of(F.col("slot"), piece_slots))
     return (
-        lookup(distinct, busy, "validator_index")
-        .groupBy("validator_index", piece.alias("piece"))
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "guess"))).alias("blocks"))
-        .select("validator_index", "piece", F.col("blocks.slot").alias("slots"), F.col("blocks.guess").alias("guesses"))
+        lookup(distinct, validators, "validator_index")
+        .groupBy("validator_index", piece.alias("piece"), "informed")
+        .agg(
+            F.bool_or(F.col("slot") == F.col("first_slot")).alias("opens"),
+            F.sort_array(F.collect_list(F.struct("slot", "guess"))).alias("blocks"),
+        )
+        .withColumns({"slots": F.col("blocks.slot"), "guesses": F.col("blocks.guess")})
+        .drop("blocks")
     )
 
 
-def _pattern_counts(pieces: DataFrame) -> np.ndarray:
-    """One row per run of three guesses: the guesses, the two gaps as powers of two, and how often it occurs.
+def _expected_counts(pieces: DataFrame, model: SwitchingModel) -> np.ndarray:
+    """:meth:`SwitchingModel.expected_counts`, summed over all validators."""
 
-    Where a sequence ends early the rest is NaN. The numbers of clients and of powers bound the rows.
-    """
-    places = [F.col("start") + offset for offset in range(PATTERN_BLOCKS)]
-    guesses = [F.get("guesses", place) for place in places]
-    powers = [F.rint(F.log2(F.get("slots", after) - F.get("slots", before))) for before, after in pairwise(places)]
-    starts = F.explode(F.sequence(F.lit(0), F.size("slots") - 1, F.lit(PATTERN_BLOCKS)))
-    counts = pieces.withColumn("start", starts).groupBy(*guesses, *powers).count().toArrow()
-    columns = np.array([column.to_numpy() for column in counts.columns], dtype=float)
-    return columns.T[np.lexsort(columns)]
-
-
-def _fitted(pieces: DataFrame, clients: int) -> SwitchingModel:
-    model = SwitchingModel.prior(clients)
-    if not len(patterns := _pattern_counts(pieces)):
-        return model
-    guesses, powers, copies = np.hsplit(patterns, [PATTERN_BLOCKS, -1])
-    slots, present = np.insert(np.exp2(powers), 0, 0, axis=1).cumsum(axis=1), ~np.isnan(guesses)
-    sequences = Sequences(present.sum(axis=1), slots[present], guesses[present].astype(int))
-    for _ in range(MAX_FITTING_STEPS):
-        model, before = model.improved(sequences, copies.ravel()), model
-        if max(abs(model.rate / before.rate - 1), np.abs(model.confusion - before.confusion).max()) < FITTING_TOLERANCE:
-            break
-    return model
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1)
+        for batch in batches:
+            blocks, opens = _sequences(batch), batch["opens"].to_numpy(zero_copy_only=False)
+            blocks.gaps[blocks.firsts] = batch["gap"].fill_null(0).to_numpy()
+            total = total + model.expected_counts(blocks, *_context(batch, model), opens)
+        yield pa.record_batch({"place": np.arange(len(total)), "count": total})
+
+    counts = _with_context(pieces, model).mapInArrow(expect, "place long, count double")
+    return np.array([count for _, count in sorted(counts.groupBy("place").sum("count").collect())])
 
 
 def learn_clients(
@@ -117,19 +112,20 @@ def learn_clients(
 ) -> LearnedClients:
     """Learn how the classifier errs and how often validators switch. Case and padding are ignored."""
     blocks = proposals.dropna(subset=["proposer_index", "slot"])
-    clients = _commonest_clients(blocks) or {"": RARE_CLIENTS}
-    guesses, names = list(clients)[:MAX_CLIENTS], list(clients.values())
-    if len(names) > MAX_CLIENTS:
-        names[MAX_CLIENTS - 1 :] = [RARE_CLIENTS]
-    pieces = snapshot(_pieces(blocks, guesses, busy_blocks, piece_slots)).rows
-    return LearnedClients(names, _fitted(pieces, len(names)), pieces)
+    clients = _clients(blocks)
+    pieces = snapshot(_pieces(blocks, list(clients), busy_blocks, piece_slots)).rows
+    prior = SwitchingModel.prior(max(len(clients), 1))
+    model = fitted(prior, partial(_expected_counts, pieces)) if clients else prior
+    return LearnedClients(list(clients.values()), model, pieces)
 
 
 def confusion_rates(learned: LearnedClients) -> DataFrame:
-    """For each ``true_client``, its share of validators and the ``rate`` of each guess for its blocks."""
-    names, model = learned.names, learned.model
+    """For each ``true_client``, the share of validators that start on it and the ``rate`` of each guess."""
+    numbered, model = list(enumerate(learned.names)), learned.model
     lines = [
-        (names[true], names[guess], rate, model.shares[true]) for (true, guess), rate in np.ndenumerate(model.confusion)
+        (true_name, guessed_name, model.confusion[true, guess], model.shares[true])
+        for true, true_name in numbered
+        for guess, guessed_name in numbered
     ]
     schema = record(true_client=STRING, guessed_client=STRING, rate=DOUBLE, true_client_share=DOUBLE)
     return report_table(learned.pieces.sparkSession, lines, schema)
@@ -140,8 +136,17 @@ def _sequences(pieces: pa.RecordBatch) -> Sequences:
     return Sequences(slots.value_lengths().to_numpy(), slots.flatten().to_numpy(), guesses.flatten().to_numpy())
 
 
+def _context(pieces: pa.RecordBatch, model: SwitchingModel) -> Iterator[np.ndarray]:
+    """The ``past`` and the ``future`` of each piece. An uncut sequence has none but the model's shares."""
+    for side, default in (("past", model.shares), ("future", np.ones_like(model.shares))):
+        context = np.tile(default, (len(pieces), 1))
+        known = pieces[side].is_valid().to_numpy(zero_copy_only=False)
+        context[known] = pieces[side].flatten().to_numpy().reshape(-1, len(default))
+        yield context
+
+
 def _with_context(pieces: DataFrame, model: SwitchingModel) -> DataFrame:
-    """Add what a validator's earlier pieces (``past``) and later ones (``future``) say about each piece."""
+    """Add to each cut piece the ``gap`` before it, and what the ``past`` and the ``future`` pieces say about it."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,34 +164,33 @@ def _with_context(pieces: DataFrame, model: SwitchingModel) -> DataFrame:
     def connect(summaries: pd.DataFrame) -> pd.DataFrame:
         summaries = summaries.sort_values("piece")
         transfers = np.stack(summaries["transfer"]).reshape(-1, *model.confusion.shape)
-        gaps = summaries["first"].to_numpy()[1:] - summaries["last"].to_numpy()[:-1]
+        gaps = summaries["first"].to_numpy(float)[1:] - summaries["last"].to_numpy()[:-1]
         past, future = [model.shares], [np.ones_like(model.shares)]
         for transfer, gap in zip(transfers, gaps):
             past.append(model.later(normalized(past[-1] @ transfer), gap))
         for transfer, gap in zip(transfers[::-1], gaps[::-1]):
             future.append(model.earlier(normalized(transfer @ future[-1]), gap))
-        return summaries[["validator_index", "piece"]].assign(past=past, future=future[::-1])
+        return summaries[["validator_index", "piece"]].assign(past=past, future=future[::-1], gap=[0.0, *gaps])
 
     key, cut = "validator_index long, piece long", pieces.where(F.col("piece").isNotNull())
     contexts = (
         cut.mapInArrow(summarise, f"{key}, first long, last long, transfer array<double>")
         .groupBy("validator_index")
-        .applyInPandas(connect, f"{key}, past array<double>, future array<double>")
+        .applyInPandas(connect, f"{key}, past array<double>, future array<double>, gap double")
     )
-    no_context = {"past": F.lit(model.shares.tolist()), "future": F.lit([1.0] * len(model.shares))}
-    whole = pieces.where(F.col("piece").isNull()).withColumns(no_context)
-    return whole.unionByName(cut.join(contexts, ["validator_index", "piece"]))
+    whole = pieces.where(F.col("piece").isNull())
+    return whole.unionByName(cut.join(contexts, ["validator_index", "piece"]), allowMissingColumns=True)
 
 
 def _piece_spells(pieces: DataFrame, model: SwitchingModel) -> DataFrame:
-    """The runs of one most probable client, by its number, within each piece."""
+    """The runs of one most probable client, by its number or -1 without evidence, within each piece."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks = _sequences(batch)
-            context = [batch[side].flatten().to_numpy().reshape(len(batch), -1) for side in ("past", "future")]
-            posterior, _ = model.smooth(blocks, *context)
-            best = posterior.argmax(axis=1)
+            posterior, _ = model.smooth(blocks, *_context(batch, model))
+            informed = np.repeat(batch["informed"].to_numpy(zero_copy_only=False), blocks.lengths)
+            best = np.where(informed, posterior.argmax(axis=1), -1)
             starts = np.union1d(blocks.firsts, np.flatnonzero(np.diff(best)) + 1)
             lengths = np.diff(starts, append=len(best))
             yield pa.record_batch(
@@ -210,9 +214,10 @@ def true_spells(learned: LearnedClients) -> DataFrame:
 
     A run with a ``switched_from`` began with a real switch, and the one that ``is_current`` is the
     validator's last. ``overruled_guesses`` counts its guesses that named another client, and
-    ``confidence`` is the client's mean probability over its blocks.
+    ``confidence`` is the client's mean probability over its blocks. A validator whose guesses name
+    no client has one run, with a null client and confidence.
     """
-    client = F.get(F.lit(learned.names), F.col("number").cast("int"))
+    client = F.get(F.lit(learned.names).cast("array<string>"), F.col("number").cast("int"))
     pieces = _piece_spells(learned.pieces, learned.model)
     return fused(pieces, ["validator_index"], ["number"], totals=["overruled", "belief"]).select(
         "validator_index",
@@ -223,5 +228,5 @@ def true_spells(learned: LearnedClients) -> DataFrame:
         F.col("next").isNull().alias("is_current"),
         F.col("length").alias("blocks"),
         F.col("overruled").alias("overruled_guesses"),
-        F.round(F.col("belief") / F.col("length"), 6).alias("confidence"),
+        F.when(client.isNotNull(), F.round(F.col("belief") / F.col("length"), 6)).alias("confidence"),
     )

@@ -3,7 +3,6 @@
 import math
 import random
 from collections import Counter, defaultdict
-from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -12,10 +11,10 @@ from pyspark.sql import functions as F
 
 from stakelens.expected_sql import expected_sql
 from stakelens.models import jobs
-from stakelens.models.classifier import classify
+from stakelens.models.classifier import MOST_LABELS, classify
 from stakelens.models.regions import EARTH_RADIUS_KM, located_peers, with_regions
 from stakelens.models.switching import Sequences, SwitchingModel
-from stakelens.models.true_clients import MAX_CLIENTS, RARE_CLIENTS, confusion_rates, learn_clients, true_spells
+from stakelens.models.true_clients import MOST_CLIENTS, confusion_rates, learn_clients, true_spells
 from stakelens.sources.tables import read_table
 from tests.dirty_tables import Generator
 from tests.support import assert_rows, assert_same_table, data_folder, day, frame, rows_of, run_sql, sample_dir
@@ -188,21 +187,40 @@ def test_cutting_busy_validators_into_pieces_changes_nothing(spark, simulated):
     blocks = frame(spark, "block_proposals", [block[:3] for block in simulated[:4500]])
     whole, cut = learn_clients(blocks), learn_clients(blocks, busy_blocks=10, piece_slots=300_000)
     assert cut.pieces.count() > 5 * whole.pieces.count()
-    assert_same_table(true_spells(replace(whole, pieces=cut.pieces)), true_spells(whole))
+    assert cut.model.distance(whole.model) < 1e-6
+    assert_same_table(true_spells(cut), true_spells(whole))
 
 
 def test_denoising_keeps_every_validator_whatever_its_guesses(spark):
     guesses = ["Alder", "alder ", "Uncertain", None, "", "Alder"]
     blocks = [(1, slot, guess) for slot, guess in enumerate(guesses)] * 2
-    blocks += [(2, 9, None), (None, 1, "x"), (3, None, "x")]
+    blocks += [(2, 9, None), (2, 10**9, "Uncertain"), (None, 1, "x"), (3, None, "x")]
     spells = true_spells(learn_clients(frame(spark, "block_proposals", blocks)))
-    expected = [(1, "Alder", 6, 0), (2, "Alder", 1, 0)]
+    expected = [(1, "Alder", 6, 0), (2, None, 2, 0)]
     assert_rows(spells["validator_index", "client", "blocks", "overruled_guesses"], expected)
-    assert true_spells(learn_clients(frame(spark, "block_proposals", []))).isEmpty()
+    of_nothing = learn_clients(frame(spark, "block_proposals", []))
+    assert true_spells(of_nothing).isEmpty() and confusion_rates(of_nothing).isEmpty()
 
 
-def test_clients_beyond_the_model_share_one_name(spark):
-    blocks = [(client, slot, f"client{client}") for client in range(20) for slot in range(40 - client)]
+def test_rare_clients_keep_their_names_and_their_switches(spark):
+    blocks = [(client, slot, f"client{client}") for client in range(20) for slot in range(200 - 8 * client)]
+    blocks += [(99, slot * 1000, f"client{18 + slot // 30}") for slot in range(60)]
     spells = true_spells(learn_clients(frame(spark, "block_proposals", blocks)))
-    expected = [(client, f"client{client}" if client < MAX_CLIENTS - 1 else RARE_CLIENTS) for client in range(20)]
-    assert_rows(spells["validator_index", "client"], expected)
+    expected = [(client, f"client{client}", None) for client in range(20)]
+    expected += [(99, "client18", None), (99, "client19", "client18")]
+    assert_rows(spells["validator_index", "client", "switched_from"], expected)
+
+
+def test_a_busy_validator_counts_once_in_the_shares(spark):
+    blocks = [(0, slot * 100, "A") for slot in range(9000)]
+    blocks += [(validator, slot, "B") for validator in range(1, 1000) for slot in range(3)]
+    rates = confusion_rates(learn_clients(frame(spark, "block_proposals", blocks)))
+    assert dict(rows_of(rates["true_client", "true_client_share"])) == pytest.approx({"A": 0.001, "B": 0.999}, abs=6e-4)
+
+
+def test_columns_of_free_text_are_refused_rather_than_cut(spark, warehouse):
+    with pytest.raises(ValueError, match="clients"):
+        learn_clients(frame(spark, "block_proposals", [(1, at, str(at)) for at in range(MOST_CLIENTS + 1)]))
+    examples = spark.range(MOST_LABELS + 1).selectExpr("id", "string(id) as known", "'x' as feature")
+    with pytest.raises(ValueError, match="labels"):
+        classify(examples, "id", F.lit(False), warehouse.table("predictions"))
