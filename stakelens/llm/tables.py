@@ -5,7 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakelens.sources.tables import table_path
+from stakelens.sources.folders import table_path
 
 CORPUS_TABLES = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
