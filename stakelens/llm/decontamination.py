@@ -35,7 +35,7 @@ PROBES = 1_000
 
 LEAK_SCHEMA = "doc_id long, text_key long, item_id long, edits long"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

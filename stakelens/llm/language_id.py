@@ -122,7 +122,7 @@ class LanguageProfiles:
     def identify(self, texts: pa.Array, penalty: float) -> pa.StructArray:
         """A value of ``RESULT_TYPE`` for each text."""
         # Memory goes with the text times the languages.
-        parts = slice_bounds(texts, 8 * SLICE_BYTES // len(self.languages))
+        parts = slice_bounds(texts, 4 * SLICE_BYTES // len(self.languages))
         return pa.concat_arrays([self._identify_slice(texts[bounds], penalty) for bounds in parts])
 
 

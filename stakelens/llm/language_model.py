@@ -26,8 +26,6 @@ BLOCK_BYTES = 32 << 20
 GRAMS_PER_STEP = 50_000
 END_TOKEN = -1
 
-_SLICE_BYTES = 1 << 20
-
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The key of every word and of the end of each text, and the offsets of the texts."""
@@ -96,14 +94,14 @@ def _summed(blocks: DataFrame, values: DataFrame, depth: int) -> DataFrame:
 
     def ask(block: pa.Table) -> pa.Table:
         keys = np.empty(0, np.int64)
-        for batch in text_slices(block.to_batches(), _SLICE_BYTES):
+        for batch in text_slices(block.to_batches()):
             keys = np.sort(np.concatenate([keys, _distinct_keys(batch["text"], depth)[0]]), kind="stable")
             keys = keys[runs(keys)[:-1]]
         return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "key": keys})
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         known, found, parts = pd.Index(answers["key"].to_numpy()), answers["value"].to_numpy(), []
-        for batch in text_slices(block.to_batches(), _SLICE_BYTES):
+        for batch in text_slices(block.to_batches()):
             (tokens, token_offsets), (grams, gram_offsets) = _tokens(batch["text"]), byte_grams(batch["text"], depth)
             counts = found[known.get_indexer(tokens)]
             sums = {

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stakelens.llm.arrays import as_binaries, offsets_of
 from stakelens.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
-from stakelens.llm.tasks import in_blocks, share, whole_text
+from stakelens.llm.tasks import in_blocks, release_memory, share, whole_text
 from stakelens.llm.tokenization import Encoder
 
 SHARD_BYTES = 4 << 20
@@ -109,6 +109,7 @@ def pack_sequences(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from shared.value.pack(pa.Table.from_batches(list(batches)), shard_bytes)
+        release_memory()
 
     shards = in_blocks(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), shard_bytes)
     return shards.groupBy("block").applyInArrow(pack, PIECE_SCHEMA)

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 from stakelens.llm.arrays import row_sums, runs
 
 # Array code needs a few dozen times this much memory. A longer text makes a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # How many keys a task gathers before it merges them, and passes them on if half remain.
 TALLY_KEYS = 2_000_000
@@ -33,6 +33,12 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark reuses workers, so the peaks of different jobs would add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slice_bounds(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> list[slice]:
     """Cut a column, between texts, into stretches of about ``size`` bytes."""
     offsets = runs(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size).tolist()
@@ -44,6 +50,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
     for batch in batches:
         for bounds in slice_bounds(batch["text"], size):
             yield batch[bounds]
+        release_memory()
 
 
 def per_text(compute: Callable[..., pa.Array], result_type: DataType | str, text: Column, *others: Column) -> Column:
@@ -51,6 +58,7 @@ def per_text(compute: Callable[..., pa.Array], result_type: DataType | str, text
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = [compute(*(column[bounds] for column in columns)) for bounds in slice_bounds(columns[0])]
+        release_memory()
         return pa.concat_arrays(parts)
 
     # Spark would compute a deterministic function a second time for a filter on its result.
