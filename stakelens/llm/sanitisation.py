@@ -1,6 +1,6 @@
 """Masking personal data, and the terms that would give it away (after Sanchez and Batet, 2016).
 
-Masking an address achieves little if the rare surname beside it occurs with that address elsewhere.
+Masking an address achieves little if the rare surname beside it points to nobody else.
 The protected entities are the values of all personal data in the corpus. What a term ``t`` discloses
 of an entity ``c`` is their pointwise mutual information as a share of the entity's information:
 
@@ -41,13 +41,14 @@ _MENTIONS = pa.list_(pa.struct({"entity": pa.string(), "terms": pa.list_(pa.int6
 class Disclosure:
     """When a term gives an entity away.
 
-    It must stand within ``window`` terms of the entity in at least ``min_texts`` different texts,
-    since one text, however often it is copied, is no evidence. Its disclosure must reach ``threshold``.
+    It must stand within ``window`` terms of the entity in at least ``min_texts`` different texts, and
+    its disclosure must reach ``threshold``. One text is enough by default, which errs on the side of
+    privacy: a term that occurs nowhere but beside an address may well be its owner's name.
     """
 
     threshold: float = 0.9
     window: int = 10
-    min_texts: int = 3
+    min_texts: int = 1
 
 
 def _term_and_stem_hashes(words: Words) -> tuple[np.ndarray, np.ndarray]:

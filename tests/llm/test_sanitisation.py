@@ -27,7 +27,9 @@ def is_valid(kind: str, value: str) -> bool:
     checksum = sum(sum(map(int, str(digit * (1 + at % 2)))) for at, digit in enumerate(reversed(digits)))
     if kind == "ip":
         return max(map(int, value.split("."))) <= 255
-    return {"email": True, "card": 14 <= len(digits) <= 19 and checksum % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+    if kind == "card":
+        return 14 <= len(digits) <= 19 and checksum % 10 == 0
+    return kind == "email" or 10 <= len(digits) <= 15
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -36,7 +38,7 @@ def plain_spans(text: str) -> list[tuple]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-FRAGMENTS = ["a", "é", "@", "x.y", "@b.c", ".", " ", "-", "+", "(", ")", "0", "1.", "255", "256", "4111 1111 ", "+1 555 0100"]
+FRAGMENTS = [*"aé@. -+()0", "x.y", "@b.c", "1.", "255", "256", "4111 1111 ", "+1 555 0100"]
 
 
 @settings(max_examples=2000, deadline=None)
@@ -55,6 +57,7 @@ def test_sample_has_its_plain_spans_and_clean_documents_have_none(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
     found = rows_of(locate_personal_data(spark, sample_dir("sf0.01")))
     assert len(found) == len(texts)
+    assert any("generalised" in spans for *_, spans in found)
     for doc_id, *counts, digest, spans in found:
         expected = [f"{kind}:{start}:{end}" for kind, start, end in plain_spans(texts[doc_id])]
         assert counts == [sum(span.startswith(kind) for span in expected) for kind in KINDS]
@@ -83,16 +86,18 @@ def test_threshold_applies_to_the_share_of_information(spark, threshold, shown):
     assert sanitised_texts(spark, texts, Disclosure(threshold)) == [f"{shown} [PHONE]"] * 4 + texts[4:]
 
 
-def test_copies_of_one_text_and_distant_terms_are_no_evidence(spark):
+@pytest.mark.parametrize("min_texts, shown", [(1, "[REMOVED]"), (2, "Quibb")])
+def test_copies_count_as_one_text_and_distant_terms_not_at_all(spark, min_texts, shown):
     distant = [f"Zyxwell {'and ' * (10 + at)}10.0.0.1" for at in range(3)]
-    found = sanitised_texts(spark, ["Quibb bo@mail.example"] * 9 + distant + ["and"] * 50)
-    assert found[:12] == ["Quibb [EMAIL]"] * 9 + [text.replace("10.0.0.1", "[IP]") for text in distant]
+    texts = ["Quibb bo@mail.example"] * 9 + distant + ["and"] * 50
+    found = sanitised_texts(spark, texts, Disclosure(min_texts=min_texts))
+    assert found[:12] == [f"{shown} [EMAIL]"] * 9 + [text.replace("10.0.0.1", "[IP]") for text in distant]
 
 
 def test_odd_rows_and_overlapping_spans(spark):
-    long_text = "word " * 200_000
-    texts = [*AWKWARD_TEXTS, "+4111 1111 1111 114 at 1.2.3.4@a.b.", f"{long_text}a@b.c"]
-    assert sanitised_texts(spark, texts) == [*AWKWARD_TEXTS, "[PHONE] at [EMAIL].", f"{long_text}[EMAIL]"]
+    long_text = "one " * 200_000
+    texts = [*AWKWARD_TEXTS, "+4111 1111 1111 114 one 1.2.3.4@a.b.", f"{long_text}a@b.c"]
+    assert sanitised_texts(spark, texts) == [*AWKWARD_TEXTS, "[PHONE] one [EMAIL].", f"{long_text}[EMAIL]"]
     assert sanitised_texts(spark, [f"to {at} a@b.c" for at in range(3)]) == [f"to {at} [EMAIL]" for at in range(3)]
     assert sanitised_texts(spark, []) == []
 
