@@ -56,8 +56,8 @@ class Policy:
 BASE_POLICY = Policy(1, fatal=("too_short", "repeated_phrases"))
 CURRENT_POLICY = Policy(
     2,
-    fatal=(*BASE_POLICY.fatal, "many_symbols", "repeated_lines", "few_letters", "mostly_capitals"),
-    minor=("too_long", "odd_word_length", "trailing_ellipses", "mostly_bullets"),
+    fatal=(*BASE_POLICY.fatal, "many_symbols", "few_letters", "mostly_capitals"),
+    minor=("too_long", "odd_word_length", "repeated_lines", "trailing_ellipses", "mostly_bullets"),
     allowance=1,
 )
 POLICIES = (BASE_POLICY, CURRENT_POLICY)

@@ -49,8 +49,9 @@ judged AS (
 SELECT
     doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     too_short OR repeated_phrases AS base_failed,
-    NOT (base_failed OR many_symbols OR repeated_lines OR few_letters OR mostly_capitals)
-        AND too_long::INT + odd_word_length::INT + trailing_ellipses::INT + mostly_bullets::INT <= 1 AS kept,
+    NOT (base_failed OR many_symbols OR few_letters OR mostly_capitals)
+        AND too_long::INT + odd_word_length::INT + repeated_lines::INT
+            + trailing_ellipses::INT + mostly_bullets::INT <= 1 AS kept,
     n_lines, n_letters, n_capitals, n_ellipsis_lines, n_bullet_lines,
     too_short::BIGINT + 2 * repeated_phrases::INT + 4 * too_long::INT + 8 * odd_word_length::INT
         + 16 * many_symbols::INT + 32 * repeated_lines::INT + 64 * few_letters::INT + 128 * mostly_capitals::INT

@@ -48,7 +48,7 @@ def test_job_equals_its_statement(spark, tmp_path, source):
 def test_each_rule_has_its_bit_and_policies_read_only_the_bits(spark):
     ledger = quality.quality_ledger(documents(spark, list(BAD_TEXTS.values())))["doc_id", "failures"]
     assert_rows(ledger, list(enumerate(map(quality.mask_of, BAD_TEXTS))))
-    for policy, kept in ((quality.BASE_POLICY, [0, *range(3, 12)]), (quality.CURRENT_POLICY, [0, 3, 4, 9, 10])):
+    for policy, kept in ((quality.BASE_POLICY, [0, *range(3, 12)]), (quality.CURRENT_POLICY, [0, 3, 4, 6, 9, 10])):
         assert_rows(quality.with_verdict(ledger, policy).where("kept").select("doc_id"), [(at,) for at in kept])
 
 
@@ -62,7 +62,8 @@ def test_ablations_equal_applying_each_reduced_policy(spark):
     for policy in quality.POLICIES:
         docs, words = kept(policy)
         for rule in quality.RULES:
-            more_docs, more_words = kept(replace(policy, fatal={*policy.fatal} - {rule}, minor={*policy.minor} - {rule}))
+            reduced = replace(policy, fatal={*policy.fatal} - {rule}, minor={*policy.minor} - {rule})
+            more_docs, more_words = kept(reduced)
             failing = sum(bool(bits & quality.mask_of([rule])) for bits in failures)
             expected.append((policy.version, rule, docs, failing, more_docs - docs, more_words - words))
     assert_rows(ablate_quality_rules(spark, sample_dir("sf0.01")), expected)
@@ -76,6 +77,7 @@ def test_ledger_needs_no_python_and_no_shuffle_and_splits_each_text_once(spark):
 
 
 def test_repeats_nulls_clashing_columns_and_no_rows(spark):
-    docs = documents(spark, [(None, None)] * 2).withColumns({name: F.lit(9) for name in ("words", "n_words", "failures")})
+    clashing = {name: F.lit(9) for name in ("words", "n_words", "failures")}
+    docs = documents(spark, [(None, None)] * 2).withColumns(clashing)
     assert_rows(quality.quality_ledger(docs)["doc_id", "n_words", "failures"], [(None, 0, 1)] * 2)
     assert quality.rule_ablations(quality.quality_ledger(documents(spark, []))).isEmpty()
