@@ -19,6 +19,7 @@ from stakelens.llm.tasks import SLICE_BYTES, per_text, share, slice_bounds, tall
 from stakelens.llm.words import Bags
 
 UNDETERMINED = "und"
+LETTER_PATTERN = r"\p{L}"
 
 # These two bound the model at 128 MB.
 NGRAM_BITS = 17
@@ -97,6 +98,11 @@ class LanguageProfiles:
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether no language was learned."""
+        return self.languages == (UNDETERMINED,)
+
     def _evidence(self, bags: Bags) -> Evidence:
         terms, buckets = _ngrams(bags)
         sums = np.array([np.bincount(terms, row[buckets], len(bags.hashes)) for row in self.log_probabilities])
@@ -107,12 +113,12 @@ class LanguageProfiles:
     def _identify_slice(self, texts: pa.Array, penalty: float) -> pa.StructArray:
         bags, names = Bags.of(texts), pa.array(self.languages)
         shares, confidence = self._evidence(bags).select_languages(penalty * np.log1p(bags.lengths))
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        determined = has_letter & (self.languages != (UNDETERMINED,))
+        has_letter = pc.match_substring_regex(texts, LETTER_PATTERN).to_numpy(zero_copy_only=False)
+        determined = has_letter & (not self.is_empty)
         order = np.argsort(-shares.T, axis=1, kind="stable")
         ranked = np.take_along_axis(shares.T, order, axis=1) * determined[:, None]
         present = ranked > 0
-        mixture = as_structs(lang=names.take(order[present]), share=ranked[present])
+        mixture = as_structs(lang=names.take(order[present]), share=ranked[present].round(6))
         return as_structs(
             lang=pc.if_else(determined, names.take(order[:, 0]), UNDETERMINED),
             score=np.minimum(ranked[:, 0] * confidence, 1),

@@ -32,7 +32,8 @@ def test_held_out_documents_get_their_language(spark):
 def test_languages_of_held_out_documents_are_never_learned(spark, tmp_path):
     sample = sample_dir("sf0.001")
     renamed = F.expr("if(crc32(string(doc_id)) % 4 = 2, 'xx', lang)")
-    changed = corpus_folder(tmp_path, documents=read_corpus_table(spark, sample, "documents").withColumn("lang", renamed))
+    docs = read_corpus_table(spark, sample, "documents")
+    changed = corpus_folder(tmp_path, documents=docs.withColumn("lang", renamed))
     assert_same_table(identify_languages(spark, changed), identify_languages(spark, sample))
 
 
@@ -51,7 +52,7 @@ def test_mixture_has_the_languages_that_earn_their_penalty(spark, profiles, word
     for found in identified(spark, profiles, [text, text.upper()]):
         assert [part.lang for part in found.mixture] == list(shares)
         assert dict(found.mixture) == pytest.approx(shares, abs=0.02)
-        assert (found.lang, found.score) == (found.mixture[0].lang, pytest.approx(found.mixture[0].share))
+        assert (found.lang, found.score) == (found.mixture[0].lang, pytest.approx(found.mixture[0].share, abs=1e-6))
 
 
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_uncertain(spark, profiles):
