@@ -2,13 +2,17 @@
 
 Each stage takes the documents that the one before kept. Its result is written to the shared scratch
 folder and read again, so a lost executor repeats only its share of one stage.
+
+All stages but the last pass on every column, whatever its name. A null or empty text goes in the
+first stage and passes the others unchanged. Repeated rows become one in the second stage and are
+treated alike in the others. Null ids pass through, and no documents give no result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.llm.decontamination import without_leaks
-from stakelens.llm.language_id import UNDETERMINED, fit_languages, with_language
+from stakelens.llm.language_id import LETTER_PATTERN, UNDETERMINED, fit_languages, with_language
 from stakelens.llm.near_duplicates import without_near_duplicates
 from stakelens.llm.packing import pack_sequences
 from stakelens.llm.sanitisation import with_sanitised
@@ -21,9 +25,14 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or are not clearly in a language that some ``lang`` names."""
-    found = unused_name(docs, "language")
-    identified = with_language(docs, fit_languages(docs), output=found)
+    """Drop the documents that have no letter, or are not clearly in a language that some ``lang`` names.
+
+    If no document has a ``lang``, there is nothing to judge by, and all that have a letter stay.
+    """
+    profiles, found = fit_languages(docs), unused_name(docs, "language")
+    if profiles.is_empty:
+        return docs.where(F.col("text").rlike(LETTER_PATTERN))
+    identified = with_language(docs, profiles, output=found)
     is_clear = (F.col(found).lang != UNDETERMINED) & (F.col(found).score >= MIN_LANGUAGE_SCORE)
     return identified.where(is_clear).drop(found)
 
