@@ -52,7 +52,8 @@ class ShardIndex:
         bags = Bags.of(texts)
         # A term that only one text of the shard has cannot lead to another.
         shared = np.flatnonzero(np.bincount(bags.terms)[bags.terms] > 1)
-        self.terms, counts, self.offsets = bags.terms[shared], bags.counts[shared], np.searchsorted(shared, bags.offsets)
+        self.terms, counts = bags.terms[shared], bags.counts[shared]
+        self.offsets = np.searchsorted(shared, bags.offsets)
         rows = owners(self.offsets)
         damping = K1 * (1 - B + B * bags.lengths / statistics.mean_length)
         idf = statistics.idf[top_bits(bags.hashes, FREQUENCY_BITS)]

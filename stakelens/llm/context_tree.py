@@ -61,7 +61,8 @@ class Level:
 
     def weigh(self) -> tuple[np.ndarray, "Level", np.ndarray]:
         """The posterior weight of each node's own estimate, the level above, and each node's place in it."""
-        log_own = _log_gamma(self.counts + 0.5).sum(axis=0) - _log_gamma(self.counts.sum(axis=0) + 1) - math.log(math.pi)
+        zeros, ones = self.counts
+        log_own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
         if self.log_children is None:
             log_weighted, weights = log_own, np.ones(len(self.nodes))
         else:

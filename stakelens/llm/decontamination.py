@@ -119,7 +119,8 @@ def build_index(block: list[Row], matching: Matching) -> BenchmarkIndex | None:
     items, random = Items.of([encoded[at] for at in usable]), np.random.default_rng(matching.seed)
 
     probed = np.resize(random.permutation(len(texts)), PROBES).tolist()
-    missed = [(item, _edited(texts[item], min(matching.recall_edit_rate, matching.max_edit_rate), random)) for item in probed]
+    rate = min(matching.recall_edit_rate, matching.max_edit_rate)
+    missed = [(item, _edited(texts[item], rate, random)) for item in probed]
     walks = []
     while not walks or len(missed) > (1 - matching.target_recall) * PROBES:
         if len(walks) == MAX_WALKS:

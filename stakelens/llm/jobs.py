@@ -43,7 +43,9 @@ def score_toxicity(spark: SparkSession, data_dir: str, *, threshold: float = 0.3
     return scored.select("doc_id", _held_out(4).alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def group_near_duplicates(spark: SparkSession, data_dir: str, *, shingle_words: int = 3, percent: int = 85) -> DataFrame:
+def group_near_duplicates(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 3, percent: int = 85
+) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one that stays."""
     return duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Likeness(shingle_words, percent))
 

@@ -178,7 +178,8 @@ def duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     copies = sketches.where(linkable).groupBy("fingerprint")
     distinct_sets = copies.agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
 
-    of_sets = copies.agg(F.min("doc_id").alias("node")).join(_components(texts, distinct_sets, likeness), "node", "left")
+    components = _components(texts, distinct_sets, likeness)
+    of_sets = copies.agg(F.min("doc_id").alias("node")).join(components, "node", "left")
     component_id = F.when(linkable, F.coalesce("smallest", "node")).otherwise(F.col("doc_id"))
     return (
         lookup(sketches, of_sets, "fingerprint")

@@ -93,8 +93,8 @@ class Encoder:
         classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES) + bytes(1), np.uint8)
         starts = offsets[:-1]
         joinable = (classes[starts] == _BLANK) & (classes[starts + 1] > _BLANK) & (np.diff(offsets) > 1)
-        for chosen, encode in ((words.filter(joinable), self._encode_joined), (words.filter(~joinable), self._encode_each)):
-            if len(chosen):
+        for wanted, encode in ((joinable, self._encode_joined), (~joinable, self._encode_each)):
+            if len(chosen := words.filter(wanted)):
                 self.seen.append(pa.record_batch({"word": chosen, "ids": encode(chosen)}))
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:

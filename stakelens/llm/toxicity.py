@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.llm.arrays import distinct_in_rows, offsets_of, owners, ranges, row_sums, top_bits
+from stakelens.llm.arrays import distinct_in_rows, offsets_of, owners, ranges, top_bits
 from stakelens.llm.tasks import per_text, share, text_slices, whole_text
 from stakelens.llm.words import Bags
 

@@ -97,7 +97,7 @@ def test_blocks_of_the_benchmark_add_up_and_layout_is_no_edit(spark):
 
 
 def test_odd_rows_on_both_sides(spark):
-    benchmark = frame(spark, ITEM, [(1, ITEMS[3]), (1, ITEMS[3]), (2, ITEMS[3]), (None, ITEMS[4]), (3, None), (4, "one")])
+    benchmark = frame(spark, ITEM, [(1, ITEMS[3])] * 2 + [(2, ITEMS[3]), (None, ITEMS[4]), (3, None), (4, "one")])
     clean = [*enumerate(AWKWARD_TEXTS), (None, "clean"), (50, "clean")]
     docs = documents(spark, [*clean, (50, ITEMS[3]), (50, ITEMS[3]), (None, ITEMS[4])]).withColumn("leak_key", F.lit(1))
     left = without_leaks(docs, benchmark)

@@ -69,7 +69,8 @@ def test_tally_is_exact_when_tasks_pass_on_partial_counts(spark, monkeypatch):
 def test_sieved_joins_are_exact_even_if_the_sieve_is_full(spark, monkeypatch, max_slots):
     monkeypatch.setattr("stakelens.llm.sieve.MAX_SLOTS", max_slots)
     keys = [*range(1000), 0, None]
-    rows, table = frame(spark, "k int", [(k,) for k in keys]), snapshot(spark.range(0, 1000, 4).selectExpr("id as k", "id"))
+    rows = frame(spark, "k int", [(k,) for k in keys])
+    table = snapshot(spark.range(0, 1000, 4).selectExpr("id as k", "id"))
     assert_rows(with_matches(rows, table, "k"), [(k, k if k is None or k % 4 == 0 else None) for k in keys])
     assert_rows(without_matches(rows, table, "k"), [(k,) for k in keys if k is None or k % 4])
 

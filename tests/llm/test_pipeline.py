@@ -11,6 +11,7 @@ from tests.llm.support import AWKWARD_TEXTS, corpus_folder, documents, prose
 from tests.support import assert_rows, frame, rows_of
 
 ITEM = prose("item", 30)
+LETTER = prose(23) + " ka lo" * 5
 
 CLEAN = [(at, prose(at, language=language), language) for at, language in enumerate(["north", "south"] * 5)]
 # Made-up documents, one for each stage to act on.
@@ -18,12 +19,13 @@ PLANTED = [
     (20, "12 34 ...", "north"),
     (21, f"{prose(0)} kalo", "north"),
     (22, f"{prose(22)} {ITEM} {prose(-22)}", None),
-    (23, f"{prose(23)} ann@mail.example", "north"),
+    (23, f"{LETTER} Zyxwell ann@mail.example", "north"),
 ]
 
 
 def folder_with(spark, path, rows: list) -> str:
-    return corpus_folder(path, documents=documents(spark, rows), benchmark=frame(spark, "item_id long, text string", [(1, ITEM)]))
+    benchmark = frame(spark, "item_id long, text string", [(1, ITEM)])
+    return corpus_folder(path, documents=documents(spark, rows), benchmark=benchmark)
 
 
 def test_sequences_hold_exactly_the_clean_and_the_masked_texts(spark, tmp_path):
@@ -33,7 +35,7 @@ def test_sequences_hold_exactly_the_clean_and_the_masked_texts(spark, tmp_path):
         ids.setdefault(doc_id, []).extend(np.frombuffer(data, "<u4").tolist())
     tokenizer = Tokenizer.from_str(tokenizer_definition())
     texts = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
-    assert texts == {doc_id: text for doc_id, text, _ in CLEAN} | {23: f"{prose(23)} [EMAIL]"}
+    assert texts == {doc_id: text for doc_id, text, _ in CLEAN} | {23: f"{LETTER} [REMOVED] [EMAIL]"}
 
 
 def test_stages_take_odd_rows_and_keep_all_columns(spark, tmp_path):
@@ -51,5 +53,10 @@ def test_stages_take_odd_rows_and_keep_all_columns(spark, tmp_path):
     assert pack(spark, docs, data_dir).where("start = 0").count() == docs.count()
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    left = corpus_pipeline.keep_known_languages(spark, documents(spark, [prose(0), "12", None]), "unused")
+    assert_rows(left.select("doc_id"), [(0,)])
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_with(spark, tmp_path, [])).isEmpty()

@@ -88,7 +88,7 @@ def test_rules_are_filed_under_their_rarest_whole_token(spark):
 
 
 def test_ties_repeats_clashing_columns_and_empty_tables(spark):
-    sites = [("allow", "A.com", None), ("block", "a.com", ""), ("block", "a.com", ""), (None, "a.com", "/"), ("allow", None)]
+    sites = [("allow", "A.com", None), (None, "a.com", "/"), ("allow", None)] + [("block", "a.com", "")] * 2
     rules = url_filter.site_rules(frame(spark, RULE, sites))
     pages = frame(spark, PAGE, [(None, "http://a.com/")] * 2)
     pages = pages.withColumns({name: F.lit(1) for name in ("subject", "token", "url_rule", "url_rule_subject")})

@@ -72,6 +72,7 @@ def test_only_selected_records_are_read_and_damage_is_noticed(spark, tmp_path):
 
 def test_repeats_null_ids_clashing_columns_and_no_rows(spark, tmp_path):
     pages = frame(spark, PAGE, [(page_id, None, prose(0)) for page_id in (None, 1, 1, 2, 2)])
-    index = warc.write_archives(pages.withColumns({"payload": F.lit(1), "original": F.lit(1)}), str(tmp_path / "a"), AS_OF)
+    clashing = pages.withColumns({"payload": F.lit(1), "original": F.lit(1)})
+    index = warc.write_archives(clashing, str(tmp_path / "a"), AS_OF)
     assert_rows(warc.read_records(index)["page_id", "refers_to"], [(None, None), (1, None), (1, None), (2, 1), (2, 1)])
     assert warc.read_records(warc.write_archives(frame(spark, PAGE, []), str(tmp_path / "b"), AS_OF)).isEmpty()
