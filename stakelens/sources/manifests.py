@@ -27,10 +27,13 @@ class Write(NamedTuple):
 
 
 class Part(NamedTuple):
-    """A folder whose rows count. It went through ``merges`` compactions, and may count only for some ``buckets``."""
+    """A folder whose rows count, perhaps only for some ``buckets``.
+
+    Appended rows have been through so many ``merges``. Rows that replaced others are never merged.
+    """
 
     folder: str
-    merges: int = 0
+    merges: int | None = None
     buckets: list[int] | None = None
 
     def folders(self) -> list[str]:

@@ -69,6 +69,8 @@ class Warehouse:
         """
         if seed_dir and not is_folder(spark, str(seed_dir)):
             raise FileNotFoundError(f"No data folder at {seed_dir}")
+        if seed_dir and cls.seeded_at(spark, seed_dir):
+            raise ValueError(f"{seed_dir} is a warehouse; give it as the output, and its seed as the data folder")
         if root and seed_dir and not exists(spark, f"{root}/{_SEED_NOTE}"):
             write_text(spark, f"{root}/{_SEED_NOTE}", qualified(spark, str(seed_dir)))
         return cls(spark, str(root or scratch_folder(spark, "warehouse")), seed_dir)
@@ -248,7 +250,9 @@ class Table:
             return already_written(stored.select(rows.columns), **metrics)
         number = before.version + 1
         part, written = self._new_part(rows, number, mode, **metrics)
-        parts = self._compacted((*keep(before.parts), part), number) if part.folders() else keep(before.parts)
+        parts = keep(before.parts)
+        if part.folders():
+            parts = self._compacted((*parts, part._replace(merges=0)), number) if mode == APPEND else (*parts, part)
         writes = (*before.writes, Write(number, mode, self.warehouse.run_id or _NO_RUN, part.folder))
         self._manifests.add(Manifest(parts, before.seeded and mode == APPEND, writes[-REMEMBERED_WRITES:]))
         log.info("%s: %s %s", self.name, mode, written.metrics)

@@ -96,6 +96,8 @@ def test_reports_on_a_warehouse_show_what_was_loaded(spark, tmp_path):
     jobs.load_blocks(spark, data_dir, output_dir=tmp_path / "out")
     expected = [("2022-10-01", client, 1, AS_OF) for client in ("Seeded", "Loaded")]
     assert_rows(ui_proposals_by_client(spark, tmp_path / "out"), expected)
+    with pytest.raises(ValueError, match="is a warehouse"):
+        jobs.load_blocks(spark, tmp_path / "out")
 
 
 def test_declared_extra_fields_survive_a_load(spark, tmp_path):
@@ -104,8 +106,8 @@ def test_declared_extra_fields_survive_a_load(spark, tmp_path):
         ("depositor_labels", 1, result_body({"label": "Pool", "site": "pool.example"})),
     )
     data_dir = data_folder(tmp_path / "data", feed_responses=landed, validator_performance=[(1,)])
-    out = {"output_dir": tmp_path / "out"}
-    jobs.load_validators(spark, data_dir, table_name="validator_performance", extra_fields="place int, luck double", **out)
+    out, fields = {"output_dir": tmp_path / "out"}, "place int, luck double"
+    jobs.load_validators(spark, data_dir, table_name="validator_performance", extra_fields=fields, **out)
     jobs.load_routed_results(spark, data_dir, feed_names="depositor_labels", extra_fields="site string", **out)
 
     def stored(name: str):

@@ -57,7 +57,8 @@ def test_blocks_are_read_once_and_shrink_before_the_shuffle(spark, job):
 
 def test_deposits_are_summed_per_depositor_before_they_meet_the_labels(spark):
     plan = plan_of(marts.ui_staking_client_distribution(spark, sample_dir("sf0.001")))
-    assert re.search(r"SortMergeJoin \[depositor.*\n.*Sort.*\n.*Exchange.*\n.*HashAggregate\(keys=\[depositor\S+ client", plan)
+    below_join = r"SortMergeJoin \[depositor.*\n.*Sort.*\n.*Exchange.*\n.*"
+    assert re.search(below_join + r"HashAggregate\(keys=\[depositor\S+ client", plan)
 
 
 def test_label_rows_are_on_a_side_that_adaptive_execution_can_split(spark):

@@ -281,8 +281,8 @@ def test_replacing_a_database_table_replaces_its_columns(publication):
 
 
 def test_publishing_twice_leaves_one_copy_and_appending_adds_to_it(spark):
-    modes = ("replace", "replace", "append")
-    once, twice, appended = (publish_mart_to_database(spark, sample_dir("sf0.001"), mode=mode).count() for mode in modes)
+    data_dir, modes = sample_dir("sf0.001"), ("replace", "replace", "append")
+    once, twice, appended = (publish_mart_to_database(spark, data_dir, mode=mode).count() for mode in modes)
     assert 0 < once == twice == appended / 2
 
 

@@ -46,7 +46,7 @@ def test_newest_version_compares_by_number_and_is_remembered(run):
 
 def test_validator_never_exits_before_it_activates(run):
     epochs = [(0, 2**63 - 1), (0, 225), (450, 0), (None, 0)]
-    info = [{"validatorindex": at, "activationepoch": start, "exitepoch": end} for at, (start, end) in enumerate(epochs)]
+    info = [{"validatorindex": at, "activationepoch": on, "exitepoch": off} for at, (on, off) in enumerate(epochs)]
     found = run(analytics.active_validators_daily, validator_info=info).where("day < date'2020-12-05'")
     counts = [(2, 0, 2, 64), (0, 1, 1, 32), (1, 1, 1, 32), (0, 0, 1, 32)]
     assert_rows(found, [(date(2020, 12, number), *row) for number, row in enumerate(counts, 1)])
@@ -84,4 +84,5 @@ def test_label_changes_compare_each_depositors_smallest_label(run):
     new = [("same", "A"), ("moved", "a"), ("gone", None), ("fresh", "C")]
     landed = responses(("depositor_labels", 1, result_body(*[{"depositor": who, "label": name} for who, name in new])))
     found = run(quality.depositor_label_changes, depositor_labels=old, feed_responses=landed)
-    assert_rows(found, [("moved", "A", "a", "relabelled"), ("gone", "A", None, "removed"), ("fresh", None, "C", "added")])
+    expected = [("moved", "A", "a", "relabelled"), ("gone", "A", None, "removed"), ("fresh", None, "C", "added")]
+    assert_rows(found, expected)
