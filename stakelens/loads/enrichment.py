@@ -50,10 +50,8 @@ def cache_new_clients(
     cache = warehouse.table(CACHE_TABLE)
     known = cache.read_before_run() if known is None else known
     pending = snapshot(pending_addresses(peers, known))
-    first_fetches = narrowed(pages, pending.rows, "ip").groupBy("ip").agg(F.min("fetched_at").alias("fetched_at"))
-    first_pages = node_clients(narrowed(pages, snapshot(first_fetches).rows, "ip", "fetched_at"))
-    resolved = first_per_key(first_pages, ["ip"], ["client_id", "client_name"])
-    resolved = resolved.select("ip", "client_id", "client_name", load_stamp(as_of))
+    first_pages = first_per_key(narrowed(pages, pending.rows, "ip"), ["ip"], ["fetched_at"])
+    resolved = node_clients(first_pages).select("ip", "client_id", "client_name", load_stamp(as_of))
     written = cache.append(resolved, found=F.count_if(F.col("client_name") != MISS))
     metrics = {**written.metrics, "pending": pending.count}
     log.info("%(pending)d addresses were pending, and %(found)d clients were found", metrics)

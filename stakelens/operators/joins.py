@@ -46,9 +46,9 @@ def not_in(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return without_keys(rows.where(decidable), other, key)
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose ``keys`` occur in ``wanted``. If that is stored and small, Spark shuffles nothing."""
-    return rows.join(wanted.select(*keys), list(keys), "left_semi").select(rows.columns)
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. If that is stored and small, Spark shuffles nothing."""
+    return lookup(rows, wanted.select(key), key, "left_semi")
 
 
 def counted(rows: DataFrame, name: str) -> DataFrame:
