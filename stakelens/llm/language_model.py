@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stakelens.llm.arrays import row_sums, runs
 from stakelens.llm.context_tree import MAX_DEPTH, SUBTREE_BYTES, Crown, Level, byte_grams, weigh_subtrees
-from stakelens.llm.tasks import in_blocks, share, tally, text_slices, whole_text
+from stakelens.llm.tasks import Blocks, share, tally, text_slices, whole_text
 from stakelens.llm.words import Words
 from stakelens.sources.folders import snapshot
 
@@ -89,7 +89,7 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     return _over_subtrees(grams, depth, finish, "key long, value double")
 
 
-def _summed(blocks: DataFrame, values: DataFrame, depth: int) -> DataFrame:
+def _summed(texts: DataFrame, blocks: Blocks, values: DataFrame, depth: int) -> DataFrame:
     """Sum over each text the values of its keys: counts for tokens, log probabilities for grams."""
 
     def ask(block: pa.Table) -> pa.Table:
@@ -116,10 +116,11 @@ def _summed(blocks: DataFrame, values: DataFrame, depth: int) -> DataFrame:
             parts.append(pa.table(sums).take(np.repeat(np.arange(len(batch)), batch["copies"])))
         return pa.concat_tables(parts)
 
-    questions = blocks.groupBy("block").applyInArrow(ask, "asker long, key long")
-    answers = questions.join(values, "key").groupBy("asker")
+    by_block = blocks.of(texts).groupBy("block")
+    questions = by_block.applyInArrow(ask, "asker int, key long")
+    answers = blocks.deal(questions.join(values, "key"), "asker").groupBy("asker")
     schema = "doc_id long, trains boolean, n_tokens long, n_known long, log_counts double, n_bytes long, score double"
-    return blocks.groupBy("block").cogroup(answers).applyInArrow(add_up, schema)
+    return by_block.cogroup(answers).applyInArrow(add_up, schema)
 
 
 def score_texts(docs: DataFrame, trains: Column, depth: int = 4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -135,7 +136,8 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 4, block_bytes: in
     """
     if not SUBTREE_BYTES <= depth <= MAX_DEPTH:
         raise ValueError(f"The depth must be from {SUBTREE_BYTES} to {MAX_DEPTH} bytes")
-    texts = docs.select(F.col("doc_id").cast("long"), trains.eqNullSafe(True).alias("trains"), whole_text().alias("text"))
+    trains = trains.eqNullSafe(True).alias("trains")
+    texts = docs.select(F.col("doc_id").cast("long"), trains, whole_text().alias("text"))
     is_token = F.col("key") < 0
     counts = snapshot(
         _key_counts(texts, depth),
@@ -146,8 +148,8 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 4, block_bytes: in
     of_tokens = counts.rows.where(is_token).select("key", F.col("count").cast("double").alias("value"))
     values = of_tokens.union(gram_probabilities(counts.rows.where(~is_token), depth))
 
-    blocks = in_blocks(texts, block_bytes, at_least=docs.sparkSession.sparkContext.defaultParallelism)
-    return _summed(blocks, values, depth).select(
+    blocks = Blocks.sized(texts, block_bytes, at_least=docs.sparkSession.sparkContext.defaultParallelism)
+    return _summed(texts, blocks, values, depth).select(
         "doc_id",
         "trains",
         "n_tokens",

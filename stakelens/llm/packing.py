@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stakelens.llm.arrays import as_binaries, offsets_of
 from stakelens.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
-from stakelens.llm.tasks import in_blocks, release_memory, share, whole_text
+from stakelens.llm.tasks import Blocks, release_memory, share, whole_text
 from stakelens.llm.tokenization import Encoder
 
 SHARD_BYTES = 4 << 20
@@ -54,9 +54,11 @@ class _Packer:
 
     def _pieces(self, docs: pa.RecordBatch, first_sequence: int) -> pa.RecordBatch:
         ids, id_offsets = self.encoder.encode(docs["text"])
+        release_memory()
         sizes = np.diff(id_offsets) + 1
         order = retrieval_order(ShardIndex(docs["text"], self.statistics), sizes, self.window, self.query_terms)
-        stream = np.concatenate([part for row in order for part in (ids[id_offsets[row] : id_offsets[row + 1]], self.end)])
+        of_texts = np.split(ids, id_offsets[1:-1])
+        stream = np.concatenate([part for row in order for part in (of_texts[row], self.end)])
 
         documents, sequences = offsets_of(sizes[order]), sequence_offsets(len(stream), self.window)
         cuts = np.union1d(documents, sequences)
@@ -111,5 +113,5 @@ def pack_sequences(
         yield from shared.value.pack(pa.Table.from_batches(list(batches)), shard_bytes)
         release_memory()
 
-    shards = in_blocks(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")), shard_bytes)
-    return shards.groupBy("block").applyInArrow(pack, PIECE_SCHEMA)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return Blocks.sized(texts, shard_bytes).of(texts).groupBy("block").applyInArrow(pack, PIECE_SCHEMA)

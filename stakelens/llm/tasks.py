@@ -3,6 +3,7 @@
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,10 @@ SLICE_BYTES = 1 << 20
 # How many keys a task gathers before it merges them, and passes them on if half remain.
 TALLY_KEYS = 2_000_000
 
+# The most text that a task gets in blocks, and what a row counts for beside its text.
+TASK_BYTES = 256 << 20
+_ROW_BYTES = 64
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column as tasks expect it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
@@ -97,16 +102,38 @@ def tally(rows: DataFrame, count: Callable[[pa.RecordBatch], Iterable[tuple[np.n
     return rows.mapInArrow(in_task, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def in_blocks(rows: DataFrame, block_bytes: int, at_least: int = 1) -> DataFrame:
-    """Deal the rows evenly into blocks of about ``block_bytes`` of ``text``, partitioned by ``block``.
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle, before it merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    A row's block follows from all of its values, so copies of one text under many ids spread out
-    and a retried task makes the same blocks. Rows that are wholly equal merge, and count in ``copies``.
-    """
-    size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    blocks = max(math.ceil(size / block_bytes), at_least)
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64(*rows.columns), F.lit(blocks))).repartition("block")
-    return dealt.groupBy("block", *rows.columns).agg(F.count("*").alias("copies"))
+
+@dataclass(frozen=True)
+class Blocks:
+    """An even division of rows into ``count`` blocks, which are dealt in turn to so many ``tasks``."""
+
+    count: int
+    tasks: int
+
+    @classmethod
+    def sized(cls, rows: DataFrame, block_bytes: int, at_least: int = 1) -> "Blocks":
+        """Blocks of about ``block_bytes`` of ``text``. Tasks grow in number, not in size, with the input."""
+        size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+        count = max(math.ceil(size / block_bytes), at_least)
+        return cls(count, min(count, max(math.ceil(size / TASK_BYTES), shuffle_tasks(rows.sparkSession))))
+
+    def deal(self, rows: DataFrame, block: str) -> DataFrame:
+        """Send each row to the task of the block that a column names. Hashing would deal unevenly."""
+        return rows.repartitionById(self.tasks, block)
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The rows with their ``block``, and dealt by it.
+
+        A row's block follows from all of its values, so copies of one text under many ids spread out
+        and a retried task makes the same blocks. Rows that are wholly equal merge, and count in ``copies``.
+        """
+        block = F.pmod(F.xxhash64(*rows.columns), F.lit(self.count)).cast("int")
+        dealt = self.deal(rows.withColumn("block", block), "block")
+        return dealt.groupBy("block", *rows.columns).agg(F.count("*").alias("copies"))
 
 
 class _WithItsCode:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stakelens.llm.sieve import with_matches
-from stakelens.llm.tasks import whole_text
+from stakelens.llm.tasks import shuffle_tasks, whole_text
 from stakelens.operators.joins import lookup
 from stakelens.sources.folders import full_uri, snapshot, write_folder
 
@@ -234,7 +234,7 @@ def read_records(entries: DataFrame, max_gap: int = MAX_GAP_BYTES, max_read: int
     Tasks share a large file by stretches. A record that is damaged or does not match its entry fails the job.
     """
     # Entries are tiny beside their records, so Spark must not merge the partitions by their size.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(entries.sparkSession)
     stretches = entries.select(INDEX_SCHEMA.names).repartition(tasks, "file", F.floor(F.col("offset") / max_read))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
