@@ -25,6 +25,9 @@ from stakelens.operators.graph import connected_components
 from stakelens.operators.joins import lookup
 from stakelens.sources.folders import Written, snapshot
 
+# The columns of a 512-bit map, in which each of a text's shingles flips one bit.
+_PARITIES = [f"parity_{word}" for word in range(8)]
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -120,22 +123,31 @@ def _prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
 
     Only shingles that occur in several parts count. ``remaining`` is the number of those from this
     one on, rarest first, which bounds the overlap (Xiao et al., 2008). What many texts share, such
-    as boilerplate, comes last and is cut off.
+    as boilerplate, comes last and is cut off. The rows also have the number of the text's shingles
+    that count, as ``contested``, and their ``_PARITIES``.
     """
     entries = sets.select("doc_id", "part", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     spread = (F.min("part") != F.max("part")).alias("spread")
     contested = entries.groupBy("shingle").agg(F.count("*").alias("texts"), spread).where("spread").drop("spread")
     commonest_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("texts"), "shingle")
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word, bit = F.pmod(F.shiftright("shingle", 6), F.lit(len(_PARITIES))), F.expr("shiftleft(1L, int(shingle & 63))")
+    parities = [F.bit_xor(F.when(word == at, bit).otherwise(0)).over(whole_set) for at in range(len(_PARITIES))]
     return (
         lookup(entries, contested, "shingle", "inner")
         .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+        .withColumns({"contested": F.count("*").over(whole_set), **dict(zip(_PARITIES, parities))})
         .where(likeness.reached_by(F.col("remaining"), F.col("size"), F.col("remaining")))
-        .select("shingle", "doc_id", "part", "size", "remaining")
+        .drop("texts")
     )
 
 
 def _remaining_candidates(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
-    """All edges between parts that the prefixes allow: a star from each text outside a shingle's main part."""
+    """All edges between parts that the prefixes allow: a star from each text outside a shingle's main part.
+
+    Two sets differ in at least as many shingles as their parities do in bits (Sandes, Teodoro and
+    Melo, 2020). That rules out most pairs of a family that lies just below the threshold.
+    """
     parts = prefixes.groupBy("shingle", "part").agg(F.count("*").alias("texts"), F.min("size").alias("size"))
     main = F.max(F.struct("texts", "part"))["part"]
     shingles = parts.groupBy("shingle").agg(main.alias("main"), F.min("size").alias("smallest"))
@@ -143,11 +155,14 @@ def _remaining_candidates(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
     centres = lookup(prefixes, shingles, "shingle", "inner").where(
         (F.col("part") != F.col("main")) & likeness.reached_by(remaining, size, F.col("smallest"))
     )
+    others = prefixes.select("shingle", *(F.col(name).alias(f"other_{name}") for name in prefixes.columns))
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _PARITIES)
+    by_parities = F.shiftright(F.col("contested") + F.col("other_contested") - differing, 1)
     return (
-        centres.join(prefixes.toDF("shingle", "b", "other_part", "other_size", "other_remaining"), "shingle")
+        centres.join(others, "shingle")
         .where("other_part = main or other_part < part")
-        .where(likeness.reached_by(F.least(remaining, "other_remaining"), size, F.col("other_size")))
-        .select(F.col("doc_id").alias("a"), "b")
+        .where(likeness.reached_by(F.least(remaining, "other_remaining", by_parities), size, F.col("other_size")))
+        .select(F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b"))
         .distinct()
     )
 

@@ -2,12 +2,14 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stakelens.llm import near_duplicates
 from stakelens.llm.jobs import group_near_duplicates
 from stakelens.llm.minhash import Banding, shingle_sets
 from stakelens.llm.near_duplicates import Likeness, duplicate_groups, without_near_duplicates
@@ -88,6 +90,18 @@ def test_large_groups_of_exact_and_near_copies(spark):
     assert_rows(sizes, [(0, 700), (1, 700), (1400, 1500)])
 
 
+def test_families_just_below_the_threshold_are_not_compared_in_pairs(spark):
+    draw, texts = random.Random(1), [f"{prose('template', 200)} {prose(at, 22)}" for at in range(300)]
+    for copy in range(300):
+        words = prose("scattered", 200).split()
+        for at in draw.sample(range(200), 4):
+            words[at] = f"edit{copy}"
+        texts.append(" ".join(words))
+    with mock.patch.object(near_duplicates, "_confirmed", wraps=near_duplicates._confirmed) as confirm:
+        assert_rows(duplicate_groups(documents(spark, texts), Likeness(3, 85)), brute_force(texts, Likeness(3, 85)))
+    assert confirm.call_args.args[0].count() < 3 * len(texts)
+
+
 def test_one_document_stays_of_groups_and_of_repeated_rows(spark):
     text, other = prose(1), prose(2)
     rows = [(-5, text), (3, f"{text} more"), (7, other), (7, other), (8, None), (9, None), (None, text), (None, text)]
