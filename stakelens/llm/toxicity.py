@@ -37,14 +37,16 @@ class Training:
     """How the classifier is fitted.
 
     The sample has at most ``max_rows_per_label`` rows and ``max_bytes_per_label`` bytes of text for
-    each label, picked by hash. A subword gets a vector only if the likelihood-ratio statistic for
-    its being more common among toxic texts reaches ``min_evidence``. ``shrinkage`` pulls vectors
-    that the fit does not need back to zero, the less the larger the sample is. Each step hides a
-    ``dropout`` share of the subwords, as a misspelling would, so that no word rests on a few of them.
+    each label, picked by hash. A subword gets a vector if it is ``min_lift`` times as common among
+    toxic texts, and the likelihood-ratio statistic of that difference reaches ``min_evidence``.
+    ``shrinkage`` pulls vectors that the fit does not need back to zero, the less the larger the
+    sample is. Each step hides a ``dropout`` share of the subwords, as a misspelling would, so that
+    no word rests on a few of them.
     """
 
     max_rows_per_label: int = 5_000
     max_bytes_per_label: int = 16 << 20
+    min_lift: float = 2.0
     min_evidence: float = 14.0
     dimensions: int = 8
     steps: int = 120
@@ -131,8 +133,8 @@ def _sightings(sample: pa.Table) -> np.ndarray:
     return found
 
 
-def _telling_buckets(clean: pa.Table, toxic: pa.Table, min_evidence: float) -> np.ndarray:
-    """The subwords that a G-test finds more common among the toxic texts."""
+def _telling_buckets(clean: pa.Table, toxic: pa.Table, training: Training) -> np.ndarray:
+    """The subwords that a G-test finds clearly more common among the toxic texts."""
     if not len(clean) or not len(toxic):
         return np.empty(0, np.int64)
 
@@ -145,12 +147,13 @@ def _telling_buckets(clean: pa.Table, toxic: pa.Table, min_evidence: float) -> n
     in_toxic, in_clean = in_toxic[buckets], _sightings(clean)[buckets]
     apart = log_likelihood(in_toxic, len(toxic)) + log_likelihood(in_clean, len(clean))
     evidence = 2 * (apart - log_likelihood(in_toxic + in_clean, len(toxic) + len(clean)))
-    return buckets[(evidence >= min_evidence) & (in_toxic / len(toxic) > in_clean / len(clean))]
+    lifted = in_toxic / len(toxic) >= training.min_lift * in_clean / len(clean)
+    return buckets[lifted & (evidence >= training.min_evidence)]
 
 
 def fit_sample(samples: list[pa.Table], totals: list[int], training: Training) -> ToxicityModel:
     """Fit embeddings and layer together, by Adam, to the clean and the toxic sample of ``totals`` rows."""
-    buckets = _telling_buckets(*samples, training.min_evidence)
+    buckets = _telling_buckets(*samples, training)
     rows_by_bucket = _rows_by_bucket(buckets)
     batches = [
         (_Averaging(batch["text"], rows_by_bucket), np.eye(2)[label], totals[label] / sum(totals) / len(sample))
