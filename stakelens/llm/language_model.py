@@ -22,7 +22,7 @@ from stakelens.llm.tasks import Blocks, share, tally, text_slices, whole_text
 from stakelens.llm.words import Words
 from stakelens.sources.folders import snapshot
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 GRAMS_PER_STEP = 50_000
 END_TOKEN = -1
 
