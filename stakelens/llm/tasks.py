@@ -119,7 +119,8 @@ class Blocks:
         """Blocks of about ``block_bytes`` of ``text``. Tasks grow in number, not in size, with the input."""
         size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
         count = max(math.ceil(size / block_bytes), at_least)
-        return cls(count, min(count, max(math.ceil(size / TASK_BYTES), shuffle_tasks(rows.sparkSession))))
+        per_task = max(min(count // shuffle_tasks(rows.sparkSession), TASK_BYTES // block_bytes), 1)
+        return cls(count, math.ceil(count / per_task))
 
     def deal(self, rows: DataFrame, block: str) -> DataFrame:
         """Send each row to the task of the block that a column names. Hashing would deal unevenly."""
