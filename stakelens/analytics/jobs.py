@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakelens.analytics import clients, entities, growth, nodes, ownership, returns, sketches
+from stakelens.analytics import clients, entities, growth, luck, nodes, ownership, returns, sketches
 from stakelens.functions.utc import DEFAULT_AS_OF
 from stakelens.sources.tables import read_table, read_tables
 from stakelens.sources.warehouse import Warehouse
@@ -78,6 +78,12 @@ def entity_proposals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.monthly_proposals(validator_owners(spark, data_dir), read_table(spark, data_dir, "block_proposals"))
 
 
+def entity_proposal_luck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks that each staking entity proposed, against those that its active validators could expect."""
+    validator_info, proposals = read_tables(spark, data_dir, "validator_info", "block_proposals")
+    return luck.proposal_luck(luck.active_spans(validator_info, *_funding(spark, data_dir)), proposals)
+
+
 def validator_health_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validators, slashings and balances per staking entity and status."""
     return entities.validator_health(read_table(spark, data_dir, "validator_info"), *_funding(spark, data_dir))

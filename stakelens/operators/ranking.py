@@ -10,7 +10,7 @@ from stakelens.sources.folders import snapshot
 
 
 def timeline(time: str) -> WindowSpec:
-    """A window over a table that is aggregated to one row per day, week, export or run.
+    """A window over a table that is aggregated to one row per epoch, day, week, export or run.
 
     It runs in one task. The calendar bounds its rows, however large the data behind them.
     """
