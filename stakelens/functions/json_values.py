@@ -24,6 +24,10 @@ _MINUTE_WITHOUT_SECONDS = r"\A(.{16})(?=[Z+-])"
 _NUMBER_WITH_EXPONENT = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d{1,3}+(?=\s*[,}])"
 _NUMBER_TEXT = "number_kept_as_text"
 
+# A string, a number that a variant holds exactly, or punctuation; and any number.
+_EXACT_TOKEN = r'"(?:[^"\\]++|\\.)*+"|-?[\d.]{1,38}+(?![\d.eE])|[^"\d-]++'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d{1,4}+)?+(?![\d.eE])"
+
 
 def parse_whole(text: Column) -> Column:
     """The text as a variant; null unless all of it is one well-formed JSON document.
@@ -72,6 +76,16 @@ def with_exact_decimals(text: Column, schema: StructType) -> Column:
     return F.regexp_replace(text, pattern, f'$1{{"{_NUMBER_TEXT}":"$2"}}') if names else text
 
 
+def with_exact_numbers(text: Column) -> Column:
+    """JSON text in which every number that Spark would parse as a double is wrapped up as its text."""
+    return F.regexp_replace(text, rf"\G((?:{_EXACT_TOKEN})*+)({_NUMBER})", f'$1{{"{_NUMBER_TEXT}":"$2"}}')
+
+
+def exact_json(value: Column) -> Column:
+    """A variant from :func:`with_exact_numbers` as JSON text, with those numbers as they were written."""
+    return F.regexp_replace(F.to_json(value), rf'\{{"{_NUMBER_TEXT}":"({_NUMBER})"\}}', "$1")
+
+
 def typed_value(value: Column, data_type: DataType) -> Column:
     """A variant as ``data_type``; null if JSON wrote it as another type or it doesn't fit.
 

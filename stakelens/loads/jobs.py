@@ -6,6 +6,7 @@ in a new scratch warehouse. The cursor loads can instead continue a table at a J
 ``extra_fields`` declares further fields of a feed's rows to store, as in ``"fee bigint, note string"``.
 """
 
+from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakelens.functions.utc import DEFAULT_AS_OF
-from stakelens.loads import blocks, enrichment, peers, results, validators
+from stakelens.loads import all_fields, blocks, enrichment, peers, results, validators
 from stakelens.loads.cursors import BLOCK_CURSOR, INDEX_CURSOR, PEER_CURSOR, SLOT_CURSOR
+from stakelens.loads.database import load_database
 from stakelens.operators.joins import not_in, stacked
 from stakelens.session import run_together
 from stakelens.sources import feeds
 from stakelens.sources.database import Database
-from stakelens.sources.schemas import FLAT_PEER, LONG, STRING, record
+from stakelens.sources.schemas import FEED_TABLES, FLAT_PEER, LONG, STRING, TOTAL, record
 from stakelens.sources.tables import read_table, read_tables, report_table
 from stakelens.sources.warehouse import Warehouse
 from stakelens.staging.deposits import read_deposits
@@ -166,6 +168,29 @@ def load_routed_results(
     return report_table(spark, reports, schema)
 
 
+def load_all_fields(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Store every field of every feed, in tables that widen as needed; return what has arrived since when."""
+    warehouse, responses = _open(spark, data_dir, output_dir)
+    all_fields.append_all_fields(warehouse, responses)
+    return all_fields.field_report(warehouse)
+
+
+def load_into_database(
+    spark: SparkSession, data_dir: str, *, database_url: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Run all feed loads against a database; return the row counts, cursors and totals that it then has.
+
+    A table that the database lacks starts as that of ``data_dir``. Without ``database_url`` the job is
+    a trial run against a new embedded database.
+    """
+    history, responses = _open(spark, data_dir, None)
+    history.require(*FEED_TABLES)
+    with nullcontext(Database(spark, database_url)) if database_url else Database.for_trial(spark) as database:
+        reports = load_database(database, history, responses, as_of)
+    schema = record(feed=STRING, rows_before=LONG, rows_after=LONG, cursor_after=LONG, control_total=TOTAL)
+    return report_table(spark, reports, schema)
+
+
 def replace_depositor_info(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Replace the depositor totals with the newest complete result; return the table."""
     warehouse, responses = _open(spark, data_dir, output_dir)

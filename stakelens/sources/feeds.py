@@ -86,6 +86,16 @@ def named(name: str, among: Sequence[Feed]) -> Feed:
     return by_name[name]
 
 
+def any_envelope(document: Column, row_type: str) -> Column:
+    """The envelope of each response's own ``feed``. An unknown feed is taken for a saved query."""
+    feed = F.col("feed")
+    return (
+        F.when(feed == BLOCKS.name, _bare_list(document, row_type))
+        .when(feed.isin([known.name for known in VALIDATOR_FEEDS]), _data_page(document, row_type))
+        .otherwise(_query_result(document, row_type))
+    )
+
+
 def split_by_feed(responses: DataFrame, wanted: Sequence[Feed]) -> DataFrame:
     """The responses of the wanted feeds, stored apart in one pass so that each load reads only its own."""
     return snapshot(responses.where(F.col("feed").isin([feed.name for feed in wanted])), split_by="feed").rows

@@ -22,6 +22,8 @@ LONG = LongType()
 STRING = StringType()
 TIMESTAMP = TimestampType()
 ETH = DecimalType(28, 9)
+TOTAL = DecimalType(38, 9)
+WHOLE_TOTAL = DecimalType(38, 0)
 # Chain epochs are unsigned 64-bit numbers, and the largest of them means "not set".
 EPOCH = DecimalType(20, 0)
 
@@ -137,3 +139,14 @@ INPUT_TABLES = {
     "depositor_info": DEPOSITOR_INFO,
     "staking_figures": STAKING_FIGURE,
 }
+
+# The tables that the feeds continue or replace.
+FEED_TABLES = (
+    "block_proposals",
+    "validator_info",
+    "validator_performance",
+    "deposits",
+    "depositor_labels",
+    "depositor_info",
+    "staking_figures",
+)
