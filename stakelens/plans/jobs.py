@@ -1,4 +1,4 @@
-"""Entry points of the jobs that rebuild the dashboard."""
+"""Entry points of the jobs that rebuild the dashboard and the reports."""
 
 from datetime import datetime
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakelens.functions.utc import DEFAULT_AS_OF
 from stakelens.plans.rebuild import publish_dashboard, rebuild
-from stakelens.plans.refresh import refresh
+from stakelens.plans.refresh import load_feeds, refresh
+from stakelens.plans.reports import chosen_reports, write_reports
+from stakelens.session import scratch_folder
 from stakelens.sources.database import Database
-from stakelens.sources.schemas import DOUBLE, LONG, STRING, record
+from stakelens.sources.schemas import DOUBLE, FEED_TABLES, LONG, STRING, WHOLE_TOTAL, record
 from stakelens.sources.tables import report_table
 from stakelens.sources.warehouse import Warehouse
 
@@ -47,3 +49,26 @@ def refresh_dashboard(
         publish_dashboard(Database(spark, database_url), tables)
     lines = [(name, written.count, written.metrics["control_total"]) for name, written in tables.items()]
     return report_table(spark, lines, record(table_name=STRING, row_count=LONG, control_total=DOUBLE))
+
+
+def refresh_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    report_names: str | None = None,
+    skip_loads: bool = False,
+) -> DataFrame:
+    """Load the landed feeds and rebuild the reports and checks; return each one's row count and control total.
+
+    A stopped run is safe to start again. With ``skip_loads`` the reports read what was loaded earlier.
+    """
+    chosen = chosen_reports(report_names)
+    warehouse = Warehouse.at(spark, output_dir or scratch_folder(spark, "warehouse"), seed_dir=data_dir)
+    if not skip_loads:
+        warehouse.require("feed_responses", *FEED_TABLES)
+        load_feeds(warehouse, as_of)
+    tables = write_reports(warehouse, chosen, as_of)
+    lines = [(name, written.count, written.metrics["control_total"]) for name, written in tables.items()]
+    return report_table(spark, lines, record(report=STRING, row_count=LONG, control_total=WHOLE_TOTAL))

@@ -17,6 +17,18 @@ from stakelens.staging.peers import current_peers
 CURRENT_PEERS_TABLE = "current_peers"
 
 
+def load_feeds(warehouse: Warehouse, as_of: datetime) -> None:
+    """Load all feeds side by side, from one scan of the landed responses."""
+    responses = split_by_feed(warehouse.table("feed_responses").read(), FEEDS)
+    loads = {
+        "blocks": partial(append_blocks, warehouse, responses, as_of),
+        "validator_info": partial(append_validators, warehouse, responses, "validator_info"),
+        "validator_performance": partial(append_validators, warehouse, responses, "validator_performance"),
+        "results": partial(load_results, warehouse, responses, RESULT_FEEDS),
+    }
+    run_together(warehouse.spark, loads)
+
+
 def refresh(warehouse: Warehouse, as_of: datetime) -> dict[str, Written]:
     """Run the loads, then the enrichments and staging tables, then the dashboard tables, which are returned.
 
@@ -27,17 +39,10 @@ def refresh(warehouse: Warehouse, as_of: datetime) -> dict[str, Written]:
     table stops the job before it writes anything; a new dashboard starts from empty tables.
     """
     warehouse.require("feed_responses", "node_pages", *OUTSIDE_TABLES, *LOADED_TABLES)
-    landed, documents, pages, asn_ranges = warehouse.read("feed_responses", "peers", "node_pages", "asn_ranges")
-
-    def load_feeds() -> dict[str, Written]:
-        responses = split_by_feed(landed, FEEDS)
-        loads = {
-            "blocks": partial(append_blocks, warehouse, responses, as_of),
-            "validator_info": partial(append_validators, warehouse, responses, "validator_info"),
-            "validator_performance": partial(append_validators, warehouse, responses, "validator_performance"),
-            "results": partial(load_results, warehouse, responses, RESULT_FEEDS),
-        }
-        run_together(warehouse.spark, loads)
+    documents, pages, asn_ranges = warehouse.read("peers", "node_pages", "asn_ranges")
+
+    def stage_feeds() -> dict[str, Written]:
+        load_feeds(warehouse, as_of)
         return write_staging(warehouse)
 
     def load_nodes() -> Written:
@@ -48,5 +53,5 @@ def refresh(warehouse: Warehouse, as_of: datetime) -> dict[str, Written]:
         }
         return run_together(warehouse.spark, enrichments)["networks"]
 
-    staging, networks = run_together(warehouse.spark, {"feeds": load_feeds, "nodes": load_nodes}).values()
+    staging, networks = run_together(warehouse.spark, {"feeds": stage_feeds, "nodes": load_nodes}).values()
     return write_dashboard(warehouse, staging, networks.rows, as_of)
