@@ -14,7 +14,7 @@ from stakelens.functions.utc import DEFAULT_AS_OF
 from stakelens.sources.feeds import VALIDATOR_FEEDS
 from stakelens.sources.tables import read_table, stream_table
 from stakelens.sources.warehouse import Warehouse
-from stakelens.streaming import feeds, peers, totals
+from stakelens.streaming import dashboard, feeds, peers, totals
 from stakelens.streaming.batches import run_until_caught_up
 
 
@@ -75,6 +75,21 @@ def stream_peer_refresh(
     return peers.live_peers(warehouse)
 
 
+def stream_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Keep the five dashboard tables on blocks, validators and deposits current; return the rows of all five."""
+    warehouse = Warehouse.at(spark, output_dir, seed_dir=data_dir)
+    responses = stream_table(spark, data_dir, "feed_responses", files_per_batch)
+    run_until_caught_up(dashboard.dashboard_stream(responses, warehouse, as_of))
+    return dashboard.overview(warehouse)
+
+
 def stream_hourly_proposals(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

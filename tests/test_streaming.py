@@ -12,7 +12,7 @@ from stakelens.sources import feeds as landed_feeds
 from stakelens.sources.schemas import LONG, record
 from stakelens.sources.tables import stream_table
 from stakelens.staging.blocks import SLOTS_PER_BUCKET
-from stakelens.streaming import feeds, jobs, peers
+from stakelens.streaming import dashboard, feeds, jobs, peers
 from stakelens.streaming.batches import KeyedTable, run_until_caught_up
 from tests.dirty_tables import Generator
 from tests.support import (
@@ -34,6 +34,7 @@ STREAMS = [
     (jobs.stream_validator_pages, "feed_responses", "failed_validator_info_pages"),
     (jobs.stream_deposits, "feed_responses", "live_deposits"),
     (jobs.stream_deposit_matches, "feed_responses", "deposit_matches"),
+    (jobs.stream_dashboard, "feed_responses", "live_ui_client_performance"),
     (jobs.stream_peer_refresh, "peers", "live_peers"),
     (jobs.stream_hourly_proposals, "block_proposals", "hourly_proposals"),
     (jobs.stream_latest_client, "block_proposals", "live_validator_clients"),
@@ -143,3 +144,14 @@ def test_export_of_one_node_enriches_one_node(spark, tmp_path, warehouse):
     assert_rows(found["node_id", "asn"], [("a", None), ("b", 7)])
     for table in (peers.DOCUMENTS, peers.NETWORKS, peers.ENRICHED):
         assert_rows(spark.read.parquet(warehouse.table(table.name).paths()[-1]).select("node_id"), [("b",)])
+
+
+def test_dashboard_counts_a_stored_block_once_and_rewrites_only_what_blocks_change(spark, tmp_path, warehouse):
+    may = 3711599
+    landed = responses(("blocks", 1, blocks_body((1, may, "A"), (None, may + 1, "A"), (1, 5, "B"), (1, None, "A"))))
+    data_dir = data_folder(tmp_path / "data", block_proposals=[(1, may, "A", day(1))] * 2, feed_responses=landed)
+    shown = jobs.stream_dashboard(spark, data_dir, output_dir=warehouse.root)
+    assert_rows(shown, [("ui_proposals_by_client", "2022-05-01", None, "A", None, 2.0)])
+    assert dashboard.BLOCKS.stored(warehouse).read().count() == 4
+    assert dashboard.dashboard_table(warehouse, "ui_validator_first_proposals").version() == 2
+    assert dashboard.dashboard_table(warehouse, "ui_depositor_performance").version() == 1
