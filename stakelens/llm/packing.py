@@ -1,11 +1,13 @@
 """Packing documents into training sequences so that related texts share a context (after Staniszewski et al., 2023).
 
-The corpus is dealt into shards, each with a BM25 index. A window starts with a seed document and is
-filled with the best unused answers to the seed's query. The document that overflows is cut, and its
-rest seeds the next window, so all windows of a shard but the last are full.
+The corpus is dealt into shards, each with a BM25 index. A shard drawn at random from a large corpus
+would hold no related texts, so shards follow what is known of the documents, such as their source.
+A window starts with a seed document and is filled with the best unused answers to the seed's query.
+The document that overflows is cut, and its rest seeds the next window, so all windows of a shard but
+the last are full.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stakelens.llm.arrays import as_binaries, offsets_of
 from stakelens.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
-from stakelens.llm.tasks import Blocks, release_memory, share, whole_text
+from stakelens.llm.tasks import blocks_by_topic, release_memory, share, whole_text
 from stakelens.llm.tokenization import Encoder
 
 SHARD_BYTES = 4 << 20
@@ -94,6 +96,7 @@ def pack_sequences(
     window: int = 2048,
     query_terms: int = 32,
     shard_bytes: int = SHARD_BYTES,
+    shard_by: Sequence[str] = ("lang", "source"),
 ) -> DataFrame:
     """Pack the tokens of every ``text``, each followed by ``end_id``, into sequences of at most ``window``.
 
@@ -103,6 +106,9 @@ def pack_sequences(
     query is its ``query_terms`` weightiest terms, with ties. Among equal answers, and if no text
     answers, the smallest id comes first. The result does not depend on how ``docs`` is partitioned.
 
+    Documents share shards if they agree in the columns ``shard_by``, as far as ``docs`` has them. A
+    site or a cluster id serves well. Such a group may have any size, and null is a value like any other.
+
     ``tokenizer_definition`` is the JSON of a tokenizer. A null text is empty, and has only the end
     token. Repeated rows are packed repeatedly, null ids pass through, and other columns are left out.
     """
@@ -113,5 +119,6 @@ def pack_sequences(
         yield from shared.value.pack(pa.Table.from_batches(list(batches)), shard_bytes)
         release_memory()
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return Blocks.sized(texts, shard_bytes).of(texts).groupBy("block").applyInArrow(pack, PIECE_SCHEMA)
+    topic = F.concat_ws("\t", *[F.col(name).cast("string") for name in shard_by if name in docs.columns])
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), topic.alias("topic"))
+    return blocks_by_topic(texts, shard_bytes).groupBy("block").applyInArrow(pack, PIECE_SCHEMA)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from stakelens.llm.arrays import row_sums, runs
+from stakelens.operators.ranking import ranked
+from stakelens.sources.folders import snapshot
 
 # Array code needs a few dozen times this much memory. A longer text makes a slice of its own.
 SLICE_BYTES = 1 << 20
@@ -107,6 +109,10 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _total_bytes() -> Column:
+    return F.sum(F.octet_length("text") + _ROW_BYTES)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """An even division of rows into ``count`` blocks, which are dealt in turn to so many ``tasks``."""
@@ -117,9 +123,13 @@ class Blocks:
     @classmethod
     def sized(cls, rows: DataFrame, block_bytes: int, at_least: int = 1) -> "Blocks":
         """Blocks of about ``block_bytes`` of ``text``. Tasks grow in number, not in size, with the input."""
-        size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-        count = max(math.ceil(size / block_bytes), at_least)
-        per_task = max(min(count // shuffle_tasks(rows.sparkSession), TASK_BYTES // block_bytes), 1)
+        size = rows.agg(_total_bytes()).first()[0] or 0
+        return cls.counting(rows.sparkSession, max(math.ceil(size / block_bytes), at_least), block_bytes)
+
+    @classmethod
+    def counting(cls, spark: SparkSession, count: int, block_bytes: int) -> "Blocks":
+        """So many blocks of about ``block_bytes``."""
+        per_task = max(min(count // shuffle_tasks(spark), TASK_BYTES // block_bytes), 1)
         return cls(count, math.ceil(count / per_task))
 
     def deal(self, rows: DataFrame, block: str) -> DataFrame:
@@ -133,8 +143,31 @@ class Blocks:
         and a retried task makes the same blocks. Rows that are wholly equal merge, and count in ``copies``.
         """
         block = F.pmod(F.xxhash64(*rows.columns), F.lit(self.count)).cast("int")
-        dealt = self.deal(rows.withColumn("block", block), "block")
-        return dealt.groupBy("block", *rows.columns).agg(F.count("*").alias("copies"))
+        return self.merged(rows.select(block.alias("block"), "*"))
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """Rows that have their ``block``, dealt by it, with equal ones counted in ``copies``."""
+        return self.deal(rows, "block").groupBy(rows.columns).agg(F.count("*").alias("copies"))
+
+
+def blocks_by_topic(rows: DataFrame, block_bytes: int) -> DataFrame:
+    """Like :meth:`Blocks.of`, but rows of one ``topic`` share their blocks. That column is dropped.
+
+    The topics' bytes are laid end to end in their order and cut into equal blocks, and a row's hash
+    places it within its topic. A large topic thus spreads evenly over many blocks, and small ones
+    fill a block with their neighbours. Null is a topic like any other.
+    """
+    keyed, kept = rows.withColumn("topic_key", F.xxhash64("topic")), rows.drop("topic").columns
+    topics = keyed.groupBy("topic_key", "topic").agg(_total_bytes().alias("bytes"))
+    sizes = topics.groupBy("topic_key").agg(F.min("topic").alias("topic"), F.sum("bytes").alias("bytes"))
+    laid_out = ranked(sizes, [F.col("topic"), F.col("topic_key")], "bytes")
+    stretches = snapshot(laid_out.select("topic_key", "bytes", "cumulative"), size=F.sum("bytes"))
+    size = stretches.metrics["size"] or 1
+    blocks = Blocks.counting(rows.sparkSession, math.ceil(size / block_bytes), block_bytes)
+
+    place = F.col("cumulative") - F.col("bytes") + F.pmod(F.xxhash64(*kept), F.col("bytes"))
+    block = F.call_function("div", place, F.lit(math.ceil(size / blocks.count))).cast("int")
+    return blocks.merged(keyed.join(stretches.rows, "topic_key").select(block.alias("block"), *kept))
 
 
 class _WithItsCode:

@@ -16,6 +16,7 @@ from stakelens.llm.bm25 import ShardIndex, corpus_statistics
 from stakelens.llm.jobs import pack_documents
 from stakelens.llm.packing import pack_sequences
 from stakelens.llm.tables import tokenizer_definition
+from stakelens.llm.tasks import blocks_by_topic
 from stakelens.llm.tokenization import Encoder
 from tests.llm.support import AWKWARD_TEXTS, documents, prose, sample_rows
 from tests.support import assert_rows, assert_same_table, sample_dir
@@ -113,6 +114,25 @@ def test_texts_on_one_topic_share_a_window(spark):
     assert_rows(pieces["doc_id", "sequence_id"], [(at, at % 3) for at in range(12)])
 
 
+def test_texts_of_one_source_meet_although_there_are_many_shards(spark):
+    docs = documents(spark, [(at, f"{prose(at % 40, 6)} {prose(at + 99, 2)}", None, str(at % 40)) for at in range(800)])
+
+    def sources_per_sequence(**options) -> float:
+        pieces = pack_sequences(docs, DEFINITION, 1, window=128, shard_bytes=5_000, **options)
+        sources = pieces.groupBy("sequence_id").agg(F.count_distinct(F.col("doc_id") % 40).alias("sources"))
+        return sources.agg(F.avg("sources")).first()[0]
+
+    assert sources_per_sequence() < 1.5 < 2 < sources_per_sequence(shard_by=())
+
+
+def test_large_and_tiny_topics_fill_even_blocks(spark):
+    rows = spark.range(30_000).selectExpr("id", "repeat('x', 36) as text", "if(id % 3 = 0, null, id % 5000) as topic")
+    blocks = blocks_by_topic(rows, 100_000).groupBy("block").agg(F.sum("copies"), F.expr("count_if(id % 3 = 0)"))
+    _, sizes, of_large_topic = zip(*blocks.collect())
+    assert len(sizes) == 30 and sum(sizes) == 30_000 and max(sizes) < 1_150
+    assert np.count_nonzero(of_large_topic) == 10
+
+
 def test_repeats_null_ids_clashing_columns_and_no_rows(spark):
     docs = documents(spark, [(None, "a b c")] * 40).withColumns({name: F.lit(1) for name in ("block", "copies", "ids")})
     pieces = pack_sequences(docs, DEFINITION, 1, window=8, shard_bytes=20)
