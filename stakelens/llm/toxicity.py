@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakelens.llm.arrays import distinct_in_rows, offsets_of, owners, ranges, top_bits
@@ -29,6 +29,9 @@ NEUTRAL_TERMS = 100
 # A subword that several different terms of one text share is more telling, up to this many.
 TERMS_AS_EVIDENCE = 3
 
+# A text that takes more than this share of its label's bytes joins the sample last, so that it crowds out no others.
+LONG_TEXT_SHARE = 0.01
+
 _TRAINING_SLICE_BYTES = 512 << 10
 
 
@@ -199,7 +202,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         for label in (0, 1)
     )
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
-    taken = F.expr("sum(octet_length(text) + 1) over (partition by toxic order by xxhash64(doc_id), text)")
+    size = F.octet_length("text") + 1
+    bulk = F.greatest(size, F.lit(LONG_TEXT_SHARE * training.max_bytes_per_label))
+    taken = F.sum(size).over(Window.partitionBy("toxic").orderBy(bulk, F.xxhash64("doc_id"), "text"))
     within_bound = texts.distinct().withColumn("taken", taken).where(F.col("taken") <= training.max_bytes_per_label)
     sample = within_bound.toArrow().sort_by("taken")
     samples = [sample.filter(sample["toxic"].to_numpy() == label).combine_chunks() for label in (0, 1)]

@@ -1,5 +1,7 @@
 """The toxicity classifier: held-out accuracy, shared subwords and odd rows."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +75,11 @@ def test_odd_rows_get_a_score_each(spark, labelled):
 def test_without_both_labels_all_texts_score_alike(spark, labels, expected):
     model = fit_toxicity(documents(spark, ["a b", None]), frame(spark, LABEL, labels))
     assert scores(spark, model, ["a b", "other", None]) == pytest.approx([expected] * 3, abs=0.01)
+
+
+def test_very_long_texts_do_not_crowd_the_others_out_of_the_sample(spark):
+    texts = [prose(at, 3000 if at % 4 < 2 else 10) for at in range(40)]
+    labels = frame(spark, LABEL, [(at, at % 2) for at in range(40)])
+    with mock.patch("stakelens.llm.toxicity.fit_sample") as fit:
+        fit_toxicity(documents(spark, texts), labels, Training(max_bytes_per_label=30_000))
+    assert [len(sample) for sample in fit.call_args.args[0]] == [11, 11]
