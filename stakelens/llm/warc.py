@@ -17,14 +17,16 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from stakelens.llm.sieve import with_matches
 from stakelens.llm.tasks import shuffle_tasks, whole_text
 from stakelens.operators.joins import lookup
 from stakelens.sources.folders import full_uri, snapshot, write_folder
+from stakelens.sources.tables import report_table
 
 RESPONSE, REVISIT = "response", "revisit"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -60,7 +62,8 @@ RECORD_SCHEMA = pa.schema(
 
 _GZIP = 16 + zlib.MAX_WBITS
 _END_OF_HEAD = b"\r\n\r\n"
-_ROWS_PER_BATCH = 256
+_ROWS_PER_BATCH, _BYTES_PER_BATCH = 256, 8 << 20
+_SCAN_BYTES = 16 << 10
 
 
 def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -134,8 +137,16 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for _, numbered in groupby(enumerate(rows), lambda pair: pair[0] // _ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist([row for _, row in numbered], schema)
+    """Batches that are bounded in rows and in bytes, as a run of long pages would overflow one."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row.get("payload") or b"")
+        if len(held) == _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, schema)
 
 
 def _write_files(pages: Iterator[dict], folder: str, date: str, archive_bytes: int) -> Iterator[dict]:
@@ -202,6 +213,55 @@ def write_archives(
     return write_folder(planned.mapInArrow(write, from_arrow_schema(INDEX_SCHEMA)), f"{unquote(folder)}/index").rows
 
 
+def _members(archive: pa.NativeFile, uri: str) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and contents of each gzip member of a file, which is read once and never held whole."""
+    offset, data = 0, archive.read(_SCAN_BYTES)
+    while data:
+        inflater = zlib.decompressobj(_GZIP)
+        parts, length = [inflater.decompress(data)], len(data)
+        while not inflater.eof:
+            if not (data := archive.read(_SCAN_BYTES)):
+                raise ValueError(f"The record at byte {offset} of {uri} is cut off")
+            parts.append(inflater.decompress(data))
+            length += len(data)
+        length -= len(inflater.unused_data)
+        yield offset, length, b"".join(parts)
+        offset, data = offset + length, inflater.unused_data or archive.read(_SCAN_BYTES)
+
+
+def _scan(uri: str) -> Iterator[dict]:
+    files, path = _file_system(uri)
+    with files.open_input_stream(path, compression=None, buffer_size=MAX_READ_BYTES) as archive:
+        for offset, length, record in _members(archive, uri):
+            fields = _split_head(record)[0]
+            if fields["WARC-Type"] in (RESPONSE, REVISIT):
+                yield {
+                    "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,
+                    "url": fields["WARC-Target-URI"],
+                    "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
+                    "record_type": fields["WARC-Type"],
+                    "file": uri,
+                    "offset": offset,
+                    "length": length,
+                }
+
+
+def index_archives(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The index of archive files that were moved, or whose index is lost. Each file is one task's scan.
+
+    The ``url`` is the header's: spaces and control characters are escaped, and a missing one is
+    ``about:blank``. Only responses and revisits are listed. A file that is cut off fails the job,
+    so name only files that an index has named, not those that a lost executor left.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(chain.from_iterable(_scan(row["file"]) for row in _rows(batches)), INDEX_SCHEMA)
+
+    uris = sorted({full_uri(spark, path) for path in paths})
+    files = report_table(spark, enumerate(uris), StructType.fromDDL("number int, file string"))
+    return files.repartitionById(len(uris) or 1, "number").mapInArrow(scan, from_arrow_schema(INDEX_SCHEMA))
+
+
 def coalesced(entries: Iterable[dict], max_gap: int, max_read: int) -> Iterator[list[dict]]:
     """Group the sorted index entries of one file into reads."""
     read = []

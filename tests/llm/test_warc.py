@@ -2,6 +2,7 @@
 
 import gzip
 import re
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,25 @@ def test_repeats_null_ids_clashing_columns_and_no_rows(spark, tmp_path):
     index = warc.write_archives(clashing, str(tmp_path / "a"), AS_OF)
     assert_rows(warc.read_records(index)["page_id", "refers_to"], [(None, None), (1, None), (1, None), (2, 1), (2, 1)])
     assert warc.read_records(warc.write_archives(frame(spark, PAGE, []), str(tmp_path / "b"), AS_OF)).isEmpty()
+
+
+def test_copied_archives_are_indexed_anew(spark, tmp_path):
+    pages = [*PAGES, (None, "http://long.example/", prose("long", 40_000))]
+    written = warc.write_archives(frame(spark, PAGE, pages), str(tmp_path / "crawl"), AS_OF)
+    copies = list(shutil.copytree(tmp_path / "crawl/records", tmp_path / "a copy").iterdir())
+    index = warc.index_archives(spark, map(str, copies * 2))
+    assert_same_table(index.drop("file", "url"), written.drop("file", "url"))
+    assert_rows(warc.read_pages(index, index).drop("url"), [(page_id, html or "") for page_id, _, html in pages])
+    assert warc.index_archives(spark, []).isEmpty()
+
+    # Deliberate damage, as from a copy that stopped early.
+    copies[0].write_bytes(copies[0].read_bytes()[:-3])
+    with pytest.raises(Exception, match="is cut off"):
+        index.collect()
+
+
+def test_a_run_of_long_payloads_is_passed_on_in_small_batches():
+    records = [{"payload": bytes(3 << 20)}] * 10 + [{"payload": None}] * 300
+    sizes = [(len(batch), batch.nbytes) for batch in warc._batches(records, warc.RECORD_SCHEMA)]
+    assert sum(rows for rows, _ in sizes) == len(records)
+    assert max(size for _, size in sizes) < 10 << 20
