@@ -8,7 +8,8 @@ SELECT report, row_count, coalesce(total, 0)::DECIMAL(38, 0) AS control_total FR
     SELECT 'client_switches', count(*), sum(list_sum([switches, validators]))
     FROM ${client_switches}
     UNION ALL
-    SELECT 'validator_client_history', count(*), sum(list_sum([validator_index, first_slot, last_slot, valid_until_slot, blocks]))
+    SELECT 'validator_client_history', count(*),
+           sum(list_sum([validator_index, first_slot, last_slot, valid_until_slot, blocks]))
     FROM ${validator_client_history}
     UNION ALL
     SELECT 'apr_by_client', count(*), sum(list_sum([validators]))
@@ -41,7 +42,8 @@ SELECT report, row_count, coalesce(total, 0)::DECIMAL(38, 0) AS control_total FR
     SELECT 'staking_concentration', count(*), sum(list_sum([position, validators]))
     FROM ${staking_concentration}
     UNION ALL
-    SELECT 'weekly_signups', count(*), sum(list_sum([new_validators, new_depositors, total_validators, total_depositors]))
+    SELECT 'weekly_signups', count(*),
+           sum(list_sum([new_validators, new_depositors, total_validators, total_depositors]))
     FROM ${weekly_signups}
     UNION ALL
     SELECT 'top_depositors', count(*), sum(list_sum([position, validators]))
