@@ -35,6 +35,18 @@ LANE_BYTES = 1024
 _PAIRS = tuple(combinations(range(SAMPLES), 2))
 
 
+def edits_at_least(pattern: str, text: str) -> int:
+    """A lower bound on :func:`substring_distance` at a small part of its cost.
+
+    The pattern is cut greedily into pieces that the text lacks, each of which takes an edit of its own.
+    """
+    pieces, start = 0, 0
+    for stop in range(1, len(pattern) + 1):
+        if pattern[start:stop] not in text:
+            pieces, start = pieces + 1, stop
+    return pieces
+
+
 def substring_distance(pattern: str, text: str) -> int:
     """The fewest edits that turn ``pattern`` into some substring of ``text`` (Myers, 1999)."""
     if pattern in text:

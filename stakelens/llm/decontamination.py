@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stakelens.llm.arrays import offsets_of
-from stakelens.llm.cgk import SMALLEST_WINDOW, Items, Walk, substring_distance
+from stakelens.llm.cgk import SMALLEST_WINDOW, Items, Walk, edits_at_least, substring_distance
 from stakelens.llm.sieve import without_matches
 from stakelens.llm.tasks import share, text_slices, unused_name, whole_text
 from stakelens.llm.words import SPACE, Words
@@ -79,6 +79,11 @@ class BenchmarkIndex:
         starts = places - (self.items.entry_starts[entries] - self.items.offsets[items])
         return np.unique(np.stack([np.searchsorted(offsets, places, side="right") - 1, items, starts], axis=1), axis=0)
 
+    def _distance(self, item: str, window: str) -> int:
+        """The exact distance, or a lower bound that already rules out a leak."""
+        bound = 0 if item in window else edits_at_least(item, window)
+        return bound if bound > self.max_edit_rate * len(item) else substring_distance(item, window)
+
     def search(self, texts: pa.Array) -> dict[tuple[int, int], int]:
         """The fewest edits found, by the row of the text and the number of the item."""
         data, offsets = normalised(texts)
@@ -93,7 +98,7 @@ class BenchmarkIndex:
             window = data[max(start - slack, offsets[row]) : min(start + sizes[item] + slack, offsets[row + 1])]
             pair = self.texts[item], window.tobytes().decode(errors="ignore")
             if pair not in distances:
-                distances[pair] = substring_distance(*pair)
+                distances[pair] = self._distance(*pair)
             if distances[pair] <= allowed:
                 leaks[row, item] = distances[pair]
         return leaks
@@ -113,6 +118,8 @@ def build_index(block: list[Row], matching: Matching) -> BenchmarkIndex | None:
     data, offsets = normalised(pa.array([row.text for row in block], pa.string()))
     encoded = [data[start + 1 : stop].tobytes() for start, stop in zip(offsets, offsets[1:])]
     usable = [at for at, item in enumerate(encoded) if len(item) >= max(matching.min_item_bytes, SMALLEST_WINDOW)]
+    if len(usable) < len(block):
+        log.warning("%d benchmark items are too short to be searched for", len(block) - len(usable))
     if not usable:
         return None
     ids, texts = [block[at].item_id for at in usable], [encoded[at].decode() for at in usable]

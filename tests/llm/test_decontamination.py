@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from stakelens.llm.cgk import LANE_BYTES, substring_distance
+from stakelens.llm.cgk import LANE_BYTES, edits_at_least, substring_distance
 from stakelens.llm.decontamination import Matching, build_index, contamination_report, find_leaks, without_leaks
 from stakelens.llm.jobs import flag_benchmark_leaks
 from tests.llm.support import AWKWARD_TEXTS, SYLLABLES, documents, prose, sample_rows
@@ -45,6 +45,16 @@ def test_distance_equals_the_full_table(pattern, text):
     assert substring_distance(pattern, text) == plain_distance(pattern, text)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("abcé", min_size=1, max_size=40), st.text("abcé", max_size=50))
+def test_quick_bound_never_exceeds_the_distance(pattern, text):
+    assert edits_at_least(pattern, text) <= plain_distance(pattern, text)
+
+
+def test_quick_bound_rules_out_unrelated_text():
+    assert edits_at_least(ITEMS[3], prose(1, 26)) > Matching().max_edit_rate * len(ITEMS[3])
+
+
 def test_verbatim_items_are_found_wherever_they_fall_in_a_lane(index):
     shifts = [*range(5), *range(LANE_BYTES - 20, LANE_BYTES + 20)]
     for shift in shifts:
