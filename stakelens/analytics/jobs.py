@@ -64,8 +64,7 @@ def validator_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 def apr_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of validator returns per staking entity."""
     performance = read_table(spark, data_dir, "validator_performance")
-    rewards = returns.entity_rewards(validator_owners(spark, data_dir), performance)
-    return returns.return_distribution(rewards, "staking_entity").drop("min_apr", "max_apr")
+    return returns.entity_returns(validator_owners(spark, data_dir), performance)
 
 
 def entity_client_diversity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,3 +39,8 @@ def underperformers(rewards: DataFrame) -> DataFrame:
     thresholds = quartiles.select("client", (q1 - OUTLIER_RANGES * (q3 - q1)).alias("threshold"))
     judged = lookup(rewards, thresholds, "client", "inner")
     return judged.where(F.col("reward") < F.col("threshold")).select(*rewards.columns, "threshold")
+
+
+def entity_returns(owners: DataFrame, performance: DataFrame) -> DataFrame:
+    """The mean and the quartiles of each staking entity's returns."""
+    return return_distribution(entity_rewards(owners, performance), "staking_entity").drop("min_apr", "max_apr")

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from stakelens.analytics import entities, returns
 from stakelens.analytics import jobs as analytics
 from stakelens.quality import jobs as quality
 from stakelens.session import run_together
 from stakelens.sources.folders import Written
+from stakelens.sources.tables import read_table
 from stakelens.sources.warehouse import Table, Warehouse
 
 REPORTS = {
@@ -44,6 +46,14 @@ REPORTS = {
     )
 }
 
+# The reports that follow from the validators' owners and one more table.
+_OWNERS = "validator_owners"
+_FROM_OWNERS = {
+    "apr_by_entity": (returns.entity_returns, "validator_performance"),
+    "entity_client_diversity": (entities.client_dependence, "block_proposals"),
+    "entity_proposals_by_month": (entities.monthly_proposals, "block_proposals"),
+}
+
 
 def chosen_reports(names: str | None) -> list[str]:
     """The reports in a comma-separated list, or all without one. An unknown name is an error."""
@@ -67,12 +77,21 @@ def _integer_total(rows: DataFrame) -> Column:
 def write_reports(warehouse: Warehouse, names: Sequence[str], as_of: datetime) -> dict[str, Written]:
     """Replace the tables of these reports, side by side. A report that lacks an input table fails.
 
-    The metrics of each hold its ``control_total``, the exact sum of all its integers.
+    The metrics of each hold its ``control_total``, the exact sum of all its integers. If the validators'
+    owners are among the reports, they are resolved once, and the reports on them read their table.
     """
 
-    def write(name: str) -> Written:
-        clock = {"as_of": as_of} if "as_of" in signature(REPORTS[name]).parameters else {}
-        rows = REPORTS[name](warehouse.spark, warehouse.root, **clock)
+    def write(name: str, rows: DataFrame) -> Written:
         return stored_report(warehouse, name).replace(rows, control_total=_integer_total(rows))
 
-    return run_together(warehouse.spark, {name: partial(write, name) for name in names})
+    def from_tables(name: str) -> Written:
+        clock = {"as_of": as_of} if "as_of" in signature(REPORTS[name]).parameters else {}
+        return write(name, REPORTS[name](warehouse.spark, warehouse.root, **clock))
+
+    def from_owners(name: str, owners: Written) -> Written:
+        report, table = _FROM_OWNERS[name]
+        return write(name, report(owners.rows, read_table(warehouse.spark, warehouse.root, table)))
+
+    later = [name for name in names if name in _FROM_OWNERS and _OWNERS in names]
+    first = run_together(warehouse.spark, {name: partial(from_tables, name) for name in names if name not in later})
+    return first | run_together(warehouse.spark, {name: partial(from_owners, name, first[_OWNERS]) for name in later})
