Compute what the reports of refresh_reports share only once

Symptom: refresh_reports read the blocks and deposits again for nearly every report and repeated the same aggregations, joins and graph contraction.
Evidence: On 63 MB of input it read 19,831,528 rows in 188 Parquet scans, with 231 exchanges, 996 MB of shuffle written and 183 CPU seconds.
Fix: Daily block counts, current clients, their rewards and the credential graph are stored once per run; switches come from the client history and health from the owners; any report still runs alone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1545 -> 1382 s, shuffle 9.49 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.04 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5202 -> 3989 s, shuffle 61.42 -> 46.42 GB, spill 0.00 -> 0.00 GB, read 29.54 -> 23.89 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 1830 -> 1491 s, shuffle 9.82 -> 7.52 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.22 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,4 +1,8 @@
-"""Which consensus clients produce the blocks, and how validators move between them."""
+"""Which consensus clients produce the blocks, and how validators move between them.
+
+A caller that has stored the proposals' :func:`daily_blocks` or :func:`client_spells` passes them as
+``daily`` or ``history``, and the proposals are not read again.
+"""
 
 from datetime import datetime
 
@@ -9,20 +13,21 @@ from stakelens.functions.chain import slot_date
 from stakelens.functions.utc import as_utc, month_of
 from stakelens.operators.ranking import concentration
 from stakelens.operators.sequences import spells, with_previous
+from stakelens.sources.folders import snapshot
 from stakelens.staging.blocks import client_guesses, distinct_blocks
 
 ROLLING_DAYS = 30
 FORECAST_DAYS = 30
 
 
-def monthly_diversity(proposals: DataFrame) -> DataFrame:
+def monthly_diversity(proposals: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """How concentrated each month's blocks are among clients.
 
     A client with more than two thirds of them is a ``supermajority``: a fault in it alone could
     finalise a wrong chain.
     """
-    blocks = distinct_blocks(proposals).withColumn("month", month_of(slot_date(F.col("slot"))))
-    return concentration(blocks, "month", "client").select(
+    days = (daily or _daily_blocks(proposals)).withColumn("month", month_of(F.col("day")))
+    return concentration(days, "month", "client", weight="blocks").select(
         "month",
         F.col("total").alias("blocks"),
         F.col("members").alias("clients"),
@@ -35,16 +40,21 @@ def monthly_diversity(proposals: DataFrame) -> DataFrame:
 
 def _daily_blocks(proposals: DataFrame) -> DataFrame:
     per_day = distinct_blocks(proposals).groupBy(slot_date(F.col("slot")).alias("day"), "client")
-    return per_day.agg(F.count("*").alias("blocks"))
+    return per_day.agg(F.count("*").alias("blocks"), F.max("slot").alias("last_slot"))
+
+
+def daily_blocks(proposals: DataFrame) -> DataFrame:
+    """The number of ``blocks`` per day and client, and the ``last_slot`` among them, stored to be read again."""
+    return snapshot(_daily_blocks(proposals)).rows
 
 
-def rolling_share(proposals: DataFrame) -> DataFrame:
+def rolling_share(proposals: DataFrame, daily: DataFrame | None = None) -> DataFrame:
     """Each client's blocks and share over the 30 days up to each day, through the last block's day."""
-    last_day = client_guesses(proposals).agg(slot_date(F.max("slot"))).scalar()
+    daily = daily or daily_blocks(proposals)
+    last_day = daily.agg(slot_date(F.max("last_slot"))).scalar()
     window_ends = F.explode(F.sequence(F.lit(0), F.lit(ROLLING_DAYS - 1)))
     return (
-        _daily_blocks(proposals)
-        .withColumn("days_later", window_ends)
+        daily.withColumn("days_later", window_ends)
         .groupBy(F.date_add("day", "days_later").alias("day"), "client")
         .agg(F.sum("blocks").alias("blocks_30d"))
         .where(F.col("day") <= last_day)
@@ -77,9 +87,14 @@ def share_trend(proposals: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def monthly_switches(proposals: DataFrame) -> DataFrame:
+def monthly_switches(proposals: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Blocks whose client differs from that of their validator's previous block, per month and pair."""
-    blocks = with_previous(distinct_blocks(proposals), ["validator_index"], "slot", "client")
+    if history is None:
+        candidates = distinct_blocks(proposals)
+    else:
+        # Only the first block of a spell can be a switch, and it leaves the client of the spell before.
+        candidates = history.select("validator_index", F.col("first_slot").alias("slot"), "client")
+    blocks = with_previous(candidates, ["validator_index"], "slot", "client")
     return (
         blocks.where(F.col("previous") != F.col("client"))
         .groupBy(

@@ -17,9 +17,12 @@ from stakelens.staging.validators import owned_validators
 TOP_DEPOSITORS = 10
 
 
-def client_dependence(owners: DataFrame, proposals: DataFrame) -> DataFrame:
-    """How concentrated each entity's validators are among their current consensus clients."""
-    clients = current_clients(proposals).withColumnRenamed("validator_index", "validatorindex")
+def client_dependence(owners: DataFrame, proposals: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """How concentrated each entity's validators are among their current consensus clients.
+
+    Given those as ``current``, it doesn't read the proposals.
+    """
+    clients = (current or current_clients(proposals)).withColumnRenamed("validator_index", "validatorindex")
     return concentration(owners.join(clients, "validatorindex"), "staking_entity", "client").select(
         "staking_entity",
         F.col("total").alias("validators"),
@@ -43,15 +46,19 @@ def monthly_proposals(owners: DataFrame, proposals: DataFrame) -> DataFrame:
     )
 
 
-def validator_health(validator_info: DataFrame, deposits: DataFrame, labels: DataFrame) -> DataFrame:
-    """Validators, slashings and balances per entity and status, by the record that attested last."""
-    validators = owned_validators(
-        validator_info,
-        deposits,
-        labels,
-        latest=F.max(F.struct("lastattestationslot", "balance", "status")),
-        slashed=F.bool_or("slashed"),
-    )
+def validator_health(
+    validator_info: DataFrame, deposits: DataFrame, labels: DataFrame, owners: DataFrame | None = None
+) -> DataFrame:
+    """Validators, slashings and balances per entity and status, by the record that attested last.
+
+    Given the ``owners``, it reads neither deposits nor labels.
+    """
+    state = {"latest": F.max(F.struct("lastattestationslot", "balance", "status")), "slashed": F.bool_or("slashed")}
+    if owners is None:
+        validators = owned_validators(validator_info, deposits, labels, **state)
+    else:
+        states = validator_info.groupBy("validatorindex").agg(*[column.alias(name) for name, column in state.items()])
+        validators = states.join(owners, "validatorindex")
     return validators.groupBy("staking_entity", F.col("latest.status").alias("status")).agg(
         F.count("*").alias("validators"),
         F.count_if("slashed").alias("slashed_validators"),

@@ -1,34 +1,76 @@
 """Entry points of the reports."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakelens.analytics import clients, entities, growth, luck, nodes, ownership, returns, sketches
 from stakelens.functions.utc import DEFAULT_AS_OF
+from stakelens.sources.folders import snapshot
 from stakelens.sources.tables import read_table, read_tables
 from stakelens.sources.warehouse import Warehouse
+from stakelens.staging.blocks import current_clients
 from stakelens.staging.deposits import read_deposits
 from stakelens.staging.peers import current_peers, with_network_operator
 from stakelens.staging.validators import owned_validators
 
 
+@dataclass(frozen=True)
+class Shared:
+    """What a run of several reports has stored from their data folder. A report computes what is absent."""
+
+    daily_blocks: DataFrame | None = None
+    client_history: DataFrame | None = None
+    current_clients: DataFrame | None = None
+    client_rewards: DataFrame | None = None
+    client_quartiles: DataFrame | None = None
+    owners: DataFrame | None = None
+    graph: ownership.CredentialGraph | None = None
+
+
+NOTHING_SHARED = Shared()
+
+
 def _funding(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_deposits(spark, data_dir), read_table(spark, data_dir, "depositor_labels")
 
 
-def _client_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return returns.client_rewards(*read_tables(spark, data_dir, "block_proposals", "validator_performance"))
+def _client_rewards(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
+    return returns.client_rewards(*read_tables(spark, data_dir, "block_proposals", "validator_performance"), current)
+
+
+def _share_days(spark: SparkSession, data_dir: str) -> dict:
+    return {"daily_blocks": clients.daily_blocks(read_table(spark, data_dir, "block_proposals"))}
+
+
+def _share_rewards(spark: SparkSession, data_dir: str) -> dict:
+    current = snapshot(current_clients(read_table(spark, data_dir, "block_proposals"))).rows
+    rewards = snapshot(_client_rewards(spark, data_dir, current)).rows
+    quartiles = snapshot(returns.reward_quartiles(rewards, "client")).rows
+    return {"current_clients": current, "client_rewards": rewards, "client_quartiles": quartiles}
+
+
+def _share_graph(spark: SparkSession, data_dir: str) -> dict:
+    return {"graph": ownership.credential_graph(read_deposits(spark, data_dir))}
+
+
+# Steps that give some fields of ``Shared``, each with the reports that together make it worth storing them.
+SHARED_STEPS = {
+    "days": (_share_days, {"client_diversity_by_month", "rolling_client_share"}),
+    "rewards": (_share_rewards, {"apr_by_client", "underperforming_validators"}),
+    "graph": (_share_graph, {"depositor_clusters", "spread_depositor_labels"}),
+}
 
 
-def client_diversity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_diversity_by_month(spark: SparkSession, data_dir: str, shared: Shared = NOTHING_SHARED) -> DataFrame:
     """How concentrated block production is among clients each month, and whether one has a supermajority."""
-    return clients.monthly_diversity(read_table(spark, data_dir, "block_proposals"))
+    return clients.monthly_diversity(read_table(spark, data_dir, "block_proposals"), shared.daily_blocks)
 
 
-def rolling_client_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_client_share(spark: SparkSession, data_dir: str, shared: Shared = NOTHING_SHARED) -> DataFrame:
     """Each client's share of the blocks over the trailing 30 days, for every day."""
-    return clients.rolling_share(read_table(spark, data_dir, "block_proposals"))
+    return clients.rolling_share(read_table(spark, data_dir, "block_proposals"), shared.daily_blocks)
 
 
 def forecast_client_share(spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -36,9 +78,9 @@ def forecast_client_share(spark: SparkSession, data_dir: str, *, as_of: datetime
     return clients.share_trend(read_table(spark, data_dir, "block_proposals"), as_of)
 
 
-def client_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_switches(spark: SparkSession, data_dir: str, shared: Shared = NOTHING_SHARED) -> DataFrame:
     """Validators' moves from one guessed client to another, per month."""
-    return clients.monthly_switches(read_table(spark, data_dir, "block_proposals"))
+    return clients.monthly_switches(read_table(spark, data_dir, "block_proposals"), shared.client_history)
 
 
 def validator_client_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +88,16 @@ def validator_client_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.client_spells(read_table(spark, data_dir, "block_proposals"))
 
 
-def apr_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+def apr_by_client(spark: SparkSession, data_dir: str, shared: Shared = NOTHING_SHARED) -> DataFrame:
     """The distribution of validator returns per consensus client."""
-    return returns.return_distribution(_client_rewards(spark, data_dir), "client")
+    rewards = shared.client_rewards or _client_rewards(spark, data_dir)
+    return returns.return_distribution(rewards, "client", shared.client_quartiles)
 
 
-def underperforming_validators(spark: SparkSession, data_dir: str) -> DataFrame:
+def underperforming_validators(spark: SparkSession, data_dir: str, shared: Shared = NOTHING_SHARED) -> DataFrame:
     """The validators that earn far less than others on the same client."""
-    return returns.underperformers(_client_rewards(spark, data_dir))
+    rewards = shared.client_rewards or _client_rewards(spark, data_dir)
+    return returns.underperformers(rewards, shared.client_quartiles)
 
 
 def validator_owners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,20 +105,22 @@ def validator_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return owned_validators(read_table(spark, data_dir, "validator_info"), *_funding(spark, data_dir))
 
 
-def apr_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+def apr_by_entity(spark: SparkSession, data_dir: str, shared: Shared = NOTHING_SHARED) -> DataFrame:
     """The distribution of validator returns per staking entity."""
     performance = read_table(spark, data_dir, "validator_performance")
-    return returns.entity_returns(validator_owners(spark, data_dir), performance)
+    return returns.entity_returns(shared.owners or validator_owners(spark, data_dir), performance)
 
 
-def entity_client_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_client_diversity(spark: SparkSession, data_dir: str, shared: Shared = NOTHING_SHARED) -> DataFrame:
     """How strongly each staking entity depends on one consensus client."""
-    return entities.client_dependence(validator_owners(spark, data_dir), read_table(spark, data_dir, "block_proposals"))
+    owners = shared.owners or validator_owners(spark, data_dir)
+    return entities.client_dependence(owners, read_table(spark, data_dir, "block_proposals"), shared.current_clients)
 
 
-def entity_proposals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_proposals_by_month(spark: SparkSession, data_dir: str, shared: Shared = NOTHING_SHARED) -> DataFrame:
     """Each staking entity's monthly share of block production."""
-    return entities.monthly_proposals(validator_owners(spark, data_dir), read_table(spark, data_dir, "block_proposals"))
+    owners = shared.owners or validator_owners(spark, data_dir)
+    return entities.monthly_proposals(owners, read_table(spark, data_dir, "block_proposals"))
 
 
 def entity_proposal_luck(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +129,11 @@ def entity_proposal_luck(spark: SparkSession, data_dir: str) -> DataFrame:
     return luck.proposal_luck(luck.active_spans(validator_info, *_funding(spark, data_dir)), proposals)
 
 
-def validator_health_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
+def validator_health_by_entity(spark: SparkSession, data_dir: str, shared: Shared = NOTHING_SHARED) -> DataFrame:
     """Validators, slashings and balances per staking entity and status."""
-    return entities.validator_health(read_table(spark, data_dir, "validator_info"), *_funding(spark, data_dir))
+    return entities.validator_health(
+        read_table(spark, data_dir, "validator_info"), *_funding(spark, data_dir), shared.owners
+    )
 
 
 def staking_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,14 +161,14 @@ def weekly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.signups_per_week(read_deposits(spark, data_dir))
 
 
-def depositor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def depositor_clusters(spark: SparkSession, data_dir: str, shared: Shared = NOTHING_SHARED) -> DataFrame:
     """Depositor addresses grouped into likely common owners by the credentials they share."""
-    return ownership.owner_clusters(read_deposits(spark, data_dir))
+    return ownership.owner_clusters(read_deposits(spark, data_dir), shared.graph)
 
 
-def spread_depositor_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_depositor_labels(spark: SparkSession, data_dir: str, shared: Shared = NOTHING_SHARED) -> DataFrame:
     """Entity labels passed on to unlabelled depositors along shared credentials."""
-    return ownership.inherited_labels(*_funding(spark, data_dir))
+    return ownership.inherited_labels(*_funding(spark, data_dir), shared.graph)
 
 
 def owner_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

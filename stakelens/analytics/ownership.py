@@ -4,10 +4,12 @@ Depositors and credentials are the two kinds of node in one graph. A credential
 share thus costs n edges, not an edge for every pair of them. Deposits come normalised.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakelens.operators.graph import connected_components, nearest_sources
+from stakelens.operators.graph import Contracted, connected_components, contracted, nearest_sources
 from stakelens.operators.joins import lookup
 from stakelens.sources.folders import snapshot
 from stakelens.staging.deposits import primary_labels, with_label
@@ -16,6 +18,13 @@ from stakelens.staging.deposits import primary_labels, with_label
 EMPTY_IDENTIFIER = "0x"
 
 
+class CredentialGraph(NamedTuple):
+    """All ``depositors``, and their ``links`` to the credentials that they share."""
+
+    depositors: DataFrame
+    links: Contracted
+
+
 def _is_depositor() -> Column:
     return F.col("node").startswith("0x")
 
@@ -32,9 +41,15 @@ def _graph(deposits: DataFrame) -> tuple[DataFrame, DataFrame]:
     return uses.select(F.col("a").alias("depositor")).distinct(), lookup(uses, shared, "b", "left_semi")
 
 
-def owner_clusters(deposits: DataFrame) -> DataFrame:
-    """Each depositor's cluster of addresses linked by credentials, named after its smallest address."""
+def credential_graph(deposits: DataFrame) -> CredentialGraph:
+    """The stored graph of these deposits. Pass it as ``graph`` to find both clusters and labels in it."""
     depositors, links = _graph(deposits)
+    return CredentialGraph(depositors, contracted(links))
+
+
+def owner_clusters(deposits: DataFrame, graph: CredentialGraph | None = None) -> DataFrame:
+    """Each depositor's cluster of addresses linked by credentials, named after its smallest address."""
+    depositors, links = graph or credential_graph(deposits)
     components = connected_components(links)
     members = components.where(_is_depositor()).withColumnRenamed("node", "depositor")
     clusters = members.groupBy("component").agg(F.min("depositor").alias("smallest"), F.count("*").alias("size"))
@@ -45,13 +60,13 @@ def owner_clusters(deposits: DataFrame) -> DataFrame:
     )
 
 
-def inherited_labels(deposits: DataFrame, labels: DataFrame) -> DataFrame:
+def inherited_labels(deposits: DataFrame, labels: DataFrame, graph: CredentialGraph | None = None) -> DataFrame:
     """Each depositor with the label of the nearest labelled one, ``hops`` shared credentials away.
 
     Among equally near labels the smallest wins. Both are null if no labelled depositor is linked.
     """
     sources = primary_labels(labels).withColumnRenamed("depositor", "node").where(_is_depositor())
-    depositors, links = _graph(deposits)
+    depositors, links = graph or credential_graph(deposits)
     nearest = nearest_sources(links, sources)
     hops = (F.col("distance") / 2).cast("int")
     labelled = nearest.select(F.col("node").alias("depositor"), "label", hops.alias("hops"))

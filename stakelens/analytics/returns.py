@@ -1,4 +1,8 @@
-"""What validators earn."""
+"""What validators earn.
+
+A caller that has stored the proposals' ``current_clients`` or the :func:`reward_quartiles` passes them
+as ``current`` or ``quartiles``, and they are not computed again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +18,11 @@ from stakelens.staging.validators import monthly_rewards
 OUTLIER_RANGES = 3
 
 
-def client_rewards(proposals: DataFrame, performance: DataFrame) -> DataFrame:
+def client_rewards(proposals: DataFrame, performance: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """One row per validator that has both a current ``client`` and a 31-day ``reward``."""
     rewards = monthly_rewards(performance).withColumnRenamed("validatorindex", "validator_index")
-    return current_clients(proposals).join(rewards, "validator_index").select("validator_index", "client", "reward")
+    current = current or current_clients(proposals)
+    return current.join(rewards, "validator_index").select("validator_index", "client", "reward")
 
 
 def entity_rewards(owners: DataFrame, performance: DataFrame) -> DataFrame:
@@ -25,17 +30,24 @@ def entity_rewards(owners: DataFrame, performance: DataFrame) -> DataFrame:
     return owners.join(monthly_rewards(performance), "validatorindex").select("staking_entity", "reward")
 
 
-def return_distribution(rewards: DataFrame, group: str) -> DataFrame:
+def reward_quartiles(rewards: DataFrame, group: str) -> DataFrame:
+    """The distribution of each group's rewards in gwei, with its exact quartiles."""
+    return distribution(rewards, group, "reward", QUARTILES)
+
+
+def return_distribution(rewards: DataFrame, group: str, quartiles: DataFrame | None = None) -> DataFrame:
     """The number of validators per group, and the mean, extremes and exact quartiles of their returns."""
     figures = [annual_return(F.col(name)).alias(f"{name}_apr") for name in ("mean", "min", *QUARTILES, "max")]
-    return distribution(rewards, group, "reward", QUARTILES).select(group, F.col("rows").alias("validators"), *figures)
+    quartiles = quartiles or reward_quartiles(rewards, group)
+    return quartiles.select(group, F.col("rows").alias("validators"), *figures)
 
 
-def underperformers(rewards: DataFrame) -> DataFrame:
+def underperformers(rewards: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     """The :func:`client_rewards` that lie below the outlier ``threshold`` of their client."""
-    rewards = snapshot(rewards).rows
+    if quartiles is None:
+        rewards = snapshot(rewards).rows
+        quartiles = reward_quartiles(rewards, "client")
     q1, q3 = F.col("q1"), F.col("q3")
-    quartiles = distribution(rewards, "client", "reward", QUARTILES)
     thresholds = quartiles.select("client", (q1 - OUTLIER_RANGES * (q3 - q1)).alias("threshold"))
     judged = lookup(rewards, thresholds, "client", "inner")
     return judged.where(F.col("reward") < F.col("threshold")).select(*rewards.columns, "threshold")

@@ -11,6 +11,7 @@ import math
 import sys
 from collections import defaultdict
 from collections.abc import Hashable
+from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 
 import pandas as pd
@@ -27,6 +28,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EDGES_PER_TASK = 500_000
 
 
+@dataclass(frozen=True)
+class Contracted:
+    """A graph's stored ``edges``, and the ``merges`` that turn each of its components into one node."""
+
+    edges: Written
+    block_size: int
+    merges: list[DataFrame]
+
+
 def _block_size(edges: Written, edges_per_task: int) -> int:
     cores = edges.rows.sparkSession.sparkContext.defaultParallelism
     return max(min(edges_per_task, edges.count // cores), 1)
@@ -97,30 +107,38 @@ def _contractions(edges: Written, block_size: int) -> list[DataFrame]:
         edges = snapshot(between_groups.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Every ``node`` of the graph, with an arbitrary name for its ``component``."""
+def contracted(edges: DataFrame | Contracted, edges_per_task: int = EDGES_PER_TASK) -> Contracted:
+    """The first step of both searches below. Given its result in place of the edges, they don't repeat it."""
+    if isinstance(edges, Contracted):
+        return edges
     stored = snapshot(edges)
-    *merges, groups = _contractions(stored, _block_size(stored, edges_per_task))
+    block_size = _block_size(stored, edges_per_task)
+    return Contracted(stored, block_size, _contractions(stored, block_size))
+
+
+def connected_components(edges: DataFrame | Contracted, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Every ``node`` of the graph, with an arbitrary name for its ``component``."""
+    *merges, groups = contracted(edges, edges_per_task).merges
     for merge in reversed(merges):
         groups = _renamed(merge, "group", groups)
     return snapshot(groups.select("node", F.col("group").alias("component"))).rows
 
 
-def _neighbourhoods(edges: Written, block_size: int) -> DataFrame:
+def _neighbourhoods(graph: Contracted) -> DataFrame:
     """The edges, each with the number of a ``block`` of about ``block_size`` nearby edges.
 
     Nodes are sorted by their component, and then by the steps at which each contraction walked over
     them, the last contraction first. That keeps components, and stretches of a long chain, together.
     """
     places = None
-    for merge in reversed(_contractions(edges, block_size)):
+    for merge in reversed(graph.merges):
         of_group = F.array(F.xxhash64("group"))
         if places is not None:
             merge = lookup(merge, places.withColumnRenamed("node", "group"), "group")
             of_group = F.coalesce("place", of_group)
         places = snapshot(merge.select("node", F.array_append(of_group, F.col("step")).alias("place"))).rows
-    placed = lookup(edges.rows, places.withColumnRenamed("node", "a"), "a")
-    in_order = placed.repartitionByRange(max(math.ceil(edges.count / block_size), 1), "place", "a", "b")
+    placed = lookup(graph.edges.rows, places.withColumnRenamed("node", "a"), "a")
+    in_order = placed.repartitionByRange(max(math.ceil(graph.edges.count / graph.block_size), 1), "place", "a", "b")
     return snapshot(in_order.select("a", "b", F.spark_partition_id().alias("block"))).rows
 
 
@@ -140,17 +158,18 @@ def _search_block(edges: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(reached, columns=["node", "distance", "label"])
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def nearest_sources(
+    edges: DataFrame | Contracted, sources: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Every ``node`` that can reach a source, with the ``distance`` in edges and the source's ``label``.
 
     ``sources`` has one ``label`` per ``node``. Among equally near sources the smallest label wins.
     Each pass searches the blocks from the nodes that improved in the pass before, and the search
     ends when no node shared by two blocks has improved.
     """
-    graph = snapshot(edges)
-    blocks = _neighbourhoods(graph, _block_size(graph, edges_per_task))
-    members = blocks.select("block", F.explode(F.array("a", "b")).alias("node")).distinct()
-    shared = members.groupBy("node").agg((F.count("*") > 1).alias("shared"))
+    blocks = _neighbourhoods(contracted(edges, edges_per_task))
+    members = snapshot(blocks.select("block", F.explode(F.array("a", "b")).alias("node")).distinct()).rows
+    shared = snapshot(members.groupBy("node").agg((F.count("*") > 1).alias("shared")).where("shared")).rows
 
     known = fresh = sources.select("node", F.lit(0).cast("long").alias("distance"), "label")
     while True:

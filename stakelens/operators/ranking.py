@@ -44,8 +44,8 @@ def ranked(rows: DataFrame, order: Sequence[Column], weight: str) -> DataFrame:
     )
 
 
-def concentration(rows: DataFrame, group: str, member: str) -> DataFrame:
-    """How unevenly each group's rows are spread over its members.
+def concentration(rows: DataFrame, group: str, member: str, weight: str | None = None) -> DataFrame:
+    """How unevenly each group's rows are spread over its members. With a ``weight``, a row counts so many times.
 
     The result has the group, its ``total`` rows and number of ``members``; the ``top`` member
     (the smallest among equals) with ``top_rows`` and ``top_share``; and ``concentration``, the
@@ -54,7 +54,7 @@ def concentration(rows: DataFrame, group: str, member: str) -> DataFrame:
     size = F.col("count")
     groups = (
         rows.groupBy(group, member)
-        .count()
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
         .groupBy(group)
         .agg(
             F.sum(size).alias("total"),

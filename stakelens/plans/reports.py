@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from stakelens.analytics import entities, returns
 from stakelens.analytics import jobs as analytics
 from stakelens.quality import jobs as quality
 from stakelens.session import run_together
 from stakelens.sources.folders import Written
-from stakelens.sources.tables import read_table
 from stakelens.sources.warehouse import Table, Warehouse
 
 REPORTS = {
@@ -46,13 +44,8 @@ REPORTS = {
     )
 }
 
-# The reports that follow from the validators' owners and one more table.
-_OWNERS = "validator_owners"
-_FROM_OWNERS = {
-    "apr_by_entity": (returns.entity_returns, "validator_performance"),
-    "entity_client_diversity": (entities.client_dependence, "block_proposals"),
-    "entity_proposals_by_month": (entities.monthly_proposals, "block_proposals"),
-}
+# The reports whose tables other reports build on, and the fields of ``analytics.Shared`` that they fill.
+_BUILT_ON = {"validator_owners": "owners", "validator_client_history": "client_history"}
 
 
 def chosen_reports(names: str | None) -> list[str]:
@@ -77,21 +70,29 @@ def _integer_total(rows: DataFrame) -> Column:
 def write_reports(warehouse: Warehouse, names: Sequence[str], as_of: datetime) -> dict[str, Written]:
     """Replace the tables of these reports, side by side. A report that lacks an input table fails.
 
-    The metrics of each hold its ``control_total``, the exact sum of all its integers. If the validators'
-    owners are among the reports, they are resolved once, and the reports on them read their table.
+    The metrics of each hold its ``control_total``, the exact sum of all its integers. What several of
+    the reports have in common is stored first, and those that can build on it are written afterwards.
     """
+    spark = warehouse.spark
 
-    def write(name: str, rows: DataFrame) -> Written:
-        return stored_report(warehouse, name).replace(rows, control_total=_integer_total(rows))
-
-    def from_tables(name: str) -> Written:
-        clock = {"as_of": as_of} if "as_of" in signature(REPORTS[name]).parameters else {}
-        return write(name, REPORTS[name](warehouse.spark, warehouse.root, **clock))
+    def takes(name: str, option: str) -> bool:
+        return option in signature(REPORTS[name]).parameters
 
-    def from_owners(name: str, owners: Written) -> Written:
-        report, table = _FROM_OWNERS[name]
-        return write(name, report(owners.rows, read_table(warehouse.spark, warehouse.root, table)))
+    def write(name: str, **options: analytics.Shared) -> Written:
+        clock = {"as_of": as_of} if takes(name, "as_of") else {}
+        rows = REPORTS[name](spark, warehouse.root, **clock, **options)
+        return stored_report(warehouse, name).replace(rows, control_total=_integer_total(rows))
 
-    later = [name for name in names if name in _FROM_OWNERS and _OWNERS in names]
-    first = run_together(warehouse.spark, {name: partial(from_tables, name) for name in names if name not in later})
-    return first | run_together(warehouse.spark, {name: partial(from_owners, name, first[_OWNERS]) for name in later})
+    steps = {
+        name: partial(step, spark, warehouse.root)
+        for name, (step, readers) in analytics.SHARED_STEPS.items()
+        if readers.issubset(names)
+    }
+    later = [name for name in names if takes(name, "shared")]
+    done = run_together(spark, steps | {name: partial(write, name) for name in names if name not in later})
+
+    stored = {field: done[name].rows for name, field in _BUILT_ON.items() if name in done}
+    for name in steps:
+        stored |= done[name]
+    done |= run_together(spark, {name: partial(write, name, shared=analytics.Shared(**stored)) for name in later})
+    return {name: done[name] for name in names}

@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -141,6 +141,24 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def files_behind_writes() -> Iterator[list[list[str]]]:
+    """Collect, for each Parquet write in the block, the files that its plan reads."""
+    reads, write = [], DataFrameWriter.parquet
+
+    def noting_files(writer: DataFrameWriter, path: str, **options) -> None:
+        reads.append(writer._df.inputFiles())
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noting_files):
+        yield reads
+
+
+def writes_reading(reads: list[list[str]], folder: str) -> int:
+    """How many of the :func:`files_behind_writes` lists have a file in the folder of that name."""
+    return sum(any(f"/{folder}/" in file for file in files) for files in reads)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

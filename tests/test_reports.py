@@ -3,20 +3,26 @@
 import pytest
 
 from stakelens.analytics.luck import proposal_luck
+from stakelens.expected_sql import expected_sql
 from stakelens.plans.jobs import refresh_reports
-from stakelens.plans.reports import stored_report
+from stakelens.plans.reports import REPORTS, stored_report
 from stakelens.sources.schemas import INPUT_TABLES
 from stakelens.sources.tables import read_table
+from tests.dirty_tables import Generator
 from tests.support import (
     assert_rows,
+    assert_same_table,
     blocks_body,
     data_folder,
     day,
+    files_behind_writes,
     frame,
     land,
     responses,
     result_body,
+    run_sql,
     stopping_before,
+    writes_reading,
 )
 
 
@@ -50,6 +56,35 @@ def test_missing_input_is_an_error_and_no_empty_report(spark, tmp_path, warehous
     assert not stored_report(warehouse, "top_depositors").exists()
 
 
+@pytest.mark.parametrize(
+    "table, names",
+    [
+        ("block_proposals", "client_diversity_by_month,rolling_client_share"),
+        ("block_proposals", "client_switches,validator_client_history"),
+        ("block_proposals", "apr_by_client,underperforming_validators,entity_client_diversity"),
+        ("deposits", "validator_health_by_entity,validator_owners,apr_by_entity"),
+        ("deposits", "depositor_clusters,spread_depositor_labels"),
+    ],
+)
+def test_related_reports_read_a_table_once_and_keep_their_rows_on_dirty_input(spark, tmp_path, warehouse, table, names):
+    data_dir = data_folder(tmp_path / "data", **Generator(seed=3).tables())
+    with files_behind_writes() as reads:
+        refresh_reports(spark, data_dir, output_dir=warehouse.root, report_names=names, skip_loads=True)
+    for name in names.split(","):
+        assert_same_table(stored_report(warehouse, name).read(), run_sql(expected_sql(name), data_dir))
+    assert writes_reading(reads, f"{table}.parquet") == 1
+
+
+def test_a_slot_beyond_the_calendar_has_no_month_and_leaves_no_last_day(spark, tmp_path, warehouse):
+    data_dir = data_folder(tmp_path / "data", block_proposals=[(1, 0, "A"), (1, 2**62, "B"), (1, 2**62, "B")])
+    counts = {"client_diversity_by_month": 2, "rolling_client_share": 0, "client_switches": 1}
+    names = ",".join([*counts, "validator_client_history"])
+    refresh_reports(spark, data_dir, output_dir=warehouse.root, report_names=names, skip_loads=True)
+    for name, count in counts.items():
+        assert stored_report(warehouse, name).read().count() == count
+        assert_same_table(stored_report(warehouse, name).read(), REPORTS[name](spark, data_dir))
+
+
 def test_unknown_report_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="horoscope"):
         refresh_reports(spark, data_folder(tmp_path), report_names="slot_gaps,horoscope")
