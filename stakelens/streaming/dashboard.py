Build the joined tables of stream_dashboard once on its first start

Symptom: On its first start stream_dashboard built its three joined tables from the history, then read the history back and built them again for the responses already waiting.
Evidence: On 62 MB of input it read 9,134,993 rows in 82 Parquet scans, with 62 exchanges, 630 MB of shuffle written and 75 CPU seconds.
Fix: The validator and deposit history now goes in with the first batch, so the joins run once; if no response has landed, the tables are built from the history before the job returns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 921 -> 687 s, shuffle 6.42 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.62 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 2630 -> 2108 s, shuffle 38.78 -> 26.97 GB, spill 0.00 -> 0.00 GB, read 26.63 -> 15.91 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 922 -> 721 s, shuffle 6.23 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -7,7 +7,7 @@ and into each proposer's first and latest blocks. A dashboard table is rewritten
 its inputs has gained a row.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -137,7 +137,9 @@ def _summarise_blocks(warehouse: Warehouse, new: Written) -> list[DataFrame]:
     return list(run_together(warehouse.spark, jobs).values())
 
 
-def _update_dashboard(warehouse: Warehouse, added: Mapping[str, Written], as_of: datetime) -> None:
+def _update_dashboard(
+    warehouse: Warehouse, names: Collection[str], added: Mapping[str, Written], as_of: datetime
+) -> None:
     monthly, first_blocks, latest_blocks = _summarise_blocks(warehouse, added[BLOCKS.name])
     records, rewards = RECORDS.stored(warehouse).read(), REWARDS.stored(warehouse).read()
     funding = normalized_deposits(DEPOSITS.stored(warehouse).read()), warehouse.table("depositor_labels").read()
@@ -151,33 +153,60 @@ def _update_dashboard(warehouse: Warehouse, added: Mapping[str, Written], as_of:
         "ui_staking_client_distribution": staking.staking_client_distribution(*funding, records, clients, as_of),
     }
     outdated = {
-        name: partial(dashboard_table(warehouse, name).replace, rows)
-        for name, rows in tables.items()
+        name: partial(dashboard_table(warehouse, name).replace, tables[name])
+        for name in names
         if any(added[live.name].count for live in _INPUTS[name]) or not dashboard_table(warehouse, name).version()
     }
     run_together(warehouse.spark, outdated)
 
 
-def _absorb(warehouse: Warehouse, rows_of: Callable[[LiveTable], DataFrame], as_of: datetime) -> None:
+def _absorb(
+    warehouse: Warehouse,
+    live_tables: Collection[LiveTable],
+    rows_of: Callable[[LiveTable], DataFrame],
+    names: Collection[str],
+    as_of: datetime,
+) -> None:
+    """Add rows to these live tables, and update the dashboard tables of these names."""
+
     def add(live: LiveTable) -> Written:
         return live.add(warehouse, rows_of(live))
 
-    added = run_together(warehouse.spark, {live.name: partial(add, live) for live in LIVE_TABLES})
-    _update_dashboard(warehouse, added, as_of)
+    added = run_together(warehouse.spark, {live.name: partial(add, live) for live in live_tables})
+    _update_dashboard(warehouse, names, added, as_of)
+
+
+def take_in_history(warehouse: Warehouse, as_of: datetime, blocks_only: bool = False) -> None:
+    """Build the dashboard tables that don't exist yet, taking in the warehouse's input tables like a batch."""
+    live_tables = (BLOCKS,) if blocks_only else LIVE_TABLES
+    names = [name for name, inputs in _INPUTS.items() if all(live in live_tables for live in inputs)]
+    if missing := [name for name in names if not dashboard_table(warehouse, name).version()]:
+        run = warehouse.for_run("dashboard_history")
+        _absorb(run, live_tables, lambda live: live.history(warehouse), missing, as_of)
 
 
-def dashboard_stream(responses: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataStreamWriter:
+def dashboard_stream(
+    responses: DataFrame, warehouse: Warehouse, as_of: datetime, defer_joins: bool = False
+) -> DataStreamWriter:
     """Add each batch's rows, late ones and those without keys too, and update the dashboard tables.
 
     On the first start the warehouse's input tables are taken in like a batch. New labels, or a later
     ``as_of``, reach a dashboard table with the next batch that changes it.
+
+    A batch rebuilds the tables that join several live tables. With ``defer_joins`` they are not built
+    from the history just before that, but first appear with the first batch. If none has come when
+    the stream stops, :func:`take_in_history` builds them.
     """
     warehouse.require("depositor_labels", *[live.name for live in LIVE_TABLES])
-    if not all(dashboard_table(warehouse, name).version() for name in _INPUTS):
-        _absorb(warehouse.for_run("dashboard_history"), lambda live: live.history(warehouse), as_of)
+    take_in_history(warehouse, as_of, blocks_only=defer_joins)
 
     def absorb_batch(run: Warehouse, batch: DataFrame) -> None:
         apart = feeds.split_by_feed(batch, [live.feed for live in LIVE_TABLES])
-        _absorb(run, lambda live: live.delivered(apart), as_of)
+
+        def pending(live: LiveTable) -> DataFrame:
+            delivered = live.delivered(apart)
+            return delivered if live.stored(run).version() else live.history(warehouse).union(delivered)
+
+        _absorb(run, LIVE_TABLES, pending, _INPUTS, as_of)
 
     return batch_writer(responses, warehouse, "dashboard", absorb_batch)

@@ -86,7 +86,8 @@ def stream_dashboard(
     """Keep the five dashboard tables on blocks, validators and deposits current; return the rows of all five."""
     warehouse = Warehouse.at(spark, output_dir, seed_dir=data_dir)
     responses = stream_table(spark, data_dir, "feed_responses", files_per_batch)
-    run_until_caught_up(dashboard.dashboard_stream(responses, warehouse, as_of))
+    run_until_caught_up(dashboard.dashboard_stream(responses, warehouse, as_of, defer_joins=True))
+    dashboard.take_in_history(warehouse, as_of)
     return dashboard.overview(warehouse)
 
 

@@ -11,11 +11,13 @@ from stakelens.expected_sql import expected_sql
 from stakelens.sources import feeds as landed_feeds
 from stakelens.sources.schemas import LONG, record
 from stakelens.sources.tables import stream_table
+from stakelens.sources.warehouse import Warehouse
 from stakelens.staging.blocks import SLOTS_PER_BUCKET
 from stakelens.streaming import dashboard, feeds, jobs, peers
 from stakelens.streaming.batches import KeyedTable, run_until_caught_up
 from tests.dirty_tables import Generator
 from tests.support import (
+    AS_OF,
     assert_rows,
     assert_same_table,
     blocks_body,
@@ -155,3 +157,42 @@ def test_dashboard_counts_a_stored_block_once_and_rewrites_only_what_blocks_chan
     assert dashboard.BLOCKS.stored(warehouse).read().count() == 4
     assert dashboard.dashboard_table(warehouse, "ui_validator_first_proposals").version() == 2
     assert dashboard.dashboard_table(warehouse, "ui_depositor_performance").version() == 1
+
+
+def test_first_start_of_the_dashboard_joins_history_and_landed_rows_once(spark, tmp_path, warehouse):
+    data_dir = data_folder(tmp_path / "data", **Generator(seed=3).tables())
+    shown = jobs.stream_dashboard(spark, data_dir, output_dir=warehouse.root)
+    assert_same_table(shown, run_sql(expected_sql("stream_dashboard"), data_dir))
+    for name in ("ui_client_performance", "ui_depositor_performance", "ui_staking_client_distribution"):
+        assert dashboard.dashboard_table(warehouse, name).version() == 1
+    for live in (dashboard.RECORDS, dashboard.REWARDS, dashboard.DEPOSITS):
+        assert live.stored(warehouse).version() == 1
+
+
+def test_dashboard_shows_the_history_while_no_response_has_landed(spark, tmp_path, warehouse):
+    tables = Generator(seed=3).tables()
+    landed = tables.pop("feed_responses")
+    data_dir = tmp_path / "data"
+    for name, rows in tables.items():
+        land(data_dir, name, rows)
+    (data_dir / "feed_responses.parquet").mkdir()
+    from_history = run_sql(expected_sql("stream_dashboard"), data_folder(tmp_path / "history", **tables))
+    assert_same_table(jobs.stream_dashboard(spark, data_dir, output_dir=warehouse.root), from_history)
+
+    land(data_dir, "feed_responses", landed)
+    shown = jobs.stream_dashboard(spark, data_dir, output_dir=warehouse.root)
+    assert_same_table(shown, run_sql(expected_sql("stream_dashboard"), data_dir))
+
+
+@pytest.mark.parametrize(
+    "stop, defer_joins",
+    [("dashboard_deposits", True), ("live_ui_depositor_performance", False), ("live_ui_client_performance", False)],
+)
+def test_dashboard_resumes_after_a_stop_in_its_first_batch(spark, tmp_path, stop, defer_joins):
+    data_dir = data_folder(tmp_path / "data", **Generator(seed=3).tables())
+    warehouse = Warehouse.at(spark, tmp_path / "out", seed_dir=data_dir)
+    with stopping_before(stop):
+        jobs.stream_dashboard(spark, data_dir, output_dir=warehouse.root)
+    landing = stream_table(spark, data_dir, "feed_responses")
+    run_until_caught_up(dashboard.dashboard_stream(landing, warehouse, AS_OF, defer_joins))
+    assert_same_table(dashboard.overview(warehouse), run_sql(expected_sql("stream_dashboard"), data_dir))
