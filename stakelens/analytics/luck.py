@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from stakelens.analytics.growth import LAST_PLAUSIBLE_EPOCH
 from stakelens.functions.chain import SLOTS_PER_EPOCH
-from stakelens.operators.joins import counted
+from stakelens.operators.joins import counted, is_skewed
 from stakelens.operators.ranking import timeline
 from stakelens.sources.folders import snapshot
 from stakelens.staging.validators import owned_validators
 
 _NEVER = LAST_PLAUSIBLE_EPOCH + 1
+_ALL_EPOCHS = -1
 
 
 def active_spans(validator_info: DataFrame, deposits: DataFrame, labels: DataFrame) -> DataFrame:
@@ -25,29 +26,34 @@ def active_spans(validator_info: DataFrame, deposits: DataFrame, labels: DataFra
         return F.min(F.when(F.col(name).between(0, LAST_PLAUSIBLE_EPOCH), F.col(name).try_cast("long")))
 
     ends = {"start": earliest("activationepoch"), "stop": F.coalesce(earliest("exitepoch"), F.lit(_NEVER))}
-    validators = owned_validators(validator_info, deposits, labels, **ends)
+    hot_keys = is_skewed(validator_info, "pubkey", "validatorindex")
+    validators = owned_validators(validator_info, deposits, labels, hot_keys=hot_keys, **ends)
     return validators.where(F.col("start") < F.col("stop")).select("validatorindex", "staking_entity", *ends)
 
 
 def _blocks_on_duty(proposals: DataFrame, spans: DataFrame) -> DataFrame:
-    """The distinct ``blocks`` of active proposers, per entity and ``epoch``."""
+    """The distinct ``blocks`` of active proposers per ``epoch``, and per entity in the rows of ``_ALL_EPOCHS``."""
     blocks = proposals.select(F.col("proposer_index").alias("validatorindex"), "slot").dropna().distinct()
     # The validator set never changes after the last plausible epoch, so all later ones count as that.
     slot = F.least("slot", F.lit(LAST_PLAUSIBLE_EPOCH * SLOTS_PER_EPOCH))
+    # Grouping sets would give null keys, which take more memory to aggregate.
+    totals = F.stack(F.lit(2), F.lit(""), "epoch", "staking_entity", F.lit(_ALL_EPOCHS).cast("long"))
     return (
         blocks.where(F.col("slot") >= 0)
         .withColumn("epoch", F.floor(slot / SLOTS_PER_EPOCH))
         .join(spans, "validatorindex")
         .where((F.col("start") <= F.col("epoch")) & (F.col("epoch") < F.col("stop")))
+        .select(totals.alias("staking_entity", "epoch"))
         .groupBy("staking_entity", "epoch")
         .agg(F.count("*").alias("blocks"))
     )
 
 
 def _expected_before(spans: DataFrame, blocks: DataFrame) -> DataFrame:
-    """What a validator that was always active could expect before each epoch; a million rows at most.
+    """What a validator that was always active could expect before each epoch in which a span starts or stops.
 
-    The running sum is decimal, so that the difference of two close values keeps its digits.
+    The running sum covers a million epochs at most. It is decimal, so that the difference of two close
+    values keeps its digits.
     """
     changes = spans.select(F.stack(F.lit(2), "start", F.lit(1), "stop", F.lit(-1)).alias("epoch", "change"))
     epochs = (
@@ -56,8 +62,9 @@ def _expected_before(spans: DataFrame, blocks: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"), F.sum("blocks").alias("blocks"))
     )
     share = F.coalesce(F.try_divide("blocks", F.sum("change").over(timeline("epoch"))), F.lit(0))
-    shares = epochs.select("epoch", share.cast("decimal(36,20)").alias("share"))
-    return shares.select("epoch", F.sum("share").over(timeline("epoch")) - F.col("share"))
+    shares = epochs.select("epoch", "change", share.cast("decimal(36,20)").alias("share"))
+    running = shares.withColumn("expected", F.sum("share").over(timeline("epoch")) - F.col("share"))
+    return running.where(F.col("change").isNotNull()).select("epoch", "expected")
 
 
 def proposal_luck(spans: DataFrame, proposals: DataFrame) -> DataFrame:
@@ -67,7 +74,7 @@ def proposal_luck(spans: DataFrame, proposals: DataFrame) -> DataFrame:
     """
     spans = snapshot(spans).rows
     blocks = snapshot(_blocks_on_duty(proposals, spans)).rows
-    before = snapshot(_expected_before(spans, blocks).toDF("epoch", "expected")).rows
+    before = snapshot(_expected_before(spans, blocks.where(F.col("epoch") != _ALL_EPOCHS))).rows
 
     each = (F.col("at_stop") - F.col("at_start")).cast("double")
     expected = (
@@ -78,7 +85,7 @@ def proposal_luck(spans: DataFrame, proposals: DataFrame) -> DataFrame:
         .agg(F.sum(each * F.col("validators")).alias("expected_blocks"))
         .where(F.col("expected_blocks") > 0)
     )
-    proposed = blocks.groupBy("staking_entity").agg(F.sum("blocks").alias("blocks"))
+    proposed = blocks.where(F.col("epoch") == _ALL_EPOCHS).select("staking_entity", "blocks")
     return (
         expected.join(proposed, "staking_entity", "left")
         .fillna({"blocks": 0})

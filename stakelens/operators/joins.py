@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A partition with over this many times its even share counts as skewed. Spark splits one from five times on.
+SKEW_FACTOR = 2
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that was aggregated by ``key``.
@@ -20,6 +23,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return joined.drop("key_hash")
 
 
+def is_skewed(rows: DataFrame, key: str, item: str) -> bool:
+    """Whether a shuffle by ``key`` would crowd the distinct values of ``item`` into some partition.
+
+    If not, the extra shuffle of :func:`lookup` has nothing to split. Finding out reads two columns
+    and shuffles only a small sketch per partition.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(F.pmod(F.hash(key), F.lit(partitions))).agg(F.approx_count_distinct(item).alias("size"))
+    return bool(sizes.agg(F.max("size") * partitions > F.sum("size") * SKEW_FACTOR).first()[0])
+
+
 def without_keys(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key doesn't occur in ``other``. Null keys match nothing, so they stay."""
     return lookup(rows, other.select(key).distinct(), key, "left_anti")

@@ -19,17 +19,23 @@ def monthly_rewards(performance: DataFrame) -> DataFrame:
     return known.groupBy("validatorindex").agg(F.max("performance31d").alias("reward"))
 
 
-def owned_validators(validator_info: DataFrame, deposits: DataFrame, labels: DataFrame, **extra: Column) -> DataFrame:
+def owned_validators(
+    validator_info: DataFrame, deposits: DataFrame, labels: DataFrame, *, hot_keys: bool = True, **extra: Column
+) -> DataFrame:
     """One row per validator, with the depositor that first funded its key and that one's entity.
 
     ``deposits`` are normalised. ``extra`` adds aggregates over each validator's records.
+
+    With ``hot_keys``, many validators that share a key or lack one can be split among tasks, at the
+    price of shuffling all keys' owners a second time. The rows are the same either way.
     """
     validators = (
         validator_info.where(F.col("validatorindex").isNotNull())
         .groupBy("validatorindex")
         .agg(F.min("pubkey").alias("pubkey"), *[column.alias(name) for name, column in extra.items()])
     )
-    funded = lookup(validators, key_owners(deposits), "pubkey").fillna({"deposit_rows": 0})
-    return with_staking_entity(funded, labels).select(
+    owners = key_owners(deposits)
+    funded = lookup(validators, owners, "pubkey") if hot_keys else validators.join(owners, "pubkey", "left")
+    return with_staking_entity(funded.fillna({"deposit_rows": 0}), labels).select(
         "validatorindex", "pubkey", "depositor", "first_block", "staking_entity", "deposit_rows", *extra
     )

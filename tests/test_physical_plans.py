@@ -5,13 +5,14 @@ import re
 import pytest
 
 from stakelens.analytics import jobs as analytics
+from stakelens.analytics.luck import active_spans
 from stakelens.loads import jobs as loads
 from stakelens.marts import jobs as marts
 from stakelens.plans.rebuild import CONTROL_COLUMNS
 from stakelens.sources import feeds
 from stakelens.sources.tables import read_table
 from stakelens.staging.peers import node_clients
-from tests.support import sample_dir, settings
+from tests.support import assert_rows, frame, sample_dir, settings
 
 
 def plan_of(rows) -> str:
@@ -66,6 +67,23 @@ def test_label_rows_are_on_a_side_that_adaptive_execution_can_split(spark):
     assert sorted(re.findall(r"SortMergeJoin .*, (\w+)$", plan, re.MULTILINE)) == ["Inner", "LeftAnti"]
 
 
+@pytest.mark.parametrize(
+    "common_key, sharing, owner_shuffles", [("0x0", 2, 1), (None, 2, 1), ("0x0", 300, 2), (None, 300, 2)]
+)
+def test_key_owners_are_shuffled_twice_only_if_many_validators_share_a_key(spark, common_key, sharing, owner_shuffles):
+    # The keys and addresses are made up for the test.
+    keys = [common_key if index < sharing else f"0x{index}" for index in range(1000)]
+    records = [(index, key, None, 3, 7) for index, key in enumerate(keys)]
+    spans = active_spans(
+        frame(spark, "validator_info", [*records, *[records[-1]] * 1000, (None, "0x0", None, 3, 7)]),
+        frame(spark, "deposits", [(1, None, "0xa", key) for key in ("0x0", "0x0", "0x999", None)]),
+        frame(spark, "depositor_labels", [("0xa", "Pool")]),
+    )
+    assert len(re.findall(r"Exchange hashpartitioning\((?:pubkey|validator)#", plan_of(spans))) == 1 + owner_shuffles
+    entities = ["Pool" if key in ("0x0", "0x999") else "Unknown" for key in keys]
+    assert_rows(spans, [(index, entity, 3, 7) for index, entity in enumerate(entities)])
+
+
 def test_monthly_leaders_are_limited_before_the_shuffle(spark):
     plan = plan_of(analytics.top_depositors(spark, sample_dir("sf0.001")))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

@@ -1,11 +1,14 @@
 """Stored reports over loaded tables, and block luck worked out by hand."""
 
+from unittest import mock
+
 import pytest
 
 from stakelens.analytics.luck import proposal_luck
 from stakelens.expected_sql import expected_sql
 from stakelens.plans.jobs import refresh_reports
 from stakelens.plans.reports import REPORTS, stored_report
+from stakelens.sources.folders import snapshot
 from stakelens.sources.schemas import INPUT_TABLES
 from stakelens.sources.tables import read_table
 from tests.dirty_tables import Generator
@@ -100,3 +103,23 @@ def test_each_block_is_shared_among_the_validators_then_active(spark):
         frame(spark, "block_proposals", blocks + off_duty),
     )
     assert_rows(luck, [("Early", 2, 1.5, 2 / 1.5), ("Late", 2, 2.0, 1.0), ("Idle", 0, 0.5, 0.0)])
+
+
+def test_luck_stores_totals_per_epoch_and_per_entity_and_not_per_pair(spark):
+    entities = ["", "B", "C", "D"]
+    spans = [(index, entity, 0, 20) for index, entity in enumerate(entities)]
+    blocks = [(index, 32 * epoch + index) for index in range(4) for epoch in range(10)] * 2
+    sizes = []
+
+    def noting_size(rows):
+        stored = snapshot(rows)
+        sizes.append(stored.count)
+        return stored
+
+    with mock.patch("stakelens.analytics.luck.snapshot", noting_size):
+        luck = proposal_luck(
+            frame(spark, "validatorindex long, staking_entity string, start long, stop long", spans),
+            frame(spark, "block_proposals", blocks),
+        )
+    assert_rows(luck, [(entity, 10, 10.0, 1.0) for entity in entities])
+    assert sizes == [len(spans), 10 + len(entities), 2]
