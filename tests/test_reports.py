@@ -88,6 +88,16 @@ def test_a_slot_beyond_the_calendar_has_no_month_and_leaves_no_last_day(spark, t
         assert_same_table(stored_report(warehouse, name).read(), REPORTS[name](spark, data_dir))
 
 
+def test_loads_before_the_reports_count_no_table(spark, tmp_path, warehouse):
+    # The labels are made up for the test.
+    landed = responses(("depositor_labels", 1, result_body({"label": "Pool"}, {"label": "Pool"})))
+    data_dir = data_folder(tmp_path / "data", feed_responses=landed)
+    with mock.patch.object(type(spark.range(0)), "count", return_value=0) as count:
+        refresh_reports(spark, data_dir, output_dir=warehouse.root, report_names="slot_gaps")
+    count.assert_not_called()
+    assert_rows(warehouse.table("depositor_labels").read(), [(None, "Pool", None)] * 2)
+
+
 def test_unknown_report_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="horoscope"):
         refresh_reports(spark, data_folder(tmp_path), report_names="slot_gaps,horoscope")
