Write four reports at a time in refresh_reports

Symptom: refresh_reports started up to fifteen jobs at once, so their plans and shuffle files were all held together without keeping more cores busy.
Evidence: On 63 MB of input it held 0.83 GB of disk at its peak and used 152 CPU seconds, with 4.0 of 6 cores busy.
Fix: run_together takes a limit, and the reports run four at a time, the shared steps first.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1545 -> 1382 s, shuffle 9.49 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 4.04 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5202 -> 3989 s, shuffle 61.42 -> 46.42 GB, spill 0.00 -> 0.00 GB, read 29.54 -> 23.89 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 1830 -> 1491 s, shuffle 9.82 -> 7.52 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.22 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -44,6 +44,9 @@ REPORTS = {
     )
 }
 
+# A few reports side by side keep the cluster busy. Each further one only adds its plans to the session's memory.
+REPORTS_AT_ONCE = 4
+
 # The reports whose tables other reports build on, and the fields of ``analytics.Shared`` that they fill.
 _BUILT_ON = {"validator_owners": "owners", "validator_client_history": "client_history"}
 
@@ -89,10 +92,12 @@ def write_reports(warehouse: Warehouse, names: Sequence[str], as_of: datetime) -
         if readers.issubset(names)
     }
     later = [name for name in names if takes(name, "shared")]
-    done = run_together(spark, steps | {name: partial(write, name) for name in names if name not in later})
+    first = {name: partial(write, name) for name in names if name not in later}
+    done = run_together(spark, steps | first, REPORTS_AT_ONCE)
 
     stored = {field: done[name].rows for name, field in _BUILT_ON.items() if name in done}
     for name in steps:
         stored |= done[name]
-    done |= run_together(spark, {name: partial(write, name, shared=analytics.Shared(**stored)) for name in later})
+    shared = analytics.Shared(**stored)
+    done |= run_together(spark, {name: partial(write, name, shared=shared) for name in later}, REPORTS_AT_ONCE)
     return {name: done[name] for name in names}

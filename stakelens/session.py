@@ -75,11 +75,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]], at_once: int | None = None) -> dict[str, T]:
     """Submit independent jobs at once, so that one job's last tasks don't leave the cluster idle.
 
-    All jobs run to their end before the first failure, if any, is raised.
+    All jobs run to their end before the first failure, if any, is raised. With ``at_once``, only so
+    many run at a time, and the others follow in their order.
     """
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(jobs), 1)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
     return {name: job.result() for name, job in running.items()}

@@ -1,5 +1,6 @@
 """Stored reports over loaded tables, and block luck worked out by hand."""
 
+import threading
 from unittest import mock
 
 import pytest
@@ -7,12 +8,13 @@ import pytest
 from stakelens.analytics.luck import proposal_luck
 from stakelens.expected_sql import expected_sql
 from stakelens.plans.jobs import refresh_reports
-from stakelens.plans.reports import REPORTS, stored_report
+from stakelens.plans.reports import REPORTS, REPORTS_AT_ONCE, stored_report, write_reports
 from stakelens.sources.folders import snapshot
 from stakelens.sources.schemas import INPUT_TABLES
 from stakelens.sources.tables import read_table
 from tests.dirty_tables import Generator
 from tests.support import (
+    AS_OF,
     assert_rows,
     assert_same_table,
     blocks_body,
@@ -98,6 +100,20 @@ def test_loads_before_the_reports_count_no_table(spark, tmp_path, warehouse):
     assert_rows(warehouse.table("depositor_labels").read(), [(None, "Pool", None)] * 2)
 
 
+def test_all_reports_are_written_by_a_few_threads(spark, warehouse):
+    threads = set()
+
+    def report(session, data_dir):
+        threads.add(threading.current_thread())
+        return session.range(3, numPartitions=1)
+
+    reports = {f"numbers_{number}": report for number in range(3 * REPORTS_AT_ONCE)}
+    with mock.patch.dict(REPORTS, reports):
+        written = write_reports(warehouse, list(reports), AS_OF)
+    assert {name: table.count for name, table in written.items()} == dict.fromkeys(reports, 3)
+    assert len(threads) <= REPORTS_AT_ONCE
+
+
 def test_unknown_report_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="horoscope"):
         refresh_reports(spark, data_folder(tmp_path), report_names="slot_gaps,horoscope")
